@@ -26,17 +26,28 @@ def whole_number(text: ColumnLike, kind: T.DataType | str = "bigint") -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(kind)
 
 
-def with_json(df: DataFrame, text: ColumnLike, name: str) -> DataFrame:
-    """Add the text's JSON value as a variant; null unless the whole text is exactly one value."""
+def _parse_with_checksum(text: ColumnLike) -> Column:
     # The parser stops after one value. Inside an array it must also get past the text's end to
     # the checksum behind it, which fails if anything else is in the way.
-    text = as_column(text)
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = with_costly(df, "_parsed", F.try_parse_json(wrapped))
-    whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
-    value = F.when(whole, F.try_variant_get("_parsed", "$[0]", "variant"))
-    return with_costly(parsed, name, value).drop("_parsed")
+    checksum = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+
+
+def _reached_checksum(parsed: ColumnLike, text: ColumnLike) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def is_json(text: ColumnLike) -> Column:
+    """Whether the whole text is exactly one JSON value."""
+    return _reached_checksum(_parse_with_checksum(text), text)
+
+
+def with_json(df: DataFrame, text: ColumnLike, name: str) -> DataFrame:
+    """Add the text's JSON value as a variant; null unless the whole text is exactly one value."""
+    parsed = with_costly(df, "_parsed", _parse_with_checksum(text))
+    value = F.try_variant_get("_parsed", "$[0]", "variant")
+    whole = F.when(_reached_checksum("_parsed", text), value)
+    return with_costly(parsed, name, whole).drop("_parsed")
 
 
 def with_declared(df: DataFrame, variant: str, schema: str) -> DataFrame:

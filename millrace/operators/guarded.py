@@ -34,10 +34,12 @@ def guarded_sum(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     unset = {"at_least": "bigint", "at_most": "bigint", "link": "string", "follows": "boolean"}
     start = {name: F.lit(None).cast(kind) for name, kind in unset.items() if name not in df.columns}
     rows = df.withColumns(start | {"applied": F.lit(True), "total": F.lit(0).cast("bigint")})
+    if not fits_one_slice(rows):
+        rows = materialize(rows)
     if fits_one_slice(rows):
         folded = _fold(rows.withColumn("_slice", F.lit(0)), key, order, {})
     else:
-        sliced = with_slices(materialize(rows), [key], order, task_count(df.sparkSession))
+        sliced = with_slices(rows, [key], order, task_count(df.sparkSession))
         folded = _fold_until_stable(sliced, key, order, linked)
     return folded.select(*df.columns, "applied", "total")
 

@@ -155,11 +155,13 @@ def running(
             for name, spec in aggregates.items()
         }
 
+    if not stored and not fits_one_slice(df):
+        df = materialize(df)
     if fits_one_slice(df):
         return df.withColumns(scans(*by))
 
     at_most = _SLICES_PER_TASK * task_count(df.sparkSession)
-    rows = with_slices(df if stored else materialize(df), by, order, at_most)
+    rows = with_slices(df, by, order, at_most)
     carried = _carried_totals(rows, by, order, aggregates)
     local = rows.withColumns({f"_own_{name}": scan for name, scan in scans(*by, "_slice").items()})
     local = local.withColumn("_key", F.when(F.col("_at_cut"), _tuple(by)))

@@ -53,7 +53,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _plain(value):
