@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnLike, as_column, sum_of, with_costly
+from millrace.functions.text import squeeze
 
 SECRET_KEYS = ("password", "token", "secret", "key")
 REDACTED = "***REDACTED***"
@@ -80,7 +81,7 @@ def redact(text: ColumnLike, keys: Sequence[str] = SECRET_KEYS) -> Column:
 def message_shape(text: ColumnLike) -> Column:
     """The message with numbers and ids masked and white space evened out."""
     masked = F.regexp_replace(text, r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "<*>")
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+    return squeeze(masked)
 
 
 def ipv4_number(address: ColumnLike) -> Column:

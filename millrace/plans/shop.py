@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import or_missing
 from millrace.operators.changes import latest_by_key
 
 PROFILE_ORDER = ["changed_at", "change_id"]
@@ -14,6 +15,12 @@ def priced_orders(order_stream: DataFrame) -> DataFrame:
     return order_stream.withColumns({"ordered_at": F.timestamp_millis("order_time"), "amount": amount})
 
 
+def with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``category`` of each order's product; unknown ones share one category."""
+    joined = orders.join(products.select("product_id", "category"), "product_id", "left")
+    return joined.withColumn("category", or_missing("category"))
+
+
 def current_profiles(changes: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each user's latest profile, leaving out deleted users."""
     needed = changes.select("user_id", *PROFILE_ORDER, "deleted", *columns)

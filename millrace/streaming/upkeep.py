@@ -97,3 +97,8 @@ def follow(source: Table, table: Table, transform: Transform) -> Step:
 def publish(source: Table, table: Table, summarise: Transform) -> Step:
     """Store a fresh summary of the whole of ``source`` after every micro-batch."""
     return _once(table, lambda _, batch_no: table.overwrite(summarise(source.read()), batch_no))
+
+
+def fed_by(transform: Transform, step: Step) -> Step:
+    """Give a step its own view of the micro-batch."""
+    return lambda batch, batch_no: step(transform(batch), batch_no)
