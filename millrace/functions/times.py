@@ -38,10 +38,14 @@ def first_time(text: ColumnLike, formats: Sequence[str]) -> Column:
     return F.coalesce(*map(attempt, formats))
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down, exact for any 64-bit value."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
 def slot(ts: ColumnLike, length: int) -> Column:
     """The number of the fixed window that holds a time, counted from the epoch."""
-    micros, width = F.unix_micros(ts), F.lit(length * MICROS)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    return floor_div(F.unix_micros(ts), length * MICROS)
 
 
 def window_start(ts: ColumnLike, length: int | Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.session import is_local
 from millrace.sources import files
 
+BROADCAST_BYTES = 4 << 20
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -49,3 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, the same one it checks before a broadcast. Runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Make a frame the broadcast side of a join if it is small; otherwise the join shuffles.
+
+    Left alone, the optimizer may choose the other side, because it does not see how much an
+    ``explode`` enlarges it.
+    """
+    return df.hint("broadcast") if estimated_bytes(df) <= BROADCAST_BYTES else df
