@@ -15,7 +15,7 @@ from millrace.functions.times import (
 from millrace.operators.joins import join_unmatched
 from millrace.operators.views import union_tables
 from millrace.operators.windows import with_sessions
-from millrace.plans.shop import priced_orders
+from millrace.plans.shop import priced_orders, session_key
 from millrace.streaming.job import Job
 from millrace.streaming.upkeep import append_new, fed_by, follow, merge, publish, recompute
 
@@ -82,13 +82,12 @@ def click_sessions(
     """
     job = Job(spark, data_dir, output, progress)
     key = ["session_key"]
-    session_key = F.coalesce(F.nullif("session_id", F.lit("")), "user_id").alias("session_key")
 
     def page_paths(clicks: DataFrame) -> DataFrame:
         placed = with_sessions(clicks, "session_key", "ts", gap_seconds).distinct()
         return placed.sortWithinPartitions("session_key", "ts", "event_id")
 
-    clicks = job.stream("user_events", spread=True).select(session_key, "event_id", "ts", "page_url")
+    clicks = job.stream("user_events", spread=True).select(session_key(), "event_id", "ts", "page_url")
     paths, sessions = job.table("paths", key), job.table("sessions", key)
     job.run(
         clicks.dropna(subset=key),

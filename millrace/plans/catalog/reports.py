@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions import predicates as P
 from millrace.functions.columns import ALL, MISSING, all_matches, or_missing, or_zero
 from millrace.functions.text import path_levels
-from millrace.operators.buckets import filter_buckets, histogram
+from millrace.operators.buckets import filter_buckets, histogram, terms_buckets
 from millrace.operators.joins import having_child, having_parent
 from millrace.operators.ordered import row_number, running
 from millrace.operators.ranking import page_of, top_per_group
@@ -79,6 +79,17 @@ def price_histogram(spark: SparkSession, data_dir: str, width: int = 100_000) ->
     return counts.withColumnRenamed("doc_count", "product_count")
 
 
+def bestselling_tags(
+    spark: SparkSession, data_dir: str, size: int = 20, min_products: int = 2
+) -> DataFrame:
+    """The tags whose products sell most, with untagged products as a bucket of their own."""
+    metrics = [or_zero(F.sum("sales_count")).alias("sales"), F.avg("rating").alias("avg_rating")]
+    products = read_table(spark, data_dir, "products")
+    tags = terms_buckets(products, "tags", size, metrics, "sales", min_products, missing=MISSING)
+    named = tags.withColumnsRenamed({"key": "tag", "doc_count": "product_count"})
+    return named.select("rank_no", "tag", "product_count", "sales", "avg_rating")
+
+
 def product_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, covariance and correlation of price, rating and views."""
     return matrix_stats(read_table(spark, data_dir, "products"), ["price", "rating", "view_count"])

@@ -214,3 +214,13 @@ SELECT tenant AS tenant_id, coalesce(kind, '*') AS document_type, count(*) AS do
     sum(strlen(body))::BIGINT AS text_bytes, count(day) AS recent_docs,
     count(DISTINCT day) AS active_days
 FROM marked GROUP BY tenant, ROLLUP (kind)"""
+
+BESTSELLING_TAGS = """
+WITH tagged AS (
+    SELECT *, unnest(if(list_count(tags) > 0, list_distinct(tags), ['N/A'])) AS tag FROM products),
+totals AS (
+    SELECT tag, count(*) AS product_count, coalesce(sum(sales_count), 0)::BIGINT AS sales,
+        avg(rating) AS avg_rating
+    FROM tagged GROUP BY 1 HAVING product_count >= 2)
+SELECT row_number() OVER (ORDER BY sales DESC, tag)::INT AS rank_no, * FROM totals
+QUALIFY rank_no <= 20"""

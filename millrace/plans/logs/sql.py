@@ -251,3 +251,37 @@ FROM (
     FROM service_logs)
 WHERE service IS NOT NULL AND ms IS NOT NULL GROUP BY 1, 2
 QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY requests DESC, service) <= 20"""
+
+INFERRED_MAPPING = rf"""
+WITH RECURSIVE nodes AS (
+    SELECT log_type, file_path, line_no, NULL::VARCHAR AS path, ({json_object("line")})::JSON AS node
+    FROM {_lines("json", "slowlog")}
+    UNION ALL
+    SELECT log_type, file_path, line_no,
+        if(json_type(node) = 'ARRAY', nodes.path, concat_ws('.', nodes.path, child.key)), child.value
+    FROM nodes, json_each(node) child WHERE json_type(node) IN ('OBJECT', 'ARRAY')),
+leaves AS (
+    SELECT *, json_extract_string(node, '$') AS written,
+        CASE WHEN json_type(node) = 'BOOLEAN' THEN 'boolean'
+            WHEN json_type(node) <> 'VARCHAR'
+                THEN if(TRY_CAST(written AS DOUBLE) % 1 = 0, 'long', 'float')
+            WHEN regexp_matches(written, '^\d{{4}}-\d\d-\d\d($|T| )')
+                AND TRY_CAST(written[:10] AS DATE) IS NOT NULL THEN 'date'
+            ELSE 'text' END AS detected_type
+    FROM nodes WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL'))
+SELECT log_type, path, detected_type, count(DISTINCT (file_path, line_no)) AS doc_count,
+    CASE WHEN detected_type = 'text' AND ends_with(path, '_id') THEN 'keyword'
+        WHEN detected_type = 'long' AND ends_with(path, '_count') THEN 'keyword'
+        WHEN ends_with(path, '_ko') THEN 'korean_text' ELSE detected_type END AS mapped_type,
+    count(*) OVER (PARTITION BY log_type, path) > 1 AS conflict
+FROM leaves GROUP BY 1, 2, 3"""
+
+NOISY_COMPONENTS = rf"""
+WITH split AS (
+    SELECT line, '^\[.*?\]\[(.*?)\]\[(.*?)\] \[(.*?)\] ' AS shape,
+        regexp_extract(line, shape, ['level', 'component', 'node']) AS f
+    FROM {_lines("server")} WHERE regexp_matches(line, shape))
+SELECT trim(f.node) AS node, trim(f.component) AS component, count(*) AS line_count,
+    count(*) FILTER (trim(f.level) IN ('WARN', 'ERROR')) AS problem_count,
+    sum(strlen(line))::BIGINT AS line_bytes
+FROM split GROUP BY 1, 2"""

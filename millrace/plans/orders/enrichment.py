@@ -176,9 +176,7 @@ def orders_formatted(
 ) -> DataFrame:
     """Derive the fields that downstream readers of the order stream expect."""
     job = Job(spark, data_dir, output, progress)
-    formatted, path = format_orders(job.stream("order_stream")), f"{job.output}/formatted"
-    job.drain(formatted.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(formatted.schema).parquet(path)
+    return job.append_stream("formatted", format_orders(job.stream("order_stream")))
 
 
 def regional_order_view(

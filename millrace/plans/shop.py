@@ -1,6 +1,6 @@
 """Readings of the shop's tables that several subjects share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_missing
@@ -31,3 +31,8 @@ def current_profiles(changes: DataFrame, *columns: str) -> DataFrame:
 def distinct_events(user_events: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each event, once however often the event was delivered."""
     return user_events.select("event_id", *columns).distinct()
+
+
+def session_key() -> Column:
+    """What a visitor's events are grouped into sessions by: the session id, or else the user."""
+    return F.coalesce(F.nullif("session_id", F.lit("")), "user_id").alias("session_key")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
 from millrace.functions.text import sound_key
+from millrace.operators.analysis import shared_keys
 from millrace.operators.changes import compare_tables, latest_by_key
 from millrace.plans.shop import PROFILE_ORDER, current_profiles
 from millrace.sources.catalog import read_table
@@ -65,8 +66,4 @@ def sound_alike_names(spark: SparkSession, data_dir: str) -> DataFrame:
     users = current_profiles(read_table(spark, data_dir, "user_profiles"), "username")
     keyed = with_costly(users, "sound_key", sound_key("username"))
     keyed = materialize(keyed.where(F.col("sound_key") != ""))
-    groups = keyed.groupBy("sound_key").agg(
-        F.count("*").alias("group_size"), F.count_distinct("username").alias("spellings")
-    )
-    shared = keyed.join(groups.where(F.col("group_size") > 1), "sound_key")
-    return shared.select(*keyed.columns, "group_size", "spellings")
+    return shared_keys(keyed, "sound_key", F.count_distinct("username").alias("spellings"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.session import configure
 from millrace.sources.catalog import read_table, stream_table
@@ -51,7 +51,7 @@ class Job:
         table.overwrite(rows)
         return table.read()
 
-    def run(self, stream: DataFrame, *steps: Step) -> StreamingQuery:
+    def run(self, stream: DataFrame, *steps: Step) -> None:
         """Pass all input that has arrived through the steps, one micro-batch at a time.
 
         A micro-batch that was cut short is offered again under the same number, and steps that
@@ -62,14 +62,18 @@ class Job:
             for step in steps:
                 step(batch, batch_no)
 
-        return self.drain(stream.writeStream.foreachBatch(process))
+        self._drain(stream.writeStream.foreachBatch(process))
 
-    def drain(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Run any stream writer until the input that has arrived is used up."""
+    def append_stream(self, name: str, stream: DataFrame) -> DataFrame:
+        """Write an append-only stream exactly once through Spark's file sink, and read it back."""
+        path = f"{self.output}/{name}"
+        self._drain(stream.writeStream.format("parquet").option("path", path))
+        return self.spark.read.schema(stream.schema).parquet(path)
+
+    def _drain(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.progress).trigger(availableNow=True)
         query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return query
