@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -61,6 +61,11 @@ def translate_values(value: ColumnLike, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*entries), as_column(value))
 
 
+def single_row(spark: SparkSession, **values) -> DataFrame:
+    """A frame of one row of constants, made inside the JVM."""
+    return spark.range(0, 1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in values.items()))
+
+
 def with_costly(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however it is used later.
 

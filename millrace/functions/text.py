@@ -43,7 +43,7 @@ def tokens(text: ColumnLike, tokenizer: str = "standard") -> Column:
 
 def terms(text: ColumnLike) -> Column:
     """The lower-cased runs of letters and digits of a text."""
-    return F.array_remove(F.split(normalised(text), " "), "")
+    return F.transform(tokens(text), F.lower)
 
 
 def normalised(text: ColumnLike) -> Column:

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import fits_one_slice, task_count, with_slices
+from millrace.operators.ordered import MAX_SLICES, fits_one_slice, slice_hot_keys, task_count
 from millrace.sources.scratch import materialize
 
-# The total with which a key enters a slice, for the at most two keys per slice that touch a cut.
+# The total with which a hot key enters each of its slices.
 Openings = dict[tuple[int, object], int]
 
 _INPUTS = ("change", "at_least", "at_most", "link", "follows", "applied")
@@ -36,11 +36,16 @@ def guarded_sum(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     rows = df.withColumns(start | {"applied": F.lit(True), "total": F.lit(0).cast("bigint")})
     if not fits_one_slice(rows):
         rows = materialize(rows)
-    if fits_one_slice(rows):
-        folded = _fold(rows.withColumn("_slice", F.lit(0)), key, order, {})
+    parts = 1 if fits_one_slice(rows) else min(task_count(df.sparkSession), MAX_SLICES)
+    hot = slice_hot_keys(rows, [key], order, parts) if parts > 1 else None
+    # Hot keys have slices of their own, numbered from 0; the others share slices below 0.
+    shared = (-1 - F.pmod(F.xxhash64(key), F.lit(parts))).cast("int")
+    if hot is not None:
+        folded = _fold_until_stable(hot.withColumn("_slice", F.coalesce("_slice", shared)), key, order, linked)
+    elif linked and parts > 1:
+        folded = _fold_until_stable(rows.withColumn("_slice", shared), key, order, linked)
     else:
-        sliced = with_slices(rows, [key], order, task_count(df.sparkSession))
-        folded = _fold_until_stable(sliced, key, order, linked)
+        folded = _fold(rows.withColumn("_slice", shared), key, order, {})
     return folded.select(*df.columns, "applied", "total")
 
 
@@ -82,9 +87,9 @@ def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _next_openings(rows: DataFrame, key: str, guessed: Openings) -> Openings:
-    """Chain the slices of each key. At most two rows per slice are collected."""
+    """Chain the slices of each hot key. One row per slice is collected."""
     verdict = F.when(F.isnotnull("at_least") | F.isnotnull("at_most"), F.col("applied"))
-    summaries = rows.where("_at_cut").groupBy("_slice", key).agg(
+    summaries = rows.where(F.col("_slice") >= 0).groupBy("_slice", key).agg(
         F.sum(F.when(F.col("applied"), F.col("change")).otherwise(0)),
         F.min(verdict) != F.max(verdict),
     )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import single_row
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
 
@@ -51,7 +52,7 @@ def _postings(
         F.posexplode(F.array_prepend("terms", MATCH_ALL)).alias("at", "term"),
     )
     if wanted is not None:
-        always = docs.sparkSession.range(0, 1, numPartitions=1).select(F.lit(MATCH_ALL))
+        always = single_row(docs.sparkSession, term=MATCH_ALL)
         tokens = tokens.join(wanted.select("term").union(always), "term", "left_semi")
     counts = [F.count("*").cast("int").alias("tf")]
     if positions:

@@ -1,23 +1,26 @@
 """Running aggregates and row numbers over keys of any size.
 
 A window partitioned by key sends each key to one task, which stalls when a single key holds a
-large share of the rows. Here the rows are cut into evenly sized slices of the order by key and
-position. Each slice is scanned alone, and the few keys that cross a cut carry their totals over.
+large share of the rows. Here a sample finds such hot keys and cuts their rows, in order, into evenly
+sized slices. Each slice is scanned alone and then given the totals of the slices before it.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from millrace.functions.columns import ColumnLike, as_column
-from millrace.sources.scratch import estimated_bytes, materialize
+from millrace.functions.columns import ColumnLike, as_column, with_costly
+from millrace.sources.scratch import input_bytes, materialize
 
 # Session setting: the smallest slice that is worth a task.
 SLICE_ROWS = "spark.millrace.sliceRows"
-_DEFAULT_SLICE_ROWS = 20_000
-_ASSUMED_ROW_BYTES = 100
+_DEFAULT_SLICE_ROWS = 50_000
+_ASSUMED_ROW_BYTES = 40
 
 # Bounds the cut points and the carried totals, which are all that is ever broadcast.
 MAX_SLICES = 16_384
@@ -88,8 +91,8 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def fits_one_slice(df: DataFrame) -> bool:
-    """Whether the whole frame is estimated to be no larger than one slice."""
-    return estimated_bytes(df) <= slice_rows(df.sparkSession) * _ASSUMED_ROW_BYTES
+    """Whether all that a frame reads is no larger than one slice."""
+    return input_bytes(df) <= slice_rows(df.sparkSession) * _ASSUMED_ROW_BYTES
 
 
 def _tuple(columns: Sequence[ColumnLike]) -> Column:
@@ -97,40 +100,40 @@ def _tuple(columns: Sequence[ColumnLike]) -> Column:
     return F.struct(*(part.alias(f"c{at}") for at, part in enumerate(parts)))
 
 
-def with_slices(
+def slice_hot_keys(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], at_most: int
-) -> DataFrame:
-    """Add ``_slice``, rising with key and order, and ``_at_cut`` for keys that touch a cut.
+) -> DataFrame | None:
+    """Add ``_slice``, which rises with the order in hot keys and is null in all others.
 
-    Cut points come from a sample by hash and are fixed in the plan, so a task that is run again
-    places its rows exactly as before. ``df`` is read twice for this and should be cheap to read.
+    Returns None if no key is hot. Cut points come from a sample by hash and are fixed in the plan,
+    so a task that is run again places its rows exactly as before. ``df`` is read twice for this.
     """
     rows = df.count()
-    slices = min(at_most, MAX_SLICES, -(-rows // slice_rows(df.sparkSession)))
+    slices = min(at_most, MAX_SLICES, rows // slice_rows(df.sparkSession))
     if slices < 2:
-        return df.withColumns({"_slice": F.lit(0), "_at_cut": F.lit(False)})
-
-    key = _tuple(by)
-    place = F.struct(key.alias("key"), _tuple(order).alias("at"))
-    wanted = slices * _SAMPLES_PER_SLICE
-    places = df.select(place.alias("place"))
-    sample = places.where(F.pmod(F.xxhash64("place"), F.lit(rows)) < wanted).limit(2 * wanted)
-    ordered = F.sort_array(F.collect_list("place"))
-    spaced = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
-    text = sample.agg(F.to_json(spaced, _EXACT_JSON)).first()[0]
-    kind = f"array<{places.schema['place'].dataType.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(text), kind, _EXACT_JSON))
-
-    # Binary search for the number of cuts below the row.
-    strides = F.lit([1 << bit for bit in reversed(range((2 * slices).bit_length()))])
-    below = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda at, by: F.when(F.get(cuts, at + by - 1) < place, at + by).otherwise(at),
-    )
-    before, after = (F.get(cuts, F.col("_slice") + side)["key"] for side in (-1, 0))
-    at_cut = key.eqNullSafe(before) | key.eqNullSafe(after)
-    return df.withColumn("_slice", below).withColumn("_at_cut", at_cut)
+        return None
+    key = F.xxhash64(F.lit(0), *by)
+    place, wanted = _tuple([key, *order]), slices * _SAMPLES_PER_SLICE
+    sample = df.where(F.pmod(F.xxhash64(*by, *order), F.lit(rows)) < wanted).select(place.alias("place"))
+    drawn = sample.orderBy("place").limit(2 * wanted).select("place.c0", F.to_json("place", _EXACT_JSON))
+    cuts = {
+        hashed: [text for _, text in samples][_SAMPLES_PER_SLICE : -_SAMPLES_PER_SLICE // 2]
+        for hashed, samples in groupby(drawn.collect(), key=itemgetter(0))
+    }
+    hot = [hashed for hashed, inner in cuts.items() if inner]
+    if not hot:
+        return None
+    texts = [text for inner in cuts.values() for text in inner[::_SAMPLES_PER_SLICE]]
+    kind = ArrayType(sample.schema["place"].dataType)
+    points = F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_JSON)
+
+    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
+    below = F.col("_slice")
+    placed = df.withColumns({"_place": place, "_slice": F.when(key.isin(hot), 0)})
+    for bit in reversed(range(len(texts).bit_length())):
+        passed = F.get(points, below + (2**bit - 1)) < F.col("_place")
+        placed = placed.withColumn("_slice", F.when(passed, below + 2**bit).otherwise(below))
+    return with_costly(placed, "_found", below).select(*df.columns, F.col("_found").alias("_slice"))
 
 
 def running(
@@ -157,14 +160,14 @@ def running(
 
     if not stored and not fits_one_slice(df):
         df = materialize(df)
-    if fits_one_slice(df):
+    at_most = _SLICES_PER_TASK * task_count(df.sparkSession)
+    rows = None if fits_one_slice(df) else slice_hot_keys(df, by, order, at_most)
+    if rows is None:
         return df.withColumns(scans(*by))
 
-    at_most = _SLICES_PER_TASK * task_count(df.sparkSession)
-    rows = with_slices(df, by, order, at_most)
     carried = _carried_totals(rows, by, order, aggregates)
     local = rows.withColumns({f"_own_{name}": scan for name, scan in scans(*by, "_slice").items()})
-    local = local.withColumn("_key", F.when(F.col("_at_cut"), _tuple(by)))
+    local = local.withColumn("_key", F.when(F.isnotnull("_slice"), _tuple(by)))
     combined = [
         spec.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name)
         for name, spec in aggregates.items()
@@ -176,7 +179,7 @@ def running(
 def _carried_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], aggregates: dict[str, Running]
 ) -> DataFrame:
-    """What each key at a cut brings along from other slices: at most two rows per slice."""
+    """What each slice of a hot key takes over from its other slices: one row per slice."""
 
     def summary(spec: Running) -> Column:
         if spec.aggregate is _last_known:
@@ -189,6 +192,6 @@ def _carried_totals(
         return spec.aggregate(F.col(name)).over(slices.rowsBetween(Window.unboundedPreceding, end))
 
     summaries = [summary(spec).alias(name) for name, spec in aggregates.items()]
-    totals = rows.where("_at_cut").groupBy("_slice", _tuple(by).alias("_key")).agg(*summaries)
+    totals = rows.where(F.isnotnull("_slice")).groupBy("_slice", _tuple(by).alias("_key")).agg(*summaries)
     brought = [carried(name, spec).alias(f"_carried_{name}") for name, spec in aggregates.items()]
     return totals.select("_slice", "_key", *brought)

@@ -118,7 +118,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     The input is read several times and should be cheap to read.
     """
     count = points.count()
-    cells = min(MAX_SLICES, -(-4 * count // slice_rows(points.sparkSession)))
+    cells = min(MAX_SLICES, -(-8 * count // slice_rows(points.sparkSession)))
     wanted = cells * _SAMPLES_PER_CELL
     sample = points.where(F.pmod(F.xxhash64("id"), F.lit(max(count, 1))) < wanted).limit(2 * wanted)
     drawn = np.array([row.point for row in sample.select("point").collect()])

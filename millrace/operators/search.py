@@ -77,25 +77,29 @@ def summed_scores(weights: DataFrame, doc_id: str) -> DataFrame:
     return scored.where(F.col("held") >= F.col("required")).select("search_id", doc_id, "score")
 
 
+def typed_words(queries: DataFrame) -> DataFrame:
+    """One row per query and distinct word, as ``typed``."""
+    return query_terms(queries).withColumnRenamed("term", "typed")
+
+
 def fuzzy_expansions(index: Index, queries: DataFrame, max_expansions: int = 50) -> DataFrame:
-    """Per query, ``typed`` word and field, the closest indexed terms within the allowed edits."""
-    words = query_terms(queries).withColumnRenamed("term", "typed")
-    near = near_terms(words, index.terms, allowed_edits("typed"))
-    closest = top_per_group(near, ["field", "typed"], closest_first(), max_expansions)
-    return closest.drop("rank_no").join(words, "typed")
+    """Per ``typed`` word of the queries and field, the closest indexed terms within reach."""
+    near = near_terms(typed_words(queries), index.terms, allowed_edits("typed"))
+    return top_per_group(near, ["field", "typed"], closest_first(), max_expansions).drop("rank_no")
 
 
-def fuzzy_scores(index: Index, expansions: DataFrame) -> DataFrame:
-    """Per query, field and document: the sum of each word's best expansion as ``score``.
+def fuzzy_scores(
+    index: Index, queries: DataFrame, expansions: DataFrame, scores: Mapping[str, Column]
+) -> DataFrame:
+    """Per query and document, sums over the query's words of each word's best expansion.
 
-    ``exact_score`` is the plain BM25 score of the words as typed.
+    ``scores`` names the sums and says which expansions count for each, by ``field`` or ``edits``.
+    A word is scored once, however many queries use it.
     """
-    hit = ["search_id", "field", index.doc_id]
-    words = _with_weights(index, expansions).groupBy(*hit, "typed").agg(
-        F.max("weight").alias("score"),
-        F.max(F.when(F.col("edits") == 0, F.col("weight"))).alias("exact_score"),
-    )
-    return words.groupBy(*hit).agg(*(F.sum(name).alias(name) for name in ("score", "exact_score")))
+    best = (F.max(F.when(counts, F.col("weight"))).alias(name) for name, counts in scores.items())
+    words = _with_weights(index, expansions).groupBy(index.doc_id, "typed").agg(*best)
+    hits = words.join(broadcast_if_small(typed_words(queries)), "typed").groupBy("search_id", index.doc_id)
+    return hits.agg(*(F.sum(name).alias(name) for name in scores))
 
 
 def multi_field_scores(

@@ -70,7 +70,8 @@ def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 256
 
     id_type = vectors.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, similar_id {id_type}, score double"
-    pairs = blocks.groupBy("block").applyInArrow(lambda block: _best_in_block(block, size), schema)
+    grouped = blocks.repartition("block").groupBy("block")
+    pairs = grouped.applyInArrow(lambda block: _best_in_block(block, size), schema)
     found = pairs.repartition("id").groupBy("id", "similar_id").agg(F.max("score").alias("score"))
     best = top_per_group(found, ["id"], [F.desc("score"), "similar_id"], size)
     return best.select(F.col("id").alias(index.doc_id), "rank_no", "similar_id", "score")

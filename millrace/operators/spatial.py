@@ -16,7 +16,7 @@ from millrace.functions import geo
 from millrace.functions.columns import first_match, or_zero, with_costly
 from millrace.functions.payloads import number, with_json
 from millrace.functions.text import whole_range
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 
 CELL = ["level", "x", "y"]
 # Cells of this level are about two metres wide.
@@ -103,7 +103,7 @@ def _first_cells(areas: DataFrame) -> DataFrame:
     south, north, west, east = map(F.col, ("south", "north", "west", "east"))
     extent = F.greatest(north - south, east - west, F.lit(_MARGIN))
     level = F.least(F.floor(F.log(4.0, 3 * 360 / extent)), F.lit(_DEEPEST)).cast("int")
-    columns = F.sequence(_grid_line(west, -180), _grid_line(east, -180))
+    columns = F.sequence(_grid_line(west - _MARGIN, -180), _grid_line(east, -180))
     return (
         areas.withColumn("level", level)
         .withColumn("x", F.explode(F.array_distinct(F.transform(columns, _wrapped))))
@@ -122,11 +122,15 @@ def _in_cells(points: DataFrame, levels: set[int]) -> DataFrame:
     return placed.withColumns({"x": x, "y": _grid_line(F.col("lat"), -90)})
 
 
+def _in_bounds(point: geo.Point) -> Column:
+    lat, lon = point
+    along = _is_circle() | lon.between(F.col("west"), F.col("east"))
+    return lat.between(F.col("south"), F.col("north")) & along
+
+
 def _covers(point: geo.Point) -> Column:
-    distance = geo.distance_m(point, (F.col("center.lat"), F.col("center.lon")))
-    in_ring = point[1].between(F.col("west"), F.col("east")) & geo.in_polygon(point, F.col("edges"))
-    exactly = F.when(_is_circle(), distance <= F.col("radius_m")).otherwise(in_ring)
-    return F.when(point[0].between(F.col("south"), F.col("north")), exactly).otherwise(False)
+    in_circle = geo.distance_m(point, (F.col("center.lat"), F.col("center.lon"))) <= F.col("radius_m")
+    return F.when(_is_circle(), in_circle).otherwise(geo.in_polygon(point, F.col("edges")))
 
 
 def _split(cells: DataFrame) -> DataFrame:
@@ -187,8 +191,10 @@ def coverage(points: DataFrame, areas: DataFrame, crowd: int = 256) -> DataFrame
         )
 
     probes = _in_cells(spots, levels)
-    pairs = probes.join(reduce(DataFrame.unionByName, to_test, cells), CELL)
-    counts = tally(pairs.where(_covers((F.col("lat"), F.col("lon")))), "lat", "lon")
+    candidates = materialize(reduce(DataFrame.unionByName, to_test, cells)) if to_test else cells
+    spot = (F.col("lat"), F.col("lon"))
+    pairs = probes.join(broadcast_if_small(candidates), CELL).where(_in_bounds(spot))
+    counts = tally(with_costly(pairs, "covers", _covers(spot)).where("covers"), "lat", "lon")
     if not covered:
         return counts
     whole = probes.join(tally(reduce(DataFrame.unionByName, covered), *CELL), CELL).drop(*CELL)

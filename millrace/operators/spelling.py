@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import all_matches, or_zero, with_costly
 from millrace.functions.text import allowed_edits, edit_distance
 from millrace.operators.ranking import top_per_group
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 
 # Join keys are made from this many characters, which bounds the keys of a term at 29.
 _KEY_LENGTH = 7
@@ -36,7 +36,7 @@ def near_terms(typed: DataFrame, vocabulary: DataFrame, max_edits: Column) -> Da
     from the start of each. Joining on those keys misses no pair; whole words are then compared.
     """
     words = typed.select("typed", _deletion_keys("typed").alias("_key"))
-    candidates = vocabulary.withColumn("_key", _deletion_keys("term")).join(words, "_key")
+    candidates = vocabulary.withColumn("_key", _deletion_keys("term")).join(broadcast_if_small(words), "_key")
     similar_length = F.abs(F.length("typed") - F.length("term")) <= max_edits
     pairs = candidates.where(similar_length).drop("_key").distinct()
     measured = with_costly(pairs, "edits", edit_distance("typed", "term"))
@@ -137,7 +137,7 @@ def completions(queries: DataFrame, entries: DataFrame, size: int = 5) -> DataFr
     length, allowed = F.length("typed"), allowed_edits("typed")
     # An edit costs at most 2 in plain Levenshtein distance at equal length: a cheap first sieve.
     plausible = F.levenshtein("typed", F.left("suggestion", length), 4).between(0, 2 * allowed)
-    pairs = entries.join(typed, same_initial("suggestion", "typed") & plausible)
+    pairs = entries.join(broadcast_if_small(typed), same_initial("suggestion", "typed") & plausible)
     start = F.left("suggestion", length + allowed)
     exact = F.col("suggestion").startswith(F.col("typed"))
     edits = F.when(exact, 0).otherwise(edit_distance("typed", start, to_prefix=True))

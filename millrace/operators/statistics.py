@@ -2,36 +2,73 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnLike, as_column
+from millrace.functions.columns import ColumnLike, as_column, or_zero
 from millrace.operators.joins import with_overall
-from millrace.operators.ordered import overall, running, total
+from millrace.operators.ordered import Running, overall, running, total
+from millrace.sources.scratch import materialize
 
+# Bands divide the natural logarithm of a value's size, which for a double is above -746.
+_BANDS_PER_E = 16
+_SMALLEST_EXPONENT = -746
+_SUMMARY = {"min": F.min, "max": F.max, "sum": F.sum}
 
-def distribution(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each key's distinct values with ``rows``, ``rows_so_far`` and ``all_rows``.
 
-    Spark's own exact percentiles hold all values of a group in one task's memory. Ranking the
-    distinct values slice by slice does not, so a group may be of any size.
-    """
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("rows"))
-    return running(counts, by, [value], rows_so_far=total("rows"), all_rows=overall(F.sum, "rows"))
+def _ranked_values(df: DataFrame, by: Sequence[str], value: str, **more: Running) -> DataFrame:
+    counts = df.where(F.isnotnull(value)).groupBy(*by, value).count()
+    return running(counts, by, [value], so_far=total("count"), **more)
 
 
-def nearest_rank(value: str, percent: int) -> Column:
-    """Aggregate over a ``distribution``: the value at position ceil(n * percent / 100)."""
-    reached = F.col("rows_so_far") * 100 >= F.col("all_rows") * percent
-    return F.min(F.when(reached, F.col(value)))
+def _nearest_ranks(value: str, so_far: Column, percents: Mapping[str, int]) -> list[Column]:
+    return [
+        F.min(F.when(so_far * 100 >= F.col("rows") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
 
 
 def percentiles(
     df: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Exact nearest-rank percentiles per key, one column per entry of ``percents``."""
-    ranks = [nearest_rank(value, percent).alias(name) for name, percent in percents.items()]
-    return distribution(df, by, value).groupBy(*by).agg(*ranks)
+    """Exact percentiles per key: for each of ``percents``, the value at rank ceil(n * p / 100).
+
+    Spark's own exact percentiles hold all values of a group in one task's memory. Ranking the
+    distinct values slice by slice does not, so a group may be of any size.
+    """
+    ranked = _ranked_values(df, by, value, rows=overall(F.sum, "count"))
+    return ranked.groupBy(*by).agg(*_nearest_ranks(value, F.col("so_far"), percents))
+
+
+def describe_large_groups(
+    df: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """``rows``, ``min``, ``max``, ``sum`` and exact ``percentiles`` of finite values per key.
+
+    A first pass counts the values in bands a few percent wide, which shows the band of each
+    percentile. A second pass ranks only the values in those bands, so few rows are shuffled.
+    The input is read twice, and its keys must not be null.
+    """
+    number = F.col(value)
+    size = F.floor(F.ln(F.abs(number)) * _BANDS_PER_E) - _SMALLEST_EXPONENT * _BANDS_PER_E
+    banded = df.where(number.isNotNull()).withColumn("band", or_zero(F.signum(number) * size))
+    bands = banded.groupBy(*by, "band").agg(
+        F.count("*").alias("in_band"), *(pick(number).alias(name) for name, pick in _SUMMARY.items())
+    )
+    group = Window.partitionBy(*by)
+    placed = bands.withColumns(
+        {name: pick(name).over(group) for name, pick in _SUMMARY.items()}
+        | {"rows": F.sum("in_band").over(group)}
+        | {"below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band")}
+    )
+    below, up_to = F.col("below") * 100, (F.col("below") + F.col("in_band")) * 100
+    holds_one = F.exists(F.lit(list(percents.values())), lambda p: (F.col("rows") * p).between(below + 1, up_to))
+    decisive = materialize(placed.where(holds_one))
+
+    key = [*by, "band"]
+    ranked = _ranked_values(banded.join(decisive, key, "left_semi"), key, value).join(decisive, key)
+    ranks = _nearest_ranks(value, F.col("below") + F.col("so_far"), percents)
+    return ranked.groupBy(*by).agg(*(F.max(name).alias(name) for name in ("rows", *_SUMMARY)), *ranks)
 
 
 def percent_up_to(value: ColumnLike, limit: float) -> Column:

@@ -1,20 +1,19 @@
-"""Linear models over numeric and categorical columns, as MLlib pipelines that score raw rows."""
+"""Linear models over numeric and categorical columns: fitted by MLlib, applied as expressions."""
 
+import json
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
+from uuid import uuid4
 
-import numpy as np
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import or_zero, sum_of
+from millrace.sources import files
 from millrace.sources.scratch import materialize
 
-# Categories are hashed, so unseen values need no care and the model's size is fixed.
-HASH_BUCKETS = 1 << 13
-
 
 class Features(NamedTuple):
     """SQL expressions by feature name: numbers, and arrays of category names."""
@@ -23,12 +22,40 @@ class Features(NamedTuple):
     categorical: Mapping[str, str]
 
 
-class Trained(NamedTuple):
-    """A fitted pipeline, and its features from the most to the least important."""
+class LinearModel(NamedTuple):
+    """A fitted model. Missing numbers count as the training mean, and unseen categories as 0.
+
+    ``slopes`` gives each numeric feature's SQL, mean and coefficient, and ``effects`` each
+    categorical one's SQL and coefficients by value. ``ranking`` lists the features by importance.
+    """
 
-    model: PipelineModel
+    intercept: float
+    slopes: list[tuple[str, float, float]]
+    effects: list[tuple[str, dict[str, float]]]
     ranking: list[str]
 
+    def margin(self) -> Column:
+        """The model's linear predictor, from the raw columns."""
+
+        def categories(sql: str, coefficients: dict[str, float]) -> Column:
+            table = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
+            values = F.array_distinct(F.expr(sql))
+            return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(table[value]))
+
+        numbers = (or_zero(F.expr(sql) - mean) * slope for sql, mean, slope in self.slopes)
+        return sum_of([F.lit(self.intercept), *numbers, *(categories(*e) for e in self.effects)])
+
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Write the model to a new JSON file in a folder, and return the file's path."""
+        name = f"{uuid4().hex}.json"
+        files.publish_text(spark, folder, name, json.dumps(self._asdict()))
+        return f"{folder}/{name}"
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Read a saved model."""
+        return cls(**json.loads(files.read_text(spark, path)))
+
 
 def log_scaled(column: str) -> str:
     """SQL for a long-tailed number on a logarithmic scale, sign kept."""
@@ -45,44 +72,45 @@ def in_training_set(row_id: str, share: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(10_000)) < share * 10_000
 
 
-def _preparation(rows: DataFrame, features: Features) -> PipelineModel:
-    means = rows.agg(*(F.expr(f"coalesce(avg({sql}), 0)") for sql in features.numeric.values())).first()
-    numbers = [
-        f"coalesce({sql} - {float(mean)!r}D, 0) AS _{name}"
-        for (name, sql), mean in zip(features.numeric.items(), means)
-    ]
-    names = [f"{sql} AS _{name}_values" for name, sql in features.categorical.items()]
-    hashers = (
-        HashingTF(inputCol=f"_{name}_values", outputCol=f"_{name}", numFeatures=HASH_BUCKETS, binary=True)
-        for name in features.categorical
-    )
-    inputs = [f"_{name}" for name in (*features.numeric, *features.categorical)]
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {', '.join(numbers + names)} FROM __THIS__"),
-            *hashers,
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-        ]
-    )
-
-
-def train(rows: DataFrame, features: Features, learner: Callable[[int], Estimator]) -> Trained:
-    """Fit a linear model to the ``label`` column. Missing numbers count as the training mean.
+def train(
+    rows: DataFrame,
+    features: Features,
+    learner: Callable[[int], Estimator],
+    max_categories: int = 768,
+) -> LinearModel:
+    """Fit a linear model to the ``label`` column. ``learner`` makes the estimator for a row count.
 
-    ``learner`` makes the estimator for a number of rows. A feature's importance is how much its
-    terms of the model vary over those rows.
+    Each of the ``max_categories`` most frequent category values gets a coefficient. A feature's
+    importance is how much its terms of the model vary over the rows.
     """
-    preparation = _preparation(rows, features)
-    examples = materialize(preparation.transform(rows).select("features", "label"))
-    summary = Summarizer.metrics("count", "std").summary(F.col("features"))
-    if examples.isEmpty():
-        raise ValueError("there are no labelled rows to learn from")
-    count, deviations = examples.agg(summary).first()[0]
-    fitted = learner(count).fit(examples)
+    tagged = (
+        F.expr(f"transform(array_distinct({sql}), value -> concat('{name}=', value))")
+        for name, sql in features.categorical.items()
+    )
+    numbers = (F.expr(sql).cast("double").alias(name) for name, sql in features.numeric.items())
+    examples = materialize(rows.select("label", *numbers, F.concat(*tagged).alias("tags")))
 
-    variation = (fitted.coefficients.toArray() * deviations.toArray()) ** 2
-    widths = [1] * len(features.numeric) + [HASH_BUCKETS] * len(features.categorical)
-    totals = np.add.reduceat(variation, np.cumsum([0, *widths[:-1]]))
-    importance = dict(zip((*features.numeric, *features.categorical), totals))
+    spreads = (F.struct(or_zero(F.avg(name)), or_zero(F.var_pop(name))) for name in features.numeric)
+    count, *moments = examples.agg(F.count("*"), *spreads).first()
+    if not count:
+        raise ValueError("there are no labelled rows to learn from")
+    tags = examples.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    frequent = dict(tags.orderBy(F.desc("count"), "tag").take(max_categories))
+
+    centred = {name: or_zero(F.col(name) - mean) for name, (mean, _) in zip(features.numeric, moments)}
+    encoder = CountVectorizerModel.from_vocabulary(list(frequent), "tags", "encoded")
+    assembler = VectorAssembler(inputCols=[*features.numeric, "encoded"], outputCol="features")
+    fitted = learner(count).fit(assembler.transform(encoder.transform(examples.withColumns(centred))))
+    coefficients = fitted.coefficients.toArray().tolist()
+
+    slopes, importance = [], dict.fromkeys(features.categorical, 0.0)
+    for (name, sql), (mean, variance), slope in zip(features.numeric.items(), moments, coefficients):
+        slopes.append((sql, mean, slope))
+        importance[name] = variance * slope**2
+    effects = {name: (sql, {}) for name, sql in features.categorical.items()}
+    for (tag, holders), effect in zip(frequent.items(), coefficients[len(slopes) :]):
+        name, value = tag.split("=", 1)
+        effects[name][1][value] = effect
+        importance[name] += holders / count * (1 - holders / count) * effect**2
     ranking = sorted(importance, key=importance.get, reverse=True)
-    return Trained(PipelineModel([*preparation.stages, fitted]), ranking)
+    return LinearModel(fitted.intercept, slopes, list(effects.values()), ranking)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero
 from millrace.functions.times import MICROS, shifted, slot
 from millrace.operators.ordered import running, total
 
-# Amounts enter and leave a running sum, which only exact arithmetic brings back to zero.
-_EXACT = "decimal(37,8)"
+
+def _in_steps(value: Column, bits: int) -> Column:
+    return F.rint(value * 2.0**bits) / 2.0**bits
 
 
 def trailing_totals(
@@ -19,22 +20,29 @@ def trailing_totals(
     """Per row, the ``count`` and ``sum`` of its key's rows from ``seconds`` before it up to it.
 
     A range frame would add up its whole window again for every row. Instead each row enters a
-    running sum at its time and leaves it ``seconds`` later, so the work stays linear.
+    running sum at its time and leaves it ``seconds`` later, so the work stays linear. The
+    input is read several times and should be cheap to read.
     """
     micros = F.unix_micros(ts)
     moves = [(micros, 1), (micros, 0), (micros + seconds * MICROS, -1)]
     entries = F.array(*(F.struct(at.alias("_at"), F.lit(sign).alias("_sign")) for at, sign in moves))
-    amount = or_zero(value).cast(_EXACT)
+    # Only exact sums come back to zero when their rows have left. Doubles add exactly if they are
+    # multiples of one power of two, so each amount is carried as a coarse and a fine part.
+    coarse = _in_steps(or_zero(value), 10)
+    fine = _in_steps(or_zero(value) - coarse, 42)
     sign = F.col("_sign")
     scanned = running(
         df.select(*by, ts, row_id, value, F.inline(entries)),
         by,
         # At one instant rows first enter, then are read off, then leave: both ends count.
         ["_at", -sign, row_id],
+        stored=True,
         count=total(sign),
-        sum=total(F.when(sign > 0, amount).when(sign < 0, -amount)),
+        coarse=total(sign * coarse),
+        fine=total(sign * fine),
     )
-    return scanned.where(sign == 0).select(*by, ts, row_id, "count", F.col("sum").cast("double"))
+    amount = (F.col("coarse") + F.col("fine")).alias("sum")
+    return scanned.where(sign == 0).select(*by, ts, row_id, "count", amount)
 
 
 def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:

@@ -1,10 +1,6 @@
 """Jobs that learn from the tables. The supervised ones store model, predictions and quality."""
 
-from uuid import uuid4
-
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import holds
 from millrace.operators.ordered import row_count, row_number, running, total
 from millrace.operators.outliers import local_outlier_factors
-from millrace.operators.supervised import Features, category, in_training_set, log_scaled, train
+from millrace.operators.supervised import Features, LinearModel, category, in_training_set, log_scaled, train
 from millrace.plans.shop import current_profiles
 from millrace.sources.scratch import materialize
 from millrace.streaming.job import Job
@@ -34,17 +30,15 @@ CHURN_FEATURES = Features(
 )
 
 
-def _keep(job: Job, model: PipelineModel, quality: DataFrame) -> None:
+def _keep(job: Job, model: LinearModel, quality: DataFrame) -> None:
     """Save a model beside earlier ones, and record where it is and how well it did."""
-    path = f"{job.output}/models/{uuid4().hex}"
-    model.save(path)
+    path = model.save(job.spark, f"{job.output}/models")
     job.table("quality").overwrite(quality.withColumn("model_path", F.lit(path)))
 
 
-def predict_prices(model: PipelineModel, products: DataFrame) -> DataFrame:
+def predict_prices(model: LinearModel, products: DataFrame) -> DataFrame:
     """Add ``predicted_price`` by a model from ``price_regression``."""
-    price = F.exp(F.least("prediction", F.lit(40.0))).alias("predicted_price")
-    return model.transform(products).select(*products.columns, price)
+    return products.withColumn("predicted_price", F.exp(F.least(model.margin(), F.lit(40.0))))
 
 
 def price_regression(
@@ -60,12 +54,12 @@ def price_regression(
     products = job.read("products").withColumn("is_training", chosen)
 
     def ridge(rows: int) -> LinearRegression:
-        return LinearRegression(regParam=0.1 / rows, standardization=False, maxIter=40, tol=1e-4)
+        return LinearRegression(regParam=0.1 / rows, standardization=False, solver="normal")
 
     examples = products.where("is_training").withColumn("label", F.ln(price))
-    model, ranking = train(examples, PRICE_FEATURES, ridge)
+    model = train(examples, PRICE_FEATURES, ridge)
     predicted = predict_prices(model, products).select(
-        "product_id", "price", "is_training", "predicted_price", F.lit(ranking[:5]).alias("top_features")
+        "product_id", "price", "is_training", "predicted_price", F.lit(model.ranking[:5]).alias("top_features")
     )
     predictions = job.save("predictions", predicted)
     error = F.avg(F.abs(F.col("predicted_price") - price)).alias("mean_absolute_error")
@@ -74,15 +68,11 @@ def price_regression(
     return predictions
 
 
-def predict_churn(model: PipelineModel, users: DataFrame) -> DataFrame:
+def predict_churn(model: LinearModel, users: DataFrame) -> DataFrame:
     """Add both class probabilities and the verdict, by a model from ``churn_classification``."""
-    churn = vector_to_array(F.col("probability"))[1]
-    return model.transform(users).select(
-        *users.columns,
-        churn.alias("churn_probability"),
-        (1 - churn).alias("stay_probability"),
-        (churn > 0.5).alias("churn_prediction"),
-    )
+    churn = F.col("churn_probability")
+    scored = users.withColumn("churn_probability", 1 / (1 + F.exp(-model.margin())))
+    return scored.withColumns({"stay_probability": 1 - churn, "churn_prediction": churn > 0.5})
 
 
 def _ranking_quality(held_out: DataFrame) -> DataFrame:
@@ -114,8 +104,8 @@ def churn_classification(
         )
 
     examples = users.where("is_training").withColumn("label", F.col("churned").cast("double"))
-    model, ranking = train(examples, CHURN_FEATURES, logistic)
-    scored = predict_churn(model, users).drop(*columns).withColumn("top_features", F.lit(ranking))
+    model = train(examples, CHURN_FEATURES, logistic)
+    scored = predict_churn(model, users).drop(*columns).withColumn("top_features", F.lit(model.ranking))
     predictions = job.save("predictions", scored)
     _keep(job, model, _ranking_quality(predictions.where(labelled & ~F.col("is_training"))))
     return predictions

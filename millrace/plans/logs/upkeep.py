@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ALL, first_match, or_missing, or_zero, translate_values
+from millrace.functions.columns import ALL, first_match, or_missing, or_zero, single_row, translate_values
 from millrace.functions.logs import one_in
 from millrace.functions.predicates import in_range
 from millrace.operators.ordered import row_number, running
@@ -38,7 +38,7 @@ def daily_log_summary(
     if days:
         spans = (in_range("ts", gte=day, lt=day + timedelta(days=1)) for day in days)
         logs = logs.where(reduce(or_, spans))
-        redone = spark.range(1).select(F.explode(F.lit(list(days))).alias("day"))
+        redone = single_row(spark, days=list(days)).select(F.explode("days").alias("day"))
     counts = logs.groupBy(
         F.to_date("ts").alias("day"),
         or_missing("service").alias("service"),

@@ -7,7 +7,7 @@ from millrace.functions.labels import is_finite, label, label_set, series_text
 from millrace.functions.times import DAY, HOUR, MINUTE, window_start
 from millrace.operators.ranking import top
 from millrace.operators.series import copy_labels, drop_labels, keep_if, replace_label
-from millrace.operators.statistics import distribution, nearest_rank
+from millrace.operators.statistics import describe_large_groups
 from millrace.sources.catalog import read_table
 from millrace.streaming.job import Job
 from millrace.streaming.upkeep import recompute
@@ -55,22 +55,21 @@ def relabel_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roll_up(samples: DataFrame) -> DataFrame:
-    key, reading = ["resolution", "metric", "window_start"], F.col("reading")
+    key = ["resolution", "metric", "window_start"]
     windows = (
         F.struct(F.lit(name).alias("resolution"), window_start("ts", length).alias("window_start"))
         for name, length in RESOLUTIONS.items()
     )
     windowed = samples.select("metric", "reading", F.inline(F.array(*windows)))
-    count, total = F.sum("rows"), F.sum(reading * F.col("rows"))
-    rolled = distribution(windowed, key[::-1], "reading").groupBy(*key).agg(
-        count.alias("sample_count"),
-        F.min(reading).alias("min_value"),
-        F.max(reading).alias("max_value"),
-        total.alias("sum_value"),
-        (total / count).alias("avg_value"),
-        *(nearest_rank("reading", percent).alias(f"p{percent}") for percent in (95, 99)),
+    return describe_large_groups(windowed, key, "reading", {"p95": 95, "p99": 99}).select(
+        *key,
+        F.col("rows").alias("sample_count"),
+        *(F.col(name).alias(f"{name}_value") for name in ("min", "max", "sum")),
+        (F.col("sum") / F.col("rows")).alias("avg_value"),
+        "p95",
+        "p99",
+        F.to_date("window_start").alias("day"),
     )
-    return rolled.withColumn("day", F.to_date("window_start"))
 
 
 def metric_rollups(

@@ -3,10 +3,10 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import holds, or_missing, translate_values
+from millrace.functions.columns import holds, or_missing, single_row, translate_values
 from millrace.operators.buckets import Facet, facets
 from millrace.operators.changes import first_where
 from millrace.operators.ranking import top_per_group
@@ -78,14 +78,12 @@ def notification_store(
         events = events.unionByName(table.read(), allowMissingColumns=True)
     too_old = F.col("created_at") <= now - timedelta(days=keep_days)
     outdated = too_old | holds(F.col("expires_at") <= now)
-    cleanup = Observation()
-    merged = _notifications(events).observe(cleanup, F.count_if(outdated).alias("deleted"))
+    merged = materialize(_notifications(events))
     table.overwrite(merged.where(~outdated))
 
-    deleted = cleanup.get["deleted"]
+    deleted = merged.where(outdated).count()
     log.info("deleted %d old or expired notifications", deleted)
-    report = (F.lit(now).alias("ran_at"), F.lit(deleted).cast("long").alias("deleted"))
-    job.table("cleanups").append(spark.range(0, 1, numPartitions=1).select(*report))
+    job.table("cleanups").append(single_row(spark, ran_at=now, deleted=F.lit(deleted).cast("long")))
     return table.read()
 
 

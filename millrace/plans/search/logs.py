@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone, tzinfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_of
+from millrace.functions.columns import all_of, single_row
 from millrace.functions.predicates import in_whole_days
 from millrace.functions.text import terms
 from millrace.operators.ranking import top_with_total
@@ -35,8 +35,7 @@ def log_search(
     if text is None:
         queries = saved_queries(spark, data_dir, "log")
     else:
-        settings = {"query_text": F.lit(text), "min_match_pct": F.lit(100)}
-        queries = as_queries(spark.range(1).toDF("search_id").withColumns(settings))
+        queries = as_queries(single_row(spark, search_id=0, query_text=text, min_match_pct=100))
     equal_to = {"level": level, "service": service}
     chosen = all_of(F.col(name) == value for name, value in equal_to.items() if value is not None)
     logs = read_table(spark, data_dir, "service_logs", spread=True)

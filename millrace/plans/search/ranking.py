@@ -74,8 +74,9 @@ def fuzzy_search(
 ) -> DataFrame:
     """Rank names for searches that may hold typing errors."""
     names = product_index(spark, data_dir, ["name"], index)
-    expansions = search.fuzzy_expansions(names, saved_queries(spark, data_dir))
-    return _best_hits(search.fuzzy_scores(names, expansions), size)
+    queries = saved_queries(spark, data_dir)
+    expansions = search.fuzzy_expansions(names, queries)
+    return _best_hits(search.fuzzy_scores(names, queries, expansions, {"score": F.lit(True)}), size)
 
 
 def multi_field_search(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import first_match, holds, translate_values, with_costly
+from millrace.functions.columns import first_match, holds, single_row, with_costly
 from millrace.functions.highlight import fragments, marked
 from millrace.functions.scoring import combined_boost, field_factor, weight_if
 from millrace.functions.text import normalised
@@ -62,14 +62,13 @@ def product_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_matches(index: Index, expansions: DataFrame, queries: DataFrame) -> DataFrame:
     """Per search and product: its best field's score, and its name's for the words as typed."""
-    everything = queries.where(F.size("terms") == 0).select(
-        "search_id", F.lit("name").alias("field"), F.lit(MATCH_ALL).alias("term")
-    )
-    wanted = expansions.unionByName(everything, allowMissingColumns=True)
-    return search.fuzzy_scores(index, wanted).groupBy("search_id", "product_id").agg(
-        F.max(F.col("score") * translate_values("field", FIELD_BOOSTS)).alias("best_field"),
-        F.max(F.when(F.col("field") == "name", F.col("exact_score"))).alias("exact_name"),
-    )
+    constants = {"field": "name", "typed": MATCH_ALL, "term": MATCH_ALL}
+    wanted = expansions.unionByName(single_row(queries.sparkSession, **constants), allowMissingColumns=True)
+    in_field = {name: F.col("field") == name for name in FIELD_BOOSTS}
+    exact = {"exact_name": in_field["name"] & (F.col("edits") == 0)}
+    scored = search.fuzzy_scores(index, search.or_match_all(queries), wanted, in_field | exact)
+    best = F.greatest(*(F.col(name) * boost for name, boost in FIELD_BOOSTS.items()))
+    return scored.select("search_id", "product_id", best.alias("best_field"), "exact_name")
 
 
 def _sort_value() -> Column:
@@ -142,7 +141,8 @@ def product_search(
     on_page = ranked.where(F.col("rank_no") > page_end - page_size)
     page = job.save("hits", on_page.select("search_id", "rank_no", "product_id", "score", "total_hits"))
 
-    matched = expansions.groupBy("search_id").agg(F.collect_set("term").alias("matched"))
+    matched = expansions.join(search.typed_words(queries), "typed").groupBy("search_id")
+    matched = matched.agg(F.collect_set("term").alias("matched"))
     highlights = products.join(page, "product_id").join(matched, "search_id", "left").select(
         "search_id",
         "product_id",

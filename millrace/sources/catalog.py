@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import configure
 from millrace.sources import files
-from millrace.sources.scratch import estimated_bytes
+from millrace.sources.scratch import input_bytes
 
 SCHEMAS = {
     "user_events": """
@@ -88,7 +88,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     task is then repartitioned. Large tables are never shuffled for this.
     """
     df = configure(spark).read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
-    return _spread(df, estimated_bytes(df)) if spread else df
+    return _spread(df, input_bytes(df)) if spread else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -101,4 +101,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     if limit := spark.conf.get(MAX_BATCH_BYTES, None):
         reader = reader.option("maxBytesPerTrigger", limit)
     df = reader.parquet(path)
-    return _spread(df, estimated_bytes(read_table(spark, data_dir, name))) if spread else df
+    return _spread(df, input_bytes(read_table(spark, data_dir, name))) if spread else df

@@ -48,15 +48,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, the same one it checks before a broadcast. Runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that a frame reads. Runs no job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Make a frame the broadcast side of a join if it is small; otherwise the join shuffles.
+    """Broadcast a lookup table in joins if its files are small; otherwise the join shuffles.
 
-    Left alone, the optimizer may choose the other side, because it does not see how much an
+    Left alone, the optimizer may broadcast the other side, because it does not see how much an
     ``explode`` enlarges it.
     """
-    return df.hint("broadcast") if estimated_bytes(df) <= BROADCAST_BYTES else df
+    return df.hint("broadcast") if input_bytes(df) <= BROADCAST_BYTES else df

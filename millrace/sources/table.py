@@ -23,7 +23,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from millrace.sources import files
 
@@ -176,8 +176,8 @@ class Table:
         number = len(self._commits())
         label = "" if batch is None else str(batch)
         commit = _Commit(f"{number:010d}", kind if number else "overwrite", uuid4().hex[:12], label)
-        if self.partition_by:
-            # Few files per folder, while a folder with most of the rows still gets many tasks.
+        if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):
+            # Days are many: this gives each few files, and a day with most rows still many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
         if commit.kind == "replace":

@@ -34,10 +34,10 @@ def append(table: Table, transform: Transform = _unchanged) -> Step:
 
 
 def append_new(table: Table, transform: Transform = _unchanged) -> Step:
-    """Append each row once, however often it is delivered. The table's key identifies a row."""
+    """Append each row once, however often it is delivered. Rows with equal keys are copies."""
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        fresh = batch.dropDuplicates(table.key)
+        fresh = batch.distinct()
         if table.exists():
             fresh = fresh.join(table.lookup(batch), table.key, "left_anti")
         table.append(transform(fresh), batch_no)
