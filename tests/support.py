@@ -1,5 +1,7 @@
 """Helpers shared by the tests: test data, DuckDB access and row comparison."""
 
+import contextlib
+import io
 import math
 import os
 from datetime import UTC, datetime
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.catalog import SCHEMAS
+from millrace.sources.table import Table
 
 
 def data_dir(scale: str) -> str:
@@ -101,3 +104,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+
+
+def stored(spark: SparkSession, output, name: str) -> DataFrame:
+    """One of the tables that a job wrote."""
+    return Table(spark, f"{output}/{name}").read()
+
+
+def physical_plan(df: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
