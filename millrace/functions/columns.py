@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where some condition is."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def sum_of(values: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return reduce(add, values)
@@ -55,6 +60,12 @@ def all_matches(rules: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
 
 
+def one_row_each(values: Mapping[object, ColumnLike], key: str, value: str) -> Column:
+    """A generator that turns a row into one row per entry, with columns ``key`` and ``value``."""
+    entries = (F.struct(F.lit(k).alias(key), as_column(v).alias(value)) for k, v in values.items())
+    return F.inline(F.array(*entries))
+
+
 def translate_values(value: ColumnLike, table: Mapping) -> Column:
     """Look a value up in a small constant table; null if it has no entry."""
     entries = (F.lit(item) for entry in table.items() for item in entry)

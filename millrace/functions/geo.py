@@ -58,12 +58,16 @@ def edge_touches(edge: Column, centre: Point, reach: Column | float = 0.0) -> Co
 def in_polygon(point: Point, edges: Column) -> Column:
     """Inside by the even-odd rule on the longitude-latitude plane, or exactly on an edge."""
 
-    def crossed(edge: Column) -> Column:
+    def level_with(edge: Column) -> Column:
+        return (edge["a"]["lat"] - point[0]) * (edge["b"]["lat"] - point[0]) <= 0
+
+    # Each edge east of the point flips the verdict; touching an edge makes it null for good.
+    def after(inside: Column, edge: Column) -> Column:
         starts_above, ends_above = (edge[end]["lat"] > point[0] for end in "ab")
-        return (starts_above != ends_above) & ((_side(point, edge) > 0) == ends_above)
+        crossed = (starts_above != ends_above) & ((_side(point, edge) > 0) == ends_above)
+        return F.when(~edge_touches(edge, point), inside != crossed)
 
-    inside = F.size(F.filter(edges, crossed)) % 2 == 1
-    return inside | F.exists(edges, lambda edge: edge_touches(edge, point))
+    return F.coalesce(F.aggregate(F.filter(edges, level_with), F.lit(False), after), F.lit(True))
 
 
 def geohash(point: Point, precision: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnLike, as_column, sum_of, with_costly
 from millrace.functions.text import squeeze
 
+# The words that announce a secret, and what is stored in its place.
 SECRET_KEYS = ("password", "token", "secret", "key")
 REDACTED = "***REDACTED***"
 

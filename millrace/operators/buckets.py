@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.columns import ColumnLike, as_column, or_zero, translate_values
+from millrace.functions.columns import ColumnLike, as_column, one_row_each, or_zero, translate_values
 from millrace.functions.predicates import in_range
 from millrace.operators.ranking import after_cursor, top, top_per_group
 
@@ -34,11 +34,8 @@ def facets(
 
     All facet values must be of one type. Null values form no bucket; ties go by bucket.
     """
-    entries = [
-        F.struct(F.lit(facet).alias(name), as_column(spec.value).alias("bucket"))
-        for facet, spec in breakdowns.items()
-    ]
-    spread = df.select("*", F.inline(F.array(*entries))).where(F.isnotnull("bucket"))
+    values = {facet: spec.value for facet, spec in breakdowns.items()}
+    spread = df.select("*", one_row_each(values, name, "bucket")).where(F.isnotnull("bucket"))
     counted = spread.groupBy(*by, name, "bucket").agg(*metrics)
     limited = {facet: spec for facet, spec in breakdowns.items() if spec.size}
     if not limited:
@@ -161,12 +158,7 @@ def date_histogram(
     low, high = (F.lit(bound).cast("date") for bound in bounds or (None, None))
     span = F.sequence(F.least(F.min("day"), low), F.greatest(F.max("day"), high))
     calendar = days.agg(span.alias("days")).select(F.explode("days").alias("day"))
-    starts = [
-        F.struct(
-            F.lit(grain).alias("grain"), F.date_trunc(grain, "day").cast("date").alias("bucket_start")
-        )
-        for grain in grains
-    ]
+    starts = {grain: F.date_trunc(grain, "day").cast("date") for grain in grains}
     filled = days.where(F.isnotnull("day")).unionByName(calendar, allowMissingColumns=True)
-    by_grain = filled.select(*sums, F.inline(F.array(*starts))).groupBy("grain", "bucket_start")
-    return by_grain.agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
+    by_grain = filled.select(*sums, one_row_each(starts, "grain", "bucket_start"))
+    return by_grain.groupBy("grain", "bucket_start").agg(*(or_zero(F.sum(name)).alias(name) for name in sums))

@@ -41,7 +41,8 @@ def guarded_sum(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     # Hot keys have slices of their own, numbered from 0; the others share slices below 0.
     shared = (-1 - F.pmod(F.xxhash64(key), F.lit(parts))).cast("int")
     if hot is not None:
-        folded = _fold_until_stable(hot.withColumn("_slice", F.coalesce("_slice", shared)), key, order, linked)
+        sliced = hot.withColumn("_slice", F.coalesce("_slice", shared))
+        folded = _fold_until_stable(sliced, key, order, linked)
     elif linked and parts > 1:
         folded = _fold_until_stable(rows.withColumn("_slice", shared), key, order, linked)
     else:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import single_row
+from millrace.functions.columns import single_row, with_costly
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
 
@@ -32,32 +32,30 @@ class Index(NamedTuple):
         return Index(self.doc_id, *(part.where(F.col("field").isin(*fields)) for part in self[1:]))
 
 
-def _postings(
-    docs: DataFrame,
-    doc_id: str,
-    fields: Mapping[str, Column],
-    positions: bool,
-    wanted: DataFrame | None = None,
-) -> DataFrame:
+def _postings(docs: DataFrame, doc_id: str, fields: Mapping[str, Column], positions: bool) -> DataFrame:
+    """Sorting a text's terms turns each posting into a run, so no shuffle is needed to count."""
     analysed = (
         F.struct(F.lit(name).alias("field"), F.coalesce(terms, F.array()).alias("terms"))
         for name, terms in fields.items()
     )
-    # Texts are smaller than their tokens, so they are shuffled first and then counted in place.
-    texts = docs.repartition(doc_id).select(doc_id, F.inline(F.array(*analysed)))
-    tokens = texts.select(
-        doc_id,
-        "field",
-        F.size("terms").alias("doc_len"),
-        F.posexplode(F.array_prepend("terms", MATCH_ALL)).alias("at", "term"),
-    )
-    if wanted is not None:
-        always = single_row(docs.sparkSession, term=MATCH_ALL)
-        tokens = tokens.join(wanted.select("term").union(always), "term", "left_semi")
-    counts = [F.count("*").cast("int").alias("tf")]
+    texts = docs.select(doc_id, F.inline(F.array(*analysed))).withColumn("doc_len", F.size("terms"))
+    terms, length = F.array_prepend("terms", MATCH_ALL), F.col("doc_len")
     if positions:
-        counts.append(F.sort_array(F.collect_list(F.col("at") - 1)).alias("positions"))
-    return tokens.groupBy(doc_id, "field", "term", "doc_len").agg(*counts)
+        tokens = F.arrays_zip(terms.alias("terms"), F.sequence(F.lit(-1), length - 1).alias("places"))
+        texts = with_costly(texts, "tokens", F.sort_array(tokens))
+        texts = texts.withColumns({name: F.col("tokens")[name] for name in ("terms", "places")})
+    else:
+        texts = texts.withColumn("terms", F.sort_array(terms))
+
+    def opens_run(at: Column) -> Column:
+        return ~F.get("terms", at).eqNullSafe(F.get("terms", at - 1))
+
+    edges = with_costly(texts, "edges", F.filter(F.sequence(F.lit(0), length + 1), opens_run))
+    start = F.col("start")
+    runs = edges.select("*", F.posexplode("edges").alias("run", "start")).where(start <= length)
+    tf = F.get("edges", F.col("run") + 1) - start
+    places = [F.slice("places", start + 1, tf).alias("positions")] if positions else []
+    return runs.select(doc_id, "field", F.get("terms", start).alias("term"), length, tf.alias("tf"), *places)
 
 
 def _statistics(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +77,11 @@ def build_index(
     If the searches are known, ``wanted`` limits the postings to the values of its ``term``
     column. The statistics still cover all documents.
     """
-    postings = materialize(_postings(docs, doc_id, fields, positions, wanted))
+    postings = _postings(docs, doc_id, fields, positions)
+    if wanted is not None:
+        kept = wanted.select("term").union(single_row(docs.sparkSession, term=MATCH_ALL))
+        postings = postings.join(kept, "term", "left_semi")
+    postings = materialize(postings)
     return Index(doc_id, postings, *_statistics(postings))
 
 

@@ -34,10 +34,10 @@ class Field(NamedTuple):
 
 
 class Template(NamedTuple):
-    """Maps fields whose path fits ``pattern`` and whose type is ``detected`` (None: any)."""
+    """Gives a type to the fields whose path and detected type fit two wildcard patterns."""
 
     pattern: str
-    detected: str | None
+    detected: str
     mapped: str
 
 
@@ -85,8 +85,8 @@ def mapped_type(templates: Sequence[Template]) -> Column:
     """The type that the first fitting template gives an inferred field, else its detected one."""
     detected = F.col("detected_type")
     choices = (
-        F.when(wildcard("path", t.pattern) & (detected == (t.detected or detected)), t.mapped)
-        for t in templates
+        F.when(wildcard("path", template.pattern) & wildcard(detected, template.detected), template.mapped)
+        for template in templates
     )
     return F.coalesce(*choices, detected)
 

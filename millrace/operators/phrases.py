@@ -1,6 +1,7 @@
-"""Searches that depend on the order of terms. They need an index of one field with positions.
+"""Searches that depend on the order of terms. They need an index with positions.
 
-Queries are tables with a ``search_id`` and an array of ``terms``.
+Queries are tables with a ``search_id`` and an array of ``terms``. Each ``field`` of a document
+that matches gives a row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ def phrase_matches(index: Index, queries: DataFrame, slop: int) -> DataFrame:
     The ``slop`` column says how many: 1 for a word in between, 2 for swapped neighbours.
     """
     found = index.postings.join(broadcast_if_small(_slots(queries)), "term")
-    held = found.groupBy("search_id", "length", index.doc_id).agg(
+    held = found.groupBy("search_id", "length", index.doc_id, "field").agg(
         F.sort_array(F.collect_list(F.struct("term", "at", "positions"))).alias("slots")
     )
     slots = F.col("slots")
@@ -49,7 +50,7 @@ def phrase_matches(index: Index, queries: DataFrame, slop: int) -> DataFrame:
     starts = F.flatten(F.transform(aligned, lambda start: F.sequence(start - slop, start)))
     least = F.array_min(F.transform(starts, lambda start: _spread_from(start, slots, slop + 1)))
     measured = with_costly(held.where(F.size(slots) == F.col("length")), "slop", least)
-    return measured.where(F.col("slop") <= slop).select("search_id", index.doc_id, "slop")
+    return measured.where(F.col("slop") <= slop).select("search_id", index.doc_id, "field", "slop")
 
 
 def phrase_prefix_matches(index: Index, queries: DataFrame, max_expansions: int) -> DataFrame:
@@ -60,12 +61,12 @@ def phrase_prefix_matches(index: Index, queries: DataFrame, max_expansions: int)
     slots, is_last = _slots(queries), F.col("at") == F.col("length") - 1
     open_ends = broadcast_if_small(slots.where(is_last).withColumnRenamed("term", "typed"))
     continues = same_initial("term", "typed") & F.col("term").startswith(F.col("typed"))
-    longer = index.terms.join(open_ends, continues)
+    longer = index.terms.select("term").distinct().join(open_ends, continues)
     endings = top_per_group(longer, ["search_id"], ["term"], max_expansions).select(*slots.columns)
     pattern = broadcast_if_small(materialize(slots.where(~is_last).unionByName(endings)))
 
     found = index.postings.join(pattern, "term").withColumn("position", F.explode("positions"))
-    hit = ["search_id", index.doc_id]
+    hit = ["search_id", index.doc_id, "field"]
     starts = found.groupBy(*hit, "length", (F.col("position") - F.col("at")).alias("start")).agg(
         F.count("*").alias("filled"), F.max(F.when(is_last, F.col("term"))).alias("ending")
     )

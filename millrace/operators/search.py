@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import or_zero, sum_of, translate_values, with_costly
+from millrace.functions.columns import one_row_each, or_zero, sum_of, with_costly
 from millrace.functions.scoring import idf, saturation
 from millrace.functions.text import allowed_edits
 from millrace.operators.index import MATCH_ALL, Index
@@ -88,20 +88,25 @@ def fuzzy_expansions(index: Index, queries: DataFrame, max_expansions: int = 50)
     return top_per_group(near, ["field", "typed"], closest_first(), max_expansions).drop("rank_no")
 
 
-def fuzzy_scores(
+def word_scores(
     index: Index, queries: DataFrame, expansions: DataFrame, scores: Mapping[str, Column]
 ) -> DataFrame:
     """Per query and document, sums over the query's words of each word's best expansion.
 
-    ``scores`` names the sums and says which expansions count for each, by ``field`` or ``edits``.
-    A word is scored once, however many queries use it.
+    ``scores`` gives each sum's value for one expansion, from its ``weight``, ``field`` and
+    ``edits``. A word is scored once per document, however many queries use it.
     """
-    best = (F.max(F.when(counts, F.col("weight"))).alias(name) for name, counts in scores.items())
+    best = (F.max(value).alias(name) for name, value in scores.items())
     words = _with_weights(index, expansions).groupBy(index.doc_id, "typed").agg(*best)
     hits = words.join(broadcast_if_small(typed_words(queries)), "typed").groupBy("search_id", index.doc_id)
     return hits.agg(*(F.sum(name).alias(name) for name in scores))
 
 
+def boosted_fields(boosts: Mapping[str, float]) -> dict[str, Column]:
+    """For ``word_scores``: one boosted sum per field."""
+    return {name: F.when(F.col("field") == name, F.col("weight") * boost) for name, boost in boosts.items()}
+
+
 def multi_field_scores(
     index: Index, queries: DataFrame, boosts: Mapping[str, float], tie_breaker: float
 ) -> DataFrame:
@@ -110,23 +115,16 @@ def multi_field_scores(
     ``best_fields`` takes the best field and a share of the others, ``most_fields`` all of them,
     and ``cross_fields`` the best field for each term.
     """
-    hit, places = ["search_id", index.doc_id], range(len(boosts))
-    weight = F.col("weight") * translate_values("field", boosts)
-    in_field = [or_zero(F.sum(F.when(F.col("field") == name, weight))) for name in boosts]
-    terms = term_weights(index, queries, list(boosts)).groupBy(*hit, "term")
-    terms = terms.agg(F.array(*in_field).alias("weights"))
-    docs = terms.groupBy(*hit).agg(
-        F.array(*(F.sum(F.col("weights")[at]) for at in places)).alias("fields"),
-        F.sum(F.array_max("weights")).alias("crossed"),
-    )
-    best, everything = F.array_max("fields"), sum_of(F.col("fields")[at] for at in places)
+    index, fields = index.only(*boosts), boosted_fields(boosts)
+    exact = index.terms.join(query_terms(queries), "term", "left_semi").withColumn("typed", F.col("term"))
+    hits = word_scores(index, queries, exact, fields | {"_crossed": F.coalesce(*fields.values())})
+    best, everything = F.array_max(F.array(*fields)), sum_of(map(or_zero, fields))
     modes = {
         "best_fields": best + tie_breaker * (everything - best),
         "most_fields": everything,
-        "cross_fields": F.col("crossed"),
+        "cross_fields": F.col("_crossed"),
     }
-    scores = (F.struct(F.lit(mode).alias("mode"), s.alias("score")) for mode, s in modes.items())
-    return docs.select(*hit, F.inline(F.array(*scores)))
+    return hits.select("search_id", index.doc_id, one_row_each(modes, "mode", "score"))
 
 
 def with_text_scores(

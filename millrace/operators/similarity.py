@@ -1,5 +1,8 @@
 """Documents that are like other documents, by the BM25 score of their most telling terms."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 from millrace.functions.scoring import idf, saturation
 from millrace.operators.index import Index
 from millrace.operators.joins import with_overall
-from millrace.operators.ordered import row_number, running
-from millrace.operators.ranking import page_of, top_per_group
+from millrace.operators.ordered import slice_hot_keys, task_count
+from millrace.operators.ranking import top_per_group
 from millrace.operators.search import best_first, summed_scores, term_weights
+from millrace.sources.scratch import materialize
 
 MAX_KEYWORDS = 12
 
@@ -52,7 +56,7 @@ def _term_vectors(index: Index) -> DataFrame:
     )
 
 
-def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 256) -> DataFrame:
+def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 250) -> DataFrame:
     """Close matches, as ``similar_id``, for every document. Scores are exact; a few are missed.
 
     Asking ``more_like`` for every document would pair all that share a common term. Instead each
@@ -61,41 +65,52 @@ def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 256
     further terms as possible. Only blocks of consecutive listings are compared, so the work
     grows linearly; larger blocks miss less.
     """
-    vectors = _term_vectors(index.only(field))
+    vectors = materialize(_term_vectors(index.only(field)))
     tail = F.slice("terms", F.array_position("terms", F.col("head")).cast("int"), MAX_KEYWORDS)
     listings = vectors.withColumn("head", F.explode("keywords"))
-    listings = listings.select(*vectors.columns, F.array_join(tail, " ").alias("heading"))
-    numbered = running(listings, [], ["heading", "id"], row_no=row_number())
-    blocks = numbered.select(page_of("row_no", block_rows).alias("block"), *vectors.columns)
+    listings = listings.withColumn("heading", F.array_join(tail, " "))
+    order = ["heading", "id"]
+    sliced = slice_hot_keys(listings, ["head"], order, task_count(vectors.sparkSession))
+    placed = listings.repartition("head") if sliced is None else sliced.repartition("head", "_slice")
 
     id_type = vectors.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, similar_id {id_type}, score double"
-    grouped = blocks.repartition("block").groupBy("block")
-    pairs = grouped.applyInArrow(lambda block: _best_in_block(block, size), schema)
-    found = pairs.repartition("id").groupBy("id", "similar_id").agg(F.max("score").alias("score"))
+    compared = placed.sortWithinPartitions(*order).select(*vectors.columns).mapInArrow(
+        partial(_compare_blocks, size=size, block_rows=block_rows),
+        f"id {id_type}, best array<struct<similar_id {id_type}, score double>>",
+    )
+    pairs = compared.repartition("id").select("id", F.inline("best")).where(F.col("score") > 0)
+    found = pairs.groupBy("id", "similar_id").agg(F.max("score").alias("score"))
     best = top_per_group(found, ["id"], [F.desc("score"), "similar_id"], size)
     return best.select(F.col("id").alias(index.doc_id), "rank_no", "similar_id", "score")
 
 
-def _best_in_block(block: pa.Table, size: int) -> pa.Table:
-    """Score a block's documents against each other in one matrix product, and keep the best."""
-    _, once = np.unique(block["id"].to_numpy(), return_index=True)
-    docs = block.take(once).combine_chunks()
-    vocabulary = pc.unique(pc.list_flatten(docs["terms"]))
+def _compare_blocks(
+    batches: Iterator[pa.RecordBatch], size: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), block_rows):
+            block = batch.slice(start, block_rows)
+            yield _best_among(block.take(pc.index_in(pc.unique(block["id"]), block["id"])), size)
+
+
+def _best_among(docs: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """Score a few documents against each other in one matrix product, and keep each one's best."""
+    held = pc.value_counts(pc.list_flatten(docs["terms"]))
+    shared = held.field("values").filter(pc.greater(held.field("counts"), 1))
 
     def matrix(terms: str, values) -> np.ndarray:
-        cells = np.zeros((len(docs), len(vocabulary)))
-        columns = pc.index_in(pc.list_flatten(docs[terms]), vocabulary).to_numpy()
-        cells[pc.list_parent_indices(docs[terms]).to_numpy(), columns] = values
-        return cells
-
-    weights = matrix("terms", pc.list_flatten(docs["weights"]).to_numpy())
-    shared = np.count_nonzero(weights, axis=0) > 1
-    scores = matrix("keywords", 1.0)[:, shared] @ weights[:, shared].T
+        # Terms that only one of the documents holds land in a spare column.
+        cells = np.zeros((len(docs), len(shared) + 1))
+        columns = pc.index_in(pc.list_flatten(docs[terms]), shared).fill_null(len(shared))
+        rows = np.repeat(np.arange(len(docs)), pc.list_value_length(docs[terms]))
+        cells[rows, columns.to_numpy()] = values
+        return cells[:, :-1]
+
+    scores = matrix("keywords", 1.0) @ matrix("terms", pc.list_flatten(docs["weights"]).to_numpy()).T
     np.fill_diagonal(scores, 0.0)
     kept = min(size, len(docs))
-    sources = np.repeat(np.arange(len(docs)), kept)
-    targets = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-    best = scores[sources, targets]
-    pairs = {"id": docs["id"].take(sources), "similar_id": docs["id"].take(targets), "score": best}
-    return pa.table(pairs).filter(best > 0)
+    others = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+    fields = [docs["id"].take(others.ravel()), np.take_along_axis(scores, others, axis=1).ravel()]
+    entries = pa.StructArray.from_arrays(fields, ["similar_id", "score"])
+    best = pa.ListArray.from_arrays(np.arange(len(docs) + 1) * kept, entries)
+    return pa.record_batch({"id": docs["id"], "best": best})

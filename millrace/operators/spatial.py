@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import geo
-from millrace.functions.columns import first_match, or_zero, with_costly
+from millrace.functions.columns import first_match, with_costly
 from millrace.functions.payloads import number, with_json
 from millrace.functions.text import whole_range
 from millrace.sources.scratch import broadcast_if_small, materialize
@@ -24,7 +24,7 @@ _DEEPEST = 12
 _METRES_PER_DEGREE = math.radians(geo.EARTH_RADIUS_M)
 # Bounds are widened by this many degrees, so that rounding cannot lose a point on a border.
 _MARGIN = 1e-7
-_DECIMAL = r" *([+-]?(?:\d+\.?\d*|\.\d+)) *"
+_DECIMAL = r" *[+-]?(?:\d+\.?\d*|\.\d+) *"
 
 
 def with_points(df: DataFrame, text: str) -> DataFrame:
@@ -33,30 +33,32 @@ def with_points(df: DataFrame, text: str) -> DataFrame:
     A point is an object with lat and lon, an array ``[lon, lat]``, text ``"lat,lon"`` or a geohash.
     """
 
-    def part(path: str) -> Column:
-        return F.try_variant_get("_json", path, "variant")
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("_json", path, kind)
 
-    def reading(encoding: str, lat: Column, lon: Column) -> Column:
-        return F.struct(F.lit(encoding).alias("encoding"), lat.alias("lat"), lon.alias("lon"))
-
-    def numbers(*paths: str) -> list[Column]:
-        return [number(F.to_json(part(path))) for path in paths]
+    opener, string, form = F.regexp_extract(text, r"\S", 0), F.col("_string"), F.col("_form")
+    forms = {
+        "object": opener == "{",
+        "array": (opener == "[") & part("$[2]").isNull(),
+        "geohash": string.rlike(rf"\A[{geo.GEOHASH_ALPHABET}]{{1,12}}\z"),
+        "text": string.rlike(rf"\A{_DECIMAL},{_DECIMAL}\z"),
+    }
+    points = with_costly(with_json(df, text, "_json"), "_string", F.when(opener == '"', part("$", "string")))
+    points = with_costly(points, "_form", first_match(forms))
+    for at, (axis, centre) in enumerate(zip(("lat", "lon"), geo.geohash_centre(string))):
+        written = (
+            F.when(form == "object", F.to_json(part(f"$.{axis}")))
+            .when(form == "array", F.to_json(part(f"$[{1 - at}]")))
+            .when(form == "text", F.get(F.split(string, ","), at))
+        )
+        points = with_costly(points, axis, F.when(form == "geohash", centre).otherwise(number(written)))
 
-    opener, string = F.regexp_extract(text, r"\S", 0), F.try_variant_get("_json", "$", "string")
-    pair = (number(F.regexp_extract(string, rf"\A{_DECIMAL},{_DECIMAL}\z", n)) for n in (1, 2))
-    is_geohash = string.rlike(rf"\A[{geo.GEOHASH_ALPHABET}]{{1,12}}\z")
-    point = (
-        F.when(opener == "{", reading("object", *numbers("$.lat", "$.lon")))
-        .when((opener == "[") & part("$[2]").isNull(), reading("array", *numbers("$[1]", "$[0]")))
-        .when((opener == '"') & is_geohash, reading("geohash", *geo.geohash_centre(string)))
-        .when(opener == '"', reading("text", *pair))
-    )
-    valid = geo.in_box((F.col("_point.lat"), F.col("_point.lon")), -90, 90, -180, 180)
+    valid = geo.in_box((F.col("lat"), F.col("lon")), -90, 90, -180, 180)
     problem = first_match({"missing": F.isnull(text)}, "invalid")
-    return with_costly(with_json(df, text, "_json"), "_point", point).select(
+    return points.select(
         *df.columns,
-        F.when(valid, F.col("_point.encoding")).otherwise(problem).alias("encoding"),
-        *(F.when(valid, F.col(f"_point.{axis}")).alias(axis) for axis in ("lat", "lon")),
+        F.when(valid, form).otherwise(problem).alias("encoding"),
+        *(F.when(valid, F.col(axis)).alias(axis) for axis in ("lat", "lon")),
     )
 
 
@@ -160,45 +162,55 @@ def _levels(cells: DataFrame) -> set[int]:
     return {row.level for row in cells.select("level").distinct().collect()}
 
 
-def coverage(points: DataFrame, areas: DataFrame, crowd: int = 256) -> DataFrame:
-    """Per distinct ``lat`` and ``lon``: ``circle_count``, ``polygon_count`` and ``first_area_id``.
+def _refine(
+    spots: DataFrame, cells: DataFrame, crowd: int
+) -> tuple[DataFrame, list[DataFrame], set[int]]:
+    """Split crowded cells until none is left.
 
-    Areas have an ``area_id`` and a ``kind``, with ``center`` and ``radius_m`` or with ``ring``.
-    A cell is split while it has more than ``crowd`` areas and more than ``crowd`` points.
+    Returns the areas to test per cell, those that cover their cell wholly, and the levels in use.
     """
-    spots = materialize(points.select("lat", "lon").distinct())
-    cells = materialize(_first_cells(_with_bounds(areas)))
     levels = current = _levels(cells)
-    to_test, covered = [], []
+    settled, covering = [], []
     while True:
-        busy = cells.where(F.col("level") < _DEEPEST).groupBy(*CELL).count().where(F.col("count") > crowd)
-        filled = _in_cells(spots, current).join(busy, CELL, "left_semi").groupBy(*CELL).count()
-        crowded = materialize(filled.where(F.col("count") > crowd))
+        areas = cells.where(F.col("level") < _DEEPEST).groupBy(*CELL).count()
+        busy = _in_cells(spots, current).join(areas.where(F.col("count") > crowd), CELL, "left_semi")
+        crowded = materialize(busy.groupBy(*CELL).count().where(F.col("count") > crowd))
         current = {level + 1 for level in _levels(crowded)}
         if not current:
-            break
+            to_test = materialize(reduce(DataFrame.unionByName, settled, cells)) if settled else cells
+            return to_test, covering, levels
         levels = levels | current
-        to_test.append(cells.join(crowded, CELL, "left_anti"))
+        settled.append(cells.join(crowded, CELL, "left_anti"))
         parts = materialize(_split(cells.join(crowded, CELL, "left_semi").repartition("area_id")))
-        covered.append(parts.where(~F.col("crossed")))
+        covering.append(parts.where(~F.col("crossed")))
         cells = parts.where("crossed").drop("crossed")
 
-    def tally(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(*key).agg(
-            F.count_if(_is_circle()).alias("circle_count"),
-            F.count_if(~_is_circle()).alias("polygon_count"),
-            F.min("area_id").alias("first_area_id"),
-        )
 
-    probes = _in_cells(spots, levels)
-    candidates = materialize(reduce(DataFrame.unionByName, to_test, cells)) if to_test else cells
-    spot = (F.col("lat"), F.col("lon"))
-    pairs = probes.join(broadcast_if_small(candidates), CELL).where(_in_bounds(spot))
-    counts = tally(with_costly(pairs, "covers", _covers(spot)).where("covers"), "lat", "lon")
-    if not covered:
+def _tally(areas: DataFrame, *key: str) -> DataFrame:
+    return areas.groupBy(*key).agg(
+        F.count_if(_is_circle()).alias("circle_count"),
+        F.count_if(~_is_circle()).alias("polygon_count"),
+        F.min("area_id").alias("first_area_id"),
+    )
+
+
+def coverage(points: DataFrame, areas: DataFrame, crowd: int = 256) -> DataFrame:
+    """Per covered ``lat`` and ``lon``: ``circle_count``, ``polygon_count`` and ``first_area_id``.
+
+    Areas have an ``area_id`` and a ``kind``, with ``center`` and ``radius_m`` or with ``ring``.
+    A cell is split while it has more than ``crowd`` areas and more than ``crowd`` points.
+    """
+    spots = materialize(points.select("lat", "lon").distinct())
+    cells = materialize(_first_cells(_with_bounds(areas.repartition("area_id"))))
+    to_test, covering, levels = _refine(spots, cells, crowd)
+
+    probes, spot = _in_cells(spots, levels), (F.col("lat"), F.col("lon"))
+    pairs = probes.join(broadcast_if_small(to_test), CELL).where(_in_bounds(spot))
+    counts = _tally(with_costly(pairs, "covers", _covers(spot)).where("covers"), "lat", "lon")
+    if not covering:
         return counts
-    whole = probes.join(tally(reduce(DataFrame.unionByName, covered), *CELL), CELL).drop(*CELL)
-    return counts.unionByName(whole).groupBy("lat", "lon").agg(
-        *(or_zero(F.sum(name)).alias(name) for name in ("circle_count", "polygon_count")),
+    untested = probes.join(_tally(reduce(DataFrame.unionByName, covering), *CELL), CELL).drop(*CELL)
+    return counts.unionByName(untested).groupBy("lat", "lon").agg(
+        *(F.sum(name).alias(name) for name in ("circle_count", "polygon_count")),
         F.min("first_area_id").alias("first_area_id"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnLike, as_column, or_zero
+from millrace.functions.columns import ColumnLike, any_of, as_column, or_zero
 from millrace.operators.joins import with_overall
 from millrace.operators.ordered import Running, overall, running, total
 from millrace.sources.scratch import materialize
@@ -62,8 +62,8 @@ def describe_large_groups(
         | {"below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band")}
     )
     below, up_to = F.col("below") * 100, (F.col("below") + F.col("in_band")) * 100
-    holds_one = F.exists(F.lit(list(percents.values())), lambda p: (F.col("rows") * p).between(below + 1, up_to))
-    decisive = materialize(placed.where(holds_one))
+    inside = ((F.col("rows") * percent).between(below + 1, up_to) for percent in percents.values())
+    decisive = materialize(placed.where(any_of(inside)))
 
     key = [*by, "band"]
     ranked = _ranked_values(banded.join(decisive, key, "left_semi"), key, value).join(decisive, key)

@@ -5,7 +5,7 @@ from fnmatch import fnmatchcase
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,9 +26,9 @@ def role_view(df: DataFrame, role: Role) -> DataFrame:
     def named(name: str, patterns: Sequence[str]) -> bool:
         return any(fnmatchcase(name, pattern) for pattern in patterns)
 
-    def pruned(name: str):
+    def pruned(name: str) -> Column:
         inner = [path.split(".", 1)[1] for path in role.deny if path.startswith(f"{name}.")]
-        return F.col(name).dropFields(*inner).alias(name) if inner else name
+        return F.col(name).dropFields(*inner).alias(name) if inner else F.col(name)
 
     visible = [c for c in df.columns if named(c, role.allow) and not named(c, role.deny)]
     return df.where(role.rows).select(*map(pruned, visible))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import or_zero
+from millrace.functions.columns import one_row_each, or_zero
 from millrace.functions.times import MICROS, shifted, slot
 from millrace.operators.ordered import running, total
 
@@ -24,15 +24,14 @@ def trailing_totals(
     input is read several times and should be cheap to read.
     """
     micros = F.unix_micros(ts)
-    moves = [(micros, 1), (micros, 0), (micros + seconds * MICROS, -1)]
-    entries = F.array(*(F.struct(at.alias("_at"), F.lit(sign).alias("_sign")) for at, sign in moves))
+    moves = one_row_each({1: micros, 0: micros, -1: micros + seconds * MICROS}, "_sign", "_at")
     # Only exact sums come back to zero when their rows have left. Doubles add exactly if they are
     # multiples of one power of two, so each amount is carried as a coarse and a fine part.
     coarse = _in_steps(or_zero(value), 10)
     fine = _in_steps(or_zero(value) - coarse, 42)
     sign = F.col("_sign")
     scanned = running(
-        df.select(*by, ts, row_id, value, F.inline(entries)),
+        df.select(*by, ts, row_id, value, moves),
         by,
         # At one instant rows first enter, then are read off, then leave: both ends count.
         ["_at", -sign, row_id],
@@ -46,7 +45,7 @@ def trailing_totals(
 
 
 def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Add ``started_at``, the start of each row's session. A longer pause than the gap ends one.
+    """Add each row's session, as ``started_at`` and ``ended_at``. A pause over the gap ends one.
 
     Rows in the same gap-long time slot always share a session, so only the slots of a key are
     chained. Their number is bounded by the calendar, however many rows the key has.
@@ -56,5 +55,6 @@ def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFra
     in_order = Window.partitionBy(key).orderBy("_slot")
     continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap_seconds)
     opened = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
-    starts = opened.select(key, "_slot", F.max("opened").over(in_order).alias("started_at"))
-    return slotted.join(starts, [key, "_slot"]).drop("_slot")
+    started = opened.withColumn("started_at", F.max("opened").over(in_order))
+    ended_at = F.max("last").over(Window.partitionBy(key, "started_at")).alias("ended_at")
+    return slotted.join(started.select(key, "_slot", "started_at", ended_at), [key, "_slot"]).drop("_slot")

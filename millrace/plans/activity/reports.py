@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
@@ -13,6 +13,7 @@ from millrace.operators.ranking import top_per_group
 from millrace.plans.shop import distinct_events
 from millrace.sources.catalog import read_table
 
+# The event types on the way to a purchase, in order.
 FUNNEL_STEPS = ("page_view", "view_product", "add_to_cart", "checkout", "purchase")
 
 
@@ -36,7 +37,11 @@ def trending_searches(spark: SparkSession, data_dir: str, size: int = 10) -> Dat
     searched = paired.where(F.isnotnull("searches"))
     growth = F.try_divide(F.col("searches") - F.col("previous_searches"), "previous_searches")
     return top_per_group(searched, ["day"], [F.desc("searches"), "phrase"], size).select(
-        *("day", "rank_no", "phrase", "searches", "previous_searches"),
+        "day",
+        "rank_no",
+        "phrase",
+        "searches",
+        "previous_searches",
         growth.alias("growth"),
         "zero_hit_share",
     )
@@ -49,7 +54,7 @@ def activity_report(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
     events = distinct_events(events, "ts", "user_id", "event_type", *tops.values())
     window, minute, everything = F.col("window_start"), window_start("ts", MINUTE), F.lit("all")
 
-    def cell(start, value):
+    def cell(start: Column, value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(start.alias("slot_start"), value.alias("bucket")))
 
     sections = {
@@ -72,8 +77,8 @@ def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = events.select(*key, "page_url").dropna().distinct()
     both = types.unionByName(pages, allowMissingColumns=True)
-    ranked = F.when(F.isnotnull("event_type"), F.struct(-F.col("events"), "event_type", "events"))
-    mix = F.transform(F.sort_array(F.collect_list(ranked)), lambda entry: entry.dropFields("col1"))
+    ranked = F.struct((-F.col("events")).alias("rarity"), F.struct("event_type", "events").alias("entry"))
+    mix = F.sort_array(F.collect_list(F.when(F.isnotnull("event_type"), ranked)))["entry"]
     return both.groupBy(*key).agg(
         F.min("first").alias("started_at"),
         F.max("last").alias("ended_at"),

@@ -1,17 +1,10 @@
 """Streaming jobs over visitor events. No event is too late for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ALL, first_match, or_missing, or_zero
-from millrace.functions.times import (
-    HOUR,
-    MINUTE,
-    days_reached,
-    hop_starts,
-    seconds_between,
-    window_start,
-)
+from millrace.functions.columns import ALL, first_match, one_row_each, or_missing, or_zero
+from millrace.functions.times import HOUR, MINUTE, days_reached, hop_starts, seconds_between, window_start
 from millrace.operators.joins import join_unmatched
 from millrace.operators.views import union_tables
 from millrace.operators.windows import with_sessions
@@ -56,16 +49,16 @@ def activity_hopping(
 
 
 def _summarise_sessions(paths: DataFrame) -> DataFrame:
-    click = F.struct("ts", "event_id", "page_url")
-    minutes = seconds_between("started_at", F.max("ts")) / MINUTE
-    return paths.groupBy("session_key", "started_at").agg(
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("click_count"),
-        F.count_distinct("page_url").alias("unique_pages"),
-        F.min(click)["page_url"].alias("entry_page"),
-        F.max(click)["page_url"].alias("exit_page"),
-        F.try_divide(F.count("*"), minutes).alias("clicks_per_minute"),
+    session, click = ["session_key", "started_at", "ended_at"], F.struct("ts", "event_id", "page_url")
+    counts = paths.groupBy(*session).agg(
+        F.count("*").alias("click_count"), F.count_distinct("page_url").alias("unique_pages")
     )
+    outermost = paths.where((F.col("ts") == F.col("started_at")) | (F.col("ts") == F.col("ended_at")))
+    ends = outermost.groupBy(*session).agg(
+        F.min(click)["page_url"].alias("entry_page"), F.max(click)["page_url"].alias("exit_page")
+    )
+    pace = F.try_divide("click_count", seconds_between("started_at", "ended_at") / MINUTE)
+    return counts.join(ends, session).withColumn("clicks_per_minute", pace)
 
 
 def click_sessions(
@@ -174,8 +167,7 @@ def approx_active_users(
         "month": F.date_format("day", "yyyy-MM"),
         "all": F.lit(ALL),
     }
-    grains = (F.struct(F.lit(g).alias("grain"), p.alias("period")) for g, p in periods.items())
-    rolled = sketches.read().select("users", "country", F.inline(F.array(*grains)))
+    rolled = sketches.read().select("users", "country", one_row_each(periods, "grain", "period"))
     rolled = rolled.withColumn("country", F.explode(F.array("country", F.lit(ALL))))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
     return rolled.groupBy("grain", "period", "country").agg(estimate)
@@ -197,7 +189,7 @@ def live_shop_metrics(
     """Keep one row of shop health per minute, from the order, visitor and log streams."""
     job = Job(spark, data_dir, output, progress)
 
-    def minute(ts: str):
+    def minute(ts: str) -> Column:
         return window_start(ts, MINUTE).alias("minute_start")
 
     is_error = F.col("level").eqNullSafe("ERROR").alias("is_error")
@@ -215,9 +207,13 @@ def live_shop_metrics(
     # A late event can move a user's first minute, so newcomers are counted from their own table.
     def with_newcomers(rows: DataFrame) -> DataFrame:
         return rows.join(first_seen.read().groupBy(*key).count(), key, "left").select(
-            *("minute_start", "order_count", "revenue", "active_users"),
+            "minute_start",
+            "order_count",
+            "revenue",
+            "active_users",
             or_zero("count").alias("new_users"),
-            *("avg_response_ms", "error_pct"),
+            "avg_response_ms",
+            "error_pct",
         )
 
     health = job.table("health")

@@ -165,11 +165,14 @@ WITH complete AS (
 centred AS (
     SELECT *, x - avg(x) OVER (PARTITION BY field) AS d
     FROM (UNPIVOT complete ON price, rating, view_count INTO NAME field VALUE x))
-SELECT a.field AS field_a, b.field AS field_b, count(*) AS n, avg(a.x) AS mean,
+SELECT field_a, field_b, count(a.x) AS n, avg(a.x) AS mean,
     var_samp(a.x) AS variance, avg(a.d ** 3) / nullif(avg(a.d ** 2), 0) ** 1.5 AS skewness,
     avg(a.d ** 4) / nullif(avg(a.d ** 2), 0) ** 2 - 3 AS kurtosis,
     covar_samp(a.x, b.x) AS covariance, corr(a.x, b.x) AS correlation
-FROM centred a JOIN centred b USING (product_id) GROUP BY 1, 2"""
+FROM unnest(['price', 'rating', 'view_count']) one(field_a)
+    CROSS JOIN unnest(['price', 'rating', 'view_count']) other(field_b)
+    LEFT JOIN (centred a JOIN centred b USING (product_id)) ON a.field = field_a AND b.field = field_b
+GROUP BY 1, 2"""
 
 CATEGORY_ROLLUP = """
 WITH split AS (

@@ -11,6 +11,7 @@ from millrace.operators.spatial import coverage, with_points
 from millrace.sources.catalog import read_table
 from millrace.sources.scratch import materialize
 
+# The point and the shapes that places are measured against, as latitude and longitude.
 CITY_CENTRE = (37.5665, 126.978)
 CITY_BOX = {"south": 37.4, "north": 37.7, "west": 126.8, "east": 127.2}
 DATE_LINE_BOX = {"south": -17.0, "north": -16.0, "west": 179.9, "east": -179.9}

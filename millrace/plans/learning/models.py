@@ -1,7 +1,6 @@
 """Jobs that learn from the tables. The supervised ones store model, predictions and quality."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +57,8 @@ def price_regression(
 
     examples = products.where("is_training").withColumn("label", F.ln(price))
     model = train(examples, PRICE_FEATURES, ridge)
-    predicted = predict_prices(model, products).select(
-        "product_id", "price", "is_training", "predicted_price", F.lit(model.ranking[:5]).alias("top_features")
-    )
-    predictions = job.save("predictions", predicted)
+    scored = predict_prices(model, products).select("product_id", "price", "is_training", "predicted_price")
+    predictions = job.save("predictions", scored.withColumn("top_features", F.lit(model.ranking[:5])))
     error = F.avg(F.abs(F.col("predicted_price") - price)).alias("mean_absolute_error")
     held_out = predictions.where(~F.col("is_training") & (price > 0))
     _keep(job, model, held_out.agg(F.count("*").alias("held_out"), error))
@@ -98,10 +95,8 @@ def churn_classification(
     profiles = current_profiles(job.read("user_profiles"), "churned", *columns)
     users = materialize(profiles.withColumn("is_training", chosen))
 
-    def logistic(rows: int) -> LogisticRegression:
-        return LogisticRegression(
-            family="binomial", regParam=1 / rows, standardization=False, maxIter=40, tol=1e-4
-        )
+    def logistic(rows: int) -> GeneralizedLinearRegression:
+        return GeneralizedLinearRegression(family="binomial", regParam=1 / rows, maxIter=10, tol=1e-3)
 
     examples = users.where("is_training").withColumn("label", F.col("churned").cast("double"))
     model = train(examples, CHURN_FEATURES, logistic)

@@ -13,7 +13,7 @@ from millrace.sources.catalog import read_table
 TEMPLATES = (
     Template("*_id", "text", "keyword"),
     Template("*_count", "long", "keyword"),
-    Template("*_ko", None, "korean_text"),
+    Template("*_ko", "*", "korean_text"),
 )
 SERVER_LINE = delimited(["time", "level", "component", "node", "text"], ["[", "][", "][", "] [", "] "])
 

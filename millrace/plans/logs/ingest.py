@@ -23,6 +23,7 @@ LINE = ["file_path", "line_no"]
 FAILED = "failed-events"
 DAILY = ["destination", "day"]
 
+# System and confidential namespaces, whose logs are not collected.
 DROPPED_NAMESPACES = ("kube-system", "kube-public", "kube-node-lease", "secrets", "sensitive")
 DEFAULT_ORIGIN = {"cluster": "main", "environment": "production"}
 MAX_EVENT_AGE = 168 * HOUR

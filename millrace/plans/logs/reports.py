@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import or_missing
+from millrace.functions.columns import one_row_each, or_missing
 from millrace.functions.logs import message_shape
 from millrace.functions.times import DAY, HOUR, MINUTE, shifted, slot, window_start
 from millrace.operators.joins import with_overall
@@ -156,10 +156,9 @@ def approx_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "1d": window_start("ts", DAY),
         "all": F.timestamp_seconds(F.lit(0)),
     }
-    buckets = [F.struct(F.lit(g).alias("grain"), s.alias("bucket_start")) for g, s in starts.items()]
     percents = (50, 95, 99)
     tails = F.percentile_approx("ms", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    requests = _requests(spark, data_dir).select("ms", F.inline(F.array(*buckets)))
+    requests = _requests(spark, data_dir).select("ms", one_row_each(starts, "grain", "bucket_start"))
     return requests.groupBy("grain", "bucket_start").agg(
         F.count("*").alias("requests"),
         F.avg("ms").alias("avg_ms"),

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ALL, first_match, or_missing, or_zero, single_row, translate_values
+from millrace.functions.columns import (
+    ALL,
+    any_of,
+    first_match,
+    or_missing,
+    or_zero,
+    single_row,
+    translate_values,
+)
 from millrace.functions.logs import one_in
 from millrace.functions.predicates import in_range
 from millrace.operators.ordered import row_number, running
@@ -37,7 +43,7 @@ def daily_log_summary(
     logs, redone = job.read("service_logs"), None
     if days:
         spans = (in_range("ts", gte=day, lt=day + timedelta(days=1)) for day in days)
-        logs = logs.where(reduce(or_, spans))
+        logs = logs.where(any_of(spans))
         redone = single_row(spark, days=list(days)).select(F.explode("days").alias("day"))
     counts = logs.groupBy(
         F.to_date("ts").alias("day"),

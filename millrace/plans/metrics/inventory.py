@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import one_row_each
 from millrace.functions.labels import is_finite, label, label_set, series_text
 from millrace.functions.times import DAY, HOUR, MINUTE, window_start
 from millrace.operators.ranking import top
@@ -56,11 +57,8 @@ def relabel_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _roll_up(samples: DataFrame) -> DataFrame:
     key = ["resolution", "metric", "window_start"]
-    windows = (
-        F.struct(F.lit(name).alias("resolution"), window_start("ts", length).alias("window_start"))
-        for name, length in RESOLUTIONS.items()
-    )
-    windowed = samples.select("metric", "reading", F.inline(F.array(*windows)))
+    starts = {name: window_start("ts", length) for name, length in RESOLUTIONS.items()}
+    windowed = samples.select("metric", "reading", one_row_each(starts, "resolution", "window_start"))
     return describe_large_groups(windowed, key, "reading", {"p95": 95, "p99": 99}).select(
         *key,
         F.col("rows").alias("sample_count"),

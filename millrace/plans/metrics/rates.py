@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import first_match, holds, or_zero, with_costly
+from millrace.functions.columns import first_match, holds, one_row_each, or_zero, with_costly
 from millrace.functions.payloads import number
 from millrace.functions.times import HOUR, MINUTE, window_start
 from millrace.operators.series import histogram_quantiles, identified, over_ranges
@@ -19,6 +19,7 @@ MEMORY_LIMIT = "container_spec_memory_limit_bytes"
 REQUESTS = "http_requests_total"
 DURATION_BUCKETS = "http_request_duration_seconds_bucket"
 
+# What a core and a GiB of memory cost per hour.
 CORE_HOUR_PRICE = 0.032
 GIB_HOUR_PRICE = 0.004
 
@@ -59,16 +60,12 @@ def namespace_cost(spark: SparkSession, data_dir: str, output: str | None = None
     }
     grouped = both.groupBy("namespace", "eval_time")
     costs = job.save("costs", grouped.agg(*(value.alias(name) for name, value in figures.items())))
-
-    def sample(name: str) -> Column:
-        return F.struct(
-            F.lit(f"namespace:{name}").alias("metric"),
-            F.create_map(F.lit("namespace"), "namespace").alias("labels"),
-            F.col("eval_time").alias("ts"),
-            F.col(name).alias("reading"),
-        )
-
-    job.table("metric_samples").overwrite(costs.select(F.inline(F.array(*map(sample, figures)))))
+    samples = costs.select(
+        one_row_each({f"namespace:{name}": name for name in figures}, "metric", "reading"),
+        F.create_map(F.lit("namespace"), "namespace").alias("labels"),
+        F.col("eval_time").alias("ts"),
+    )
+    job.table("metric_samples").overwrite(samples.select("metric", "labels", "ts", "reading"))
     return costs
 
 

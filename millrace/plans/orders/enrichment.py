@@ -48,8 +48,15 @@ def orders_enriched(
             {"name": "product_name", "price": "current_price"}
         )
         return orders.join(profiles, "user_id", "left").join(products, "product_id", "left").select(
-            *("record_id", "order_id", "user_id", "username", "loyalty_level"),
-            *("product_id", "product_name", "category", "current_price"),
+            "record_id",
+            "order_id",
+            "user_id",
+            "username",
+            "loyalty_level",
+            "product_id",
+            "product_name",
+            "category",
+            "current_price",
             amount.alias("total_amount"),
             size.alias("order_category"),
             "status",
@@ -91,8 +98,14 @@ def orders_with_shipping(
         left = rows.where(F.col("origin") == "orders").select(*orders.columns)
         right = rows.where(F.col("origin") == "shipments").select(*shipments.columns).distinct()
         return join_within(left, right, ["order_id"], ("ordered_at", "ts"), within_seconds).select(
-            *("record_id", *POSITION, "order_id", "user_id", "total_amount"),
-            *("shipping_method", "shipping_cost", "estimated_delivery"),
+            "record_id",
+            *POSITION,
+            "order_id",
+            "user_id",
+            "total_amount",
+            "shipping_method",
+            "shipping_cost",
+            "estimated_delivery",
         )
 
     both = union_tables({"orders": orders, "shipments": shipments}).where(F.isnotnull("order_id"))

@@ -22,6 +22,7 @@ ORDER_CREATED = """
     expressShipping boolean, totalAmount double, timestamp timestamp"""
 ITEMS = "items array<struct<productId string, name string, quantity int, price double>>"
 
+# The amounts that decide where an order goes, and the tax added to it.
 HIGH_VALUE = 1000
 MIN_TAXED_AMOUNT = 100
 MIN_BASKET_TOTAL = 10

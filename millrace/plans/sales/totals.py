@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ALL, or_missing, or_zero
@@ -51,14 +51,18 @@ def top_products(
     names = [*BASIC, "units_sold", "min_amount", "max_amount"]
     products = keep_totals(job, orders, job.table("products", ["product_id"]), names)
     return top(products, [F.round("revenue", 2).desc(), "product_id"], size).select(
-        *("rank_no", "product_id", "order_count", "units_sold", "revenue"),
+        "rank_no",
+        "product_id",
+        "order_count",
+        "units_sold",
+        "revenue",
         F.col("min_amount").alias("min_order_value"),
         F.col("max_amount").alias("max_order_value"),
     )
 
 
 def _kpis(totals: DataFrame) -> DataFrame:
-    def with_status(status: str):
+    def with_status(status: str) -> Column:
         return or_zero(F.sum(F.when(F.col("status") == status, F.col("order_count"))))
 
     metrics = [

@@ -119,7 +119,9 @@ def sliding_spend(
     refresh = recompute(job.table("orders", USER_DAY), table, spend)
     job.run(orders.select(*USER_DAY, "record_id", "ordered_at", "amount"), refresh)
     return table.read().select(
-        *("record_id", "user_id", "ordered_at"),
+        "record_id",
+        "user_id",
+        "ordered_at",
         F.col("count").alias("order_count"),
         F.col("sum").alias("total_amount"),
     )
@@ -140,8 +142,14 @@ def _flag_orders(orders: DataFrame) -> DataFrame:
     )
     judged = so_far.withColumns(risk_columns("amount", "ordered_at", "order_count", "spent", "squares"))
     return judged.where(F.col("risk_score") > 0).select(
-        *("record_id", "window_start", "user_id", "amount", "order_count"),
-        *(*RISK_FLAGS, "risk_score", "day"),
+        "record_id",
+        "window_start",
+        "user_id",
+        "amount",
+        "order_count",
+        *RISK_FLAGS,
+        "risk_score",
+        "day",
     )
 
 

@@ -43,7 +43,7 @@ def search_index_build(
     """Store a table's inverted index, and return its postings with their statistics."""
     job = Job(spark, data_dir, output)
     analysed = {field: field_terms(field) for field in fields}
-    index = store_index(job.read(table), doc_id, analysed, job.output)
+    index = store_index(job.read(table, spread=True), doc_id, analysed, job.output)
     return index.postings.join(index.terms, ["field", "term"]).join(index.fields, "field").select(
         "field", "term", doc_id, "tf", "positions", "doc_len", "df", "n_docs", "avg_len"
     )
@@ -76,7 +76,7 @@ def fuzzy_search(
     names = product_index(spark, data_dir, ["name"], index)
     queries = saved_queries(spark, data_dir)
     expansions = search.fuzzy_expansions(names, queries)
-    return _best_hits(search.fuzzy_scores(names, queries, expansions, {"score": F.lit(True)}), size)
+    return _best_hits(search.word_scores(names, queries, expansions, {"score": F.col("weight")}), size)
 
 
 def multi_field_search(

@@ -23,9 +23,11 @@ from millrace.sources.catalog import read_table
 from millrace.sources.scratch import broadcast_if_small, materialize
 from millrace.streaming.job import Job
 
+# How much a match counts in each field, as a phrase in the name, and as the exact brand.
 FIELD_BOOSTS = {"name": 3.0, NAME_PREFIXES: 2.0, "brand": 1.0, "tags": 1.0}
 PHRASE_BOOST = 2.0
 BRAND_BONUS = 1.5
+
 PRICE_LIMITS = (100_000, 500_000, 1_000_000)
 FACET_SIZE = 20
 SNIPPET_LENGTH = 150
@@ -64,11 +66,11 @@ def _text_matches(index: Index, expansions: DataFrame, queries: DataFrame) -> Da
     """Per search and product: its best field's score, and its name's for the words as typed."""
     constants = {"field": "name", "typed": MATCH_ALL, "term": MATCH_ALL}
     wanted = expansions.unionByName(single_row(queries.sparkSession, **constants), allowMissingColumns=True)
-    in_field = {name: F.col("field") == name for name in FIELD_BOOSTS}
-    exact = {"exact_name": in_field["name"] & (F.col("edits") == 0)}
-    scored = search.fuzzy_scores(index, search.or_match_all(queries), wanted, in_field | exact)
-    best = F.greatest(*(F.col(name) * boost for name, boost in FIELD_BOOSTS.items()))
-    return scored.select("search_id", "product_id", best.alias("best_field"), "exact_name")
+    exact = F.when((F.col("field") == "name") & (F.col("edits") == 0), F.col("weight"))
+    sums = search.boosted_fields(FIELD_BOOSTS) | {"exact_name": exact}
+    scored = search.word_scores(index, search.or_match_all(queries), wanted, sums)
+    best = F.greatest(*FIELD_BOOSTS).alias("best_field")
+    return scored.select("search_id", "product_id", best, "exact_name")
 
 
 def _sort_value() -> Column:

@@ -21,7 +21,7 @@ def phrase_search(
     descriptions = product_index(
         spark, data_dir, ["description"], index, positions=True, wanted=query_terms(queries)
     )
-    return phrase_matches(descriptions, queries, slop)
+    return phrase_matches(descriptions, queries, slop).drop("field")
 
 
 def phrase_prefix_search(
@@ -29,7 +29,8 @@ def phrase_prefix_search(
 ) -> DataFrame:
     """Names that match while the last word of the phrase is still being typed."""
     names = product_index(spark, data_dir, ["name"], index, positions=True)
-    return phrase_prefix_matches(names, saved_queries(spark, data_dir, "prefix"), max_expansions)
+    queries = saved_queries(spark, data_dir, "prefix")
+    return phrase_prefix_matches(names, queries, max_expansions).drop("field")
 
 
 def autocomplete(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

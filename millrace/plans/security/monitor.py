@@ -11,7 +11,7 @@ before it, which gives every summary three probabilities:
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import holds, or_zero
+from millrace.functions.columns import holds, one_row_each, or_zero
 from millrace.functions.times import window_start
 from millrace.operators.ordered import row_number, running
 from millrace.plans.security.logins import BUCKET, of_known_users
@@ -82,9 +82,8 @@ def find_anomalies(buckets: DataFrame, models: DataFrame, max_probability: float
         "new_source": -F.col("new_source") * F.log10("new_source_rate"),
         "time_of_day": -F.log10("quiet_hour_rate"),
     }
-    findings = (F.struct(F.lit(d).alias("detector"), s.alias("score")) for d, s in scores.items())
     judged = buckets.join(models.where(F.col("history") >= MIN_HISTORY), ["day", "hour"]).select(
-        "day", "bucket_start", *SOURCE, "country", "logins", F.inline(F.array(*findings))
+        "day", "bucket_start", *SOURCE, "country", "logins", one_row_each(scores, "detector", "score")
     )
     return judged.where(F.col("score") > -F.log10(F.lit(max_probability)))
 

@@ -72,6 +72,12 @@ def topic_publish(
     return published
 
 
+def land_messages(messages: DataFrame, data_dir: str, progress: str) -> DataFrame:
+    """Feed the ``topic_records`` table from a stream in the layout of Spark's broker source."""
+    job = Job(messages.sparkSession, data_dir, output=data_dir, progress=progress)
+    return job.append_stream("topic_records.parquet", topics.from_connector(messages))
+
+
 def message_dedup(
     spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None
 ) -> DataFrame:
@@ -107,9 +113,10 @@ def with_attempts(records: DataFrame, process: Callable[[Column], Column], limit
     tried = with_costly(records, "error", process(F.col("payload"))).withColumn("attempts", F.lit(1))
     failing = F.isnotnull("error")
     for _ in range(limit - 1):
-        outcome = F.when(failing, process(F.when(failing, F.col("payload"))))
+        pending = with_costly(tried, "_pending", F.when(failing, F.col("payload")))
+        retried = with_costly(pending, "_outcome", F.when(failing, process(F.col("_pending"))))
         again = {"attempts": F.col("attempts") + failing.cast("int"), "error": F.col("_outcome")}
-        tried = with_costly(tried, "_outcome", outcome).withColumns(again).drop("_outcome")
+        tried = retried.withColumns(again).drop("_pending", "_outcome")
     return tried
 
 

@@ -1,10 +1,11 @@
 """Small file operations on whatever file system a path names (local, HDFS, object store)."""
 
-from pyspark import SparkContext
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession | SparkContext, location: str):
+def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -46,10 +47,18 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not publish {folder}/{name}")
 
 
-def make_session_folder(spark: SparkContext, folder: str) -> None:
-    """Create a new folder that goes away when the Spark application ends."""
-    system, path = _open(spark, folder)
-    if system.exists(path):
-        raise FileExistsError(folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
+class OwnFolder:
+    """A folder that this run has created, and which therefore is its own to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/millrace-{uuid4().hex}"
+        self._system, self._path = _open(spark, self.location)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove it when the Spark application ends."""
+        self._system.deleteOnExit(self._path)

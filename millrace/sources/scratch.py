@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared folder, safe from the loss of an executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import is_local
@@ -12,6 +13,9 @@ from millrace.sources import files
 
 BROADCAST_BYTES = 4 << 20
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,16 +28,34 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(context: SparkContext, shared: str) -> str:
-    folder = f"{shared}/millrace-{uuid4().hex}"
-    files.make_session_folder(context, folder)
-    return folder
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = files.OwnFolder(spark, shared)
+        folder.remove_at_exit()
+        _application_folders[key] = folder.location
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results made in this block when it ends."""
+    folder = files.OwnFolder(spark, _application_folder(spark))
+    token = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ class Table:
         self._write("overwrite", rows, None, batch)
 
     def delete(self, condition: Column) -> int:
-        """Remove the keys with a row that meets the condition, and return how many there were."""
+        """Remove the keys with a row that meets the condition, and count those rows."""
         if not self.exists():
             return 0
         doomed = self.read().where(condition)
@@ -91,6 +91,10 @@ class Table:
             self.replace(doomed.limit(0), doomed)
         return count
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, so that reads need no earlier write."""
+        self.overwrite(self.read())
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current().drop("commit")
@@ -102,10 +106,15 @@ class Table:
         days and offsets, read only recent files.
         """
         keys = keys.select(*self.key).distinct()
-        extremes = (F.struct(F.min(k), F.max(k), F.bool_or(F.isnull(k))) for k in self.key)
+        # As text, the extremes come back unharmed by the local time zone.
+        extremes = (
+            F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
+            for name in self.key
+        )
         rows = self.read()
-        for name, (low, high, has_null) in zip(self.key, keys.agg(*extremes).first()):
-            rows = rows.where(F.col(name).between(low, high) | (F.isnull(name) & F.lit(has_null)))
+        for field, (*bounds, has_null) in zip(keys.schema, keys.agg(*extremes).first()):
+            inside = F.col(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in bounds))
+            rows = rows.where(inside | F.isnull(field.name) if has_null else inside)
         keys = keys.toDF(*self.key)
         return rows.join(keys, _same_key(rows, keys, self.key), "left_semi")
 
@@ -171,10 +180,10 @@ class Table:
         return rows.select(*schema.names, "commit", *extra)
 
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: Batch) -> None:
-        if self.has(batch):
+        earlier, label = self._commits(), "" if batch is None else str(batch)
+        if label and any(commit.batch == label for commit in earlier):
             return
-        number = len(self._commits())
-        label = "" if batch is None else str(batch)
+        number = len(earlier)
         commit = _Commit(f"{number:010d}", kind if number else "overwrite", uuid4().hex[:12], label)
         if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):
             # Days are many: this gives each few files, and a day with most rows still many tasks.
@@ -186,7 +195,7 @@ class Table:
         layout = json.dumps({"schema": rows.schema.jsonValue(), "key": self.key})
         files.publish_text(self.spark, f"{self.path}/commits", commit.name, layout)
         if commit.kind == "replace" and len(self._live()) > COMPACT_AFTER:
-            self.overwrite(self.read())
+            self.compact()
 
 
 def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.session import configure
+from millrace.sources import files
 from millrace.sources.catalog import read_table, stream_table
-from millrace.sources.scratch import scratch_path
+from millrace.sources.scratch import scratch_path, scratch_scope
 from millrace.sources.table import Table
 
 Step = Callable[[DataFrame, int], None]
 
+# Session setting, such as "1 minute": streams then keep running instead of ending with the input.
+TRIGGER_INTERVAL = "spark.millrace.triggerInterval"
+
 
 class Job:
     """One run over a data folder.
@@ -57,10 +61,15 @@ class Job:
         A micro-batch that was cut short is offered again under the same number, and steps that
         had already committed it leave their tables alone.
         """
+        if not files.list_names(self.spark, self.progress):
+            # Micro-batches would be numbered from 0 again, and taken for ones already written.
+            if any(self.table(name).has(0) for name in files.list_names(self.spark, self.output)):
+                raise ValueError(f"{self.output} was written with another progress folder")
 
         def process(batch: DataFrame, batch_no: int) -> None:
-            for step in steps:
-                step(batch, batch_no)
+            with scratch_scope(self.spark):
+                for step in steps:
+                    step(batch, batch_no)
 
         self._drain(stream.writeStream.foreachBatch(process))
 
@@ -71,8 +80,9 @@ class Job:
         return self.spark.read.schema(stream.schema).parquet(path)
 
     def _drain(self, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self.progress).trigger(availableNow=True)
-        query = writer.start()
+        interval = self.spark.conf.get(TRIGGER_INTERVAL, None)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

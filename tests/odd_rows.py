@@ -239,12 +239,13 @@ def _topic_records() -> list[dict]:
 
 def _products() -> list[dict]:
     long_sentence = "swift " * 30 + "laptop. Next!  the Swift? no"
+    markup = "a < b <B>c</b><br/><!-- <i> --><SCRIPT>1<2</script >&amp;lt; 010-1234-56789"
     rows = {
         "odd-a": {"name": "Café SWIFT swift", "description": long_sentence, "parent_id": "odd-a"},
         "odd-b": {"name": "swift, cafe!", "description": "", "tags": [None], "price": Decimal("-0.01")},
         "odd-c": {"name": "?!", "category_path": "//N/A/ x/", "reviews": [None, {"rating": 2.0}]},
         "odd-d": {"description": "laptop swift laptop x laptop cell phone cell the phone boxes ies"},
-        "odd-e": {"description": "a < b <B>c</b><br/><!-- <i> --><SCRIPT>1<2</script >&amp;lt; 010-1234-56789"},
+        "odd-e": {"description": markup},
         "odd-f": {"name": "한 𐐀", "description": "木雲x 한 으로으로"},
         "odd-g": {"name": "𐐨 한", "tags": ["sale", "sale"], "required_matches": 2},
     }

@@ -36,7 +36,8 @@ def test_edit_distance_equals_the_full_table_for_all_short_words(spark):
     words = ["".join(letters) for size in range(5) for letters in itertools.product("ab𐐨", repeat=size)]
     pairs = list(itertools.product(words, words))
     costs = [_edits_to_each_start(a, b) for a, b in pairs]
-    expected = [(*pair, *(n if n <= 2 else None for n in (row[-1], min(row)))) for pair, row in zip(pairs, costs)]
+    limited = [[n if n <= 2 else None for n in (row[-1], min(row))] for row in costs]
+    expected = [(*pair, *edits) for pair, edits in zip(pairs, limited)]
     whole, start = text.edit_distance("a", "b"), text.edit_distance("a", "b", to_prefix=True)
     measured = frame(spark, "a string, b string", pairs).withColumns({"whole": whole, "start": start})
     assert_rows(measured, expected)
@@ -99,7 +100,8 @@ def test_unreadable_fields_are_null_and_spare_their_neighbours(spark):
     schema = "n int, x double, on boolean, list array<struct<n int>>"
     decoded = with_body(frame(spark, "payload string", payloads), "payload", schema)
     nothing = (None, None, None, None)
-    expected = [(True, 3, 100.0, True, [(2,), (None,)]), (True, *nothing), (True, *nothing), (False, *nothing)]
+    readable = (3, 100.0, True, [(2,), (None,)])
+    expected = [(True, *readable), (True, *nothing), (True, *nothing), (False, *nothing)]
     assert_rows(decoded.select("is_object", "body.*"), expected)
 
 

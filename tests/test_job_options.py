@@ -79,7 +79,8 @@ def test_json_events_lose_transport_fields_and_quarantine_keeps_raw_text(spark,
     data = land(tmp_path / "data", "log_lines", lines("json", "/events.log", *texts))
     json_event_intake(spark, data, tmp_path / "output")
     kept = stored(spark, tmp_path / "output", "events").select("outcome", "origin", "fields", "raw")
-    assert_rows(kept, [("stored", "/events.log", '{"extra":[1]}', None), ("failed", "/events.log", None, texts[1])])
+    expected = [("stored", "/events.log", '{"extra":[1]}', None), ("failed", "/events.log", None, texts[1])]
+    assert_rows(kept, expected)
 
 
 def test_callers_bring_their_own_rules_and_enrichment(spark, tmp_path):
@@ -105,7 +106,8 @@ def test_failing_messages_are_given_up_after_three_attempts_and_others_pass(spar
 def test_stored_notifications_outlive_their_events(spark, tmp_path):
     creations = [("new", {"op": "create", "title": "t"}, 0), ("old", {"op": "create"}, -40 * 86_400)]
     first = land(tmp_path / "first", "topic_records", records("notification-events", *creations))
-    later = land(tmp_path / "later", "topic_records", records("notification-events", ("new", {"op": "read"}, 5)))
+    marks = records("notification-events", ("new", {"op": "read"}, 5))
+    later = land(tmp_path / "later", "topic_records", marks)
     notification_store(spark, first, tmp_path)
     assert_rows(notification_store(spark, later, tmp_path).select("title", "read_at"), [("t", after(5))])
     assert_rows(stored(spark, tmp_path, "cleanups").select("deleted"), [(1,), (0,)])
@@ -118,8 +120,8 @@ def test_role_views_do_not_store_denied_fields(spark, tmp_path):
 
 def test_reindexing_binds_parameters_as_values(spark, tmp_path):
     data = land(tmp_path, "products", [{"product_id": "a", "name": "it's {x}"}, {"product_id": "b"}])
-    settings = {"fields": ["product_id"], "rewrites": {"label": "'{' || :name"}, "params": {"name": "it's {x}"}}
-    assert_rows(product_reindex(spark, data, where="name = :name", **settings), [("a", "{it's {x}")])
+    script = {"where": "name = :name", "rewrites": {"label": "'{' || :name"}, "params": {"name": "it's {x}"}}
+    assert_rows(product_reindex(spark, data, fields=["product_id"], **script), [("a", "{it's {x}")])
 
 
 def test_published_records_round_trip_and_keep_keys_together(slicing_spark, tmp_path):
@@ -136,7 +138,8 @@ def test_published_records_round_trip_and_keep_keys_together(slicing_spark, tmp_
         assert record.offset_no == next_offsets[record.partition_no]
         next_offsets[record.partition_no] += 1
         assert homes.setdefault(record.record_key or number, record.partition_no) == record.partition_no
-        assert (record.batch_no, record.batch_size) == (number // 100, min(100, len(given) - number // 100 * 100))
+        assert record.batch_no == number // 100
+        assert record.batch_size == min(100, len(given) - 100 * record.batch_no)
     manifest = stored(slicing_spark, tmp_path, "manifest").where("batch_no = 0")
     assert_rows(manifest, [(0, 100, in_order[0]["record_id"], in_order[99]["record_id"])])
 
@@ -160,7 +163,8 @@ def test_searches_reuse_a_stored_index(spark, tmp_path):
 def test_a_shop_search_delivers_facets_and_marked_names(spark, tmp_path):
     products = [{"product_id": str(n), "name": "Red Laptop", "brand": "Acme"} for n in range(3)]
     data = land(tmp_path / "data", "products", products)
-    searches = frame(spark, SCHEMAS["saved_searches"], [{"search_id": 1, "query_text": "lpatop", "page_no": 2}])
+    mistyped = {"search_id": 1, "query_text": "lpatop", "page_no": 2}
+    searches = frame(spark, SCHEMAS["saved_searches"], [mistyped])
     hits = product_search(spark, data, tmp_path, searches=searches, page_size=2)
     assert_rows(hits.select("rank_no", "product_id", "total_hits"), [(3, "2", 3)])
     brands = stored(spark, tmp_path, "facets").where("facet = 'brand'")

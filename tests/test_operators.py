@@ -62,7 +62,8 @@ def test_range_buckets_keep_empty_ranges(spark):
 
 def test_a_histogram_spans_a_far_outlier(spark):
     counts = buckets.histogram(frame(spark, "x bigint", [(-1,), (500_000,)]), "x", 2)
-    summary = counts.agg(F.count("*"), F.count_distinct("bucket_start"), F.min("bucket_start"), F.sum("doc_count"))
+    start = F.col("bucket_start")
+    summary = counts.agg(F.count("*"), F.count_distinct(start), F.min(start), F.sum("doc_count"))
     assert_rows(summary, [(250_002, 250_002, -2, 2)])
 
 

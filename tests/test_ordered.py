@@ -20,7 +20,8 @@ def session(request):
 def _skewed_rows(count: int) -> list[tuple]:
     chance = random.Random(1)
     keys = ["hot"] * 10 + [None] * 6 + [f"k{n}" for n in range(14)]
-    return [(chance.choice(keys), n, chance.choice([None, None, chance.randint(-9, 9)])) for n in range(count)]
+    values = [*range(-9, 10)] + [None] * 40
+    return [(chance.choice(keys), place, chance.choice(values)) for place in range(count)]
 
 
 def test_running_aggregates_equal_a_scan_of_each_key(session):

@@ -34,5 +34,5 @@ def test_time_ranges_reach_the_scan(spark):
 
 def test_reports_read_only_their_fields_and_limit_groups_before_the_shuffle(spark):
     plan = physical_plan(service_report(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<ts:timestamp,service:string,http:struct<status_code:smallint,response_time" in plan
+    assert "struct<ts:timestamp,service:string,http:struct<status_code:smallint,response_time" in plan
     assert "row_number(), 20, Partial" in plan

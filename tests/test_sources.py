@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.logs.ingest import app_log_ingest
 from millrace.plans.orders.warehouse import copy_orders
+from millrace.plans.topics.delivery import land_messages
 from millrace.session import configure
 from millrace.sources import topics
 from millrace.sources.catalog import SCHEMAS, read_table
@@ -34,20 +35,29 @@ def test_the_nightly_copy_completes_a_night_and_keeps_earlier_ones(spark):
     # The database is embedded in the Spark process, and its log is not wanted.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    source, target = DatabaseTable(url, "orders", '"o_orderkey"', 2), DatabaseTable(url, "copy", '"order_key"', 2)
+    source = DatabaseTable(url, "orders", '"o_orderkey"', connections=2)
+    target = DatabaseTable(url, "copy", '"order_key"', connections=2)
     first, second = date(2024, 5, 1), date(2024, 5, 2)
 
     order = (1, 7, "F", 10.005, datetime(2024, 4, 30), "2-HIGH")
     append_to_database(frame(spark, SCHEMAS["orders"], [order]), source)
     copy_orders(spark, source, target, first)
     append_to_database(frame(spark, SCHEMAS["orders"], [(900,)]), source)
-    expected = [(1, 7, "fulfilled", 10.01, date(2024, 4, 30), 2, first), (900, None, "unknown", None, None, None, first)]
+    expected = [
+        (1, 7, "fulfilled", 10.01, date(2024, 4, 30), 2, first),
+        (900, None, "unknown", None, None, None, first),
+    ]
     assert_rows(copy_orders(spark, source, target, first), expected)
     assert copy_orders(spark, source, target, second).count() == 2
     assert read_database(spark, target).count() == 4
 
 
-def test_records_survive_the_connector_layout(spark):
+def test_records_survive_the_trip_through_the_broker_layout(spark, tmp_path):
     records = read_table(spark, data_dir("sf0.001"), "topic_records")
-    delivered = topics.to_connector(records).withColumns({"offset": F.lit(0), "timestamp": F.lit(None)})
-    assert_rows(topics.from_connector(delivered).drop("offset_no", "ts"), records.drop("offset_no", "ts"))
+    assigned = {"offset": F.lit(0).cast("long"), "timestamp": F.lit(None).cast("timestamp")}
+    delivered = topics.to_connector(records).withColumns(assigned)
+    delivered.write.parquet(str(tmp_path / "broker"))
+    stream = spark.readStream.schema(delivered.schema).parquet(str(tmp_path / "broker"))
+    land_messages(stream, tmp_path / "data", tmp_path / "progress")
+    landed = read_table(spark, tmp_path / "data", "topic_records")
+    assert_rows(landed.drop("offset_no", "ts"), records.drop("offset_no", "ts"))

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.session import configure
+from millrace.sources import files
 from millrace.sources import table as table_module
 from millrace.sources.catalog import MAX_BATCH_BYTES
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
-from millrace.streaming.job import Job
+from millrace.streaming.job import TRIGGER_INTERVAL, Job
 from millrace.streaming.upkeep import append, merge
 from tests.odd_rows import orders
 from tests.support import assert_rows, frame, land
@@ -72,9 +73,9 @@ def test_a_replaced_day_becomes_obsolete(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+    written = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert written and all(shared.removeprefix("file:") in file for file in written)
 
 
 def _add_up(rows):
@@ -106,3 +107,27 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     job, sizes = Job(session, tmp_path), []
     job.run(job.stream("order_stream"), lambda batch, _: sizes.append(batch.count()))
     assert sizes == [1, 1, 1]
+
+
+def test_output_cannot_be_resumed_with_another_progress_folder(spark, tmp_path):
+    data = land(tmp_path / "data", "order_stream", orders(("u", "p", 1.0, 0)))
+    first, second = (Job(spark, data, tmp_path / "output", tmp_path / name) for name in ("one", "two"))
+    first.run(first.stream("order_stream"), append(first.table("copy")))
+    with pytest.raises(ValueError, match="another progress folder"):
+        second.run(second.stream("order_stream"), append(second.table("copy")))
+
+
+def test_a_continuous_job_takes_up_new_files_and_frees_its_scratch_space(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set(TRIGGER_INTERVAL, "100 milliseconds")
+    job, scratch = Job(session, land(tmp_path / "data", "order_stream", orders(("u", "p", 1.0, 0)))), []
+
+    def deliver_more_then_stop(batch, batch_no):
+        scratch.extend(materialize(batch).inputFiles())
+        if batch_no:
+            raise RuntimeError("seen enough")
+        land(job.data_dir, "order_stream", orders(("v", "p", 1.0, 0)))
+
+    with pytest.raises(PySparkException, match="seen enough"):
+        job.run(job.stream("order_stream"), deliver_more_then_stop)
+    assert len(scratch) == 2 and not any(files.is_file(spark, file) for file in scratch)

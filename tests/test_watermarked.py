@@ -70,5 +70,6 @@ def test_a_custom_fold_keeps_its_state(job):
         stream = job.stream("order_stream").select("user_id", "price")
         folded = watermarked.fold_by_key(stream, ["user_id"], "product double", (1.0,), multiply)
         writer = folded.writeStream.foreachBatch(lambda batch, _: emitted.extend(batch.collect()))
-        writer.outputMode("update").trigger(availableNow=True).start(checkpointLocation=job.progress).awaitTermination()
+        query = writer.outputMode("update").trigger(availableNow=True).start(checkpointLocation=job.progress)
+        query.awaitTermination()
     assert emitted == [("u", 6.0), ("u", 42.0)]

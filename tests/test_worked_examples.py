@@ -21,7 +21,7 @@ from tests.support import assert_rows, data_dir, land, stored
 
 
 def _catalog(folder, *descriptions: str) -> str:
-    rows = [{"product_id": str(n), "description": text, "doc_version": 1} for n, text in enumerate(descriptions)]
+    rows = [{"product_id": str(n), "description": text} for n, text in enumerate(descriptions)]
     return land(folder, "products", rows)
 
 
@@ -158,8 +158,7 @@ def test_bm25_favours_the_shorter_text_and_explains_itself(spark, tmp_path):
 
 def test_slop_counts_words_in_between_and_swaps(spark, tmp_path):
     data = _catalog(tmp_path, "a b", "a x b", "b a", "a x x x b", "a")
-    searches = [{"search_id": n, "kind": "search", "query_text": text} for n, text in enumerate(["a b", "a a"])]
-    land(data, "saved_searches", searches)
+    land(data, "saved_searches", [(0, "search", "a b"), (1, "search", "a a")])
     assert_rows(phrase_search(spark, data), [(0, "0", 0), (0, "1", 1), (0, "2", 2)])
 
 
