@@ -90,9 +90,9 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
 
 
-def fits_one_slice(df: DataFrame) -> bool:
-    """Whether all that a frame reads is no larger than one slice."""
-    return input_bytes(df) <= slice_rows(df.sparkSession) * _ASSUMED_ROW_BYTES
+def slices_filled(df: DataFrame) -> int:
+    """About how many slices the files that a frame reads would fill. Runs no job."""
+    return 1 + input_bytes(df) // (slice_rows(df.sparkSession) * _ASSUMED_ROW_BYTES)
 
 
 def _tuple(columns: Sequence[ColumnLike]) -> Column:
@@ -158,10 +158,10 @@ def running(
             for name, spec in aggregates.items()
         }
 
-    if not stored and not fits_one_slice(df):
+    if not stored and slices_filled(df) > 1:
         df = materialize(df)
     at_most = _SLICES_PER_TASK * task_count(df.sparkSession)
-    rows = None if fits_one_slice(df) else slice_hot_keys(df, by, order, at_most)
+    rows = slice_hot_keys(df, by, order, at_most) if slices_filled(df) > 1 else None
     if rows is None:
         return df.withColumns(scans(*by))
 
