@@ -35,27 +35,34 @@ def _vocabulary(grams: DataFrame, *key: str) -> DataFrame:
 
 def shingle_vocabulary(blocks: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each ``gram`` of so many consecutive terms, with ``occurrences`` and ``doc_count``."""
-    size = F.col("size")
-    runs = blocks.withColumn("size", F.explode(F.lit(list(sizes))))
-    runs = runs.withColumn("start", F.explode(whole_range(1, F.size("terms") - size + 1)))
-    gram = F.array_join(F.slice("terms", F.col("start"), size), " ")
-    return _vocabulary(runs.withColumns({"gram": gram, "occurrences": F.lit(1)}), "gram")
-
-
-def character_vocabulary(
-    blocks: DataFrame, ngram: tuple[int, int], edge: tuple[int, int]
-) -> DataFrame:
-    """The terms' substrings (``kind`` ngram) and prefixes (edge) within ranges of lengths."""
-    tokens = blocks.withColumns({"occurrences": F.lit(1)}).withColumn("term", F.explode("terms"))
-    shapes = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(size).alias("size"))
-        for kind, (shortest, longest) in {"ngram": ngram, "edge": edge}.items()
-        for size in range(shortest, longest + 1)
-    ]
+
+    def run(size: int) -> Column:
+        terms = [F.get("terms", F.col("at") + ahead) for ahead in range(size)]
+        return F.when(terms[-1].isNotNull(), F.concat_ws(" ", *terms))
+
+    starts = blocks.select("*", F.posexplode("terms").alias("at", "term"))
+    runs = starts.select("block", "holders", F.explode(F.array(*map(run, sizes))).alias("gram"))
+    return _vocabulary(runs.where(F.isnotnull("gram")).withColumn("occurrences", F.lit(1)), "gram")
+
+
+def term_vocabulary(blocks: DataFrame, ngram: range, edge: range) -> DataFrame:
+    """The same for single terms (``kind`` term), their substrings (ngram) and prefixes (edge)."""
+    tokens = blocks.withColumn("term", F.explode("terms")).withColumn("occurrences", F.lit(1))
     # A block's repeated terms are cut up only once.
-    shaped = _per_block(tokens, "term").select("*", F.inline(F.array(*shapes)))
-    places = F.length("term") - F.col("size") + 1
-    last_start = F.when(F.col("kind") == "edge", F.least(places, F.lit(1))).otherwise(places)
-    cut = shaped.withColumn("start", F.explode(whole_range(1, last_start)))
-    gram = F.substring("term", F.col("start"), F.col("size"))
-    return _vocabulary(cut.withColumn("gram", gram), "kind", "gram")
+    terms = with_costly(_per_block(tokens, "term"), "length", F.length("term"))
+    length, step = F.col("length"), F.col("step")
+
+    # A cutter slides a window of a fixed size along the term, or else widens one from its start.
+    def cutter(kind: str, size: int | None, first: int | Column, last: Column) -> Column:
+        fields = {"kind": kind, "size": F.lit(size).cast("int"), "first": first, "last": last}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    cutters = [
+        cutter("term", None, length, length),
+        cutter("edge", None, edge[0], F.least(length, F.lit(edge[-1]))),
+        *(cutter("ngram", size, 1, length - (size - 1)) for size in ngram),
+    ]
+    steps = terms.select("*", F.inline(F.array(*cutters)))
+    steps = steps.withColumn("step", F.explode(whole_range(F.col("first"), F.col("last"))))
+    gram = F.substring("term", F.nvl2("size", step, F.lit(1)), F.coalesce("size", step))
+    return _vocabulary(steps.withColumn("gram", gram), "kind", "gram")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import MAX_SLICES, slice_hot_keys, slices_filled, task_count
+from millrace.operators.ordered import MAX_SLICES, SLICES_PER_TASK, slice_hot_keys, task_count, tasks_worth
 from millrace.sources.scratch import materialize
 
 # The total with which a hot key enters each of its slices.
@@ -34,10 +34,11 @@ def guarded_sum(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     unset = {"at_least": "bigint", "at_most": "bigint", "link": "string", "follows": "boolean"}
     start = {name: F.lit(None).cast(kind) for name, kind in unset.items() if name not in df.columns}
     rows = df.withColumns(start | {"applied": F.lit(True), "total": F.lit(0).cast("bigint")})
-    if slices_filled(rows) > 1:
+    if tasks_worth(rows) > 1:
         rows = materialize(rows)
-    parts = min(slices_filled(rows), task_count(df.sparkSession), MAX_SLICES)
-    hot = slice_hot_keys(rows, [key], order, task_count(df.sparkSession)) if parts > 1 else None
+    parts = min(tasks_worth(rows), task_count(df.sparkSession), MAX_SLICES)
+    # Each slice of a hot key can cost a pass, so they are few and large.
+    hot = slice_hot_keys(rows, [key], order, max(parts, SLICES_PER_TASK)) if parts > 1 else None
     # Hot keys have slices of their own, numbered from 0; the others share slices below 0.
     shared = (-1 - F.pmod(F.xxhash64(key), F.lit(parts))).cast("int")
     if hot is not None:

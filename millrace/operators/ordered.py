@@ -5,9 +5,9 @@ large share of the rows. Here a sample finds such hot keys and cuts their rows,
 sized slices. Each slice is scanned alone and then given the totals of the slices before it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,14 +17,15 @@ from pyspark.sql.types import ArrayType
 from millrace.functions.columns import ColumnLike, as_column, with_costly
 from millrace.sources.scratch import input_bytes, materialize
 
-# Session setting: the smallest slice that is worth a task.
-SLICE_ROWS = "spark.millrace.sliceRows"
-_DEFAULT_SLICE_ROWS = 50_000
+# Session setting: one task copes with this many rows, so smaller keys are never cut.
+HOT_KEY_ROWS = "spark.millrace.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
 _ASSUMED_ROW_BYTES = 40
 
-# Bounds the cut points and the carried totals, which are all that is ever broadcast.
+# Bounds the sample, the cut points and the carried totals: all that is collected or broadcast.
 MAX_SLICES = 16_384
-_SLICES_PER_TASK = 8
+# Slices reach their tasks by hash, so several per task are needed for an even load.
+SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -85,14 +86,14 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which cutting them up does not pay."""
-    return int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def slices_filled(df: DataFrame) -> int:
-    """About how many slices the files that a frame reads would fill. Runs no job."""
-    return 1 + input_bytes(df) // (slice_rows(df.sparkSession) * _ASSUMED_ROW_BYTES)
+def tasks_worth(df: DataFrame) -> int:
+    """About how many tasks the files that a frame reads are worth. Runs no job."""
+    return 1 + input_bytes(df) // (hot_key_rows(df.sparkSession) * _ASSUMED_ROW_BYTES)
 
 
 def _tuple(columns: Sequence[ColumnLike]) -> Column:
@@ -100,36 +101,42 @@ def _tuple(columns: Sequence[ColumnLike]) -> Column:
     return F.struct(*(part.alias(f"c{at}") for at, part in enumerate(parts)))
 
 
+def _cut_points(places: DataFrame, at_most: int) -> dict[int, list[str]]:
+    """For each hot key's hash, evenly spaced values of ``place`` as JSON, from a sample by hash."""
+    rows, hot_rows = places.count(), hot_key_rows(places.sparkSession)
+    if rows <= hot_rows:
+        return {}
+    spacing = _SAMPLES_PER_SLICE
+    wanted = spacing * min(at_most, MAX_SLICES, SLICES_PER_TASK * rows // hot_rows)
+    sample = places.where(F.pmod("draw", F.lit(rows)) < wanted).orderBy("place").limit(2 * wanted)
+    drawn = defaultdict(list)
+    for key, place in sample.select("place.c0", F.to_json("place", _EXACT_JSON)).collect():
+        drawn[key].append(place)
+    hot_from = max(2 * spacing, hot_rows * wanted / rows)
+    return {key: own[spacing::spacing] for key, own in drawn.items() if len(own) >= hot_from}
+
+
 def slice_hot_keys(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], at_most: int
 ) -> DataFrame | None:
     """Add ``_slice``, which rises with the order in hot keys and is null in all others.
 
-    Returns None if no key is hot. Cut points come from a sample by hash and are fixed in the plan,
-    so a task that is run again places its rows exactly as before. ``df`` is read twice for this.
+    Returns None if no key is hot. The cut points are fixed in the plan, so a task that is run
+    again places its rows exactly as before. ``df`` is read twice to find them.
     """
-    rows = df.count()
-    slices = min(at_most, MAX_SLICES, rows // slice_rows(df.sparkSession))
-    if slices < 2:
-        return None
     key = F.xxhash64(F.lit(0), *by)
-    place, wanted = _tuple([key, *order]), slices * _SAMPLES_PER_SLICE
-    sample = df.where(F.pmod(F.xxhash64(*by, *order), F.lit(rows)) < wanted).select(place.alias("place"))
-    drawn = sample.orderBy("place").limit(2 * wanted).select("place.c0", F.to_json("place", _EXACT_JSON))
-    cuts = {
-        hashed: [text for _, text in samples][_SAMPLES_PER_SLICE : -_SAMPLES_PER_SLICE // 2]
-        for hashed, samples in groupby(drawn.collect(), key=itemgetter(0))
-    }
-    hot = [hashed for hashed, inner in cuts.items() if inner]
-    if not hot:
+    place = _tuple([key, *order])
+    places = df.select(place.alias("place"), F.xxhash64(*by, *order).alias("draw"))
+    cuts = _cut_points(places, at_most)
+    if not cuts:
         return None
-    texts = [text for inner in cuts.values() for text in inner[::_SAMPLES_PER_SLICE]]
-    kind = ArrayType(sample.schema["place"].dataType)
+    texts = list(chain.from_iterable(cuts.values()))
+    kind = ArrayType(places.schema["place"].dataType)
     points = F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_JSON)
 
     # A binary search for the number of cuts below the row, unrolled so that it is compiled.
     below = F.col("_slice")
-    placed = df.withColumns({"_place": place, "_slice": F.when(key.isin(hot), 0)})
+    placed = df.withColumns({"_place": place, "_slice": F.when(key.isin(*cuts), 0)})
     for bit in reversed(range(len(texts).bit_length())):
         passed = F.get(points, below + (2**bit - 1)) < F.col("_place")
         placed = placed.withColumn("_slice", F.when(passed, below + 2**bit).otherwise(below))
@@ -158,10 +165,10 @@ def running(
             for name, spec in aggregates.items()
         }
 
-    if not stored and slices_filled(df) > 1:
+    if not stored and tasks_worth(df) > 1:
         df = materialize(df)
-    at_most = _SLICES_PER_TASK * task_count(df.sparkSession)
-    rows = slice_hot_keys(df, by, order, at_most) if slices_filled(df) > 1 else None
+    at_most = SLICES_PER_TASK * task_count(df.sparkSession)
+    rows = slice_hot_keys(df, by, order, at_most) if tasks_worth(df) > 1 else None
     if rows is None:
         return df.withColumns(scans(*by))
 

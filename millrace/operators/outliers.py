@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero, sum_of
 from millrace.operators.joins import with_overall
-from millrace.operators.ordered import MAX_SLICES, slice_rows
+from millrace.operators.ordered import MAX_SLICES, SLICES_PER_TASK, hot_key_rows
 from millrace.operators.ranking import top_per_group
 from millrace.sources.scratch import materialize
 
@@ -118,7 +118,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     The input is read several times and should be cheap to read.
     """
     count = points.count()
-    cells = min(MAX_SLICES, -(-8 * count // slice_rows(points.sparkSession)))
+    cells = min(MAX_SLICES, 1 + SLICES_PER_TASK * count // hot_key_rows(points.sparkSession))
     wanted = cells * _SAMPLES_PER_CELL
     sample = points.where(F.pmod(F.xxhash64("id"), F.lit(max(count, 1))) < wanted).limit(2 * wanted)
     drawn = np.array([row.point for row in sample.select("point").collect()])

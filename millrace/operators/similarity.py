@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.scoring import idf, saturation
 from millrace.operators.index import Index
 from millrace.operators.joins import with_overall
-from millrace.operators.ordered import slice_hot_keys, task_count
+from millrace.operators.ordered import SLICES_PER_TASK, slice_hot_keys, task_count
 from millrace.operators.ranking import top_per_group
 from millrace.operators.search import best_first, summed_scores, term_weights
 from millrace.sources.scratch import materialize
@@ -70,7 +70,7 @@ def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 250
     listings = vectors.withColumn("head", F.explode("keywords"))
     listings = listings.withColumn("heading", F.array_join(tail, " "))
     order = ["heading", "id"]
-    sliced = slice_hot_keys(listings, ["head"], order, task_count(vectors.sparkSession))
+    sliced = slice_hot_keys(listings, ["head"], order, SLICES_PER_TASK * task_count(vectors.sparkSession))
     placed = listings.repartition("head") if sliced is None else sliced.repartition("head", "_slice")
 
     id_type = vectors.schema["id"].dataType.simpleString()

@@ -10,7 +10,7 @@ from millrace.operators.guarded import guarded_sum
 from millrace.sources.scratch import materialize
 from millrace.sources.topics import POSITION, TIME_ORDER, decode, keyed_json
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import follow, recompute
+from millrace.streaming.upkeep import follow, recompute_tail
 
 COMMAND = "type string, accountId string, owner string, initialBalance bigint, amount bigint, to string"
 
@@ -67,13 +67,22 @@ def _reason() -> Column:
 
 
 def decide_commands(commands: DataFrame) -> DataFrame:
-    """The ``outcome`` of each command on a single account, and the balance after it."""
+    """The ``outcome`` of each command on a single account, and the balance before and after it.
+
+    ``carried`` is an account's balance before these commands, null if it did not exist.
+    """
     distinct = commands.drop("payee").distinct()
-    checked = _guarded(_with_open(distinct, commands, "account_id", "was_open"), F.col("was_open"))
+    was_open, carried = F.col("was_open"), or_zero("carried")
+    opened = _with_open(distinct, commands, "account_id", "was_open")
+    checked = _guarded(opened.withColumn("was_open", was_open | F.isnotnull("carried")), was_open)
+    checked = checked.withColumn("at_least", F.col("at_least") - carried)
+    after = carried + F.col("total")
+    before = after - F.when(F.col("applied"), F.col("change")).otherwise(0)
     return guarded_sum(checked, "account_id", TIME_ORDER).select(
-        *distinct.columns,
+        *distinct.drop("carried").columns,
         F.coalesce(_reason(), F.lit("accepted")).alias("outcome"),
-        F.when(F.col("was_open") | _is(CREATE), F.col("total")).alias("balance_after"),
+        F.when(was_open, before).alias("balance_before"),
+        F.when(was_open | _is(CREATE), after).alias("balance_after"),
     )
 
 
@@ -97,15 +106,14 @@ def account_commands(
 ) -> DataFrame:
     """Accept or refuse creations, deposits and withdrawals, and record an event per acceptance.
 
-    A command that arrives late reopens the decisions on its account, and on no other.
+    A command that arrives late reopens the later decisions on its account, and no others.
     """
     job = Job(spark, data_dir, output, progress)
-    commands, decisions, events = (
-        job.table(name, ["account_id"]) for name in ("commands", "decisions", "events")
-    )
+    commands, key = job.table("commands", ["account_id"]), ["account_id", *TIME_ORDER]
+    decisions, events = job.table("decisions", key), job.table("events", key)
     job.run(
         _commands(job.stream("topic_records", spread=True), list(EVENT_TYPES)),
-        recompute(commands, decisions, decide_commands),
+        recompute_tail(commands, decisions, decide_commands, carry=F.col("balance_before")),
         follow(decisions, events, _events),
     )
     return decisions.read().select(*POSITION, "account_id", "type", "outcome", "balance_after")

@@ -10,7 +10,7 @@ from millrace.operators.views import union_tables
 from millrace.operators.windows import with_sessions
 from millrace.plans.shop import priced_orders, session_key
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import append_new, fed_by, follow, merge, publish, recompute
+from millrace.streaming.upkeep import append_new, fed_by, follow, merge, publish, recompute, recompute_tail
 
 # 2 ** 14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -77,14 +77,14 @@ def click_sessions(
     key = ["session_key"]
 
     def page_paths(clicks: DataFrame) -> DataFrame:
-        placed = with_sessions(clicks, "session_key", "ts", gap_seconds).distinct()
+        placed = with_sessions(clicks.drop("carried"), "session_key", "ts", gap_seconds).distinct()
         return placed.sortWithinPartitions("session_key", "ts", "event_id")
 
     clicks = job.stream("user_events", spread=True).select(session_key(), "event_id", "ts", "page_url")
-    paths, sessions = job.table("paths", key), job.table("sessions", key)
+    paths, sessions = job.table("paths", [*key, "ts"]), job.table("sessions", [*key, "started_at"])
     job.run(
         clicks.dropna(subset=key),
-        recompute(job.table("clicks", key), paths, page_paths),
+        recompute_tail(job.table("clicks", key), paths, page_paths, F.col("ts") == F.col("started_at")),
         follow(paths, sessions, _summarise_sessions),
     )
     return sessions.read()

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import logs
-from millrace.functions.columns import first_match, holds, with_costly
+from millrace.functions.columns import first_match, holds, or_zero, with_costly
 from millrace.functions.payloads import with_body, with_declared, with_json
 from millrace.functions.times import HOUR, first_time, iso_time, seconds_between
 from millrace.operators.logs import agent_columns, join_multiline, with_location
 from millrace.sources.catalog import read_table
 from millrace.sources.log_files import number_lines, stream_text_files
 from millrace.streaming.job import Job, Step
-from millrace.streaming.upkeep import append_new, follow, recompute
+from millrace.streaming.upkeep import append_new, follow, recompute_tail
 
 LINE = ["file_path", "line_no"]
 FAILED = "failed-events"
@@ -51,15 +51,19 @@ def _ingest(job: Job, log_types: Sequence[str], text_files: bool, *steps: Step)
 
 
 def application_records(lines: DataFrame) -> DataFrame:
-    """Assemble and parse ``time LEVEL text`` records; unparsed ones keep all their text."""
+    """Assemble and parse ``time LEVEL text`` records; unparsed ones keep all their text.
+
+    ``carried`` is the number of records that a file has before these lines.
+    """
     opens = F.col("line").rlike(logs.APPLICATION_START)
-    records = join_multiline(lines.select(*LINE, "line").distinct(), ["file_path"], opens)
+    distinct = lines.select(*LINE, "line", "carried").distinct()
+    records = join_multiline(distinct, ["file_path", "carried"], opens)
     parsed = logs.with_fields(records, "line", logs.APPLICATION, "head")
     good = F.isnotnull("ts")
     text = F.when(good, F.col("head.text")).otherwise(F.col("line"))
     return parsed.withColumn("ts", iso_time("head.time")).select(
-        "file_path",
-        "record_no",
+        *LINE,
+        (F.col("record_no") + or_zero("carried")).alias("record_no"),
         "line_count",
         "ts",
         F.when(good, F.col("head.level")).alias("level"),
@@ -79,13 +83,13 @@ def app_log_ingest(
 ) -> DataFrame:
     """Store application logs by day with stack traces attached, and set unparsed records aside.
 
-    A late line can join or split records, so the files that receive lines are assembled anew.
+    A late line can join or split records, so a file is assembled anew from its first new line on.
     """
     job = Job(spark, data_dir, output, progress)
-    records = job.table("records", ["file_path"], DAILY)
-    assemble = recompute(job.table("lines", ["file_path"]), records, application_records)
+    lines, records = job.table("lines", ["file_path"]), job.table("records", LINE, DAILY)
+    assemble = recompute_tail(lines, records, application_records, carry=F.col("record_no") - 1)
     _ingest(job, ["application"], text_files, assemble)
-    return records.read().drop(*DAILY)
+    return records.read().drop("line_no", *DAILY)
 
 
 def access_requests(lines: DataFrame) -> DataFrame:
@@ -238,13 +242,13 @@ def server_log_ingest(
 ) -> DataFrame:
     """Store server-side logs by day, and their errors and warnings in an ``alerts`` table."""
     job = Job(spark, data_dir, output, progress)
-    records = job.table("records", ["file_path"], ["day"])
-    alerts = job.table("alerts", ["file_path"])
+    key = ["log_type", *LINE]
+    records, alerts = job.table("records", key, ["day"]), job.table("alerts", key)
     _ingest(
         job,
         log_types,
         text_files,
-        recompute(job.table("lines", ["file_path"]), records, server_records),
+        recompute_tail(job.table("lines", ["log_type", "file_path"]), records, server_records),
         follow(records, alerts, lambda rows: rows.where(F.col("tag") == "alert")),
     )
     return records.read().drop("raw", "day")

@@ -55,8 +55,9 @@ def analyze_descriptions(
 def gram_vocabulary(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFrame:
     """The shingles, character grams and prefixes that phrase, infix and type-ahead matching use."""
     blocks = grams.in_blocks(read_table(spark, data_dir, "documents"), "doc_id", terms("text"))
-    shingles = grams.shingle_vocabulary(blocks, [1, 2, 3]).withColumn("kind", F.lit("shingle"))
-    vocabulary = grams.character_vocabulary(blocks, ngram=(3, 4), edge=(2, 10)).unionByName(shingles)
+    runs = grams.shingle_vocabulary(blocks, [2, 3]).withColumn("kind", F.lit("shingle"))
+    parts = grams.term_vocabulary(blocks, ngram=range(3, 5), edge=range(2, 11))
+    vocabulary = parts.replace("term", "shingle", ["kind"]).unionByName(runs)
     return vocabulary.where(F.col("doc_count") >= min_documents)
 
 

@@ -120,9 +120,14 @@ class Table:
 
     def written(self, batch: Batch) -> DataFrame:
         """The rows that one labelled write added."""
-        commit = next(c for c in self._commits() if c.batch == str(batch))
+        commit = self._labelled(batch)
         return self._load("rows", [commit], self._layout(commit)[0]).drop("commit")
 
+    def replaced(self, batch: Batch) -> DataFrame | None:
+        """The keys whose earlier rows one labelled write superseded; None if it only added rows."""
+        commit = self._labelled(batch)
+        return self._replaced_keys([commit]).drop("commit") if commit.kind == "replace" else None
+
     def obsolete_paths(self) -> list[str]:
         """Folders that no read needs any more: old versions, abandoned writes, replaced days."""
         live = {f"commit={commit.name}" for commit in self._live()}
@@ -146,10 +151,10 @@ class Table:
         live = self._live()
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema, key = self._layout(live[-1])
-        rows = self._load("rows", live, schema, *extra)
+        rows = self._load("rows", live, self._layout(live[-1])[0], *extra)
         if replacing := [commit for commit in live if commit.kind == "replace"]:
-            marks = self._load("replaced", replacing, StructType([schema[name] for name in key]))
+            marks = self._replaced_keys(replacing)
+            key = marks.drop("commit").columns
             marks = marks.groupBy(*key).agg(F.max("commit").alias("replaced_by"))
             superseded = _same_key(rows, marks, key) & (F.col("commit") < F.col("replaced_by"))
             rows = rows.join(marks, superseded, "left_anti")
@@ -159,6 +164,9 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*name.split("_", 3)) for name in names]
 
+    def _labelled(self, batch: Batch) -> _Commit:
+        return next(commit for commit in self._commits() if commit.batch == str(batch))
+
     def _live(self) -> list[_Commit]:
         commits = self._commits()
         versions = [at for at, commit in enumerate(commits) if commit.kind == "overwrite"]
@@ -179,6 +187,10 @@ class Table:
         rows = reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
         return rows.select(*schema.names, "commit", *extra)
 
+    def _replaced_keys(self, commits: list[_Commit]) -> DataFrame:
+        schema, key = self._layout(commits[-1])
+        return self._load("replaced", commits, StructType([schema[name] for name in key]))
+
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: Batch) -> None:
         earlier, label = self._commits(), "" if batch is None else str(batch)
         if label and any(commit.batch == label for commit in earlier):

@@ -7,7 +7,8 @@ Every step labels its write with the micro-batch's number, so a retry changes no
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
@@ -72,24 +73,58 @@ def recompute(history: Table, table: Table, compute: Transform) -> Step:
     def step(batch: DataFrame, batch_no: int) -> None:
         history.append(batch, batch_no)
         arrived = history.written(batch_no)
-        rows = history.lookup(arrived) if table.exists() else arrived
+        rows = materialize(history.lookup(arrived)) if table.exists() else arrived
         table.replace(compute(rows), arrived, batch_no)
 
     return _once(table, step)
 
 
+def recompute_tail(
+    history: Table,
+    table: Table,
+    compute: Transform,
+    resumable: Column | bool = True,
+    carry: Column | None = None,
+) -> Step:
+    """Like ``recompute`` for ordered groups, but redo only the end of each.
+
+    The table's key is that of ``history`` followed by the position of the input row that a result
+    row starts at. Work resumes at the last ``resumable`` result row before the group's new rows.
+    ``compute`` gets the input from there on, with that row's ``carry``, a whole number, in the
+    column ``carried``; it is null where a group is done from its start.
+    """
+    group, position = history.key, F.struct(*table.key[len(history.key) :])
+
+    def tails(arrived: DataFrame) -> DataFrame:
+        first_new = arrived.groupBy(*group).agg(F.min(position).alias("_first_new"))
+        earlier = table.read().where(F.lit(resumable)).join(first_new, group)
+        starts = earlier.where(position < F.col("_first_new")).groupBy(*group).agg(
+            F.max(position).alias("_start"), F.max_by(F.lit(carry).cast("long"), position).alias("carried")
+        )
+        rows = history.lookup(arrived).join(starts, group, "left")
+        return materialize(rows.where(F.isnull("_start") | (position >= F.col("_start"))).drop("_start"))
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        history.append(batch, batch_no)
+        arrived = history.written(batch_no)
+        rows = tails(arrived) if table.exists() else arrived.withColumn("carried", F.lit(None).cast("long"))
+        table.replace(compute(rows), rows, batch_no)
+
+    return _once(table, step)
+
+
 def follow(source: Table, table: Table, transform: Transform) -> Step:
     """Derive a table from what an earlier step has just written to ``source``.
 
-    A table with a key has the micro-batch's keys replaced; one without is appended to.
+    Keys that were replaced there are replaced here; the two keys correspond column by column.
     """
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        rows = transform(source.written(batch_no))
-        if table.key:
-            table.replace(rows, batch, batch_no)
-        else:
+        rows, keys = transform(source.written(batch_no)), source.replaced(batch_no)
+        if keys is None:
             table.append(rows, batch_no)
+        else:
+            table.replace(rows, keys.toDF(*table.key), batch_no)
 
     return _once(table, step)
 

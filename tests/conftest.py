@@ -2,7 +2,7 @@
 
 import pytest
 
-from millrace.operators.ordered import SLICE_ROWS
+from millrace.operators.ordered import HOT_KEY_ROWS
 from millrace.session import configure, local_session
 
 
@@ -17,5 +17,5 @@ def spark():
 def slicing_spark(spark):
     """A session in which a few dozen rows make a hot key, so the paths for large data run."""
     session = configure(spark.newSession())
-    session.conf.set(SLICE_ROWS, "10")
+    session.conf.set(HOT_KEY_ROWS, "10")
     return session

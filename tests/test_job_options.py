@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.__main__ import find_jobs, main, parse_setting
 from millrace.plans import DEFAULT_NOW
 from millrace.plans.catalog.writes import product_reindex
-from millrace.plans.logs.ingest import container_log_ingest, json_event_intake
+from millrace.plans.logs.ingest import app_log_ingest, container_log_ingest, json_event_intake
 from millrace.plans.logs.upkeep import daily_log_summary, log_export, log_lifecycle
 from millrace.plans.notifications.inbox import notification_store
 from millrace.plans.orders.enrichment import regional_order_view
@@ -186,3 +186,14 @@ def test_the_command_line_finds_and_runs_jobs(spark, tmp_path, capsys):
     assert "Settings: size" in capsys.readouterr().out
     main(["log_patterns", data_dir("sf0.001"), "size=3", "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+
+
+def test_a_growing_log_file_is_reassembled_only_from_its_open_record(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    texts = [f"2024-04-30 10:00:00 INFO {number}" for number in range(5)]
+    file = lines("application", "/app.log", *texts[:4], "continued", texts[4])
+    for delivery in (file[:4], file[4:]):
+        found = app_log_ingest(spark, land(data, "log_lines", delivery), output)
+    expected = [(1, "0"), (2, "1"), (3, "2"), (4, "3\ncontinued"), (5, "4")]
+    assert_rows(found.select("record_no", "message"), expected)
+    assert_rows(Table(spark, output / "records").written(1).select("record_no", "message"), expected[3:])
