@@ -12,6 +12,7 @@ from millrace.functions.columns import holds, with_costly
 from millrace.functions.text import fold, normalised, whole_range
 from millrace.operators.changes import first_by_key
 from millrace.operators.joins import with_overall
+from millrace.sources.scratch import broadcast_if_small
 
 
 def with_folded_terms(df: DataFrame, text: str) -> DataFrame:
@@ -28,8 +29,9 @@ def token_table(docs: DataFrame, doc_id: str) -> DataFrame:
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the tokens listed in ``term``. Positions keep their gaps, and no phrase spans one."""
-    listed = stop_words.select(F.col("term").alias("next_term"), F.lit(True).alias("_gap")).distinct()
-    kept = tokens.join(stop_words, "term", "left_anti").join(listed, "next_term", "left")
+    listed = broadcast_if_small(stop_words.select("term").distinct())
+    gaps = listed.select(F.col("term").alias("next_term"), F.lit(True).alias("_gap"))
+    kept = tokens.join(listed, "term", "left_anti").join(gaps, "next_term", "left")
     return kept.withColumn("next_term", F.when(F.isnull("_gap"), F.col("next_term"))).drop("_gap")
 
 
@@ -46,7 +48,7 @@ def expand_synonyms(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     )
     replaced = F.coalesce("_alone", F.array("term"))
     added = F.coalesce(F.try_element_at("_paired", "next_term"), F.array())
-    looked_up = tokens.join(by_first_word, "term", "left")
+    looked_up = tokens.join(broadcast_if_small(by_first_word), "term", "left")
     return looked_up.withColumn("term", F.explode(F.concat(replaced, added))).drop("_alone", "_paired")
 
 
@@ -63,7 +65,7 @@ def stem(tokens: DataFrame, rules: DataFrame, min_stem: int = 3) -> DataFrame:
         return F.when(fits, F.concat_ws("", F.left(term, kept), rule["replacement"]))
 
     stemmed = F.coalesce(F.get(F.array_compact(F.transform("_rules", applied)), 0), term)
-    looked_up = tokens.select("*", last).join(by_ending, "_last", "left")
+    looked_up = tokens.select("*", last).join(broadcast_if_small(by_ending), "_last", "left")
     return with_costly(looked_up, "_stem", stemmed).withColumn("term", F.col("_stem")).select(*tokens.columns)
 
 
@@ -79,7 +81,8 @@ def segment_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     room = F.least(F.greatest("longest", F.lit(1)), F.length("word") - start + 1)
     parts = spelled.withColumn("start", F.explode(whole_range(1, F.length("word"))))
     parts = parts.withColumn("size", F.explode(whole_range(1, room)))
-    found = parts.withColumn("term", F.substring("word", start, size)).join(entries, "term", "left")
+    parts = parts.withColumn("term", F.substring("word", start, size))
+    found = parts.join(broadcast_if_small(entries), "term", "left")
     match = F.struct(start, (-size).alias("shortness"), "term", "tag", "replacement", "pieces")
     matches = F.sort_array(F.collect_list(F.when(F.isnotnull("rule_id"), match)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import single_row, with_costly
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 from millrace.sources.table import Table
 
 # Every document has one posting per field under this term, which no text can produce. It carries
@@ -80,7 +80,7 @@ def build_index(
     postings = _postings(docs, doc_id, fields, positions)
     if wanted is not None:
         kept = wanted.select("term").union(single_row(docs.sparkSession, term=MATCH_ALL))
-        postings = postings.join(kept, "term", "left_semi")
+        postings = postings.join(broadcast_if_small(kept), "term", "left_semi")
     postings = materialize(postings)
     return Index(doc_id, postings, *_statistics(postings))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import shifted, slot
 from millrace.operators.ordered import latest, running
+from millrace.sources.scratch import broadcast_if_small
 
 
 def with_overall(df: DataFrame, source: DataFrame, **figures: Column) -> DataFrame:
@@ -104,7 +105,7 @@ def join_narrowest_range(
     )
     probes = df.withColumn("_value", value).withColumn("_block", F.shiftright("_value", block_bits))
     holding = F.filter("_entries", lambda e: F.col("_value").between(e[low], e[high]))
-    found = probes.join(listed, "_block", "left").withColumn("_found", F.get(holding, 0))
+    found = probes.join(broadcast_if_small(listed), "_block", "left").withColumn("_found", F.get(holding, 0))
     return found.select(*df.columns, *(f"_found.{name}" for name in added))
 
 

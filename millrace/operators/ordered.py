@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.functions.columns import ColumnLike, as_column, with_costly
+from millrace.functions.columns import ColumnLike, as_column, holds, with_costly
 from millrace.sources.scratch import input_bytes, materialize
 
 # Session setting: one task copes with this many rows, so smaller keys are never cut.
@@ -132,15 +132,16 @@ def slice_hot_keys(
         return None
     texts = list(chain.from_iterable(cuts.values()))
     kind = ArrayType(places.schema["place"].dataType)
-    points = F.from_json(F.lit(f"[{','.join(texts)}]"), kind, _EXACT_JSON)
 
-    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
-    below = F.col("_slice")
+    # A binary search for the number of cuts below the row, unrolled so that it is compiled. Each
+    # step finds one bit of that number, and holds only the cuts that it can meet.
+    found = F.col("_slice")
     placed = df.withColumns({"_place": place, "_slice": F.when(key.isin(*cuts), 0)})
     for bit in reversed(range(len(texts).bit_length())):
-        passed = F.get(points, below + (2**bit - 1)) < F.col("_place")
-        placed = placed.withColumn("_slice", F.when(passed, below + 2**bit).otherwise(below))
-    return with_costly(placed, "_found", below).select(*df.columns, F.col("_found").alias("_slice"))
+        pivots = F.from_json(F.lit(f"[{','.join(texts[2**bit - 1 :: 2 * 2**bit])}]"), kind, _EXACT_JSON)
+        passed = holds(F.get(pivots, found) < F.col("_place"))
+        placed = placed.withColumn("_slice", 2 * found + passed.cast("int"))
+    return with_costly(placed, "_found", found).select(*df.columns, F.col("_found").alias("_slice"))
 
 
 def running(

@@ -15,7 +15,7 @@ from millrace.operators.joins import with_overall
 from millrace.operators.ordered import SLICES_PER_TASK, slice_hot_keys, task_count
 from millrace.operators.ranking import top_per_group
 from millrace.operators.search import best_first, summed_scores, term_weights
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 
 MAX_KEYWORDS = 12
 
@@ -30,7 +30,7 @@ def _shared_terms(index: Index, postings: DataFrame) -> DataFrame:
 def more_like(index: Index, field: str, requests: DataFrame, size: int) -> DataFrame:
     """The exact best matches for each request, a ``search_id`` and the id of a source document."""
     index, doc_id = index.only(field), index.doc_id
-    own = _shared_terms(index, index.postings.join(requests, doc_id))
+    own = _shared_terms(index, index.postings.join(broadcast_if_small(requests), doc_id))
     telling = [(F.col("tf") * F.col("idf")).desc(), "term"]
     keywords = top_per_group(own, ["search_id"], telling, MAX_KEYWORDS)
     queries = keywords.groupBy("search_id", F.col(doc_id).alias("source")).agg(

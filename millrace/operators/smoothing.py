@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.sources.scratch import broadcast_if_small
+
 
 class Smoothing(NamedTuple):
     """How quickly the level, the trend and the seasonal terms adapt; 0 leaves one out."""
@@ -58,7 +60,7 @@ def forecast_next(
     for name, model in models.items():
         ordinary, opening = _weights(model, ages).T
         columns |= {f"_{name}": ordinary, f"_{name}_first": opening - ordinary}
-    weights = observations.sparkSession.createDataFrame(pa.table(columns))
+    weights = broadcast_if_small(observations.sparkSession.createDataFrame(pa.table(columns)))
 
     observed = F.col(value)
     forecasts = (

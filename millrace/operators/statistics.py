@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnLike, any_of, as_column, or_zero
 from millrace.operators.joins import with_overall
 from millrace.operators.ordered import Running, overall, running, total
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 
 # Bands divide the natural logarithm of a value's size, which for a double is above -746.
 _BANDS_PER_E = 16
@@ -63,7 +63,7 @@ def describe_large_groups(
     )
     below, up_to = F.col("below") * 100, (F.col("below") + F.col("in_band")) * 100
     inside = ((F.col("rows") * percent).between(below + 1, up_to) for percent in percents.values())
-    decisive = materialize(placed.where(any_of(inside)))
+    decisive = broadcast_if_small(materialize(placed.where(any_of(inside))))
 
     key = [*by, "band"]
     ranked = _ranked_values(banded.join(decisive, key, "left_semi"), key, value).join(decisive, key)

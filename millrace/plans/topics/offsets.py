@@ -11,7 +11,7 @@ from millrace.operators.ordered import running, total
 from millrace.operators.views import union_tables
 from millrace.plans import DEFAULT_NOW
 from millrace.sources.catalog import read_table
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 from millrace.sources.topics import RECORD, TIME_ORDER, decode, replay
 from millrace.streaming.job import Job
 
@@ -97,7 +97,7 @@ def topic_retention(
         F.min(F.when(kept, F.col("offset_no"))).alias("first_kept_offset"),
     )
     report = job.save("report", outcome)
-    candidates = records.where(recent).dropDuplicates(RECORD).join(report, PARTITION)
+    candidates = records.where(recent).dropDuplicates(RECORD).join(broadcast_if_small(report), PARTITION)
     retained = candidates.where(F.col("offset_no") >= F.col("first_kept_offset"))
     table = job.table("records", partition_by=["max_bytes"])
     table.overwrite(retained.select("max_bytes", *records.columns))

@@ -46,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     """A configured single-machine session for tests and trials."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")

@@ -11,6 +11,7 @@ from millrace.functions.columns import ColumnLike, as_column
 from millrace.functions.payloads import with_body
 from millrace.operators.ordered import row_count, row_number, running
 from millrace.operators.ranking import page_of
+from millrace.sources.scratch import broadcast_if_small
 
 # What identifies a record within a topic and among topics. Rows equal in it are copies.
 POSITION = ["partition_no", "offset_no"]
@@ -108,7 +109,7 @@ def replay(
     if since is not None:
         chosen = chosen.where(F.col("ts") >= since)
     if start_offsets is not None:
-        chosen = chosen.join(start_offsets, ["topic", "partition_no"], "left")
+        chosen = chosen.join(broadcast_if_small(start_offsets), ["topic", "partition_no"], "left")
         chosen = chosen.where(F.col("offset_no") >= F.coalesce("start_offset", "offset_no"))
     return chosen.select(*records.columns).dropDuplicates(RECORD)
 

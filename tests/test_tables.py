@@ -1,6 +1,5 @@
 """Stored tables and their upkeep: atomic writes, retries and restarts."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -64,10 +63,10 @@ def test_piled_up_replacements_are_compacted(spark, tmp_path, monkeypatch):
     assert len(table.obsolete_paths()) == 5
 
 
-def test_a_replaced_day_becomes_obsolete(spark, tmp_path):
-    table = Table(spark, tmp_path, ["day"], ["day"])
-    table.replace(frame(spark, "day date, value int", [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2)]))
-    table.replace(frame(spark, "day date, value int", [(date(2024, 1, 2), 3)]))
+def test_only_a_replaced_partition_becomes_obsolete(spark, tmp_path):
+    table = Table(spark, tmp_path, ["key"], ["key"])
+    table.replace(_rows(spark, ("kept 1/2%", 1), ("gone 1/2%", 2), (None, 3)))
+    table.replace(_rows(spark, ("gone 1/2%", 4)))
     (obsolete,) = table.obsolete_paths()
     assert_rows(spark.read.parquet(obsolete), [(2,)])
 
