@@ -1,11 +1,11 @@
 """Linear models over numeric and categorical columns: fitted by MLlib, applied as expressions."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,16 +101,23 @@ def train(
     encoder = CountVectorizerModel.from_vocabulary(list(frequent), "tags", "encoded")
     assembler = VectorAssembler(inputCols=[*features.numeric, "encoded"], outputCol="features")
     fitted = learner(count).fit(assembler.transform(encoder.transform(examples.withColumns(centred))))
-    coefficients = fitted.coefficients.toArray().tolist()
+    shares = {tag: holders / count for tag, holders in frequent.items()}
+    return _named_model(features, fitted, moments, shares)
+
 
+def _named_model(
+    features: Features, fitted: Model, moments: Sequence[tuple[float, float]], shares: Mapping[str, float]
+) -> LinearModel:
+    """Sort a fit's coefficients by feature: first the numbers, then the tagged category values."""
+    coefficients = fitted.coefficients.toArray().tolist()
     slopes, importance = [], dict.fromkeys(features.categorical, 0.0)
     for (name, sql), (mean, variance), slope in zip(features.numeric.items(), moments, coefficients):
         slopes.append((sql, mean, slope))
         importance[name] = variance * slope**2
     effects = {name: (sql, {}) for name, sql in features.categorical.items()}
-    for (tag, holders), effect in zip(frequent.items(), coefficients[len(slopes) :]):
+    for (tag, share), effect in zip(shares.items(), coefficients[len(slopes) :]):
         name, value = tag.split("=", 1)
         effects[name][1][value] = effect
-        importance[name] += holders / count * (1 - holders / count) * effect**2
+        importance[name] += share * (1 - share) * effect**2
     ranking = sorted(importance, key=importance.get, reverse=True)
     return LinearModel(fitted.intercept, slopes, list(effects.values()), ranking)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import (
@@ -22,6 +22,7 @@ from millrace.operators.ranking import after_cursor, page_of
 from millrace.plans import DEFAULT_NOW
 from millrace.sources.catalog import read_table
 from millrace.sources.scratch import materialize
+from millrace.sources.table import Table
 from millrace.streaming.job import Job
 
 ROLLOVER_DAYS = 7
@@ -61,6 +62,20 @@ def daily_log_summary(
     return table.read().select("day", "grain", "service", "level", "log_count", "error_count")
 
 
+def _update_store(store: Table, logs: DataFrame, tier: Column) -> None:
+    """Rewrite the days that have new logs or belong in another tier, and drop the expired ones."""
+    if not store.exists():
+        store.overwrite(logs.withColumn("tier", tier).where(tier != "delete"))
+        return
+    stored = store.read()
+    new = logs.where(tier != "delete").join(stored, "log_id", "left_anti")
+    moving = stored.where(F.col("tier") != tier)
+    changed = materialize(new.select("day").union(moving.select("day")).distinct())
+    if not changed.isEmpty():
+        rows = stored.drop("tier").unionByName(new).join(changed, "day", "left_semi")
+        store.replace(rows.withColumn("tier", tier).where(tier != "delete"), changed)
+
+
 def log_lifecycle(
     spark: SparkSession,
     data_dir: str,
@@ -81,23 +96,8 @@ def log_lifecycle(
     limits = {"delete": delete_days, "cold": cold_days, "warm": warm_days}
     tier = first_match({name: age >= days for name, days in limits.items()}, "hot")
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("tier", tier).where(age < delete_days)
-
-    def sizes(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "tier").count()
-
     logs = job.read("service_logs").withColumn("day", F.to_date("ts"))
-    if store.exists():
-        stored = store.read()
-        archived = stored.drop("tier").join(logs.select("day").distinct(), "day", "left_anti")
-        wanted = placed(logs.unionByName(archived))
-        both = sizes(stored).union(sizes(wanted)).groupBy("day", "tier", "count")
-        changed = materialize(both.agg(F.count("*").alias("sides")).where("sides = 1").select("day"))
-        if not changed.isEmpty():
-            store.replace(wanted.join(changed, "day", "left_semi"), changed)
-    else:
-        store.overwrite(placed(logs))
+    _update_store(store, logs, tier)
 
     days = logs.groupBy("day").agg(
         F.count("*").alias("log_count"),

@@ -55,6 +55,12 @@ def test_logs_age_through_the_tiers_and_only_moving_days_are_rewritten(spark, tm
     assert sorted(Path(path).name for path in store.obsolete_paths()) == ["day=2024-02-02", "day=2024-04-25"]
 
 
+def test_the_log_store_keeps_rows_that_have_left_its_source(spark, tmp_path):
+    for name, logs in {"first": _logs(1, 1), "trimmed": _logs(1, 1, first_id=1)}.items():
+        log_lifecycle(spark, land(tmp_path / name, "service_logs", logs), tmp_path)
+    assert_rows(stored(spark, tmp_path, "store").select("log_id"), [(0,), (1,), (2,)])
+
+
 def test_an_export_is_ordered_bounded_and_continues_from_a_cursor(spark, tmp_path):
     data = land(tmp_path / "data", "service_logs", _logs(*[number % 3 for number in range(25)]))
     *_, cursor_ts, cursor_id = min(rows_of(log_export(spark, data, page_size=10)))
