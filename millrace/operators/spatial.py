@@ -21,6 +21,8 @@ from millrace.sources.scratch import broadcast_if_small, materialize
 CELL = ["level", "x", "y"]
 # Cells of this level are about two metres wide.
 _DEEPEST = 12
+# With this few areas or points in a cell, testing all pairs is no dearer than splitting it.
+_FEW = 16
 _METRES_PER_DEGREE = math.radians(geo.EARTH_RADIUS_M)
 # Bounds are widened by this many degrees, so that rounding cannot lose a point on a border.
 _MARGIN = 1e-7
@@ -110,6 +112,7 @@ def _first_cells(areas: DataFrame) -> DataFrame:
         areas.withColumn("level", level)
         .withColumn("x", F.explode(F.array_distinct(F.transform(columns, _wrapped))))
         .withColumn("y", F.explode(F.sequence(_grid_line(south, -90), _grid_line(north, -90))))
+        .transform(_with_own_edges)
     )
 
 
@@ -124,15 +127,28 @@ def _in_cells(points: DataFrame, levels: set[int]) -> DataFrame:
     return placed.withColumns({"x": x, "y": _grid_line(F.col("lat"), -90)})
 
 
-def _in_bounds(point: geo.Point) -> Column:
+def _may_cover(point: geo.Point) -> Column:
+    """The whole test for a circle, and the box test for a polygon."""
     lat, lon = point
-    along = _is_circle() | lon.between(F.col("west"), F.col("east"))
+    in_circle = geo.distance_m(point, (F.col("center.lat"), F.col("center.lon"))) <= F.col("radius_m")
+    along = F.when(_is_circle(), in_circle).otherwise(lon.between(F.col("west"), F.col("east")))
     return lat.between(F.col("south"), F.col("north")) & along
 
 
-def _covers(point: geo.Point) -> Column:
-    in_circle = geo.distance_m(point, (F.col("center.lat"), F.col("center.lon"))) <= F.col("radius_m")
-    return F.when(_is_circle(), in_circle).otherwise(geo.in_polygon(point, F.col("edges")))
+def _within_edges(point: geo.Point) -> Column:
+    return _is_circle() | geo.in_polygon(point, F.col("edges"))
+
+
+def _with_own_edges(cells: DataFrame) -> DataFrame:
+    """Keep the edges at the cell's latitudes; no other can decide about a point in it."""
+    south = F.col("y") * _cell_width() - 90
+    cells = cells.withColumns({"_south": south - _MARGIN, "_north": south + _cell_width() + _MARGIN})
+
+    def in_band(edge: Column) -> Column:
+        ends = edge["a"]["lat"], edge["b"]["lat"]
+        return (F.greatest(*ends) >= F.col("_south")) & (F.least(*ends) <= F.col("_north"))
+
+    return cells.withColumn("edges", F.filter("edges", in_band)).drop("_south", "_north")
 
 
 def _split(cells: DataFrame) -> DataFrame:
@@ -155,15 +171,23 @@ def _split(cells: DataFrame) -> DataFrame:
     on_edge = F.exists("edges", lambda edge: geo.edge_touches(edge, centre, reach))
     crossed = F.when(_is_circle(), on_rim).otherwise(on_edge)
     judged = with_costly(with_costly(children, "cell", measures), "crossed", crossed)
-    return judged.where(F.col("crossed") | _covers(centre)).select(*cells.columns, "crossed")
+    reached = judged.where(F.col("crossed") | (_may_cover(centre) & _within_edges(centre)))
+    return _with_own_edges(reached.select(*cells.columns, "crossed"))
 
 
 def _levels(cells: DataFrame) -> set[int]:
     return {row.level for row in cells.select("level").distinct().collect()}
 
 
+def _crowded(probes: DataFrame, cells: DataFrame, max_pairs: int) -> DataFrame:
+    areas = cells.where(F.col("level") < _DEEPEST).groupBy(*CELL).agg(F.count("*").alias("areas"))
+    busy = probes.join(broadcast_if_small(areas.where(F.col("areas") > _FEW)), CELL)
+    points = busy.groupBy(*CELL, "areas").agg(F.count("*").alias("points"))
+    return points.where((F.col("points") > _FEW) & (F.col("points") > max_pairs / F.col("areas")))
+
+
 def _refine(
-    spots: DataFrame, cells: DataFrame, crowd: int
+    spots: DataFrame, cells: DataFrame, max_pairs: int
 ) -> tuple[DataFrame, list[DataFrame], set[int]]:
     """Split crowded cells until none is left.
 
@@ -172,9 +196,7 @@ def _refine(
     levels = current = _levels(cells)
     settled, covering = [], []
     while True:
-        areas = cells.where(F.col("level") < _DEEPEST).groupBy(*CELL).count()
-        busy = _in_cells(spots, current).join(areas.where(F.col("count") > crowd), CELL, "left_semi")
-        crowded = materialize(busy.groupBy(*CELL).count().where(F.col("count") > crowd))
+        crowded = materialize(_crowded(_in_cells(spots, current), cells, max_pairs))
         current = {level + 1 for level in _levels(crowded)}
         if not current:
             to_test = materialize(reduce(DataFrame.unionByName, settled, cells)) if settled else cells
@@ -194,19 +216,19 @@ def _tally(areas: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def coverage(points: DataFrame, areas: DataFrame, crowd: int = 256) -> DataFrame:
+def coverage(points: DataFrame, areas: DataFrame, max_pairs: int = 500_000) -> DataFrame:
     """Per covered ``lat`` and ``lon``: ``circle_count``, ``polygon_count`` and ``first_area_id``.
 
     Areas have an ``area_id`` and a ``kind``, with ``center`` and ``radius_m`` or with ``ring``.
-    A cell is split while it has more than ``crowd`` areas and more than ``crowd`` points.
+    A cell is split while its areas and points would make more than ``max_pairs`` pairs.
     """
     spots = materialize(points.select("lat", "lon").distinct())
     cells = materialize(_first_cells(_with_bounds(areas.repartition("area_id"))))
-    to_test, covering, levels = _refine(spots, cells, crowd)
+    to_test, covering, levels = _refine(spots, cells, max_pairs)
 
     probes, spot = _in_cells(spots, levels), (F.col("lat"), F.col("lon"))
-    pairs = probes.join(broadcast_if_small(to_test), CELL).where(_in_bounds(spot))
-    counts = _tally(with_costly(pairs, "covers", _covers(spot)).where("covers"), "lat", "lon")
+    pairs = probes.join(broadcast_if_small(to_test), CELL).where(_may_cover(spot))
+    counts = _tally(with_costly(pairs, "covers", _within_edges(spot)).where("covers"), "lat", "lon")
     if not covering:
         return counts
     untested = probes.join(_tally(reduce(DataFrame.unionByName, covering), *CELL), CELL).drop(*CELL)

@@ -115,7 +115,7 @@ def test_crowded_cells_are_split_without_changing_coverage(spark, tmp_path):
     folder = land(tmp_path, "places", places)
     areas = read_table(spark, folder, "places").select(F.col("place_id").alias("area_id"), "service_area.*")
     points = frame(spark, "lat double, lon double, place_id bigint", spots)
-    covered = points.join(coverage(points, areas, crowd=12), ["lat", "lon"]).drop("lat", "lon")
+    covered = points.join(coverage(points, areas, max_pairs=100), ["lat", "lon"]).drop("lat", "lon")
     assert_rows(covered, run_sql(AREA_COVERAGE, folder))
 
 
