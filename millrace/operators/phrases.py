@@ -4,10 +4,13 @@ Queries are tables with a ``search_id`` and an array of ``terms``. Each ``field`
 that matches gives a row.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
+from millrace.functions.scoring import idf, saturation
 from millrace.operators.index import Index
 from millrace.operators.ranking import top_per_group
 from millrace.operators.spelling import same_initial
@@ -73,3 +76,15 @@ def phrase_prefix_matches(index: Index, queries: DataFrame, max_expansions: int)
     return starts.where(F.col("filled") == F.col("length")).groupBy(*hit).agg(
         F.min("start").alias("start_position"), F.min_by("ending", "start").alias("completed_term")
     )
+
+
+def phrase_scores(index: Index, matches: DataFrame, boosts: Mapping[str, float]) -> DataFrame:
+    """Score phrase matches by their best boosted field. Each match lists the ``terms`` it found."""
+    hit = ["search_id", index.doc_id]
+    found = matches.select(*hit, "field", F.explode(F.array_distinct("terms")).alias("term"))
+    counted = found.join(index.postings, [index.doc_id, "field", "term"])
+    # The field statistics are one row per field.
+    measured = counted.join(index.terms, ["field", "term"]).join(F.broadcast(index.fields), "field")
+    weight = idf(F.col("df"), F.col("n_docs")) * saturation(F.col("tf"), F.col("doc_len"), F.col("avg_len"))
+    by_field = (F.sum(F.when(F.col("field") == name, weight * boost)) for name, boost in boosts.items())
+    return measured.groupBy(*hit).agg(F.array_max(F.array(*by_field)).alias("score"))

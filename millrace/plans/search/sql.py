@@ -284,6 +284,30 @@ starts AS (
 SELECT search_id, product_id, min(p)::INT AS start_position, arg_min(term, p) AS completed_term
 FROM starts WHERE p >= 0 GROUP BY 1, 2"""
 
+RANKED_PHRASE_HITS = f"""
+WITH {_index("name", "description")},
+queries AS (SELECT search_id, kind, {terms("query_text")} AS words FROM saved_searches),
+phrases AS (
+    SELECT search_id, words AS phrase FROM queries WHERE kind = 'search'
+    UNION ALL
+    SELECT search_id, list_append(words[:len(words) - 1], term)
+    FROM queries JOIN (SELECT DISTINCT term FROM vocabulary) ON starts_with(term, words[-1])
+    WHERE kind = 'prefix' QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY term) <= 10),
+earliest AS (
+    SELECT search_id, field, product_id, phrase,
+        list_min([p FOR p IN positions IF found[p + 1:p + len(phrase)] = phrase]) AS first_at
+    FROM phrases JOIN postings ON term = phrase[1] JOIN texts USING (field, product_id)
+    WHERE first_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY search_id, field, product_id ORDER BY first_at) = 1),
+scored AS (
+    SELECT search_id, product_id, max(s * if(field = 'name', 3, 2)) AS score
+    FROM (
+        SELECT search_id, product_id, field, sum(weight) AS s
+        FROM earliest JOIN postings USING (field, product_id) WHERE list_contains(phrase, term)
+        GROUP BY 1, 2, 3)
+    GROUP BY 1, 2)
+SELECT * EXCLUDE (total_hits) FROM {_ranked("scored")}"""
+
 COMPLETIONS = f"""
 WITH RECURSIVE {_queries("prefix")},
 names AS (

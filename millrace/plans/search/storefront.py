@@ -1,9 +1,11 @@
 """What a shop's search page needs: a page of hits, facets and snippets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import first_match, holds, single_row, with_costly
+from millrace.functions.columns import first_match, holds, or_zero, single_row, with_costly
 from millrace.functions.highlight import fragments, marked
 from millrace.functions.scoring import combined_boost, field_factor, weight_if
 from millrace.functions.text import normalised
@@ -62,14 +64,16 @@ def product_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_facets(passing_filters(found, queries), queries)
 
 
-def _text_matches(index: Index, expansions: DataFrame, queries: DataFrame) -> DataFrame:
+def _text_matches(
+    index: Index, expansions: DataFrame, queries: DataFrame, boosts: Mapping[str, float]
+) -> DataFrame:
     """Per search and product: its best field's score, and its name's for the words as typed."""
-    constants = {"field": "name", "typed": MATCH_ALL, "term": MATCH_ALL}
+    constants = {"field": next(iter(boosts)), "typed": MATCH_ALL, "term": MATCH_ALL}
     wanted = expansions.unionByName(single_row(queries.sparkSession, **constants), allowMissingColumns=True)
     exact = F.when((F.col("field") == "name") & (F.col("edits") == 0), F.col("weight"))
-    sums = search.boosted_fields(FIELD_BOOSTS) | {"exact_name": exact}
+    sums = search.boosted_fields(boosts) | {"exact_name": exact}
     scored = search.word_scores(index, search.or_match_all(queries), wanted, sums)
-    best = F.greatest(*FIELD_BOOSTS).alias("best_field")
+    best = F.array_max(F.array(*boosts)).alias("best_field")
     return scored.select("search_id", "product_id", best, "exact_name")
 
 
@@ -94,7 +98,7 @@ def _scored_hits(matches: DataFrame, products: DataFrame, queries: DataFrame) ->
     hits = passing_filters(matches.join(named, "product_id"), queries.withColumn("phrase", phrase))
     relevance = (
         F.col("best_field")
-        + weight_if(F.contains("spaced", "phrase"), PHRASE_BOOST * F.col("exact_name"))
+        + weight_if(F.contains("spaced", "phrase"), PHRASE_BOOST * or_zero("exact_name"))
         + weight_if(F.col("brand") == F.col("query_text"), BRAND_BONUS)
     )
     popularity = [
@@ -122,6 +126,7 @@ def product_search(
     output: str | None = None,
     index: str | None = None,
     searches: DataFrame | None = None,
+    boosts: Mapping[str, float] = FIELD_BOOSTS,
     page_size: int = 20,
 ) -> DataFrame:
     """Answer whole shop searches: forgiving matches, boosts, filters, sorting and paging.
@@ -132,9 +137,9 @@ def product_search(
     job = Job(spark, data_dir, output)
     products = job.read("products")
     queries = saved_queries(spark, data_dir) if searches is None else as_queries(searches)
-    fields = product_index(spark, data_dir, list(FIELD_BOOSTS), index)
+    fields = product_index(spark, data_dir, list(boosts), index)
     expansions = materialize(search.fuzzy_expansions(fields, queries))
-    hits = materialize(_scored_hits(_text_matches(fields, expansions, queries), products, queries))
+    hits = materialize(_scored_hits(_text_matches(fields, expansions, queries, boosts), products, queries))
     job.table("facets").overwrite(hit_facets(hits, queries))
 
     order = [F.desc("sort_rating"), F.desc("sort_value"), "product_id"]

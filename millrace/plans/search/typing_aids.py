@@ -1,16 +1,21 @@
 """Help while typing: phrases, completions and spelling corrections."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero, with_costly
 from millrace.functions.text import normalised, terms
 from millrace.operators import spelling
-from millrace.operators.phrases import phrase_matches, phrase_prefix_matches
-from millrace.operators.search import matching, query_terms
+from millrace.operators.phrases import phrase_matches, phrase_prefix_matches, phrase_scores
+from millrace.operators.ranking import top_per_group
+from millrace.operators.search import best_first, matching, query_terms
 from millrace.plans.search.inputs import product_index, saved_queries
 from millrace.sources.catalog import read_table
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
+
+PHRASE_FIELD_BOOSTS = {"name": 3.0, "description": 2.0}
 
 
 def phrase_search(
@@ -33,6 +38,28 @@ def phrase_prefix_search(
     return phrase_prefix_matches(names, queries, max_expansions).drop("field")
 
 
+def ranked_phrase_search(
+    spark: SparkSession,
+    data_dir: str,
+    index: str | None = None,
+    boosts: Mapping[str, float] = PHRASE_FIELD_BOOSTS,
+    max_expansions: int = 10,
+    size: int = 10,
+) -> DataFrame:
+    """Rank the products that hold a search, or a text still being typed, as a phrase in any field."""
+    fields = product_index(spark, data_dir, list(boosts), index, positions=True)
+    searches, typed = (
+        saved_queries(spark, data_dir, kind).select("search_id", "terms") for kind in ("search", "prefix")
+    )
+    whole = phrase_matches(fields, searches, slop=0).join(broadcast_if_small(searches), "search_id")
+    begun = phrase_prefix_matches(fields, typed, max_expansions).join(broadcast_if_small(typed), "search_id")
+    completed = F.array_append(F.slice("terms", 1, F.size("terms") - 1), F.col("completed_term"))
+    matches = whole.unionByName(begun.withColumn("terms", completed), allowMissingColumns=True)
+    scored = phrase_scores(fields, materialize(matches), boosts)
+    best = top_per_group(scored, ["search_id"], best_first("product_id"), size)
+    return best.select("search_id", "rank_no", "product_id", "score")
+
+
 def autocomplete(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The best-selling names that each typed text could start, forgiving small errors."""
     products = read_table(spark, data_dir, "products", spread=True)
