@@ -5,8 +5,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -21,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
+    # Joined in the JVM, because fetching entries one by one is slow for a long-lived table.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
@@ -30,7 +37,7 @@ def read_text(spark: SparkSession, location: str) -> str:
     system, path = _open(spark, location)
     stream = system.open(path)
     try:
-        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
 
