@@ -6,28 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero, sum_of
-from millrace.operators.joins import with_overall
 from millrace.operators.neighbours import nearest_neighbours
 from millrace.operators.ranking import top_per_group
 from millrace.sources.scratch import materialize
 
 
 def _standardised(df: DataFrame, row_id: str, features: Sequence[str]) -> DataFrame:
-    moments = {f"_{name}": F.array(F.avg(name), F.stddev_pop(name)) for name in features}
+    moments = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
     scaled = (
-        or_zero(F.try_divide(F.col(name) - F.col(f"_{name}")[0], F.col(f"_{name}")[1]))
-        for name in features
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(features, moments)
     )
-    return with_overall(df, df, **moments).select(F.col(row_id).alias("id"), F.array(*scaled).alias("point"))
+    return df.select(F.col(row_id).alias("id"), F.array(*scaled).alias("point"))
 
 
 def local_outlier_factors(df: DataFrame, row_id: str, features: Sequence[str], k: int) -> DataFrame:
     """Each row's ``lof`` over standardised features, and each feature's share in ``influence``.
 
     Equal rows have equal scores, and only ``k + 1`` of them can be anyone's neighbours. Just those
-    take part in the search, so a mass of copies costs nothing.
+    take part in the search, so a mass of copies costs nothing. The input is read several times.
     """
-    points = materialize(_standardised(df, row_id, features))
+    points = _standardised(df, row_id, features)
     needed = materialize(top_per_group(points, ["point"], ["id"], k + 1))
     graph = materialize(nearest_neighbours(needed, k))
     edges = graph.select("id", F.inline("neighbours"))

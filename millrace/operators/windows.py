@@ -48,7 +48,8 @@ def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFra
     """Add each row's session, as ``started_at`` and ``ended_at``. A pause over the gap ends one.
 
     Rows in the same gap-long time slot always share a session, so only the slots of a key are
-    chained. Their number is bounded by the calendar, however many rows the key has.
+    chained. Their number is bounded by the calendar, however many rows the key has. Repeated rows
+    come out once, which takes no further shuffle.
     """
     slotted = df.withColumn("_slot", slot(ts, gap_seconds))
     slots = slotted.groupBy(key, "_slot").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
@@ -57,4 +58,5 @@ def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFra
     opened = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
     started = opened.withColumn("started_at", F.max("opened").over(in_order))
     ended_at = F.max("last").over(Window.partitionBy(key, "started_at")).alias("ended_at")
-    return slotted.join(started.select(key, "_slot", "started_at", ended_at), [key, "_slot"]).drop("_slot")
+    placed = slotted.join(started.select(key, "_slot", "started_at", ended_at), [key, "_slot"])
+    return placed.distinct().drop("_slot")

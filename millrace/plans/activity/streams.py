@@ -77,7 +77,7 @@ def click_sessions(
     key = ["session_key"]
 
     def page_paths(clicks: DataFrame) -> DataFrame:
-        placed = with_sessions(clicks.drop("carried"), "session_key", "ts", gap_seconds).distinct()
+        placed = with_sessions(clicks.drop("carried"), "session_key", "ts", gap_seconds)
         return placed.sortWithinPartitions("session_key", "ts", "event_id")
 
     clicks = job.stream("user_events", spread=True).select(session_key(), "event_id", "ts", "page_url")

@@ -115,7 +115,7 @@ def customer_outliers(
 ) -> DataFrame:
     """Mark the users whose behaviour is most unlike their neighbours', and say in which way."""
     job = Job(spark, data_dir, output)
-    users = current_profiles(job.read("user_profiles"), *BEHAVIOUR).dropna()
+    users = materialize(current_profiles(job.read("user_profiles"), *BEHAVIOUR).dropna())
     factors = local_outlier_factors(users, "user_id", BEHAVIOUR, neighbours)
     ranked = running(factors, [], [-F.col("lof"), "user_id"], rank_no=row_number(), users=row_count())
     names = F.lit(list(BEHAVIOUR))

@@ -203,3 +203,8 @@ def test_a_growing_log_file_is_reassembled_only_from_its_open_record(spark, tmp_
     expected = [(1, "0"), (2, "1"), (3, "2"), (4, "3\ncontinued"), (5, "4")]
     assert_rows(found.select("record_no", "message"), expected)
     assert_rows(Table(spark, output / "records").written(1).select("record_no", "message"), expected[3:])
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in find_jobs() if f"| `{name}` |" not in listing] == []
