@@ -3,17 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.embedding_dedup import link_near_duplicates
+from millrace.llm.extraction import extract_main_text
 from millrace.llm.inputs import default_tokenizer, read_corpus_table, spread
+from millrace.llm.jaccard import jaccard_join
+from millrace.llm.mixing import Mix, mix_sources
+from millrace.llm.neighbours import build_index, search
+from millrace.llm.packing import pack_documents
+from millrace.llm.substrings import remove_repeated_substrings
 from millrace.llm.tokens import count_tokens
+from millrace.llm.words import SPACE
 
 TOKEN_LIMIT = 512
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+REPEAT_WORDS = 35
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+MAX_EPOCHS = 2
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+DUPLICATE_COSINE = 0.98
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
+def training_mix(docs: DataFrame) -> Mix:
+    """``mix_sources`` with the production settings."""
+    return mix_sources(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``pack_documents`` with the production settings."""
+    pieces = pack_documents(docs, default_tokenizer(), SEQUENCE_TOKENS, END_ID)
+    checksum = F.col("checksum").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds ``TOKEN_LIMIT``."""
     counts = count_tokens(_documents(spark, data_dir), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of ``SEQUENCE_TOKENS``."""
+    return training_pieces(_documents(spark, data_dir)).drop("ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    texts = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeats of ``REPEAT_WORDS``, and a digest of the rest."""
+    cleaned = remove_repeated_substrings(_documents(spark, data_dir), REPEAT_WORDS)
+    kept_words = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at five-word shingles and a similarity of 0.8."""
+    return jaccard_join(_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    mix = training_mix(_documents(spark, data_dir))
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``NEIGHBOURS`` largest inner products of each vector whose id is divisible by ``QUERY_EVERY``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at ``DUPLICATE_COSINE`` within its label, and whether it leads its component."""
+    linked = link_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
