@@ -42,6 +42,14 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def text_chunks(
+    batch: pa.RecordBatch, column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``column`` holds about ``chunk_bytes``. Texts stay whole."""
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+    return (batch[rows] for rows in portions(sizes, chunk_bytes))
+
+
 def map_texts(
     df: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
@@ -49,12 +57,10 @@ def map_texts(
     column: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Call a kernel on runs of rows whose ``column`` holds about ``chunk_bytes``. Texts stay whole."""
+    """Call a kernel on each of a frame's ``text_chunks``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-            yield from (kernel(batch[rows]) for rows in portions(sizes, chunk_bytes))
+        return (kernel(chunk) for batch in batches for chunk in text_chunks(batch, column, chunk_bytes))
 
     return map_batches(df, run, schema)
 
