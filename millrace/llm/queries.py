@@ -7,9 +7,11 @@ from millrace.llm.embedding_dedup import link_near_duplicates
 from millrace.llm.extraction import extract_main_text
 from millrace.llm.inputs import default_tokenizer, read_corpus_table, spread
 from millrace.llm.jaccard import jaccard_join
+from millrace.llm.lines import dedup_lines
 from millrace.llm.mixing import Mix, mix_sources
 from millrace.llm.neighbours import build_index, search
 from millrace.llm.packing import pack_documents
+from millrace.llm.quality import fit_quality_model
 from millrace.llm.substrings import remove_repeated_substrings
 from millrace.llm.tokens import count_tokens
 from millrace.llm.words import SPACE
@@ -77,6 +79,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned from ``labels``, and whether to keep it."""
+    docs = _documents(spark, data_dir)
+    scored = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "score", "keep", "content_score", "metadata_score")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or up to two edits."""
+    return dedup_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``NEIGHBOURS`` largest inner products of each vector whose id is divisible by ``QUERY_EVERY``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
