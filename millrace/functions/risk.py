@@ -15,7 +15,11 @@ _TOLERANCE = 0.0001
 
 
 def risk_columns(amount: str, ts: str, count: str, total: str, squares: str) -> dict[str, Column]:
-    """The flags and ``risk_score`` of an order, from the moments of its history including it."""
+    """The flags and ``risk_score`` of an order, from the moments of its history including it.
+
+    All amounts must be measured from one of the history's own. Otherwise the variance of large, close
+    amounts is lost to rounding.
+    """
     mean = F.col(total) / F.col(count)
     deviation = F.sqrt(F.greatest(F.col(squares) / F.col(count) - mean * mean, F.lit(0.0)))
     flags = [

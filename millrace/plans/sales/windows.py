@@ -14,7 +14,7 @@ from millrace.functions.columns import or_zero
 from millrace.functions.risk import RISK_FLAGS, risk_columns
 from millrace.functions.times import HOUR, MINUTE, days_reached, hop_starts, shifted, window_start
 from millrace.operators.buckets import Facet, facets
-from millrace.operators.ordered import row_number, running, total
+from millrace.operators.ordered import overall, row_number, running, total
 from millrace.operators.windows import trailing_totals
 from millrace.plans.sales.figures import BASIC, keep_totals, mean_amount
 from millrace.plans.shop import priced_orders, with_category
@@ -130,17 +130,19 @@ def sliding_spend(
 def _flag_orders(orders: DataFrame) -> DataFrame:
     starts = F.explode(F.array(*hop_starts("ordered_at", FRAUD_WINDOW, FRAUD_HOP)))
     windowed = orders.withColumn("window_start", starts)
-    amount = F.col("amount")
+    history = ["user_id", "window_start"], ["ordered_at", "record_id"]
+    own_day = windowed.where(F.col("day") == F.to_date("window_start"))
+    opened = running(own_day, *history, stored=True, first=overall(F.min, F.struct(*history[1], "amount")))
+    excess = F.col("excess")
     so_far = running(
-        windowed.where(F.col("day") == F.to_date("window_start")),
-        ["user_id", "window_start"],
-        ["ordered_at", "record_id"],
+        opened.withColumn("excess", F.col("amount") - F.col("first.amount")),
+        *history,
         stored=True,
         order_count=row_number(),
-        spent=total(amount),
-        squares=total(amount * amount),
+        spent=total(excess),
+        squares=total(excess * excess),
     )
-    judged = so_far.withColumns(risk_columns("amount", "ordered_at", "order_count", "spent", "squares"))
+    judged = so_far.withColumns(risk_columns("excess", "ordered_at", "order_count", "spent", "squares"))
     return judged.where(F.col("risk_score") > 0).select(
         "record_id",
         "window_start",
