@@ -1,11 +1,8 @@
 """Schemas for schemaless JSON: checking documents against a mapping, and discovering one."""
 
-import json
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date
-from decimal import Decimal
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_match
+from millrace.functions.json_leaves import leaves
 from millrace.functions.predicates import wildcard
 
-_DATE_START = re.compile(r"\d{4}-\d\d-\d\d(?=[T ]|\Z)", re.ASCII)
+# The Spark type of each type that a mapping can name; all others are kinds of text.
+COLUMN_TYPES = {"boolean": "boolean", "long": "bigint", "float": "double", "date": "timestamp", "text": "string"}
 
 
 class Field(NamedTuple):
@@ -73,8 +72,8 @@ def apply_mapping(
 def infer_mapping(df: DataFrame, by: str, text: str) -> DataFrame:
     """Count, per group, the JSON objects that have a leaf of each ``path`` and ``detected_type``.
 
-    No SQL expression descends to any depth, so a small Python walk does. It counts within each
-    batch, and only those counts are shuffled.
+    Spark's JSON parser limits the depth of nesting and the length of numbers, so a small Python walk
+    without limits reads the texts. It counts within each batch, and only those counts are shuffled.
     """
     schema = f"{by} string, path string, detected_type string, doc_count bigint"
     counts = df.select(by, text).mapInArrow(_count_leaves, schema)
@@ -91,44 +90,26 @@ def mapped_type(templates: Sequence[Template]) -> Column:
     return F.coalesce(*choices, detected)
 
 
+def apply_templates(df: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Cast each column to the type that the first fitting template gives it; what cannot be cast is null."""
+    detected = {column_type: name for name, column_type in COLUMN_TYPES.items()}
+    casts = {
+        name: F.col(f"`{name}`").try_cast(COLUMN_TYPES.get(template.mapped, "string"))
+        for template in reversed(templates)
+        for name, kind in df.dtypes
+        if fnmatchcase(name, template.pattern) and fnmatchcase(detected.get(kind, kind), template.detected)
+    }
+    return df.withColumns(casts)
+
+
 def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter(
             (group, *leaf)
             for group, text in zip(batch[0].to_pylist(), batch[1].to_pylist())
-            for leaf in _leaves(text)
+            for leaf in leaves(text)
         )
         if counts:
             keys = [pa.array(values, pa.string()) for values in zip(*counts)]
             names = [batch.schema.names[0], "path", "detected_type", "doc_count"]
             yield pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], names=names)
-
-
-def _leaves(text: str | None) -> set[tuple[str, str]]:
-    try:
-        # Handing NaN and Infinity to int() rejects them, as JSON does.
-        document = json.loads(text or "", parse_float=Decimal, parse_constant=int)
-    except (ValueError, ArithmeticError, RecursionError):
-        return set()
-    found = set()
-    pending = list(document.items()) if isinstance(document, dict) else []
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
-        elif isinstance(value, list):
-            pending += [(path, inner) for inner in value]
-        elif value is not None:
-            found.add((path, _leaf_type(value)))
-    return found
-
-
-def _leaf_type(value: str | bool | int | Decimal) -> str:
-    if isinstance(value, str):
-        try:
-            return "date" if _DATE_START.match(value) and date.fromisoformat(value[:10]) else "text"
-        except ValueError:
-            return "text"
-    if isinstance(value, bool):
-        return "boolean"
-    return "long" if isinstance(value, int) or value == value.to_integral_value() else "float"
