@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import shifted, slot
 from millrace.operators.ordered import latest, running
-from millrace.sources.scratch import broadcast_if_small
+from millrace.sources.scratch import broadcast_if_few
 
 
 def with_overall(df: DataFrame, source: DataFrame, **figures: Column) -> DataFrame:
@@ -97,15 +97,12 @@ def join_narrowest_range(
     added = [name for name in ranges.columns if name not in (low, high, tie_break)]
     entry = F.struct((F.col(high) - F.col(low)).alias("_width"), tie_break, low, high, *added)
     blocks = F.explode(F.sequence(F.shiftright(low, block_bits), F.shiftright(high, block_bits)))
-    listed = (
-        ranges.where(F.col(low) <= F.col(high))
-        .select(blocks.alias("_block"), entry.alias("_entry"))
-        .groupBy("_block")
-        .agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
-    )
+    entries = ranges.where(F.col(low) <= F.col(high)).select(blocks.alias("_block"), entry.alias("_entry"))
+    listed = entries.groupBy("_block").agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
+    listed = broadcast_if_few(listed, entries.count())
     probes = df.withColumn("_value", value).withColumn("_block", F.shiftright("_value", block_bits))
     holding = F.filter("_entries", lambda e: F.col("_value").between(e[low], e[high]))
-    found = probes.join(broadcast_if_small(listed), "_block", "left").withColumn("_found", F.get(holding, 0))
+    found = probes.join(listed, "_block", "left").withColumn("_found", F.get(holding, 0))
     return found.select(*df.columns, *(f"_found.{name}" for name in added))
 
 

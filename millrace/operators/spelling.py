@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import all_matches, or_zero, with_costly
 from millrace.functions.text import allowed_edits, edit_distance
 from millrace.operators.ranking import top_per_group
-from millrace.sources.scratch import broadcast_if_small, materialize
+from millrace.sources.scratch import broadcast_if_few, materialize
 
-# Join keys are made from this many characters, which bounds the keys of a term at 29.
+# Join keys are made from this many characters, which bounds the number of a term's keys.
 _KEY_LENGTH = 7
+_KEYS_PER_TERM = 29
+# Completions are joined on this many characters, which bounds the keys of a typed text.
+_START_LENGTH = 4
+_KEYS_PER_START = 10
 
 
 def _deletion_keys(term: str) -> Column:
@@ -36,7 +40,8 @@ def near_terms(typed: DataFrame, vocabulary: DataFrame, max_edits: Column) -> Da
     from the start of each. Joining on those keys misses no pair; whole words are then compared.
     """
     words = typed.select("typed", _deletion_keys("typed").alias("_key"))
-    candidates = vocabulary.withColumn("_key", _deletion_keys("term")).join(broadcast_if_small(words), "_key")
+    words = broadcast_if_few(words, _KEYS_PER_TERM * typed.count())
+    candidates = vocabulary.withColumn("_key", _deletion_keys("term")).join(words, "_key")
     similar_length = F.abs(F.length("typed") - F.length("term")) <= max_edits
     pairs = candidates.where(similar_length).drop("_key").distinct()
     measured = with_costly(pairs, "edits", edit_distance("typed", "term"))
@@ -127,20 +132,41 @@ def phrase_suggestions(
     return top_per_group(better, ["search_id"], [score.desc(), changed, "suggestion"], size)
 
 
+def _start_keys(text: str, length: int, edits: int) -> Column:
+    """A text's first character, followed by each choice of ``length - 1`` of the next ones in order.
+
+    If two texts begin alike up to ``edits`` errors, they have such a key in common.
+    """
+    choices = combinations(range(2, length + edits + 1), length - 1)
+    keys = (" || ".join(f"substring({text}, {place}, 1)" for place in (1, *choice)) for choice in choices)
+    return F.expr(f"array({', '.join(keys)})")
+
+
 def completions(queries: DataFrame, entries: DataFrame, size: int = 5) -> DataFrame:
     """The best distinct ``suggestion`` values, by ``weight``, that each typed text could start.
 
     The first character must be right; after it, longer texts may hold up to two typing errors.
     """
-    asked = queries.where(F.size("terms") > 0)
-    typed = asked.select("search_id", F.array_join("terms", " ").alias("typed"))
     length, allowed = F.length("typed"), allowed_edits("typed")
+    # The key lengths and edits that typed texts can have.
+    shapes = [(1, 0), (2, 0), (2, 1), (3, 1), (4, 1), (4, 2)]
+    own_length = F.least(length - allowed, F.lit(_START_LENGTH))
+    own_keys = (F.when((own_length == n) & (allowed == edits), _start_keys("typed", n, edits)) for n, edits in shapes)
+    typed = queries.where(F.size("terms") > 0).select("search_id", F.array_join("terms", " ").alias("typed"))
+    asked = with_costly(typed, "_asked", F.array_distinct(F.coalesce(*own_keys)))
+    asked = broadcast_if_few(asked.withColumn("_key", F.explode("_asked")), _KEYS_PER_START * typed.count())
+
+    distinct = entries.groupBy("suggestion").agg(F.max("weight").alias("weight"))
+    all_keys = F.concat(*(_start_keys("suggestion", n, edits) for n, edits in dict(shapes).items()))
+    offered = with_costly(distinct, "_offered", F.array_distinct(all_keys)).withColumn("_key", F.explode("_offered"))
     # An edit costs at most 2 in plain Levenshtein distance at equal length: a cheap first sieve.
     plausible = F.levenshtein("typed", F.left("suggestion", length), 4).between(0, 2 * allowed)
-    pairs = entries.join(broadcast_if_small(typed), same_initial("suggestion", "typed") & plausible)
+    least_shared = F.col("_key") == F.array_min(F.array_intersect("_asked", "_offered"))
+    pairs = offered.join(asked, "_key").where(plausible & least_shared)
+
     start = F.left("suggestion", length + allowed)
     exact = F.col("suggestion").startswith(F.col("typed"))
     edits = F.when(exact, 0).otherwise(edit_distance("typed", start, to_prefix=True))
     close = with_costly(pairs, "edits", edits).where(F.col("edits") <= allowed)
-    distinct = close.groupBy("search_id", "suggestion", "edits").agg(F.max("weight").alias("weight"))
-    return top_per_group(distinct, ["search_id"], ["edits", F.desc("weight"), "suggestion"], size)
+    close = close.select("search_id", "suggestion", "edits", "weight")
+    return top_per_group(close, ["search_id"], ["edits", F.desc("weight"), "suggestion"], size)

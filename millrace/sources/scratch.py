@@ -12,6 +12,7 @@ from millrace.session import is_local
 from millrace.sources import files
 
 BROADCAST_BYTES = 4 << 20
+BROADCAST_ROWS = 200_000
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -80,6 +81,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Broadcast a lookup table in joins if its files are small; otherwise the join shuffles.
 
     Left alone, the optimizer may broadcast the other side, because it does not see how much an
-    ``explode`` enlarges it.
+    ``explode`` enlarges it. For a frame that is itself larger than its files, use ``broadcast_if_few``.
     """
     return df.hint("broadcast") if input_bytes(df) <= BROADCAST_BYTES else df
+
+
+def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a frame of short rows if ``rows``, a bound on their number, is small; else never."""
+    return df.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
