@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.logs import ipv4_number
 from millrace.operators.joins import join_narrowest_range
 from millrace.operators.ordered import overall, running, total
+from millrace.sources.scratch import broadcast_if_small
 
-MAX_AGENT_RULES = 20_000
+# Rules meet user agents by this many leading characters of their term.
+_RULE_KEY_LENGTH = 4
 _LAST_IPV4 = 2**32 - 1
 
 
@@ -50,16 +52,22 @@ def with_location(df: DataFrame, address: str, ip_ranges: DataFrame) -> DataFram
     return join_narrowest_range(df, ipv4_number(address), clipped, ("ip_from", "ip_to"), "range_id")
 
 
-def agent_columns(agent: str, rules: DataFrame, kinds: Sequence[str]) -> dict[str, Column]:
-    """For each kind, the replacement of the first rule whose term occurs in the user agent.
+def with_agent_names(df: DataFrame, agent: str, rules: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Add, for each kind, the replacement of the first rule whose term occurs in the user agent.
 
-    The rules are a dictionary that becomes part of the expression, so naming needs no join.
+    Each distinct agent is resolved once, by an equi-join of its short substrings with the beginnings
+    of the terms, so there may be any number of rules. ``df`` is read twice.
     """
-    chosen = rules.where(F.col("kind").isin(*kinds)).orderBy("rule_id")
-    listed = chosen.select("kind", "term", "replacement").take(MAX_AGENT_RULES + 1)
-    if len(listed) > MAX_AGENT_RULES:
-        raise ValueError(f"more than {MAX_AGENT_RULES} user agent rules")
-    names = {kind: F.when(F.isnull(agent), F.lit(None)) for kind in kinds}
-    for kind, term, replacement in listed:
-        names[kind] = names[kind].when(F.col(agent).contains(term), F.lit(replacement))
-    return {kind: name.otherwise("Other") for kind, name in names.items()}
+    text = F.col(agent)
+
+    def substrings(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.substring(text, at, length))
+
+    keys = F.array_distinct(F.concat(*map(substrings, range(_RULE_KEY_LENGTH + 1))))
+    agents = df.select(agent).dropna().distinct().select(agent, F.explode(keys).alias("_key"))
+    listed = rules.where(F.col("kind").isin(*kinds)).withColumn("_key", F.substring("term", 1, _RULE_KEY_LENGTH))
+    fitting = agents.join(broadcast_if_small(listed), "_key").where(text.contains(F.col("term")))
+    rule = F.struct("rule_id", "replacement")
+    firsts = fitting.groupBy(agent).agg(*(F.min(F.when(F.col("kind") == kind, rule)).alias(kind) for kind in kinds))
+    names = (F.nvl2(kind, f"{kind}.replacement", F.when(text.isNotNull(), "Other")).alias(kind) for kind in kinds)
+    return df.join(firsts, agent, "left").select(*df.columns, *names)

@@ -13,13 +13,15 @@ from millrace.functions import logs
 from millrace.functions.columns import first_match, holds, or_zero, with_costly
 from millrace.functions.payloads import with_body, with_declared, with_json
 from millrace.functions.times import HOUR, first_time, iso_time, seconds_between
-from millrace.operators.logs import agent_columns, join_multiline, with_location
+from millrace.operators.logs import join_multiline, with_agent_names, with_location
 from millrace.sources.catalog import read_table
 from millrace.sources.log_files import number_lines, stream_text_files
+from millrace.sources.scratch import materialize
 from millrace.streaming.job import Job, Step
 from millrace.streaming.upkeep import append_new, follow, recompute_tail
 
 LINE = ["file_path", "line_no"]
+POD = ["namespace", "pod"]
 FAILED = "failed-events"
 DAILY = ["destination", "day"]
 
@@ -130,10 +132,10 @@ def access_log_ingest(
     job = Job(spark, data_dir, output, progress)
     ranges = read_table(spark, lookup_dir or data_dir, "ip_ranges")
     rules = read_table(spark, lookup_dir or data_dir, "text_rules")
-    agent = agent_columns("agent", rules, ["browser", "os", "device"])
 
     def enriched(lines: DataFrame) -> DataFrame:
-        return with_location(access_requests(lines), "client", ranges).withColumns(agent)
+        located = materialize(with_location(access_requests(lines), "client", ranges))
+        return with_agent_names(located, "agent", rules, ["browser", "os", "device"])
 
     requests = job.table("requests", LINE, DAILY)
     _ingest(job, ["access"], text_files, append_new(requests, enriched))
@@ -141,7 +143,11 @@ def access_log_ingest(
 
 
 def container_records(lines: DataFrame) -> DataFrame:
-    """Parse container lines of either format, add pod fields, mask secrets and pick a route."""
+    """Parse container lines of either format, add pod fields, mask secrets and pick a route.
+
+    A line that fails keeps only its place, because a secret in text that was not decoded could be
+    spelled in ways that masking misses.
+    """
     named = logs.with_fields(lines, "file_path", logs.CONTAINER_FILE, "file")
     kept = named.where(~holds(F.col("file.namespace").isin(*DROPPED_NAMESPACES)))
     plain = logs.with_fields(kept, "line", logs.CONTAINER, "plain")
@@ -150,8 +156,9 @@ def container_records(lines: DataFrame) -> DataFrame:
         "body.time", "body.stream", F.regexp_replace("body.log", r"\n\z", "").alias("text")
     )
     entry = F.when(F.col("is_object"), unwrapped).otherwise(F.col("plain"))
-    entries = both.select(*LINE, "file.*", "line", entry.alias("entry"))
-    timed = with_costly(entries, "ts", iso_time("entry.time"))
+    entries = both.select(*LINE, "file.*", entry.alias("entry"))
+    complete = F.isnotnull("entry.stream") & F.isnotnull("entry.text")
+    timed = with_costly(entries, "ts", F.when(complete, iso_time("entry.time")))
 
     good = F.isnotnull("ts")
     routes = {
@@ -166,12 +173,11 @@ def container_records(lines: DataFrame) -> DataFrame:
         "namespace",
         "container",
         "ts",
-        F.when(good, F.col("entry.stream")).alias("stream"),
+        F.when(good, logs.redact("entry.stream")).alias("stream"),
         F.when(good, logs.level_in("entry.text")).alias("level"),
-        F.when(good, F.col("body.trace_id")).alias("trace_id"),
+        F.when(good, logs.redact("body.trace_id")).alias("trace_id"),
         F.when(good, logs.redact("entry.text")).alias("message"),
         first_match(routes, "other-logs").alias("destination"),
-        F.when(~good, logs.redact("line")).alias("raw"),
         F.to_date("ts").alias("day"),
     )
 
@@ -183,17 +189,24 @@ def container_log_ingest(
     progress: str | None = None,
     text_files: bool = False,
     origin: Mapping[str, str] = DEFAULT_ORIGIN,
+    pods: DataFrame | None = None,
 ) -> DataFrame:
     """Store container logs by destination and day, without system namespaces or secrets.
 
-    ``origin`` gives constant fields that every stored row carries.
+    ``origin`` gives constant fields that every stored row carries. ``pods`` is a table with one row
+    per ``namespace`` and ``pod``, whose other columns, such as the host or labels, are stored too.
     """
     job = Job(spark, data_dir, output, progress)
     constants = {name: F.lit(value) for name, value in origin.items()}
+    pod_fields = [] if pods is None else pods.drop(*POD).columns
+
+    def described(lines: DataFrame) -> DataFrame:
+        parsed = container_records(lines).withColumns(constants)
+        return parsed if pods is None else parsed.join(pods, POD, "left").select(*parsed.columns, *pod_fields)
+
     records = job.table("records", LINE, DAILY)
-    store = append_new(records, lambda lines: container_records(lines).withColumns(constants))
-    _ingest(job, ["container"], text_files, store)
-    return records.read().drop("raw", "day", *constants)
+    _ingest(job, ["container"], text_files, append_new(records, described))
+    return records.read().drop("day", *constants, *pod_fields)
 
 
 def server_records(lines: DataFrame) -> DataFrame:

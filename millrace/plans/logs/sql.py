@@ -61,6 +61,11 @@ located AS (
         PARTITION BY file_path, line_no ORDER BY ip_to - ip_from, range_id) = 1)
 SELECT *, {_agent_name("browser")}, {_agent_name("os")}, {_agent_name("device")} FROM located"""
 
+
+def _masked(value: str) -> str:
+    return rf"regexp_replace({value}, '(?i)(password=|token=|secret=|key=)\S+', '\1***REDACTED***', 'g')"
+
+
 CONTAINER_RECORDS = rf"""
 WITH split AS (
     SELECT *, {json_object("line")} AS j,
@@ -76,14 +81,16 @@ entries AS (
     FROM split
     WHERE f.namespace NOT IN
         ('kube-system', 'kube-public', 'kube-node-lease', 'secrets', 'sensitive')),
-timed AS (SELECT *, {iso_time("stated")} AS ts, {json_object("body")} AS inner_j FROM entries)
+timed AS (
+    SELECT *, if(channel IS NULL OR body IS NULL, NULL, {iso_time("stated")}) AS ts,
+        {json_object("body")} AS inner_j
+    FROM entries)
 SELECT file_path, line_no, nullif(f.pod, '') AS pod, nullif(f.namespace, '') AS namespace,
-    nullif(f.container, '') AS container, ts, if(ts IS NULL, NULL, channel) AS stream,
+    nullif(f.container, '') AS container, ts, if(ts IS NULL, NULL, {_masked("channel")}) AS stream,
     if(ts IS NULL, NULL,
         coalesce(nullif(regexp_extract(body, 'ERROR|WARN|INFO|DEBUG'), ''), 'UNKNOWN')) AS level,
-    if(ts IS NULL, NULL, {text("trace_id", "inner_j")}) AS trace_id,
-    if(ts IS NULL, NULL, regexp_replace(
-        body, '(?i)(password=|token=|secret=|key=)\S+', '\1***REDACTED***', 'g')) AS message,
+    if(ts IS NULL, NULL, {_masked(text("trace_id", "inner_j"))}) AS trace_id,
+    if(ts IS NULL, NULL, {_masked("body")}) AS message,
     CASE WHEN ts IS NULL THEN 'failed-events'
         WHEN f.namespace IN ('production', 'staging') THEN f.namespace || '-logs'
         WHEN contains(file_path, 'app-frontend') THEN 'frontend-logs'
@@ -285,3 +292,11 @@ SELECT trim(f.node) AS node, trim(f.component) AS component, count(*) AS line_co
     count(*) FILTER (trim(f.level) IN ('WARN', 'ERROR')) AS problem_count,
     sum(strlen(line))::BIGINT AS line_bytes
 FROM split GROUP BY 1, 2"""
+
+FAILING_METHODS = r"""
+WITH traces AS (
+    SELECT service, regexp_extract_all(error.stack_trace, '(?m)^\tat ([^(\n]+)\(', 1) AS methods
+    FROM service_logs),
+calls AS (SELECT service, methods[1] AS innermost, unnest(list_distinct(methods)) AS method FROM traces)
+SELECT service, method, count(*) AS traces, count(*) FILTER (method = innermost) AS thrown
+FROM calls GROUP BY ALL"""
