@@ -1,12 +1,17 @@
-"""Linear models over numeric and categorical columns: fitted by MLlib, applied as expressions."""
+"""Linear models over numeric and categorical columns, fitted by MLlib.
+
+A categorical column enters a model as one number, the sum of its values' effects on the label. The
+effects are a table that is joined, so a column may have any number of values.
+"""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,9 @@ from millrace.functions.columns import or_zero, sum_of
 from millrace.sources import files
 from millrace.sources.scratch import materialize
 
+# A value's effect is shrunk as if it had been seen in this many more rows, with no effect there.
+_PRIOR_ROWS = 0.1
+
 
 class Features(NamedTuple):
     """SQL expressions by feature name: numbers, and arrays of category names."""
@@ -25,36 +33,40 @@ class Features(NamedTuple):
 class LinearModel(NamedTuple):
     """A fitted model. Missing numbers count as the training mean, and unseen categories as 0.
 
-    ``slopes`` gives each numeric feature's SQL, mean and coefficient, and ``effects`` each
-    categorical one's SQL and coefficients by value. ``ranking`` lists the features by importance.
+    ``slopes`` gives each feature's SQL, mean and coefficient. ``effects`` has the ``effect`` of each
+    ``value`` of each categorical ``feature``. ``ranking`` lists the features by importance.
     """
 
     intercept: float
     slopes: list[tuple[str, float, float]]
-    effects: list[tuple[str, dict[str, float]]]
+    categorical: Mapping[str, str]
     ranking: list[str]
-
-    def margin(self) -> Column:
-        """The model's linear predictor, from the raw columns."""
-
-        def categories(sql: str, coefficients: dict[str, float]) -> Column:
-            table = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
-            values = F.array_distinct(F.expr(sql))
-            return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(table[value]))
-
-        numbers = (or_zero(F.expr(sql) - mean) * slope for sql, mean, slope in self.slopes)
-        return sum_of([F.lit(self.intercept), *numbers, *(categories(*e) for e in self.effects)])
+    effects: DataFrame
+
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin``, the model's linear predictor, from the raw columns."""
+        encoded = rows
+        for name, sql in self.categorical.items():
+            encoded = encoded.withColumn("_values", F.array_distinct(F.expr(sql)))
+            own = self.effects.where(F.col("feature") == name)
+            sets = rows.select(F.array_distinct(F.expr(sql)).alias("_values"))
+            sums = _per_set(sets, own, F.sum("effect").alias(_effect_of(name)))
+            encoded = encoded.join(sums, "_values", "left")
+        terms = (or_zero(F.expr(sql) - mean) * slope for sql, mean, slope in self.slopes)
+        return encoded.select(*rows.columns, sum_of([F.lit(self.intercept), *terms]).alias("margin"))
 
     def save(self, spark: SparkSession, folder: str) -> str:
-        """Write the model to a new JSON file in a folder, and return the file's path."""
-        name = f"{uuid4().hex}.json"
-        files.publish_text(spark, folder, name, json.dumps(self._asdict()))
-        return f"{folder}/{name}"
+        """Write the model to a new folder within ``folder``, and return its path."""
+        path, parts = f"{folder}/{uuid4().hex}", self._asdict()
+        parts.pop("effects").write.parquet(f"{path}/effects")
+        files.publish_text(spark, path, "model.json", json.dumps(parts))
+        return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a saved model."""
-        return cls(**json.loads(files.read_text(spark, path)))
+        parts = json.loads(files.read_text(spark, f"{path}/model.json"))
+        return cls(**parts, effects=spark.read.parquet(f"{path}/effects"))
 
 
 def log_scaled(column: str) -> str:
@@ -72,52 +84,61 @@ def in_training_set(row_id: str, share: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(10_000)) < share * 10_000
 
 
-def train(
-    rows: DataFrame,
-    features: Features,
-    learner: Callable[[int], Estimator],
-    max_categories: int = 768,
-) -> LinearModel:
+def _effect_of(feature: str) -> str:
+    return f"_effect_of_{feature}"
+
+
+def _per_set(rows: DataFrame, effects: DataFrame, *sums: Column) -> DataFrame:
+    """Aggregates over the effects of each distinct array in ``_values``."""
+    members = rows.select("_values").distinct().withColumn("value", F.explode("_values"))
+    return members.join(effects, "value").groupBy("_values").agg(*sums)
+
+
+def _encode(examples: DataFrame, feature: str) -> tuple[DataFrame, DataFrame]:
+    """Replace a column of values by their effect on ``residual``, and return the effects too.
+
+    A row's own residual is left out of the effects that it is given. The fit thus sees the feature as
+    it will be for new rows, and does not trust values that merely remember their label.
+    """
+    residual, rows = F.col("residual"), examples.withColumnRenamed(feature, "_values")
+    totals = rows.select(residual, F.explode("_values").alias("value")).groupBy("value")
+    totals = materialize(totals.agg(F.sum(residual).alias("total"), F.count("*").alias("rows")))
+    others = F.col("rows") - 1 + _PRIOR_ROWS
+    sums = _per_set(rows, totals, F.sum(F.col("total") / others).alias("_all"), F.sum(1 / others).alias("_own"))
+    effect = or_zero(F.col("_all") - residual * F.col("_own"))
+    encoded = rows.join(sums, "_values", "left").withColumn(feature, effect).select(*examples.columns)
+    overall = (F.col("total") / (F.col("rows") + _PRIOR_ROWS)).alias("effect")
+    return materialize(encoded), totals.select(F.lit(feature).alias("feature"), "value", overall)
+
+
+def train(rows: DataFrame, features: Features, learner: Callable[[int], Estimator]) -> LinearModel:
     """Fit a linear model to the ``label`` column. ``learner`` makes the estimator for a row count.
 
-    Each of the ``max_categories`` most frequent category values gets a coefficient. A feature's
-    importance is how much its terms of the model vary over the rows.
+    Each categorical feature explains what those before it have left of the label. A feature's
+    importance is how much its term of the model varies over the rows.
     """
-    tagged = (
-        F.expr(f"transform(array_distinct({sql}), value -> concat('{name}=', value))")
-        for name, sql in features.categorical.items()
-    )
     numbers = (F.expr(sql).cast("double").alias(name) for name, sql in features.numeric.items())
-    examples = materialize(rows.select("label", *numbers, F.concat(*tagged).alias("tags")))
-
-    spreads = (F.struct(or_zero(F.avg(name)), or_zero(F.var_pop(name))) for name in features.numeric)
-    count, *moments = examples.agg(F.count("*"), *spreads).first()
+    sets = (F.array_distinct(F.expr(sql)).alias(name) for name, sql in features.categorical.items())
+    examples = materialize(rows.select("label", *numbers, *sets))
+    count, mean_label = examples.agg(F.count("*"), F.avg("label")).first()
     if not count:
         raise ValueError("there are no labelled rows to learn from")
-    tags = examples.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    frequent = dict(tags.orderBy(F.desc("count"), "tag").take(max_categories))
-
-    centred = {name: or_zero(F.col(name) - mean) for name, (mean, _) in zip(features.numeric, moments)}
-    encoder = CountVectorizerModel.from_vocabulary(list(frequent), "tags", "encoded")
-    assembler = VectorAssembler(inputCols=[*features.numeric, "encoded"], outputCol="features")
-    fitted = learner(count).fit(assembler.transform(encoder.transform(examples.withColumns(centred))))
-    shares = {tag: holders / count for tag, holders in frequent.items()}
-    return _named_model(features, fitted, moments, shares)
-
-
-def _named_model(
-    features: Features, fitted: Model, moments: Sequence[tuple[float, float]], shares: Mapping[str, float]
-) -> LinearModel:
-    """Sort a fit's coefficients by feature: first the numbers, then the tagged category values."""
-    coefficients = fitted.coefficients.toArray().tolist()
-    slopes, importance = [], dict.fromkeys(features.categorical, 0.0)
-    for (name, sql), (mean, variance), slope in zip(features.numeric.items(), moments, coefficients):
+
+    examples, effects = examples.withColumn("residual", F.col("label") - mean_label), []
+    for name in features.categorical:
+        examples, found = _encode(examples, name)
+        trust = examples.agg(F.try_divide(F.covar_pop("residual", name), F.var_pop(name))).first()[0] or 0.0
+        examples = examples.withColumn("residual", F.col("residual") - min(max(trust, 0), 1) * F.col(name))
+        effects.append(found)
+
+    inputs = {**features.numeric, **{name: _effect_of(name) for name in features.categorical}}
+    moments = examples.agg(*(F.struct(or_zero(F.avg(name)), or_zero(F.var_pop(name))) for name in inputs)).first()
+    centred = examples.withColumns({name: or_zero(F.col(name) - mean) for name, (mean, _) in zip(inputs, moments)})
+    fitted = learner(count).fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(centred))
+
+    slopes, importance = [], {}
+    for (name, sql), (mean, variance), slope in zip(inputs.items(), moments, fitted.coefficients.toArray().tolist()):
         slopes.append((sql, mean, slope))
         importance[name] = variance * slope**2
-    effects = {name: (sql, {}) for name, sql in features.categorical.items()}
-    for (tag, share), effect in zip(shares.items(), coefficients[len(slopes) :]):
-        name, value = tag.split("=", 1)
-        effects[name][1][value] = effect
-        importance[name] += share * (1 - share) * effect**2
     ranking = sorted(importance, key=importance.get, reverse=True)
-    return LinearModel(fitted.intercept, slopes, list(effects.values()), ranking)
+    return LinearModel(fitted.intercept, slopes, dict(features.categorical), ranking, reduce(DataFrame.union, effects))

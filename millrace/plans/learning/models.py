@@ -37,7 +37,8 @@ def _keep(job: Job, model: LinearModel, quality: DataFrame) -> None:
 
 def predict_prices(model: LinearModel, products: DataFrame) -> DataFrame:
     """Add ``predicted_price`` by a model from ``price_regression``."""
-    return products.withColumn("predicted_price", F.exp(F.least(model.margin(), F.lit(40.0))))
+    price = F.exp(F.least("margin", F.lit(40.0)))
+    return model.with_margin(products).withColumn("predicted_price", price).drop("margin")
 
 
 def price_regression(
@@ -68,8 +69,8 @@ def price_regression(
 def predict_churn(model: LinearModel, users: DataFrame) -> DataFrame:
     """Add both class probabilities and the verdict, by a model from ``churn_classification``."""
     churn = F.col("churn_probability")
-    scored = users.withColumn("churn_probability", 1 / (1 + F.exp(-model.margin())))
-    return scored.withColumns({"stay_probability": 1 - churn, "churn_prediction": churn > 0.5})
+    scored = model.with_margin(users).withColumn("churn_probability", 1 / (1 + F.exp(-F.col("margin"))))
+    return scored.withColumns({"stay_probability": 1 - churn, "churn_prediction": churn > 0.5}).drop("margin")
 
 
 def _ranking_quality(held_out: DataFrame) -> DataFrame:
