@@ -1,12 +1,11 @@
 """Documents that are like other documents, by the BM25 score of their most telling terms."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.scoring import idf, saturation
@@ -18,6 +17,8 @@ from millrace.operators.search import best_first, summed_scores, term_weights
 from millrace.sources.scratch import broadcast_if_small, materialize
 
 MAX_KEYWORDS = 12
+# Weights are multiples of this, so that they add up to the same score in any order.
+_WEIGHT_STEP = 2.0**-40
 
 
 def _shared_terms(index: Index, postings: DataFrame) -> DataFrame:
@@ -45,6 +46,7 @@ def _term_vectors(index: Index) -> DataFrame:
     """Per document: its shared ``terms``, rarest first, their ``weights`` and its ``keywords``."""
     tf, rarity = F.col("tf"), F.col("idf")
     weight = rarity * saturation(tf, F.col("doc_len"), F.col("avg_len"))
+    weight = F.ceil(weight / _WEIGHT_STEP) * _WEIGHT_STEP
     entry = F.struct("df", "term", weight.alias("weight"), (-tf * rarity).alias("dullness"))
     docs = _shared_terms(index, index.postings).groupBy(F.col(index.doc_id).alias("id"))
     ranked = F.sort_array(F.arrays_zip("entries.dullness", "entries.term"))
@@ -56,61 +58,112 @@ def _term_vectors(index: Index) -> DataFrame:
     )
 
 
-def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 250) -> DataFrame:
-    """Close matches, as ``similar_id``, for every document. Scores are exact; a few are missed.
+def _scores(seekers: pa.Table, holders: pa.Table) -> np.ndarray:
+    """What each holder scores for each seeker's keywords, in one matrix product."""
+    asked = pc.unique(pc.list_flatten(seekers["keywords"]))
+    shared = asked.filter(pc.is_in(asked, pc.unique(pc.list_flatten(holders["terms"]))))
 
-    Asking ``more_like`` for every document would pair all that share a common term. Instead each
-    document is listed once per keyword, under that keyword and its commoner terms, rarest first.
-    Sorting the listings brings together documents that share a term and, after it, as many
-    further terms as possible. Only blocks of consecutive listings are compared, so the work
-    grows linearly; larger blocks miss less.
+    def matrix(terms: pa.ChunkedArray, values) -> np.ndarray:
+        # Terms that only one side has land in a spare column.
+        cells = np.zeros((len(terms), len(shared) + 1))
+        columns = pc.index_in(pc.list_flatten(terms), shared).fill_null(len(shared))
+        cells[np.repeat(np.arange(len(terms)), pc.list_value_length(terms)), columns.to_numpy()] = values
+        return cells[:, :-1]
+
+    weights = pc.list_flatten(holders["weights"]).to_numpy()
+    return matrix(seekers["keywords"], 1.0) @ matrix(holders["terms"], weights).T
+
+
+def _floors(vectors: DataFrame, wanted: int, block_rows: int) -> DataFrame:
+    """For most documents, a ``floor`` that the scores of their ``wanted`` best matches reach.
+
+    Each document is listed once per keyword, under that keyword and its commoner terms, rarest first.
+    Sorting the listings brings similar documents together, so a block of them gives a close bound.
     """
-    vectors = materialize(_term_vectors(index.only(field)))
     tail = F.slice("terms", F.array_position("terms", F.col("head")).cast("int"), MAX_KEYWORDS)
-    listings = vectors.withColumn("head", F.explode("keywords"))
-    listings = listings.withColumn("heading", F.array_join(tail, " "))
+    listings = vectors.withColumn("head", F.explode("keywords")).withColumn("heading", F.array_join(tail, " "))
     order = ["heading", "id"]
     sliced = slice_hot_keys(listings, ["head"], order, SLICES_PER_TASK * task_count(vectors.sparkSession))
     placed = listings.repartition("head") if sliced is None else sliced.repartition("head", "_slice")
 
-    id_type = vectors.schema["id"].dataType.simpleString()
-    compared = placed.sortWithinPartitions(*order).select(*vectors.columns).mapInArrow(
-        partial(_compare_blocks, size=size, block_rows=block_rows),
-        f"id {id_type}, best array<struct<similar_id {id_type}, score double>>",
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                block = batch.slice(start, block_rows)
+                block = block.take(pc.index_in(pc.unique(block["id"]), block["id"]))
+                if len(block) >= wanted:
+                    floors = np.partition(_scores(block, block), -wanted)[:, -wanted]
+                    yield pa.record_batch({"id": block["id"], "floor": floors})
+
+    schema = vectors.select("id", F.lit(0.0).alias("floor")).schema
+    found = placed.sortWithinPartitions(*order).select(*vectors.columns).mapInArrow(compare_blocks, schema)
+    return found.groupBy("id").agg(F.max("floor").alias("floor"))
+
+
+def _decisive_keywords(seekers: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row per seeker and ``term``, leaving out common keywords that together stay below its floor."""
+    keywords = seekers.withColumn("term", F.explode("keywords")).join(terms, "term")
+    reach = F.sum("ceiling").over(Window.partitionBy("id").orderBy(F.desc("holders"), "term"))
+    return keywords.withColumn("reach", reach).where(F.col("reach") >= F.col("floor"))
+
+
+def _best_in_tile(wanted: int, seekers: pa.Table, holders: pa.Table) -> pa.Table:
+    holders = holders.sort_by("id")
+    scores = _scores(seekers, holders)
+    seeker, holder = np.nonzero(scores >= seekers["floor"].to_numpy()[:, None])
+    order = np.lexsort((holder, -scores[seeker, holder], seeker))
+    best = order[np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < wanted]
+    seeker, holder = seeker[best], holder[best]
+    return pa.table(
+        {"id": seekers["id"].take(seeker), "similar_id": holders["id"].take(holder), "score": scores[seeker, holder]}
     )
-    pairs = compared.repartition("id").select("id", F.inline("best")).where(F.col("score") > 0)
-    found = pairs.groupBy("id", "similar_id").agg(F.max("score").alias("score"))
-    best = top_per_group(found, ["id"], [F.desc("score"), "similar_id"], size)
-    return best.select(F.col("id").alias(index.doc_id), "rank_no", "similar_id", "score")
-
-
-def _compare_blocks(
-    batches: Iterator[pa.RecordBatch], size: int, block_rows: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), block_rows):
-            block = batch.slice(start, block_rows)
-            yield _best_among(block.take(pc.index_in(pc.unique(block["id"]), block["id"])), size)
-
-
-def _best_among(docs: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Score a few documents against each other in one matrix product, and keep each one's best."""
-    held = pc.value_counts(pc.list_flatten(docs["terms"]))
-    shared = held.field("values").filter(pc.greater(held.field("counts"), 1))
-
-    def matrix(terms: str, values) -> np.ndarray:
-        # Terms that only one of the documents holds land in a spare column.
-        cells = np.zeros((len(docs), len(shared) + 1))
-        columns = pc.index_in(pc.list_flatten(docs[terms]), shared).fill_null(len(shared))
-        rows = np.repeat(np.arange(len(docs)), pc.list_value_length(docs[terms]))
-        cells[rows, columns.to_numpy()] = values
-        return cells[:, :-1]
 
-    scores = matrix("keywords", 1.0) @ matrix("terms", pc.list_flatten(docs["weights"]).to_numpy()).T
-    np.fill_diagonal(scores, 0.0)
-    kept = min(size, len(docs))
-    others = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
-    fields = [docs["id"].take(others.ravel()), np.take_along_axis(scores, others, axis=1).ravel()]
-    entries = pa.StructArray.from_arrays(fields, ["similar_id", "score"])
-    best = pa.ListArray.from_arrays(np.arange(len(docs) + 1) * kept, entries)
-    return pa.record_batch({"id": docs["id"], "best": best})
+
+def _best_matches(seekers: DataFrame, vectors: DataFrame, wanted: int, block_rows: int) -> DataFrame:
+    """Score each seeker against all holders of its decisive keywords, a pair of blocks at a time."""
+
+    def own_block(rows: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.ceil(F.col(rows) / block_rows))
+
+    def every_block(rows: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / block_rows) - 1))
+
+    each_term = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+    postings = vectors.select("id", "terms", "weights", each_term)
+    terms = postings.groupBy("term").agg(F.max("weight").alias("ceiling"), F.count("*").alias("holders"))
+    asking = materialize(_decisive_keywords(seekers, terms))
+    sizes = materialize(asking.groupBy("term", "holders").agg(F.count("*").alias("seekers")))
+
+    asking = asking.select("id", "keywords", "floor", "term").join(sizes, "term")
+    asking = asking.withColumns({"row": own_block("seekers"), "column": every_block("holders")})
+    holding = postings.join(sizes, "term").withColumns({"row": every_block("seekers"), "column": own_block("holders")})
+    tile = ["term", "row", "column"]
+    schema = vectors.select("id", F.col("id").alias("similar_id"), F.lit(0.0).alias("score")).schema
+    tiles = asking.groupBy(*tile).cogroup(holding.groupBy(*tile))
+    pairs = tiles.applyInArrow(lambda left, right: _best_in_tile(wanted, left, right), schema)
+    return top_per_group(pairs.repartition("id").distinct(), ["id"], [F.desc("score"), "similar_id"], wanted)
+
+
+def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 1000) -> DataFrame:
+    """Exactly the best matches, as ``similar_id``, for every document. Ties go to the smaller id.
+
+    Asking ``more_like`` for every document would pair all that share a common term. Instead, equal
+    documents are searched for once. A quick pass bounds each one's scores from below, and only the
+    holders of the keywords without which that bound is out of reach are then scored. ``block_rows``
+    bounds the memory of a task and does not change the result.
+    """
+    content, wanted = ["terms", "weights", "keywords"], size + 1
+    vectors = materialize(_term_vectors(index.only(field)))
+    # A document is among its own best matches, and of equal ones only the first few can be chosen.
+    eligible = materialize(top_per_group(vectors, content, ["id"], wanted))
+    examples = eligible.where(F.col("rank_no") == 1)
+    floors = _floors(eligible, wanted, max(block_rows // 4, wanted))
+    seekers = examples.select("id", "keywords").join(floors, "id", "left").fillna(0.0, "floor")
+
+    matches = _best_matches(seekers, eligible, wanted, block_rows).groupBy("id")
+    lists = matches.agg(F.collect_list(F.struct("rank_no", "similar_id", "score")).alias("best"))
+    lists = examples.join(lists, "id").select(*content, F.sort_array("best").alias("best"))
+    others = F.slice(F.filter("best", lambda match: match["similar_id"] != F.col("id")), 1, size)
+    found = vectors.join(lists, content).select("id", F.posexplode(others).alias("at", "match"))
+    rank_no = (F.col("at") + 1).alias("rank_no")
+    return found.select(F.col("id").alias(index.doc_id), rank_no, "match.similar_id", "match.score")

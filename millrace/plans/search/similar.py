@@ -24,8 +24,9 @@ def catalog_recommendations(
     output: str | None = None,
     index: str | None = None,
     size: int = 10,
+    block_rows: int = 1000,
 ) -> DataFrame:
-    """Store similar products for the whole catalogue, trading a few misses for linear work."""
+    """Store exactly the most similar products for the whole catalogue."""
     job = Job(spark, data_dir, output)
     profiles = product_index(spark, data_dir, [PROFILE], index)
-    return job.save("recommendations", neighbours_of_all(profiles, PROFILE, size))
+    return job.save("recommendations", neighbours_of_all(profiles, PROFILE, size, block_rows))

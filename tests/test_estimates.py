@@ -17,7 +17,7 @@ from millrace.plans.search.similar import catalog_recommendations
 from millrace.plans.search.sql import PRODUCT_PAIR_SCORES
 from millrace.sources.catalog import read_table
 from tests.odd_rows import after, events
-from tests.support import assert_rows, data_dir, land, rows_of, run_sql, stored
+from tests.support import assert_matches_sql, assert_rows, data_dir, land, rows_of, stored
 
 
 def _table(name: str, scale: str = "sf0.01") -> list[dict]:
@@ -66,20 +66,28 @@ def test_latency_percentiles_are_within_one_percent_of_rank(spark):
             assert times[low - 1] <= estimate <= times[high - 1]
 
 
-def test_recommendations_have_exact_scores_and_miss_little(spark):
-    folder = data_dir("sf0.01")
-    exact, found = defaultdict(dict), defaultdict(list)
-    for pair in run_sql(PRODUCT_PAIR_SCORES, folder).to_pylist():
-        exact[pair["product_id"]][pair["similar_id"]] = pair["score"]
-    for product, rank, other, score in sorted(rows_of(catalog_recommendations(spark, folder))):
-        assert math.isclose(score, exact[product][other]) and rank == len(found[product]) + 1
-        found[product].append((score, other))
-    assert all(len({other for _, other in best}) == len(best) <= 10 for best in found.values())
-    reached = [
-        sum(score for score, _ in found[product]) / sum(sorted(scores.values())[-10:])
-        for product, scores in exact.items()
+@pytest.mark.parametrize(("partitions", "batch_rows", "block_rows"), [(8, 10_000, 1000), (3, 50, 60)])
+def test_recommendations_are_exact_under_any_settings(spark, partitions, batch_rows, block_rows):
+    session, folder = spark.newSession(), data_dir("sf0.01")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    expected = f"""
+        SELECT product_id, row_number() OVER best_first AS rank_no, similar_id, score FROM ({PRODUCT_PAIR_SCORES})
+        WINDOW best_first AS (PARTITION BY product_id ORDER BY round(score, 9) DESC, similar_id)
+        QUALIFY rank_no <= 10"""
+    found = catalog_recommendations(session, folder, block_rows=block_rows)
+    assert_matches_sql(found, expected, folder)
+
+
+def test_prices_are_learned_for_thousands_of_categories(spark, tmp_path):
+    products = [
+        {"product_id": f"p{at}", "category": f"c{at % 5000}", "price": Decimal(100 + at % 5000 * 37 % 5000)}
+        for at in range(50_000)
     ]
-    assert statistics.fmean(reached) > 0.98
+    rows = models.price_regression(spark, land(tmp_path, "products", products)).toPandas()
+    prices, held_out = rows.price.astype(float), ~rows.is_training
+    error, baseline = ((guess - prices)[held_out].abs().mean() for guess in (rows.predicted_price, prices.median()))
+    assert error < 0.1 * baseline
 
 
 def test_prices_are_learned_from_training_rows_only(spark, tmp_path):
