@@ -68,6 +68,11 @@ def seeded_random(row_id: ColumnLike, seed: int) -> Column:
 
 
 def combined_boost(parts: Sequence[Column], mode: str = "sum", cap: float | None = None) -> Column:
-    """Several boosts as one, by ``sum``, ``multiply``, ``max`` or ``min``, up to a cap."""
-    boost = reduce(_COMBINERS[mode], parts)
+    """Several boosts as one, by ``sum``, ``avg``, ``multiply``, ``max`` or ``min``, up to a cap."""
+    boost = reduce(add, parts) / len(parts) if mode == "avg" else reduce(_COMBINERS[mode], parts)
     return boost if cap is None else F.least(boost, F.lit(cap))
+
+
+def boosted(score: Column, boost: Column, mode: str = "multiply") -> Column:
+    """A text score and its boost as one, by a mode of ``combined_boost``; ``replace`` keeps only the boost."""
+    return boost if mode == "replace" else combined_boost([score, boost], mode)

@@ -7,29 +7,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import single_row, with_costly
-from millrace.sources.scratch import broadcast_if_small, materialize
+from millrace.session import PUSHED_VALUES
+from millrace.sources.scratch import broadcast_if_small, input_bytes, materialize
 from millrace.sources.table import Table
 
 # Every document has one posting per field under this term, which no text can produce. It carries
 # the field's length, and lets a query without terms match everything through an ordinary join.
 MATCH_ALL = ""
 
+# A stored index has a bucket of terms for so many bytes of documents.
+_BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 4096
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
+
 
 class Index(NamedTuple):
     """An index over documents whose id column is named ``doc_id``.
 
     ``postings`` has the id, field, term, tf, doc_len and perhaps positions; ``terms`` has field,
-    term and df; ``fields`` has field, n_docs and avg_len.
+    term and df; ``fields`` has field, n_docs and avg_len. Stored postings lie in one folder per
+    field and ``bucket``, a hash of the term.
     """
 
     doc_id: str
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
+    buckets: int | None = None
 
     def only(self, *fields: str) -> "Index":
         """The part of the index that covers some of its fields."""
-        return Index(self.doc_id, *(part.where(F.col("field").isin(*fields)) for part in self[1:]))
+        parts = (part.where(F.col("field").isin(*fields)) for part in (self.postings, self.terms, self.fields))
+        return Index(self.doc_id, *parts, self.buckets)
+
+    def postings_for(self, wanted: DataFrame) -> DataFrame:
+        """Postings that include all those of the ``term`` values of ``wanted``.
+
+        Of a stored index, only their buckets are read, and for a few terms only their pages.
+        """
+        if self.buckets is None:
+            return self.postings
+        terms = wanted.select("term", _bucket(self.buckets).alias("bucket")).distinct()
+        if len(few := terms.take(PUSHED_VALUES + 1)) <= PUSHED_VALUES:
+            in_buckets = F.col("bucket").isin(sorted({row.bucket for row in few}))
+            return self.postings.where(in_buckets & F.col("term").isin([row.term for row in few]))
+        return self.postings.where(F.col("bucket").isin(terms.agg(F.collect_set("bucket")).first()[0]))
 
 
 def _postings(docs: DataFrame, doc_id: str, fields: Mapping[str, Column], positions: bool) -> DataFrame:
@@ -85,17 +110,25 @@ def build_index(
     return Index(doc_id, postings, *_statistics(postings))
 
 
-def store_index(docs: DataFrame, doc_id: str, fields: Mapping[str, Column], path: str) -> Index:
-    """Build a full index with positions under ``path``, each file in term order."""
+def store_index(
+    docs: DataFrame, doc_id: str, fields: Mapping[str, Column], path: str, buckets: int | None = None
+) -> Index:
+    """Build a full index with positions under ``path``, by field and bucket, each file in term order."""
     spark = docs.sparkSession
-    postings = Table(spark, f"{path}/postings")
-    postings.overwrite(_postings(docs, doc_id, fields, positions=True).sortWithinPartitions("term"))
-    for name, rows in zip(("terms", "fields"), _statistics(postings.read())):
-        Table(spark, f"{path}/{name}").overwrite(rows)
+    buckets = buckets or min(1 + input_bytes(docs) // _BUCKET_BYTES, _MAX_BUCKETS)
+    rows = _postings(docs, doc_id, fields, positions=True).withColumn("bucket", _bucket(buckets))
+    folders = ["field", "bucket"]
+    if buckets > 1:
+        # This gives a bucket few files, and the bucket of a very common term still many tasks.
+        rows = rows.hint("rebalance", *folders)
+    postings = Table(spark, f"{path}/postings", partition_by=folders)
+    postings.overwrite(rows.withMetadata("term", {"buckets": buckets}).sortWithinPartitions(*folders, "term"))
+    for name, statistics in zip(("terms", "fields"), _statistics(postings.read())):
+        Table(spark, f"{path}/{name}").overwrite(statistics)
     return open_index(spark, path)
 
 
 def open_index(spark: SparkSession, path: str) -> Index:
     """An index that ``store_index`` wrote."""
-    postings, terms, fields = (Table(spark, f"{path}/{name}").read() for name in Index._fields[1:])
-    return Index(postings.columns[0], postings, terms, fields)
+    postings, terms, fields = (Table(spark, f"{path}/{name}").read() for name in ("postings", "terms", "fields"))
+    return Index(postings.columns[0], postings, terms, fields, postings.schema["term"].metadata.get("buckets"))

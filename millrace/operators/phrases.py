@@ -13,9 +13,11 @@ from millrace.functions.columns import with_costly
 from millrace.functions.scoring import idf, saturation
 from millrace.operators.index import Index
 from millrace.operators.ranking import top_per_group
-from millrace.operators.spelling import same_initial
 from millrace.sources.scratch import broadcast_if_small, materialize
 
+# An unfinished word meets the vocabulary by up to this many leading characters.
+_START_LENGTH = 4
+
 
 def _slots(queries: DataFrame) -> DataFrame:
     length = F.size("terms").alias("length")
@@ -44,7 +46,7 @@ def phrase_matches(index: Index, queries: DataFrame, slop: int) -> DataFrame:
 
     The ``slop`` column says how many: 1 for a word in between, 2 for swapped neighbours.
     """
-    found = index.postings.join(broadcast_if_small(_slots(queries)), "term")
+    found = index.postings_for(_slots(queries)).join(broadcast_if_small(_slots(queries)), "term")
     held = found.groupBy("search_id", "length", index.doc_id, "field").agg(
         F.sort_array(F.collect_list(F.struct("term", "at", "positions"))).alias("slots")
     )
@@ -63,12 +65,14 @@ def phrase_prefix_matches(index: Index, queries: DataFrame, max_expansions: int)
     """
     slots, is_last = _slots(queries), F.col("at") == F.col("length") - 1
     open_ends = broadcast_if_small(slots.where(is_last).withColumnRenamed("term", "typed"))
-    continues = same_initial("term", "typed") & F.col("term").startswith(F.col("typed"))
-    longer = index.terms.select("term").distinct().join(open_ends, continues)
+    beginnings = F.array_distinct(F.array(*(F.substring("term", 1, n + 1) for n in range(_START_LENGTH))))
+    vocabulary = index.terms.select("term").distinct().withColumn("_start", F.explode(beginnings))
+    continues = [F.col("_start") == F.substring("typed", 1, _START_LENGTH), F.startswith("term", "typed")]
+    longer = vocabulary.join(open_ends, continues)
     endings = top_per_group(longer, ["search_id"], ["term"], max_expansions).select(*slots.columns)
     pattern = broadcast_if_small(materialize(slots.where(~is_last).unionByName(endings)))
 
-    found = index.postings.join(pattern, "term").withColumn("position", F.explode("positions"))
+    found = index.postings_for(pattern).join(pattern, "term").withColumn("position", F.explode("positions"))
     hit = ["search_id", index.doc_id, "field"]
     starts = found.groupBy(*hit, "length", (F.col("position") - F.col("at")).alias("start")).agg(
         F.count("*").alias("filled"), F.max(F.when(is_last, F.col("term"))).alias("ending")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnLike
-from millrace.operators.ordered import task_count
 
 
 def top(df: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -26,30 +25,13 @@ def top_per_group(
     return df.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def top_with_total(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], k: int | Column, row_id: str
-) -> DataFrame:
-    """The first ``k`` rows of each group with ``rank_no`` and the group's size, ``total_hits``.
+def top_with_total(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], k: int) -> DataFrame:
+    """``top_per_group`` with each group's size, ``total_hits``. The keys must not be null.
 
-    The input is read once. Groups are split by a hash of ``row_id``, and each part passes on its
-    best rows and its size. ``k`` may be a column that is constant within a group.
+    The input is read twice, and each task sends on only its best rows and its counts.
     """
-    shard = F.pmod(F.xxhash64(row_id), F.lit(task_count(df.sparkSession)))
-    part = Window.partitionBy(*by, "_shard").orderBy(*order)
-    group = Window.partitionBy(*by).orderBy(*order)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    in_part = {
-        "_rank": F.row_number().over(part),
-        "_size": F.count("*").over(part.rowsBetween(*everything)),
-    }
-    part_sizes = F.when(F.col("_rank") == 1, F.col("_size"))
-    in_group = {
-        "rank_no": F.row_number().over(group),
-        "total_hits": F.sum(part_sizes).over(group.rowsBetween(*everything)),
-    }
-    leaders = df.withColumn("_shard", shard).withColumns(in_part).where(F.col("_rank") <= k)
-    best = leaders.withColumns(in_group).where(F.col("rank_no") <= k)
-    return best.drop("_shard", "_rank", "_size")
+    totals = df.groupBy(*by).agg(F.count("*").alias("total_hits"))
+    return top_per_group(df, by, order, k).join(totals, list(by)).select(*df.columns, "rank_no", "total_hits")
 
 
 def page(df: DataFrame, order: Sequence[ColumnLike], page_no: int, size: int) -> DataFrame:

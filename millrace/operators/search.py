@@ -1,7 +1,7 @@
 """Matching and ranking for many searches at once.
 
 Queries are tables with a ``search_id`` and an array of ``terms``; some operators also read
-``required``, the number of distinct terms that a document must hold. Postings are partitioned by
+``required``, the number of distinct terms that a document must hold. Postings are shuffled by
 document, not by term, so a very common term is spread over all tasks and scores add up in place.
 """
 
@@ -54,8 +54,8 @@ def _with_weights(index: Index, wanted: DataFrame) -> DataFrame:
     key = ["field", "term"]
     measured = wanted.join(index.fields, "field", "left")
     measured = materialize(measured.withColumn("idf", idf(F.col("df"), F.col("n_docs"))))
-    measured = broadcast_if_small(measured)
-    relevant = index.postings.drop("positions").join(measured, key, "left_semi")
+    postings, measured = index.postings_for(measured), broadcast_if_small(measured)
+    relevant = postings.drop("positions", "bucket").join(measured, key, "left_semi")
     weight = F.col("idf") * saturation(F.col("tf"), F.col("doc_len"), F.col("avg_len"))
     weighed = relevant.repartition(index.doc_id).join(measured, key)
     return weighed.withColumn("weight", F.when(F.col("term") == MATCH_ALL, 1.0).otherwise(weight))
@@ -82,9 +82,16 @@ def typed_words(queries: DataFrame) -> DataFrame:
     return query_terms(queries).withColumnRenamed("term", "typed")
 
 
-def fuzzy_expansions(index: Index, queries: DataFrame, max_expansions: int = 50) -> DataFrame:
-    """Per ``typed`` word of the queries and field, the closest indexed terms within reach."""
+def fuzzy_expansions(
+    index: Index, queries: DataFrame, max_expansions: int = 50, prefix_length: int = 0
+) -> DataFrame:
+    """Per ``typed`` word of the queries and field, the closest indexed terms within reach.
+
+    The first ``prefix_length`` characters must be as typed.
+    """
     near = near_terms(typed_words(queries), index.terms, allowed_edits("typed"))
+    if prefix_length:
+        near = near.where(F.substring("term", 1, prefix_length) == F.substring("typed", 1, prefix_length))
     return top_per_group(near, ["field", "typed"], closest_first(), max_expansions).drop("rank_no")
 
 

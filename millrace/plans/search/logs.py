@@ -43,7 +43,7 @@ def log_search(
 
     fields = ["log_id", "ts", "level", "service"]
     found = matching(in_scope, terms("message"), fields, queries)
-    newest = top_with_total(found, ["search_id"], [F.desc("ts"), F.desc("log_id")], size, "log_id")
+    newest = top_with_total(found, ["search_id"], [F.desc("ts"), F.desc("log_id")], size)
     return newest.select("search_id", "rank_no", *fields, "total_hits")
 
 

@@ -6,7 +6,7 @@ it they index just what they need.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import scoring
@@ -21,14 +21,15 @@ from millrace.operators.search import best_first, query_terms
 from millrace.operators.statistics import significant_terms
 from millrace.plans.search.inputs import field_terms, product_index, saved_queries
 from millrace.sources.catalog import read_table
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import broadcast_if_small, materialize
 from millrace.streaming.job import Job
 
 FIELD_BOOSTS = {"name": 3.0, "description": 2.0, "tags": 1.0}
+LEAST_EQUIPMENT = {"RAM": 16}
 
 
 def _best_hits(scored: DataFrame, size: int) -> DataFrame:
-    best = top_with_total(scored, ["search_id"], best_first("product_id"), size, "product_id")
+    best = top_with_total(scored, ["search_id"], best_first("product_id"), size)
     return best.select("search_id", "rank_no", "product_id", "score", "total_hits")
 
 
@@ -39,11 +40,12 @@ def search_index_build(
     table: str = "products",
     doc_id: str = "product_id",
     fields: Sequence[str] = ("name", "description", "brand", "tags"),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store a table's inverted index, and return its postings with their statistics."""
     job = Job(spark, data_dir, output)
     analysed = {field: field_terms(field) for field in fields}
-    index = store_index(job.read(table, spread=True), doc_id, analysed, job.output)
+    index = store_index(job.read(table, spread=True), doc_id, analysed, job.output, buckets)
     return index.postings.join(index.terms, ["field", "term"]).join(index.fields, "field").select(
         "field", "term", doc_id, "tf", "positions", "doc_len", "df", "n_docs", "avg_len"
     )
@@ -63,19 +65,24 @@ def bm25_search(
     weights = search.term_weights(descriptions, queries, fields, "required")
     hits = job.save("hits", _best_hits(search.summed_scores(weights, "product_id"), size))
     share = (F.col("weight") / F.col("score")).alias("share")
-    parts = weights.where(F.isnotnull("df")).join(hits, ["search_id", "product_id"])
+    # The optimizer moves this semi-join down to the postings, so only the winners are weighed again.
+    winners = weights.join(broadcast_if_small(hits.select("product_id")), "product_id", "left_semi")
+    parts = winners.where(F.isnotnull("df")).join(hits, ["search_id", "product_id"])
     explanations = parts.select("search_id", "product_id", "term", "tf", "df", "idf", share)
     job.table("explanations").overwrite(explanations)
     return hits
 
 
 def fuzzy_search(
-    spark: SparkSession, data_dir: str, index: str | None = None, size: int = 10
+    spark: SparkSession, data_dir: str, index: str | None = None, size: int = 10, prefix_length: int = 0
 ) -> DataFrame:
-    """Rank names for searches that may hold typing errors."""
+    """Rank names for searches that may hold typing errors.
+
+    The first ``prefix_length`` characters of a word must be right.
+    """
     names = product_index(spark, data_dir, ["name"], index)
     queries = saved_queries(spark, data_dir)
-    expansions = search.fuzzy_expansions(names, queries)
+    expansions = search.fuzzy_expansions(names, queries, prefix_length=prefix_length)
     return _best_hits(search.word_scores(names, queries, expansions, {"score": F.col("weight")}), size)
 
 
@@ -95,27 +102,39 @@ def multi_field_search(
     return best.select("search_id", "mode", "rank_no", "product_id", "score")
 
 
-def bool_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A compound search for well-equipped laptops that demotes refurbished ones."""
+def bool_search(
+    spark: SparkSession,
+    data_dir: str,
+    must: Sequence[str] = ("laptop", "notebook"),
+    should: Sequence[str] = ("ssd", "nvme"),
+    prices: Sequence[float] = (1_000_000, 3_000_000),
+    at_least: Mapping[str, float] = LEAST_EQUIPMENT,
+    demote: str = "refurbished",
+) -> DataFrame:
+    """A compound search, by default for well-equipped laptops, that demotes one category.
+
+    A hit is available, lies within ``prices``, has ``at_least`` the given attribute values and one of
+    the ``must`` words. It also has a discount or one of the ``should`` words in its description.
+    """
     products = read_table(spark, data_dir, "products", spread=True)
-    filters = [
-        in_range("price", gte=1_000_000, lte=3_000_000),
-        F.exists("attributes", lambda a: (a["name"] == "RAM") & (number(a["value"]) >= 16)),
-    ]
+
+    def equipped(name: str, least: float) -> Column:
+        return F.exists("attributes", lambda a: (a["name"] == name) & (number(a["value"]) >= least))
+
+    filters = [in_range("price", gte=prices[0], lte=prices[1]), *(equipped(*need) for need in at_least.items())]
     eligible = products.where(compound(filters, must_not=[~F.col("is_available")]))
 
-    laptop = ["laptop", "notebook"]
-    scored = search.with_text_scores(eligible, products, terms("name"), {"named": laptop})
-    clauses = {"described": laptop, "storage": ["ssd", "nvme"]}
+    scored = search.with_text_scores(eligible, products, terms("name"), {"named": must})
+    clauses = {"described": must, "preferred": should}
     scored = search.with_text_scores(scored, products, terms("description"), clauses)
     relevance = F.greatest(2 * F.col("named"), "described")
     discounted = F.isnotnull("discount_percentage")
-    should = [F.col("storage") > 0, discounted]
-    score = relevance + 2 * F.col("storage") + scoring.weight_if(discounted, 1.5)
-    return scored.where(compound([relevance > 0], should)).select(
+    extras = [F.col("preferred") > 0, discounted]
+    score = relevance + 2 * F.col("preferred") + scoring.weight_if(discounted, 1.5)
+    return scored.where(compound([relevance > 0], extras)).select(
         "product_id",
-        count_holding(should).alias("should_count"),
-        scoring.demoted(score, F.col("category") == "refurbished", 0.5).alias("score"),
+        count_holding(extras).alias("should_count"),
+        scoring.demoted(score, F.col("category") == demote, 0.5).alias("score"),
     )
 
 
@@ -125,8 +144,13 @@ def function_score_search(
     words: Sequence[str] = ("laptop",),
     seed: int = 10223,
     min_score: float = 5,
+    score_mode: str = "sum",
+    boost_mode: str = "multiply",
 ) -> DataFrame:
-    """Rescore name matches by a premium weight, price decay, popularity and a repeatable jitter."""
+    """Rescore name matches by a premium weight, price decay, popularity and a repeatable jitter.
+
+    ``score_mode`` combines these into a boost, and ``boost_mode`` that with the text score.
+    """
     products = read_table(spark, data_dir, "products")
     scored = search.with_text_scores(products, products, terms("name"), {"text_score": words})
     text_score = F.col("text_score")
@@ -136,8 +160,8 @@ def function_score_search(
         text_score * or_zero("sales_count") / 100,
         0.1 * scoring.seeded_random("product_id", seed),
     ]
-    hits = with_costly(scored.where(text_score > 0), "boost", scoring.combined_boost(parts, cap=10))
-    score = text_score * F.col("boost")
+    hits = with_costly(scored.where(text_score > 0), "boost", scoring.combined_boost(parts, score_mode, cap=10))
+    score = scoring.boosted(text_score, F.col("boost"), boost_mode)
     return hits.where(score >= min_score).select("product_id", text_score, "boost", score.alias("score"))
 
 

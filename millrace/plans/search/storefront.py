@@ -12,7 +12,7 @@ from millrace.functions.text import normalised
 from millrace.operators import search
 from millrace.operators.buckets import Facet, bands, facets
 from millrace.operators.index import MATCH_ALL, Index
-from millrace.operators.ranking import top_with_total
+from millrace.operators.ordered import row_count, row_number, running
 from millrace.plans.search.inputs import (
     NAME_PREFIXES,
     as_queries,
@@ -142,10 +142,13 @@ def product_search(
     hits = materialize(_scored_hits(_text_matches(fields, expansions, queries, boosts), products, queries))
     job.table("facets").overwrite(hit_facets(hits, queries))
 
-    order = [F.desc("sort_rating"), F.desc("sort_value"), "product_id"]
-    page_end = F.col("page_no") * page_size
-    ranked = top_with_total(hits, ["search_id"], order, page_end, "product_id")
-    on_page = ranked.where(F.col("rank_no") > page_end - page_size)
+    # Greatest first and nulls last, written as ascending values. A page may lie at any depth.
+    rating, value = F.col("sort_rating"), F.col("sort_value")
+    order = [rating.isNull(), 0 - rating, value.isNull(), F.bitwise_not(value), "product_id"]
+    ranked = running(hits, ["search_id"], order, stored=True, rank_no=row_number(), total_hits=row_count())
+    page_end, rank_no = F.col("page_no") * page_size, F.col("rank_no")
+    on_page = ranked.where(rank_no.between(page_end - page_size + 1, page_end))
+    on_page = on_page.withColumn("rank_no", rank_no.cast("int"))
     page = job.save("hits", on_page.select("search_id", "rank_no", "product_id", "score", "total_hits"))
 
     matched = expansions.join(search.typed_words(queries), "typed").groupBy("search_id")

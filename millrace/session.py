@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# A filter on up to this many values skips the Parquet pages that hold none of them.
+PUSHED_VALUES = 128
+
 REQUIRED_SETTINGS = {
     # Days, hours and unzoned times are all UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +16,7 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Unlike the default encoding this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
     # The JVM's case mappings are faster than ICU's, which also take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Split a join's hot keys even where an aggregate behind it then needs a shuffle of its own.

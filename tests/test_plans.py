@@ -1,14 +1,19 @@
 """Properties of physical plans that matter only at scale."""
 
 import inspect
+import re
 
 import pytest
 
 from millrace.__main__ import find_jobs
+from millrace.operators.logs import with_location
 from millrace.plans.logs.reports import service_report
 from millrace.plans.orders.lifecycle import refunds_due
 from millrace.plans.search.logs import log_search
-from tests.support import data_dir, physical_plan
+from millrace.plans.search.ranking import fuzzy_search, search_index_build
+from millrace.plans.search.sql import FUZZY_HITS
+from millrace.sources.catalog import read_table
+from tests.support import assert_matches_sql, assert_rows, data_dir, frame, land, physical_plan
 
 # The jobs that only read; those with an index are left out because building it takes time.
 READING_JOBS = [
@@ -36,3 +41,21 @@ def test_reports_read_only_their_fields_and_limit_groups_before_the_shuffle(spar
     plan = physical_plan(service_report(spark, data_dir("sf0.001")))
     assert "struct<ts:timestamp,service:string,http:struct<status_code:smallint,response_time" in plan
     assert "row_number(), 20, Partial" in plan
+
+
+def test_a_search_reads_only_its_buckets_and_limits_hits_before_the_shuffle(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    search_index_build(spark, folder, tmp_path, fields=["name", "brand"], buckets=16)
+    hits = fuzzy_search(spark, folder, str(tmp_path))
+    plan = physical_plan(hits)
+    assert re.search(r"PartitionFilters: .*field#\d+ = name.*bucket#\d+ IN", plan)
+    assert "row_number(), 10, Partial" in plan
+    assert_matches_sql(hits, FUZZY_HITS, folder)
+
+
+def test_a_small_file_of_very_wide_ranges_is_not_broadcast(spark, tmp_path):
+    wide = [(at, at << 24, 2**32 - 1, f"country {at}") for at in range(5)]
+    ranges = read_table(spark, land(tmp_path, "ip_ranges", wide), "ip_ranges")
+    located = with_location(frame(spark, "ip string", [("2.0.0.1",), ("9.9.9.9",), ("x",)]), "ip", ranges)
+    assert "Broadcast" not in physical_plan(located)
+    assert_rows(located.select("ip", "country"), [("2.0.0.1", "country 2"), ("9.9.9.9", "country 4"), ("x", None)])
