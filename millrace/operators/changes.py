@@ -107,7 +107,11 @@ def check_versions(
     elif mode == "match":
         steps = F.try_subtract(version, start)
         guards = {"change": F.lit(1).cast("long"), "at_least": steps, "at_most": steps}
-        decided = guarded_sum(writes.join(current, key, "left").withColumns(guards), key, order)
+        # Of writers that race for a version, the first usually wins.
+        firsts = writes.groupBy(key, "version").agg(F.min(F.struct(*order)).alias("_first"))
+        likely = holds((F.struct(*order) == F.col("_first")) & (steps >= 0))
+        racing = writes.join(firsts, [key, "version"], "left").join(current, key, "left")
+        decided = guarded_sum(racing.withColumns(guards), key, order, likely)
         after = start + F.col("total")
     else:
         raise ValueError(f"unknown version mode: {mode}")

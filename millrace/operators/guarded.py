@@ -1,19 +1,21 @@
 """A running total in which each change applies only if the total so far allows it.
 
 Withdrawals that need funds and writes that need a version are of this kind. A refusal alters
-every later decision, so no window function can express it. The rows are cut into slices that are
-folded in parallel on guesses about the other slices, and slices whose guesses prove wrong are
-folded again. The earliest wrong guess is put right in every pass, so the result is exactly that
-of applying all rows one by one.
+every later decision, so no window function can express it. A running sum first checks a guess, by
+default that every row applies, and that settles most keys. Only where the guess fails are rows folded
+one by one: a key at a time, or a slice of a hot key on a guess about the slices before it. The
+earliest wrong guess is put right in every pass, so the result is that of applying all rows in order.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import holds
+from millrace.operators import ordered
 from millrace.operators.ordered import MAX_SLICES, SLICES_PER_TASK, slice_hot_keys, task_count, tasks_worth
 from millrace.sources.scratch import materialize
 
@@ -23,62 +25,64 @@ Openings = dict[tuple[int, object], int]
 _INPUTS = ("change", "at_least", "at_most", "link", "follows", "applied")
 
 
-def guarded_sum(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def guarded_sum(df: DataFrame, key: str, order: Sequence[str], guess: Column | bool = True) -> DataFrame:
     """Add ``applied`` and ``total``, the key's total after the row. Totals start at 0.
 
     ``change`` applies if the total before it is within ``at_least`` and ``at_most``, where null
     or an absent column is no limit. Two rows, of any keys, may share a ``link`` and a place in
-    ``order``: the one with ``follows`` true then applies exactly if the other does.
+    ``order``: the one with ``follows`` true then applies exactly if the other does. ``guess`` says
+    which rows are likely to apply, alike for linked rows; it affects only the speed.
     """
-    linked = "link" in df.columns
     unset = {"at_least": "bigint", "at_most": "bigint", "link": "string", "follows": "boolean"}
     start = {name: F.lit(None).cast(kind) for name, kind in unset.items() if name not in df.columns}
-    rows = df.withColumns(start | {"applied": F.lit(True), "total": F.lit(0).cast("bigint")})
-    if tasks_worth(rows) > 1:
-        rows = materialize(rows)
+    rows = df.withColumns(start | {"applied": F.lit(guess), "total": F.lit(0).cast("bigint")})
+    if tasks_worth(rows) == 1:
+        return _fold(rows.withColumn("_slice", F.lit(-1)), key, order, {}).select(*df.columns, "applied", "total")
+
+    rows = materialize(ordered.running(rows, [key], [*order, holds(F.col("follows"))], total=ordered.total(_moved())))
     parts = min(tasks_worth(rows), task_count(df.sparkSession), MAX_SLICES)
     # Each slice of a hot key can cost a pass, so they are few and large.
-    hot = slice_hot_keys(rows, [key], order, max(parts, SLICES_PER_TASK)) if parts > 1 else None
+    hot = slice_hot_keys(rows, [key], order, max(parts, SLICES_PER_TASK))
     # Hot keys have slices of their own, numbered from 0; the others share slices below 0.
     shared = (-1 - F.pmod(F.xxhash64(key), F.lit(parts))).cast("int")
-    if hot is not None:
-        sliced = hot.withColumn("_slice", F.coalesce("_slice", shared))
-        folded = _fold_until_stable(sliced, key, order, linked)
-    elif linked and parts > 1:
-        folded = _fold_until_stable(rows.withColumn("_slice", shared), key, order, linked)
-    else:
-        folded = _fold(rows.withColumn("_slice", shared), key, order, {})
-    return folded.select(*df.columns, "applied", "total")
+    sliced = (hot or rows).withColumn("_slice", F.coalesce("_slice", shared) if hot else shared)
+    # A unit is what can be folded alone: a key, or a slice of a hot one.
+    units = sliced.withColumn("_unit", F.xxhash64(key, "_slice"))
+    return _fold_until_stable(units, key, order, "link" in df.columns).select(*df.columns, "applied", "total")
 
 
-def _fold_until_stable(rows: DataFrame, key: str, order: Sequence[str], linked: bool) -> DataFrame:
-    openings: Openings = {}
-    settled: list[DataFrame] = []
-    while True:
-        settled.append(materialize(_fold(rows, key, order, openings)))
-        current = reduce(DataFrame.unionByName, settled)
-        guessed, openings = openings, _next_openings(current, key, openings)
-        wrong = {at for (at, name), total in openings.items() if guessed.get((at, name), 0) != total}
-        if linked:
-            verdicts = materialize(_misjudged_links(current))
-            wrong |= {row[0] for row in verdicts.select("_slice").distinct().collect()}
-        if not wrong:
-            return current
-        redo = F.col("_slice").isin(sorted(wrong))
-        settled = [part.where(~redo) for part in settled]
-        rows = current.where(redo)
+def _moved() -> Column:
+    return F.when(F.col("applied"), F.col("change")).otherwise(0)
+
+
+def _fold_until_stable(hoped: DataFrame, key: str, order: Sequence[str], linked: bool) -> DataFrame:
+    """Correct rows whose ``applied`` and ``total`` follow from the guess."""
+    current = hoped
+    before = F.col("total") - _moved()
+    refused = holds(before < F.col("at_least")) | holds(before > F.col("at_most"))
+    wrong = hoped.where(~holds(F.col("follows")) & (refused == F.col("applied"))).select("_unit")
+
+    openings, refolded, verdicts = _next_openings(hoped, key, None), hoped.limit(0), None
+    while not (wrong := materialize(wrong.distinct())).isEmpty():
+        redo = current.join(wrong, "_unit", "left_semi")
+        folded = _fold(redo if verdicts is None else _with_verdicts(redo, verdicts), key, order, openings)
+        refolded = materialize(folded.unionByName(refolded.join(wrong, "_unit", "left_anti")))
+        current = hoped.join(refolded.select("_unit").distinct(), "_unit", "left_anti").unionByName(refolded)
+
+        guessed, openings = openings, _next_openings(current, key, openings) if openings else {}
+        shifted = sorted({at for at, name in openings if guessed[at, name] != openings[at, name]})
+        wrong = hoped.where(F.col("_slice").isin(shifted)).select("_unit")
         if linked:
-            rows = _with_verdicts(rows, verdicts)
+            verdicts = materialize(_misjudged_links(refolded, current))
+            wrong = wrong.union(verdicts.select("_unit"))
+    return current
 
 
-def _misjudged_links(rows: DataFrame) -> DataFrame:
-    follows = F.col("follows")
-    links = rows.where(F.isnotnull("link")).groupBy("link").agg(
-        F.max(F.when(~follows, F.col("applied"))).alias("verdict"),
-        F.max(F.when(follows, F.col("applied"))).alias("guess"),
-        F.max(F.when(follows, F.col("_slice"))).alias("_slice"),
-    )
-    return links.where(F.col("verdict") != F.col("guess"))
+def _misjudged_links(refolded: DataFrame, rows: DataFrame) -> DataFrame:
+    """The followers that disagree with the ``verdict`` on a refolded row."""
+    verdicts = refolded.where(~holds(F.col("follows"))).select("link", F.col("applied").alias("verdict"))
+    followers = rows.where("follows").select("link", "_unit", "applied").join(verdicts, "link")
+    return followers.where(F.col("applied") != F.col("verdict")).drop("applied")
 
 
 def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -88,11 +92,11 @@ def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.where(~follows).unionByName(corrected)
 
 
-def _next_openings(rows: DataFrame, key: str, guessed: Openings) -> Openings:
+def _next_openings(rows: DataFrame, key: str, guessed: Openings | None) -> Openings:
     """Chain the slices of each hot key. One row per slice is collected."""
     verdict = F.when(F.isnotnull("at_least") | F.isnotnull("at_most"), F.col("applied"))
     summaries = rows.where(F.col("_slice") >= 0).groupBy("_slice", key).agg(
-        F.sum(F.when(F.col("applied"), F.col("change")).otherwise(0)),
+        F.sum(_moved()),
         F.min(verdict) != F.max(verdict),
     )
     openings: Openings = {}
@@ -101,13 +105,13 @@ def _next_openings(rows: DataFrame, key: str, guessed: Openings) -> Openings:
         openings[at, name] = closing.get(name, 0)
         # A total that keeps meeting its limit tends to forget where it started, so the better
         # guess is that such a slice closes where it did before.
-        closing[name] = net + (guessed.get((at, name), 0) if near_limit else openings[at, name])
+        closing[name] = net + (guessed[at, name] if guessed and near_limit else openings[at, name])
     return openings
 
 
 def _fold(rows: DataFrame, key: str, order: Sequence[str], openings: Openings) -> DataFrame:
-    ordered = rows.repartition("_slice").sortWithinPartitions("_slice", *order, "follows")
-    return ordered.mapInArrow(partial(_fold_batches, key=key, openings=openings), rows.schema)
+    slices = rows.repartition("_slice").sortWithinPartitions("_slice", *order, "follows")
+    return slices.mapInArrow(partial(_fold_batches, key=key, openings=openings), rows.schema)
 
 
 def _fold_batches(

@@ -91,9 +91,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def tasks_worth(df: DataFrame) -> int:
+def tasks_worth(df: DataFrame, hot_rows: int | None = None) -> int:
     """About how many tasks the files that a frame reads are worth. Runs no job."""
-    return 1 + input_bytes(df) // (hot_key_rows(df.sparkSession) * _ASSUMED_ROW_BYTES)
+    return 1 + input_bytes(df) // ((hot_rows or hot_key_rows(df.sparkSession)) * _ASSUMED_ROW_BYTES)
 
 
 def _tuple(columns: Sequence[ColumnLike]) -> Column:
@@ -101,9 +101,9 @@ def _tuple(columns: Sequence[ColumnLike]) -> Column:
     return F.struct(*(part.alias(f"c{at}") for at, part in enumerate(parts)))
 
 
-def _cut_points(places: DataFrame, at_most: int) -> dict[int, list[str]]:
+def _cut_points(places: DataFrame, at_most: int, hot_rows: int) -> dict[int, list[str]]:
     """For each hot key's hash, evenly spaced values of ``place`` as JSON, from a sample by hash."""
-    rows, hot_rows = places.count(), hot_key_rows(places.sparkSession)
+    rows = places.count()
     if rows <= hot_rows:
         return {}
     spacing = _SAMPLES_PER_SLICE
@@ -117,7 +117,7 @@ def _cut_points(places: DataFrame, at_most: int) -> dict[int, list[str]]:
 
 
 def slice_hot_keys(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], at_most: int
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], at_most: int, hot_rows: int | None = None
 ) -> DataFrame | None:
     """Add ``_slice``, which rises with the order in hot keys and is null in all others.
 
@@ -127,7 +127,7 @@ def slice_hot_keys(
     key = F.xxhash64(F.lit(0), *by)
     place = _tuple([key, *order])
     places = df.select(place.alias("place"), F.xxhash64(*by, *order).alias("draw"))
-    cuts = _cut_points(places, at_most)
+    cuts = _cut_points(places, at_most, hot_rows or hot_key_rows(df.sparkSession))
     if not cuts:
         return None
     texts = list(chain.from_iterable(cuts.values()))
@@ -149,12 +149,13 @@ def running(
     by: Sequence[str],
     order: Sequence[ColumnLike],
     stored: bool = False,
+    hot_rows: int | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """Add running aggregates per key. ``order`` ascends and must be unique within a key.
 
     A large input is materialized first, because it is read several times; pass ``stored`` if it
-    is a plain read of a table already.
+    is a plain read of a table already. ``hot_rows`` stands in for the session's ``HOT_KEY_ROWS``.
     """
 
     def scans(*partition: str) -> dict[str, Column]:
@@ -166,10 +167,10 @@ def running(
             for name, spec in aggregates.items()
         }
 
-    if not stored and tasks_worth(df) > 1:
+    if not stored and tasks_worth(df, hot_rows) > 1:
         df = materialize(df)
     at_most = SLICES_PER_TASK * task_count(df.sparkSession)
-    rows = slice_hot_keys(df, by, order, at_most) if tasks_worth(df) > 1 else None
+    rows = slice_hot_keys(df, by, order, at_most, hot_rows) if tasks_worth(df, hot_rows) > 1 else None
     if rows is None:
         return df.withColumns(scans(*by))
 
