@@ -1,11 +1,13 @@
 """Finding out what raw logs contain, before any schema is fixed for them."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.logs import delimited, with_fields
+from millrace.operators.custom import flat_map
 from millrace.operators.mappings import Template, infer_mapping, mapped_type
 from millrace.sources.catalog import read_table
 
@@ -16,6 +18,7 @@ TEMPLATES = (
     Template("*_ko", "*", "korean_text"),
 )
 SERVER_LINE = delimited(["time", "level", "component", "node", "text"], ["[", "][", "][", "] [", "] "])
+STACK_FRAME = re.compile(r"^\tat ([^(\n]+)\(", re.MULTILINE)
 
 
 def _lines(spark: SparkSession, data_dir: str, *log_types: str) -> DataFrame:
@@ -41,3 +44,20 @@ def noisy_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(level.isin("WARN", "ERROR")).alias("problem_count"),
         F.sum(F.octet_length("line")).alias("line_bytes"),
     )
+
+
+def _calls(stack_trace: str) -> Iterator[tuple[str, int]]:
+    """Each method in a stack trace once, with the depth of its innermost frame, from 0."""
+    depths: dict[str, int] = {}
+    for depth, method in enumerate(STACK_FRAME.findall(stack_trace)):
+        depths.setdefault(method, depth)
+    yield from depths.items()
+
+
+def failing_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and method, how many stack traces pass through it, and how many begin there."""
+    logs = read_table(spark, data_dir, "service_logs").where(F.isnotnull("error.stack_trace"))
+    traces = logs.groupBy("service", "error.stack_trace").count()
+    calls = flat_map(traces, _calls, "method string, depth int", "stack_trace")
+    thrown = F.when(F.col("depth") == 0, F.col("count")).otherwise(0)
+    return calls.groupBy("service", "method").agg(F.sum("count").alias("traces"), F.sum(thrown).alias("thrown"))

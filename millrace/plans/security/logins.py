@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero
 from millrace.functions.times import HOUR, MINUTE, window_start
+from millrace.operators.custom import Fold, fold_by_key
 from millrace.operators.joins import with_overall
 from millrace.plans.shop import distinct_events
 from millrace.sources.catalog import read_table
@@ -77,3 +78,29 @@ def odd_hour_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = with_overall(logins, hours, by_hour=by_hour, all_logins=F.sum("count"))
     share = (F.col("by_hour")[hour] + 1) / (F.col("all_logins") + 24)
     return compared.select(*logins.columns, share.alias("hour_share"), (-F.ln(share)).alias("score"))
+
+
+def _one_attempt(event: dict) -> dict:
+    failed = int(event["event_type"] == "authentication_failed")
+    return {"attempts": 1, "first_streak": failed, "longest_streak": failed, "current_streak": failed}
+
+
+def _join_attempts(earlier: dict, later: dict) -> dict:
+    """The streak that ends the earlier stretch of attempts goes on into the later one."""
+    bridge = earlier["current_streak"] + later["first_streak"]
+    return {
+        "attempts": earlier["attempts"] + later["attempts"],
+        "first_streak": bridge if earlier["first_streak"] == earlier["attempts"] else earlier["first_streak"],
+        "longest_streak": max(earlier["longest_streak"], bridge, later["longest_streak"]),
+        "current_streak": bridge if later["first_streak"] == later["attempts"] else later["current_streak"],
+    }
+
+
+def login_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest and current run of failed logins, for a lockout policy."""
+    events = read_table(spark, data_dir, "user_events").where(F.isnotnull("user_id"))
+    attempts = events.where(F.col("event_type").isin("login", "authentication_failed"))
+    schema = "attempts bigint, first_streak bigint, longest_streak bigint, current_streak bigint"
+    streaks = Fold(schema, _one_attempt, _join_attempts)
+    rows = distinct_events(attempts, "user_id", "ts", "event_type")
+    return fold_by_key(rows, ["user_id"], ["ts", "event_id"], streaks).drop("first_streak")

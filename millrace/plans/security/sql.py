@@ -66,3 +66,15 @@ findings AS (
 SELECT row_number() OVER (ORDER BY round(score, 9) DESC, bucket_start, user_id, detector)
     AS rank_no, *
 FROM findings WHERE score > -log10(0.05::DOUBLE)"""
+
+FAILURE_STREAKS = f"""
+WITH attempts AS (
+    SELECT user_id, event_type,
+        count(*) FILTER (event_type = 'login') OVER (PARTITION BY user_id ORDER BY ts, event_id) AS logins
+    FROM {EVENTS} WHERE event_type IN ('login', 'authentication_failed') AND user_id IS NOT NULL),
+streaks AS (
+    SELECT user_id, logins, count(*) AS attempts, count(*) FILTER (event_type <> 'login') AS failures
+    FROM attempts GROUP BY ALL)
+SELECT user_id, sum(attempts)::BIGINT AS attempts, max(failures) AS longest_streak,
+    arg_max(failures, logins) AS current_streak
+FROM streaks GROUP BY user_id"""

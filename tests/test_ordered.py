@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import ordered
+from millrace.operators import guarded, ordered
+from millrace.operators.changes import check_versions
+from millrace.operators.custom import Fold, flat_map, fold_by_key
 from millrace.operators.guarded import guarded_sum
 from millrace.operators.ranking import after_cursor, page, top_with_total
 from tests.support import assert_rows, frame, utc
@@ -86,9 +88,58 @@ def test_guarded_sums_with_linked_rows_equal_one_by_one_processing(session):
     assert not all(row[-2] for row in expected)
 
 
+@pytest.fixture
+def folded_keys(monkeypatch):
+    """The keys that each pass of a guarded sum folds row by row."""
+    passes, fold = [], guarded._fold
+
+    def watched(rows, key, *others):
+        passes.append({row[0] for row in rows.select(key).distinct().collect()})
+        return fold(rows, key, *others)
+
+    monkeypatch.setattr(guarded, "_fold", watched)
+    return passes
+
+
+@pytest.mark.parametrize("partitions", [8, 64])
+def test_writes_in_turn_on_a_hot_key_need_no_fold_even_if_resent(spark, folded_keys, partitions):
+    session = spark.newSession()
+    session.conf.set(ordered.HOT_KEY_ROWS, "10")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    writes = session.range(20_000).selectExpr("'hot' AS key", "id", "id div 2 AS version")
+    current = frame(session, "key string, current_version bigint", [])
+    decided = check_versions(current, writes, "key", ["id"], "match")
+    assert decided.where("applied = (id % 2 = 0) AND version_after = version + 1").count() == 20_000
+    assert folded_keys == []
+
+
+def test_a_chain_of_refusals_refolds_only_its_own_accounts(slicing_spark, folded_keys):
+    rows = [(f"other {place % 50}", place, 5, None, None, None) for place in range(10, 500)]
+    for place, (payer, payee) in enumerate(["ab", "bc"]):
+        rows += [(payer, place, -5, 5, str(place), False), (payee, place, 5, None, str(place), True)]
+    schema = "account string, place int, change bigint, at_least bigint, link string, follows boolean"
+    settled = guarded_sum(frame(slicing_spark, schema, rows), "account", ["place"])
+    assert_rows(settled.where("NOT applied").select("account", "total"), [(name, 0) for name in "abbc"])
+    assert folded_keys == [{"a"}, {"b"}, {"c"}]
+
+
+def test_a_callers_fold_sees_each_key_in_order(session):
+    rows, expected = _skewed_rows(900), defaultdict(str)
+    for key, place, _ in rows:
+        expected[key] += f"{place},"
+    trail = Fold("seen string", lambda row: {"seen": f"{row['place']},"}, lambda a, b: {"seen": a["seen"] + b["seen"]})
+    df = frame(session, "key string, place int, value int", rows[::-1])
+    assert_rows(fold_by_key(df, ["key"], ["place"], trail), list(expected.items()))
+
+
+def test_a_callers_function_turns_a_row_into_any_number(spark):
+    counted = flat_map(spark.range(3), lambda n: ((at, "x" * at) for at in range(n)), "at int, text string", "id")
+    assert_rows(counted, [(1, 0, ""), (2, 0, ""), (2, 1, "x")])
+
+
 def test_top_lists_count_the_whole_group(spark):
     hits = spark.range(1000).withColumn("search", F.col("id") % 10 == 0)
-    best = top_with_total(hits, ["search"], [F.desc("id")], 2, "id")
+    best = top_with_total(hits, ["search"], [F.desc("id")], 2)
     assert_rows(best, [(999, False, 1, 900), (998, False, 2, 900), (990, True, 1, 100), (980, True, 2, 100)])
 
 

@@ -58,18 +58,3 @@ def test_streams_pair_up_and_report_rows_without_a_partner(job):
     land(job.data_dir, "user_events", events(("clock", "x", FAR_AHEAD)))
     land(job.data_dir, "order_stream", orders(("u", "p", 1.0, -200), ("clock", "p", 1.0, FAR_AHEAD)))
     assert_rows(run(), [("u", after(0), after(-200)), ("v", after(0), None)])
-
-
-def test_a_custom_fold_keeps_its_state(job):
-    def multiply(state, rows):
-        return (state[0] * float(rows.price.prod()),)
-
-    emitted = []
-    for prices in ([2.0, 3.0], [7.0]):
-        land(job.data_dir, "order_stream", orders(*(("u", "p", price, 0) for price in prices)))
-        stream = job.stream("order_stream").select("user_id", "price")
-        folded = watermarked.fold_by_key(stream, ["user_id"], "product double", (1.0,), multiply)
-        writer = folded.writeStream.foreachBatch(lambda batch, _: emitted.extend(batch.collect()))
-        query = writer.outputMode("update").trigger(availableNow=True).start(checkpointLocation=job.progress)
-        query.awaitTermination()
-    assert emitted == [("u", 6.0), ("u", 42.0)]
