@@ -108,29 +108,17 @@ def payload_error(payload: Column) -> Column:
     return first_match(problems)
 
 
-def with_attempts(records: DataFrame, process: Callable[[Column], Column], limit: int) -> DataFrame:
-    """Add ``attempts`` and the last ``error``, trying each payload again while it fails."""
-    tried = with_costly(records, "error", process(F.col("payload"))).withColumn("attempts", F.lit(1))
-    failing = F.isnotnull("error")
-    for _ in range(limit - 1):
-        pending = with_costly(tried, "_pending", F.when(failing, F.col("payload")))
-        retried = with_costly(pending, "_outcome", F.when(failing, process(F.col("_pending"))))
-        again = {"attempts": F.col("attempts") + failing.cast("int"), "error": F.col("_outcome")}
-        tried = retried.withColumns(again).drop("_pending", "_outcome")
-    return tried
-
-
 def dead_letters(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     progress: str | None = None,
     process: Callable[[Column], Column] = payload_error,
-    max_attempts: int = 3,
 ) -> DataFrame:
-    """Pass messages on, and divert those that keep failing with their origin and error.
+    """Pass messages on, and divert those that fail with their origin and error.
 
-    ``process`` maps a payload to an error, or to null on success.
+    ``process`` maps a payload to an error, or to null on success. An expression gives the same
+    answer every time, so a message is tried once.
     """
     job = Job(spark, data_dir, output, progress)
     dead = F.isnotnull("error")
@@ -142,7 +130,7 @@ def dead_letters(
     messages = job.table("messages", RECORD, ["destination"])
 
     def sort_out(records: DataFrame) -> DataFrame:
-        return with_attempts(records, process, max_attempts).withColumns(routing)
+        return with_costly(records, "error", process(F.col("payload"))).withColumns(routing)
 
     job.run(job.stream("topic_records"), append_new(messages, sort_out))
     return messages.read().where(F.col("destination") == "dead-letters").select(

@@ -102,11 +102,11 @@ def test_callers_bring_their_own_rules_and_enrichment(spark, tmp_path):
     assert_rows(stored(spark, tmp_path, "counts"), [(2, 1)])
 
 
-def test_failing_messages_are_given_up_after_three_attempts_and_others_pass(spark, tmp_path):
+def test_failing_messages_are_diverted_with_their_error_and_others_pass(spark, tmp_path):
     data = land(tmp_path / "data", "topic_records", records("t", ("good", "{}"), ("bad", "{")))
     dead_letters(spark, data, tmp_path)
-    messages = stored(spark, tmp_path, "messages").select("record_key", "destination", "attempts")
-    assert_rows(messages, [("good", "passed", 1), ("bad", "dead-letters", 3)])
+    messages = stored(spark, tmp_path, "messages").select("record_key", "destination", "error")
+    assert_rows(messages, [("good", "passed", None), ("bad", "dead-letters", "bad_json")])
 
 
 def test_stored_notifications_outlive_their_events(spark, tmp_path):
