@@ -13,6 +13,7 @@ from millrace.operators.ordered import highest, latest, running
 # What identifies a series. The hash sorts quickly, and it keeps apart label sets that read
 # alike because a value holds a comma.
 SERIES = ["series_hash", "metric", "series"]
+RUN = "struct<pending_since timestamp, fired_at timestamp>"
 
 _RANGES_PER_BLOCK = 6
 _SEPARATOR = "\x1f"
@@ -164,21 +165,34 @@ def drop_labels(samples: DataFrame, pattern: str) -> DataFrame:
     return samples.withColumn("labels", kept)
 
 
-def sustained_runs(samples: DataFrame, condition: Column, period: Column, max_gap: int) -> DataFrame:
-    """The runs of an identified series' samples that meet a condition for ``period`` seconds.
+def run_states(samples: DataFrame, condition: Column, period: Column, max_gap: int) -> DataFrame:
+    """Follow the runs of an identified series' samples that meet a condition, instant by instant.
 
-    A pause of over ``max_gap`` seconds breaks a run. Gives ``pending_since``, ``fired_at``, and
-    ``resolved_at`` if the sample that ends the run comes in time.
+    Gives each instant ``met`` and ``run``, of type ``RUN``: when the run that it continues or ends
+    began, and when that had lasted ``period`` seconds. A pause of over ``max_gap`` seconds breaks a
+    run. ``carried`` is the known ``run`` of a series' first sample, or null.
     """
     key, ts, met = _series_columns(samples), F.col("ts"), F.col("met")
     checked = one_per_instant(samples).select(*key, "ts", holds(condition).alias("met"))
+    key.remove("carried")
     linked = running(checked, key, ["ts"], previous=latest(F.struct("ts", "met"), inclusive=False))
     follows_run = holds(F.col("previous.met") & (ts <= shifted("previous.ts", max_gap)))
-    members = linked.where(met | follows_run)
-    runs = running(members, key, ["ts"], pending_since=highest(F.when(~follows_run, ts)))
-    lasted = F.unix_micros(ts) - F.unix_micros("pending_since") >= period.cast("long") * MICROS
-    summary = runs.groupBy(*key, "pending_since").agg(
-        F.min(F.when(met & lasted, ts)).alias("fired_at"),
-        F.min(F.when(~met, ts)).alias("resolved_at"),
-    )
-    return summary.where(F.isnotnull("fired_at"))
+    resumed = F.when(F.isnull("previous"), F.col("carried.pending_since"))
+    opens = F.coalesce(resumed, F.when(met & ~follows_run, ts))
+    runs = running(linked, key, ["ts"], opened=highest(opens))
+
+    since = F.when(follows_run | opens.isNotNull(), F.col("opened"))
+    lasted = met & (F.unix_micros(ts) - F.unix_micros(since) >= period.cast("long") * MICROS)
+    fires = F.coalesce(F.when(resumed.isNotNull(), F.col("carried.fired_at")), F.when(lasted, ts))
+    # Of the latest run that has fired, the earliest firing.
+    firing = F.when(fires.isNotNull(), F.struct(since.alias("since"), -F.unix_micros(fires), fires.alias("at")))
+    fired_at = F.when(F.col("fired.since") == since, F.col("fired.at"))
+    run = F.struct(since.alias("pending_since"), fired_at.alias("fired_at")).alias("run")
+    return running(runs, key, ["ts"], fired=highest(firing)).select(*key, "ts", "met", run)
+
+
+def fired_runs(states: DataFrame) -> DataFrame:
+    """From ``run_states``, a row per run that has fired, with ``resolved_at`` if it has ended in time."""
+    fired = states.where(F.isnotnull("run.fired_at"))
+    runs = fired.groupBy(*states.drop("ts", "met", "run").columns, "run.pending_since", "run.fired_at")
+    return runs.agg(F.min(F.when(~F.col("met"), F.col("ts"))).alias("resolved_at"))

@@ -1,13 +1,13 @@
 """Exact percentiles, extended and pairwise statistics, and significant terms."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnLike, any_of, as_column, or_zero
 from millrace.operators.joins import with_overall
-from millrace.operators.ordered import Running, overall, running, total
+from millrace.operators.ordered import overall, running, total
 from millrace.sources.scratch import broadcast_if_small, materialize
 
 # Bands divide the natural logarithm of a value's size, which for a double is above -746.
@@ -16,11 +16,6 @@ _SMALLEST_EXPONENT = -746
 _SUMMARY = {"min": F.min, "max": F.max, "sum": F.sum}
 
 
-def _ranked_values(df: DataFrame, by: Sequence[str], value: str, **more: Running) -> DataFrame:
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).count()
-    return running(counts, by, [value], so_far=total("count"), **more)
-
-
 def _nearest_ranks(value: str, so_far: Column, percents: Mapping[str, int]) -> list[Column]:
     return [
         F.min(F.when(so_far * 100 >= F.col("rows") * percent, F.col(value))).alias(name)
@@ -36,25 +31,43 @@ def percentiles(
     Spark's own exact percentiles hold all values of a group in one task's memory. Ranking the
     distinct values slice by slice does not, so a group may be of any size.
     """
-    ranked = _ranked_values(df, by, value, rows=overall(F.sum, "count"))
+    counts = df.where(F.isnotnull(value)).groupBy(*by, value).count()
+    ranked = running(counts, by, [value], so_far=total("count"), rows=overall(F.sum, "count"))
     return ranked.groupBy(*by).agg(*_nearest_ranks(value, F.col("so_far"), percents))
 
 
-def describe_large_groups(
-    df: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]
+def band_of(value: str) -> Column:
+    """The number of a finite value's band. Bands are a few percent wide and rise with the values."""
+    size = F.floor(F.ln(F.abs(value)) * _BANDS_PER_E) - _SMALLEST_EXPONENT * _BANDS_PER_E
+    return or_zero(F.signum(value) * size).cast("int").alias("band")
+
+
+def band_shares(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Rows for ``merge_bands``, from values with their ``band`` and ``count``."""
+    number = F.col(value)
+    figures = {"in_band": F.col("count"), "min": number, "max": number, "sum": number * F.col("count")}
+    return values.select(*by, "band", *(figure.alias(name) for name, figure in figures.items()))
+
+
+def merge_bands(bands: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One summary per key and band. Accepts its own output."""
+    summaries = (pick(name).alias(name) for name, pick in _SUMMARY.items())
+    return bands.groupBy(*by, "band").agg(F.sum("in_band").alias("in_band"), *summaries)
+
+
+def describe_bands(
+    bands: DataFrame,
+    values_in: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
 ) -> DataFrame:
-    """``rows``, ``min``, ``max``, ``sum`` and exact ``percentiles`` of finite values per key.
+    """``rows``, ``min``, ``max``, ``sum`` and exact ``percentiles`` per key, from ``merge_bands``.
 
-    A first pass counts the values in bands a few percent wide, which shows the band of each
-    percentile. A second pass ranks only the values in those bands, so few rows are shuffled.
-    The input is read twice, and its keys must not be null.
+    The summaries show the band of each percentile, so only the values in those bands are ranked.
+    ``values_in`` gets their keys and bands, and returns at least these values, with ``band`` and
+    ``count``. Keys must not be null.
     """
-    number = F.col(value)
-    size = F.floor(F.ln(F.abs(number)) * _BANDS_PER_E) - _SMALLEST_EXPONENT * _BANDS_PER_E
-    banded = df.where(number.isNotNull()).withColumn("band", or_zero(F.signum(number) * size))
-    bands = banded.groupBy(*by, "band").agg(
-        F.count("*").alias("in_band"), *(pick(number).alias(name) for name, pick in _SUMMARY.items())
-    )
     group = Window.partitionBy(*by)
     placed = bands.withColumns(
         {name: pick(name).over(group) for name, pick in _SUMMARY.items()}
@@ -66,7 +79,9 @@ def describe_large_groups(
     decisive = broadcast_if_small(materialize(placed.where(any_of(inside))))
 
     key = [*by, "band"]
-    ranked = _ranked_values(banded.join(decisive, key, "left_semi"), key, value).join(decisive, key)
+    values = values_in(decisive).join(decisive, key, "left_semi")
+    counts = values.groupBy(*key, value).agg(F.sum("count").alias("count"))
+    ranked = running(counts, key, [value], so_far=total("count")).join(decisive, key)
     ranks = _nearest_ranks(value, F.col("below") + F.col("so_far"), percents)
     return ranked.groupBy(*by).agg(*(F.max(name).alias(name) for name in ("rows", *_SUMMARY)), *ranks)
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import or_zero, translate_values
 from millrace.operators.changes import first_by_key, last_where, latest_by_key
 from millrace.operators.ordered import latest, row_number, running, total
-from millrace.operators.ranking import top
 from millrace.operators.views import union_tables
 from millrace.sources.scratch import materialize
 from millrace.sources.topics import POSITION, TIME_ORDER, decode
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import follow, publish, recompute
+from millrace.streaming.upkeep import follow, keep_top, recompute_tail
 
 ACCOUNT = ["account_id"]
 ACCOUNT_EVENT = """
@@ -28,6 +27,8 @@ DIRECTIONS = {"MONEY_DEPOSITED": 1, "MONEY_WITHDRAWN": -1}
 STATUSES = {CREATED: "ACTIVE", "ACCOUNT_CLOSED": "CLOSED"}
 UNOPENED = "INACTIVE"
 STATE = ["event_count", "owner", "balance", "status"]
+PROJECTION = """struct<
+    version bigint, owner string, balance bigint, status string, transaction_count bigint, last_updated timestamp>"""
 
 
 def ledger_entries(records: DataFrame) -> DataFrame:
@@ -64,6 +65,8 @@ def final_state(entries: DataFrame) -> DataFrame:
         F.count_if(counts & F.col("type").isin(*DIRECTIONS)).alias("transaction_count"),
         F.max_by("ts", "version").alias("last_updated"),
         F.sum("events").alias("event_count"),
+        F.max("version").alias("version"),
+        F.bool_or(opens).alias("was_opened"),
     )
 
 
@@ -121,11 +124,38 @@ def account_snapshots(
     return union_tables(states, "kind").select("account_id", "kind", *STATE)
 
 
+def _advanced_states(entries: DataFrame) -> DataFrame:
+    """Each account's ``latest`` state: its ``carried`` one, if any, with the later entries applied."""
+    carried, version = F.col("carried"), F.col("version")
+    later = final_state(entries.where(carried.isNull() | (version > carried["version"])))
+    resumed = entries.where(version == carried["version"]).select("account_id", "carried")
+    afresh = F.struct(version, "owner", "balance", "status", "transaction_count", "last_updated")
+    continued = F.struct(
+        version,
+        carried["owner"],
+        carried["balance"] + F.col("balance"),
+        F.coalesce(F.nullif("status", F.lit(UNOPENED)), carried["status"]),
+        carried["transaction_count"] + F.col("transaction_count"),
+        "last_updated",
+    )
+    state = F.when(F.col("was_opened"), afresh.cast(PROJECTION)).otherwise(continued.cast(PROJECTION))
+    return later.join(resumed, "account_id", "left").select("account_id", version, state.alias("latest"))
+
+
 def _history(entries: DataFrame) -> DataFrame:
-    known = _each_version_once(entries).where(F.col("type").isin(*DIRECTIONS, *STATUSES))
-    created = known.where(F.col("type") == CREATED).groupBy("account_id")
-    since = known.join(created.agg(F.min("version").alias("created")), "account_id")
-    return since.where(F.col("version") >= F.col("created")).drop("created")
+    """The entries that count. The last of each account has the ``state`` from which to resume."""
+    created = F.min(F.when(F.isnotnull("carried") | (F.col("type") == CREATED), F.col("version")))
+    known = materialize(_each_version_once(entries).where(F.col("type").isin(*DIRECTIONS, *STATUSES)))
+    since = known.join(known.groupBy("account_id").agg(created.alias("created")), "account_id")
+    counted = since.where(F.col("version") >= F.col("created")).drop("created")
+    state = F.coalesce("latest", F.when(F.col("version") == F.col("carried.version"), F.col("carried")))
+    marked = counted.join(_advanced_states(counted), ["account_id", "version"], "left")
+    return marked.withColumn("state", state).drop("carried", "latest")
+
+
+def _current_states(history: DataFrame) -> DataFrame:
+    states = history.groupBy("account_id").agg(F.max("state").alias("state"))
+    return states.select("account_id", "state.*").drop("version")
 
 
 def account_projection(
@@ -133,12 +163,12 @@ def account_projection(
 ) -> DataFrame:
     """Maintain each created account's state, its history of movements, and the ten richest."""
     job = Job(spark, data_dir, output, progress)
-    history, accounts = job.table("history", ACCOUNT), job.table("accounts", ACCOUNT)
-    richest = [F.desc("balance"), "account_id"]
+    history, accounts = job.table("history", [*ACCOUNT, "version"]), job.table("accounts", ACCOUNT)
+    state = F.col("state")
     job.run(
         ledger_entries(job.stream("topic_records", spread=True)),
-        recompute(job.table("events", ACCOUNT), history, _history),
-        follow(history, accounts, lambda rows: final_state(rows).drop("event_count")),
-        publish(accounts, job.table("richest"), lambda rows: top(rows, richest, 10)),
+        recompute_tail(job.table("events", ACCOUNT), history, _history, state.isNotNull(), state, PROJECTION),
+        follow(history, accounts, _current_states),
+        keep_top(accounts, job.table("richest"), "balance", 10),
     )
     return accounts.read()

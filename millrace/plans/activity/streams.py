@@ -10,7 +10,7 @@ from millrace.operators.views import union_tables
 from millrace.operators.windows import with_sessions
 from millrace.plans.shop import priced_orders, session_key
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import append_new, fed_by, follow, merge, publish, recompute, recompute_tail
+from millrace.streaming.upkeep import append_new, fed_by, follow, merge, recompute, recompute_tail, tally
 
 # 2 ** 14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -123,18 +123,19 @@ def cart_abandonment(
     job = Job(spark, data_dir, output, progress)
     key = ["user_id", "product_id"]
     events = job.stream("user_events").where(F.col("event_type") == "add_to_cart")
-    additions = events.select("event_id", *key, F.col("ts").alias("added_at"))
-    orders = priced_orders(job.stream("order_stream")).select(*key, "ordered_at")
+    additions = events.select("event_id", *key, F.col("ts").alias("added_at"), F.to_date("ts").alias("day"))
+    days = F.explode(days_reached("ordered_at", within_seconds, within_seconds)).alias("day")
+    orders = priced_orders(job.stream("order_stream")).select(*key, "ordered_at", days)
+    arrivals, abandoned = (job.table(name, ["day", *key]) for name in ("arrivals", "abandoned"))
 
     def uncovered(rows: DataFrame) -> DataFrame:
         added = rows.where(F.col("origin") == "carts").select(*additions.columns).distinct()
         ordered = rows.where(F.col("origin") == "orders")
-        return join_unmatched(added, ordered, key, ("added_at", "ordered_at"), within_seconds)
+        return join_unmatched(added, ordered, abandoned.key, ("added_at", "ordered_at"), within_seconds)
 
     both = union_tables({"carts": additions, "orders": orders}).dropna(subset=key)
-    abandoned = job.table("abandoned", key)
-    job.run(both, recompute(job.table("arrivals", key), abandoned, uncovered))
-    return abandoned.read()
+    job.run(both, recompute(arrivals, abandoned, uncovered))
+    return abandoned.read().drop("day")
 
 
 def approx_active_users(
@@ -199,28 +200,26 @@ def live_shop_metrics(
         "logs": job.stream("service_logs").select(minute("ts"), "http.response_time", is_error),
     }
     key = ["minute_start"]
-    minutes, first_seen = job.table("minutes", key), job.table("first_seen", ["user_id"])
+    minutes, newcomers, health = (job.table(name, key) for name in ("minutes", "newcomers", "health"))
+    first_seen = job.table("first_seen", ["user_id"])
 
     def earliest(visits: DataFrame) -> DataFrame:
         return visits.groupBy("user_id").agg(F.min("minute_start").alias("minute_start"))
 
-    # A late event can move a user's first minute, so newcomers are counted from their own table.
-    def with_newcomers(rows: DataFrame) -> DataFrame:
-        return rows.join(first_seen.read().groupBy(*key).count(), key, "left").select(
-            "minute_start",
-            "order_count",
-            "revenue",
-            "active_users",
-            or_zero("count").alias("new_users"),
-            "avg_response_ms",
-            "error_pct",
-        )
+    # A late event can move a user's first minute, so newcomers are counted in a table of their own.
+    def refresh_health(batch: DataFrame, batch_no: int) -> None:
+        touched = minutes.written(batch_no).select(*key)
+        if (moved := newcomers.replaced(batch_no)) is not None:
+            touched = touched.union(moved)
+        rows = minutes.lookup(touched).join(newcomers.lookup(touched), key, "left").fillna(0, "new_users")
+        figures = ["order_count", "revenue", "active_users", "new_users", "avg_response_ms", "error_pct"]
+        health.replace(rows.select(*key, *figures), batch=batch_no)
 
-    health = job.table("health")
     job.run(
         union_tables(streams),
         recompute(job.table("arrivals", key), minutes, _summarise_minutes),
         fed_by(lambda rows: rows.select("user_id", *key).dropna(), merge(first_seen, earliest)),
-        publish(minutes, health, with_newcomers),
+        tally(first_seen, newcomers, lambda rows: rows.select(*key), "new_users"),
+        refresh_health,
     )
     return health.read()

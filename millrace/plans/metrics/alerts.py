@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_matches, or_zero, translate_values
 from millrace.functions.times import MINUTE, window_start
-from millrace.operators.series import SERIES, identified, one_per_instant, sustained_runs
+from millrace.operators.series import RUN, SERIES, fired_runs, identified, one_per_instant, run_states
 from millrace.sources.catalog import read_table
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import follow, recompute
+from millrace.streaming.upkeep import follow, recompute, recompute_tail
 
 # Host gauges, and the percentage from which a sample counts as high.
 HOST_GAUGES = {
@@ -78,28 +78,38 @@ def sustained_alerts(
     progress: str | None = None,
     rules: Sequence[AlertRule] = ALERT_RULES,
 ) -> DataFrame:
-    """Fire an alert once its condition has held long enough, and record when it resolves."""
+    """Fire an alert once its condition has held long enough, and record when it resolves.
+
+    A series is taken up at the last sample before its new ones, however long a run has lasted.
+    """
     job = Job(spark, data_dir, output, progress)
+    key = ["alert", "series_hash", "series"]
+    states, alerts = job.table("states", [*key, "ts"]), job.table("alerts", [*key, "pending_since"])
 
     def setting(field: str) -> Column:
         return translate_values("alert", {rule.name: getattr(rule, field) for rule in rules})
 
-    def fired(samples: DataFrame) -> DataFrame:
+    def follow_runs(samples: DataFrame) -> DataFrame:
         met = F.coalesce(*(F.when(F.col("alert") == r.name, F.expr(r.condition)) for r in rules))
-        runs = sustained_runs(samples, met, setting("seconds"), MAX_SILENCE)
+        return run_states(samples, met, setting("seconds"), MAX_SILENCE)
+
+    def raise_alerts(batch: DataFrame, batch_no: int) -> None:
+        redone = states.written(batch_no)
         severity = setting("severity").alias("severity")
-        return runs.select("alert", "series", "pending_since", severity, "fired_at", "resolved_at")
+        fired = fired_runs(redone).select(*alerts.key, severity, "fired_at", "resolved_at")
+        # Any run that reaches into the redone samples, or began at one of them, may have changed.
+        starts = F.explode(F.array_compact(F.array("ts", "run.pending_since"))).alias("pending_since")
+        alerts.replace(fired, redone.select(*key, starts), batch_no)
 
     metrics = [rule.metric for rule in rules]
     watched = job.stream("metric_samples", spread=True).where(F.col("metric").isin(metrics))
     watching = all_matches({rule.name: F.col("metric") == rule.metric for rule in rules})
-    key = ["alert", "series"]
-    alerts = job.table("alerts", key)
     job.run(
         identified(watched).withColumn("alert", F.explode(watching)),
-        recompute(job.table("samples", key), alerts, fired),
+        recompute_tail(job.table("samples", key), states, follow_runs, carry=F.col("run"), carry_type=RUN),
+        raise_alerts,
     )
-    return alerts.read()
+    return alerts.read().drop("series_hash")
 
 
 def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from millrace.functions.labels import is_finite, label, label_set, series_text
 from millrace.functions.times import DAY, HOUR, MINUTE, window_start
 from millrace.operators.ranking import top
 from millrace.operators.series import copy_labels, drop_labels, keep_if, replace_label
-from millrace.operators.statistics import describe_large_groups
+from millrace.operators.statistics import band_of, band_shares, describe_bands, merge_bands
 from millrace.sources.catalog import read_table
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import recompute
+from millrace.streaming.upkeep import append, follow, merge
 
 RESOLUTIONS = {"1m": MINUTE, "5m": 5 * MINUTE, "1h": HOUR, "1d": DAY}
+WINDOW = ["resolution", "metric", "window_start"]
 
 
 def series_cardinality(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -55,31 +56,45 @@ def relabel_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.groupBy(series, "metrics_path", "ts").agg(F.max("reading").alias("reading"))
 
 
-def _roll_up(samples: DataFrame) -> DataFrame:
-    key = ["resolution", "metric", "window_start"]
-    starts = {name: window_start("ts", length) for name, length in RESOLUTIONS.items()}
-    windowed = samples.select("metric", "reading", one_row_each(starts, "resolution", "window_start"))
-    return describe_large_groups(windowed, key, "reading", {"p95": 95, "p99": 99}).select(
-        *key,
-        F.col("rows").alias("sample_count"),
-        *(F.col(name).alias(f"{name}_value") for name in ("min", "max", "sum")),
-        (F.col("sum") / F.col("rows")).alias("avg_value"),
-        "p95",
-        "p99",
-        F.to_date("window_start").alias("day"),
-    )
+def _count_readings(samples: DataFrame) -> DataFrame:
+    day, minute = F.to_date("ts").alias("day"), window_start("ts", MINUTE).alias("minute")
+    return samples.groupBy(day, "metric", band_of("reading"), minute, "reading").count()
+
+
+def _in_windows(readings: DataFrame) -> DataFrame:
+    starts = {name: window_start("minute", length) for name, length in RESOLUTIONS.items()}
+    return readings.select("*", one_row_each(starts, "resolution", "window_start"))
 
 
 def metric_rollups(
     spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None
 ) -> DataFrame:
-    """Keep each metric rolled up to minutes, five minutes, hours and days, with exact tails."""
+    """Keep each metric rolled up to minutes, five minutes, hours and days, with exact tails.
+
+    New samples are merged into their windows' counts per band of values. Of the stored readings, only
+    those in the bands of the percentiles are read again.
+    """
     job = Job(spark, data_dir, output, progress)
-    key = ["metric", "day"]
-    samples = job.stream("metric_samples", spread=True).where(is_finite())
-    rollups = job.table("rollups", key)
-    job.run(
-        samples.select("metric", F.to_date("ts").alias("day"), "ts", "reading"),
-        recompute(job.table("samples", key), rollups, _roll_up),
-    )
-    return rollups.read().drop("day")
+    readings = job.table("readings", ["day", "metric", "band"])
+    bands, rollups = job.table("bands", WINDOW), job.table("rollups", WINDOW)
+
+    def count_bands(batch: DataFrame, batch_no: int) -> None:
+        shares = band_shares(_in_windows(readings.written(batch_no)), WINDOW, "reading")
+        merge(bands, lambda rows: merge_bands(rows, WINDOW))(shares, batch_no)
+
+    def readings_in(decisive: DataFrame) -> DataFrame:
+        return _in_windows(readings.lookup(decisive.withColumn("day", F.to_date("window_start"))))
+
+    def roll_up(touched: DataFrame) -> DataFrame:
+        return describe_bands(touched, readings_in, WINDOW, "reading", {"p95": 95, "p99": 99}).select(
+            *WINDOW,
+            F.col("rows").alias("sample_count"),
+            *(F.col(name).alias(f"{name}_value") for name in ("min", "max", "sum")),
+            (F.col("sum") / F.col("rows")).alias("avg_value"),
+            "p95",
+            "p99",
+        )
+
+    samples = job.stream("metric_samples", spread=True).where(is_finite()).select("metric", "ts", "reading")
+    job.run(samples, append(readings, _count_readings), count_bands, follow(bands, rollups, roll_up))
+    return rollups.read()

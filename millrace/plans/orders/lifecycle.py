@@ -8,7 +8,7 @@ from millrace.operators.changes import first_where
 from millrace.sources.catalog import read_table
 from millrace.sources.topics import CROSS_TOPIC_ORDER, decode
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import merge, publish
+from millrace.streaming.upkeep import merge, publish, tally
 
 TOPICS = ("order-events", "payment-events", "inventory-events", "shipping-events")
 
@@ -81,10 +81,8 @@ def read_model(facts: DataFrame) -> DataFrame:
     )
 
 
-def _by_status(facts: DataFrame) -> DataFrame:
-    return read_model(facts).groupBy("status").agg(
-        F.count("*").alias("order_count"), or_zero(F.sum("total_amount")).alias("revenue")
-    )
+def _status_figures(facts: DataFrame) -> DataFrame:
+    return read_model(facts).select("status", or_zero("total_amount").alias("revenue"))
 
 
 def order_view(
@@ -99,13 +97,14 @@ def order_view(
     New events are merged in, in any order. ``rebuild`` derives the tables afresh from all events.
     """
     job = Job(spark, data_dir, output, progress)
-    orders, statuses = job.table("orders", ["order_id"]), job.table("statuses")
+    orders, statuses = job.table("orders", ["order_id"]), job.table("statuses", ["status"])
     if rebuild:
         orders.overwrite(_combine_facts(_order_facts(job.read("topic_records", spread=True))))
-        statuses.overwrite(_by_status(orders.read()))
+        by_status = _status_figures(orders.read()).groupBy("status")
+        statuses.overwrite(by_status.agg(F.sum("revenue").alias("revenue"), F.count("*").alias("order_count")))
     else:
         facts = _order_facts(job.stream("topic_records", spread=True))
-        job.run(facts, merge(orders, _combine_facts), publish(orders, statuses, _by_status))
+        job.run(facts, merge(orders, _combine_facts), tally(orders, statuses, _status_figures, "order_count"))
     return read_model(orders.read())
 
 
@@ -128,20 +127,21 @@ def order_stats(
         flags = (F.bool_or(name).alias(name) for name in ("shipped", "cancelled"))
         return rows.groupBy("order_id").agg(F.min("creation").alias("creation"), *flags)
 
-    def totals(rows: DataFrame) -> DataFrame:
-        created, shipped = F.count("creation"), F.count_if("shipped")
-        revenue = or_zero(F.sum("creation.totalAmount"))
-        return rows.agg(
-            created.alias("created_orders"),
-            shipped.alias("shipped_orders"),
-            F.count_if("cancelled").alias("cancelled_orders"),
-            revenue.alias("gross_revenue"),
-            or_zero(F.try_divide(revenue, created)).alias("avg_order_value"),
-            or_zero(F.try_divide(100 * shipped, created)).alias("success_pct"),
+    def figures(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.isnotnull("creation").cast("long").alias("created_orders"),
+            *(or_zero(F.col(name).cast("long")).alias(f"{name}_orders") for name in ("shipped", "cancelled")),
+            or_zero("creation.totalAmount").alias("gross_revenue"),
+        )
+
+    def with_ratios(sums: DataFrame) -> DataFrame:
+        ratios = {"avg_order_value": F.col("gross_revenue"), "success_pct": 100 * F.col("shipped_orders")}
+        return sums.drop("rows").withColumns(
+            {name: or_zero(F.try_divide(part, "created_orders")) for name, part in ratios.items()}
         )
 
-    orders, published = job.table("orders", ["order_id"]), job.table("totals")
-    job.run(facts, merge(orders, per_order), publish(orders, published, totals))
+    orders, sums, published = job.table("orders", ["order_id"]), job.table("sums"), job.table("totals")
+    job.run(facts, merge(orders, per_order), tally(orders, sums, figures), publish(sums, published, with_ratios))
     return published.read()
 
 

@@ -3,32 +3,25 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ALL, or_missing, or_zero
-from millrace.operators.buckets import Facet, facets
+from millrace.functions.columns import ALL, one_row_each, or_missing, or_zero, single_row
 from millrace.operators.ranking import top
 from millrace.plans import DEFAULT_NOW
 from millrace.plans.sales.figures import BASIC, combined, keep_totals, mean_amount, per_order
 from millrace.plans.shop import priced_orders, with_category
+from millrace.session import configure
+from millrace.sources.table import Table
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import fed_by, merge, publish, recompute
+from millrace.streaming.upkeep import append_new, merge, recompute
 
+SCOPE = ["scope", "bucket"]
+KPI_FIGURES = [*BASIC, "units_sold", "max_amount"]
+STATUS_COUNTS = {"completed_orders": "COMPLETED", "cancelled_orders": "CANCELLED"}
 
-def user_order_totals(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    progress: str | None = None,
-    users: Sequence[str] = (),
-) -> DataFrame:
-    """Keep each user's order count, lifetime value and cohort; ``users`` looks up just those."""
-    job = Job(spark, data_dir, output, progress)
-    orders = priced_orders(job.stream("order_stream")).where(F.isnotnull("user_id"))
-    totals = keep_totals(job, orders, job.table("users", ["user_id"]), [*BASIC, "first_order_at"])
-    if users:
-        totals = totals.where(F.col("user_id").isin(*users))
+
+def _user_figures(totals: DataFrame) -> DataFrame:
     return totals.select(
         "user_id",
         "order_count",
@@ -38,6 +31,21 @@ def user_order_totals(
     )
 
 
+def user_order_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None
+) -> DataFrame:
+    """Keep each user's order count, lifetime value and cohort, for ``look_up_users``."""
+    job = Job(spark, data_dir, output, progress)
+    orders = priced_orders(job.stream("order_stream")).where(F.isnotnull("user_id"))
+    return _user_figures(keep_totals(job, orders, job.table("users", ["user_id"]), [*BASIC, "first_order_at"]))
+
+
+def look_up_users(spark: SparkSession, output: str, users: Sequence[str]) -> DataFrame:
+    """Some users' rows from the ``output`` of ``user_order_totals``. Only reads, so the job may be running."""
+    wanted = single_row(spark, users=list(users)).select(F.explode("users").alias("user_id"))
+    return _user_figures(Table(configure(spark), f"{output}/users", ["user_id"]).lookup(wanted))
+
+
 def top_products(
     spark: SparkSession,
     data_dir: str,
@@ -61,23 +69,15 @@ def top_products(
     )
 
 
-def _kpis(totals: DataFrame) -> DataFrame:
-    def with_status(status: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("status") == status, F.col("order_count"))))
+def _by_scope(orders: DataFrame) -> DataFrame:
+    """Each row once for the whole shop, once for its category and once for its status."""
+    buckets = {"global": F.lit(ALL), "category": "category", "status": or_missing("status")}
+    return orders.select("*", one_row_each(buckets, *SCOPE))
+
 
-    metrics = [
-        or_zero(F.sum("order_count")).alias("order_count"),
-        F.count_distinct("user_id").alias("unique_customers"),
-        or_zero(F.sum("units_sold")).alias("units_sold"),
-        or_zero(F.sum("revenue")).alias("revenue"),
-        F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"),
-        F.max("max_amount").alias("max_order_value"),
-        with_status("COMPLETED").alias("completed_orders"),
-        with_status("CANCELLED").alias("cancelled_orders"),
-    ]
-    parts = {"category": Facet("category"), "status": Facet(or_missing("status"))}
-    shop = totals.agg(F.lit("global").alias("scope"), F.lit(ALL).alias("bucket"), *metrics)
-    return shop.unionByName(facets(totals, [], parts, metrics, "scope"))
+def _combine_kpis(rows: DataFrame) -> DataFrame:
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("unique_customers", *STATUS_COUNTS))
+    return rows.groupBy(*SCOPE).agg(*combined(KPI_FIGURES), *counts)
 
 
 def category_kpis(
@@ -85,22 +85,30 @@ def category_kpis(
 ) -> DataFrame:
     """Keep sales figures for the shop and each category; the ``kpis`` table has statuses too.
 
-    Totals are kept per customer, which is what keeps the customer counts exact.
+    The ``customers`` table lists who has been counted where, which keeps the customer counts exact.
     """
     job = Job(spark, data_dir, output, progress)
-    key, names = ["category", "status", "user_id"], [*BASIC, "units_sold", "max_amount"]
+    customers, kpis = job.table("customers", ["user_id", *SCOPE]), job.table("kpis", SCOPE)
 
-    def categorised(orders: DataFrame) -> DataFrame:
-        return with_category(orders, job.read("products")).select(*key, *names)
+    def update(orders: DataFrame, batch_no: int) -> None:
+        scoped = _by_scope(with_category(orders, job.read("products")))
+        append_new(customers)(scoped.select(*customers.key).dropna(), batch_no)
+        newcomers = customers.written(batch_no).select(*SCOPE, F.lit(1).alias("unique_customers"))
+        shop = single_row(spark, scope="global", bucket=ALL, unique_customers=0)
+        figures = scoped.select(*SCOPE, *KPI_FIGURES, *STATUS_COUNTS)
+        merge(kpis, _combine_kpis)(figures.unionByName(newcomers.union(shop), allowMissingColumns=True), batch_no)
 
+    flags = (F.col("status").eqNullSafe(status).cast("int").alias(name) for name, status in STATUS_COUNTS.items())
     orders = priced_orders(job.stream("order_stream"))
-    totals, kpis = job.table("totals", key), job.table("kpis")
-    job.run(
-        orders.select("product_id", "status", "user_id", *per_order(names)),
-        fed_by(categorised, merge(totals, lambda rows: rows.groupBy(*key).agg(*combined(names)))),
-        publish(totals, kpis, _kpis),
+    job.run(orders.select("product_id", "status", "user_id", *per_order(KPI_FIGURES), *flags), update)
+    return kpis.read().where(F.col("scope") != "status").select(
+        "scope",
+        F.col("bucket").alias("category"),
+        *(or_zero(name).alias(name) for name in ("order_count", "unique_customers", "units_sold", "revenue")),
+        mean_amount().alias("avg_order_value"),
+        F.col("max_amount").alias("max_order_value"),
+        *STATUS_COUNTS,
     )
-    return kpis.read().where(F.col("scope") != "status").withColumnRenamed("bucket", "category")
 
 
 def _summarise_months(orders: DataFrame) -> DataFrame:

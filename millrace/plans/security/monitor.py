@@ -97,21 +97,21 @@ def suspicious_login_monitor(
 ) -> DataFrame:
     """Rank improbable login activity across all detectors, and keep daily model snapshots.
 
-    Late logins are judged with their own day and are learned from, but verdicts on later days
+    Late logins are judged with their own hour and are learned from, but verdicts on other hours
     that have been given stand.
     """
     job = Job(spark, data_dir, output, progress)
     logins = of_known_users(job.stream("user_events")).select(
-        "event_id", F.to_date("ts").alias("day"), "ts", *SOURCE, "country"
+        "event_id", F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), "ts", *SOURCE, "country"
     )
     sources, models = job.table("sources", SOURCE), job.table("models")
     history, buckets, counts, anomalies = (
-        job.table(name, ["day"]) for name in ("logins", "buckets", "counts", "anomalies")
+        job.table(name, ["day", "hour"]) for name in ("logins", "buckets", "counts", "anomalies")
     )
     job.run(
         logins,
         fed_by(lambda rows: rows.select(*SOURCE, "day"), merge(sources, first_uses)),
-        recompute(history, buckets, lambda rows: summarise_buckets(rows, sources.read())),
+        recompute(history, buckets, lambda rows: summarise_buckets(rows, sources.lookup(rows, ["user_id"]))),
         follow(buckets, counts, hourly_counts),
         publish(counts, models, daily_models),
         follow(buckets, anomalies, lambda rows: find_anomalies(rows, models.read(), max_probability)),

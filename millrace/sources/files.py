@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files under a location."""
+    system, path = _open(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if it does not exist."""
     system, path = _open(spark, folder)

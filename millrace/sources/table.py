@@ -5,9 +5,9 @@ own and counts only once a marker file names it::
 
     rows/commit=<name>/...       the rows of one write
     replaced/commit=<name>/...   the keys whose earlier rows that write supersedes
-    commits/<name>               the marker, which also holds the schema
+    commits/<page>/<name>        the marker, with the schema and the writes that still count
 
-A stopped write leaves the previous version readable, and a write repeated with the same
+A stopped write leaves the previous version readable, and a write that repeats a recent
 ``batch`` label is ignored. Nothing is ever deleted here: ``obsolete_paths`` tells the storage's
 own clean-up what may go. A table has one writer at a time.
 """
@@ -15,22 +15,26 @@ own clean-up what may go. A table has one writer at a time.
 import json
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
+from millrace.functions.columns import all_of
+from millrace.session import PUSHED_VALUES
 from millrace.sources import files
 
 Batch = int | str | None
 
-# Keyed replacements are folded into a new full version once this many have piled up.
+# Once this many writes have piled up, the recent ones are merged into one.
 COMPACT_AFTER = 64
+# Markers lie in folders of this many, so that a long-lived table is opened by listing a few.
+_PAGE_COMMITS = 1000
+# Rows are stored in key order in small pages, so that a lookup skips most of a file.
+_PAGE_ROWS = 2048
 
 _PARTITION_FOLDER = r"/(rows/commit=[^/]+/.+)/[^/]+$"
 
@@ -45,6 +49,16 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return "_".join(self)
 
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        return cls(*name.split("_", 3))
+
+
+class _Marker(NamedTuple):
+    schema: StructType
+    key: list[str]
+    live: list[_Commit]
+
 
 class Table:
     """A stored table. ``key`` names the columns by which rows are looked up and replaced."""
@@ -60,6 +74,8 @@ class Table:
         self.path = str(path).rstrip("/")
         self.key = list(key)
         self.partition_by = list(partition_by)
+        # The marker that was read last. Markers never change.
+        self._markers: dict[_Commit, _Marker] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -97,31 +113,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current().drop("commit")
+        return self._rows(self._live()).drop("commit")
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys.
+    def lookup(self, keys: DataFrame, by: Sequence[str] = (), before: Batch = None) -> DataFrame:
+        """The rows of the given keys, or of the given values of the key columns ``by``.
 
-        The keys' value ranges are pushed down to the scan, so keys that rise over time, such as
-        days and offsets, read only recent files.
+        The keys are pushed down to the scan: a few by their values, and many by their ranges. With
+        ``before``, the rows are as they were before that labelled write.
         """
-        keys = keys.select(*self.key).distinct()
-        # As text, the extremes come back unharmed by the local time zone.
-        extremes = (
-            F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
-            for name in self.key
-        )
-        rows = self.read()
-        for field, (*bounds, has_null) in zip(keys.schema, keys.agg(*extremes).first()):
-            inside = F.col(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in bounds))
-            rows = rows.where(inside | F.isnull(field.name) if has_null else inside)
-        keys = keys.toDF(*self.key)
-        return rows.join(keys, _same_key(rows, keys, self.key), "left_semi")
+        by = list(by or self.key)
+        keys = keys.select(*by).distinct()
+        live = self._live() if before is None else self._marker(self._labelled(before)).live[:-1]
+        if not live and before is not None:
+            return self.written(before).limit(0)
+        rows, keys = self._rows(live, scope=_scope_of(keys)).drop("commit"), keys.toDF(*by)
+        return rows.join(keys, _same_key(rows, keys, by), "left_semi")
 
     def written(self, batch: Batch) -> DataFrame:
         """The rows that one labelled write added."""
         commit = self._labelled(batch)
-        return self._load("rows", [commit], self._layout(commit)[0]).drop("commit")
+        return self._load("rows", [commit], self._marker(commit).schema).drop("commit")
 
     def replaced(self, batch: Batch) -> DataFrame | None:
         """The keys whose earlier rows one labelled write superseded; None if it only added rows."""
@@ -131,7 +142,7 @@ class Table:
     def obsolete_paths(self) -> list[str]:
         """Folders that no read needs any more: old versions, abandoned writes, replaced days."""
         live = {f"commit={commit.name}" for commit in self._live()}
-        in_progress = f"commit={len(self._commits()):010d}"
+        in_progress = f"commit={self._next_number():010d}"
         paths = [
             f"{self.path}/{part}/{name}"
             for part in ("rows", "replaced")
@@ -140,20 +151,20 @@ class Table:
         ]
         if self.partition_by and live:
             folder = F.regexp_extract("_metadata.file_path", _PARTITION_FOLDER, 1).alias("folder")
-            rows = self._current(folder)
+            rows = self._rows(self._live(), folder)
             found = (re.search(_PARTITION_FOLDER, file) for file in rows.inputFiles())
             in_use = {row.folder for row in rows.select("folder").distinct().collect()}
             unused = {match[1] for match in found if match} - in_use
             paths += [f"{self.path}/{unquote(name)}" for name in sorted(unused)]
         return paths
 
-    def _current(self, *extra: Column) -> DataFrame:
-        live = self._live()
+    def _rows(self, live: list[_Commit], *extra: Column, scope: Column | bool = True) -> DataFrame:
+        """What is left of some writes' rows. ``scope`` is a condition on key columns."""
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._load("rows", live, self._layout(live[-1])[0], *extra)
-        if replacing := [commit for commit in live if commit.kind == "replace"]:
-            marks = self._replaced_keys(replacing)
+        rows = self._load("rows", live, self._marker(live[-1]).schema, *extra).where(F.lit(scope))
+        if replacing := [commit for commit in live[1:] if commit.kind == "replace"]:
+            marks = self._replaced_keys(replacing).where(F.lit(scope))
             key = marks.drop("commit").columns
             marks = marks.groupBy(*key).agg(F.max("commit").alias("replaced_by"))
             superseded = _same_key(rows, marks, key) & (F.col("commit") < F.col("replaced_by"))
@@ -161,20 +172,29 @@ class Table:
         return rows
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*name.split("_", 3)) for name in names]
+        """The recent commits: all those on the last two pages."""
+        pages = (f"{self.path}/commits/{page}" for page in files.list_names(self.spark, f"{self.path}/commits")[-2:])
+        return [_Commit.named(name) for page in pages for name in files.list_names(self.spark, page)]
+
+    def _next_number(self) -> int:
+        return max((int(commit.number) + 1 for commit in self._commits()), default=0)
 
     def _labelled(self, batch: Batch) -> _Commit:
         return next(commit for commit in self._commits() if commit.batch == str(batch))
 
     def _live(self) -> list[_Commit]:
         commits = self._commits()
-        versions = [at for at, commit in enumerate(commits) if commit.kind == "overwrite"]
-        return commits[max(versions, default=0) :]
+        return self._marker(commits[-1]).live if commits else []
 
-    def _layout(self, commit: _Commit) -> tuple[StructType, list[str]]:
-        layout = json.loads(files.read_text(self.spark, f"{self.path}/commits/{commit.name}"))
-        return StructType.fromJson(layout["schema"]), layout["key"]
+    def _page(self, commit: _Commit) -> str:
+        return f"{self.path}/commits/{int(commit.number) // _PAGE_COMMITS:07d}"
+
+    def _marker(self, commit: _Commit) -> _Marker:
+        if commit not in self._markers:
+            stored = json.loads(files.read_text(self.spark, f"{self._page(commit)}/{commit.name}"))
+            live = list(map(_Commit.named, stored["live"]))
+            self._markers = {commit: _Marker(StructType.fromJson(stored["schema"]), stored["key"], live)}
+        return self._markers[commit]
 
     def _folder(self, part: str, commit: _Commit) -> str:
         return f"{self.path}/{part}/commit={commit.name}"
@@ -188,27 +208,73 @@ class Table:
         return rows.select(*schema.names, "commit", *extra)
 
     def _replaced_keys(self, commits: list[_Commit]) -> DataFrame:
-        schema, key = self._layout(commits[-1])
+        schema, key, _ = self._marker(commits[-1])
         return self._load("replaced", commits, StructType([schema[name] for name in key]))
 
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: Batch) -> None:
-        earlier, label = self._commits(), "" if batch is None else str(batch)
-        if label and any(commit.batch == label for commit in earlier):
+        if self.has(batch):
             return
-        number = len(earlier)
-        commit = _Commit(f"{number:010d}", kind if number else "overwrite", uuid4().hex[:12], label)
+        live = self._commit([] if kind == "overwrite" else self._live(), kind, rows, keys, batch)
+        if len(live) > COMPACT_AFTER:
+            self._merge_recent(live)
+
+    def _commit(
+        self, earlier: list[_Commit], kind: str, rows: DataFrame, keys: DataFrame | None, batch: Batch
+    ) -> list[_Commit]:
+        """Write on top of the ``earlier`` commits, and return those that then count."""
+        number, label = f"{self._next_number():010d}", "" if batch is None else str(batch)
+        commit = _Commit(number, kind if earlier else "overwrite", uuid4().hex[:12], label)
         if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):
             # Days are many: this gives each few files, and a day with most rows still many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
         if commit.kind == "replace":
             keys = self._load("rows", [commit], rows.schema) if keys is None else keys
-            keys.select(*self.key).distinct().write.parquet(self._folder("replaced", commit))
-        layout = json.dumps({"schema": rows.schema.jsonValue(), "key": self.key})
-        files.publish_text(self.spark, f"{self.path}/commits", commit.name, layout)
-        if commit.kind == "replace" and len(self._live()) > COMPACT_AFTER:
-            self.compact()
+            marks = keys.select(*self.key).distinct().sortWithinPartitions(*self.key)
+            marks.write.parquet(self._folder("replaced", commit))
+
+        live = [*earlier, commit]
+        marker = {"schema": rows.schema.jsonValue(), "key": self.key, "live": [each.name for each in live]}
+        files.publish_text(self.spark, self._page(commit), commit.name, json.dumps(marker))
+        return live
+
+    def _merge_recent(self, live: list[_Commit]) -> None:
+        """Merge all commits from the first one that is at most twice as large as those after it.
+
+        A row is thus rewritten a logarithmic number of times, however long the table lives.
+        """
+        sizes = [files.size_of(self.spark, self._folder("rows", commit)) for commit in live]
+        first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), 0)
+        replacing = [commit for commit in live[first:] if commit.kind == "replace"]
+        kind, keys = ("replace", self._replaced_keys(replacing)) if replacing else ("append", None)
+        self._commit(live[:first], kind, self._rows(live[first:]).drop("commit"), keys, None)
+
+
+def _scope_of(keys: DataFrame) -> Column:
+    """A condition that all of the distinct keys meet, and that Parquet can test on its statistics."""
+    # As text, the values come back unharmed by the local time zone.
+    few = keys.select(*(F.col(name).cast("string") for name in keys.columns)).take(PUSHED_VALUES + 1)
+    if len(few) <= PUSHED_VALUES:
+        return all_of(_among(field, {row[field.name] for row in few}) for field in keys.schema)
+    extremes = (
+        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
+        for name in keys.columns
+    )
+    return all_of(_between(field, *bounds) for field, bounds in zip(keys.schema, keys.agg(*extremes).first()))
+
+
+def _among(field: StructField, values: set[str | None]) -> Column:
+    inside = F.col(field.name).isin([F.lit(value).cast(field.dataType) for value in values - {None}])
+    return inside | F.isnull(field.name) if None in values else inside
+
+
+def _between(field: StructField, least: str, greatest: str, or_null: bool) -> Column:
+    inside = F.col(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in (least, greatest)))
+    return inside | F.isnull(field.name) if or_null else inside
 
 
 def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
+    return all_of(left[name].eqNullSafe(right[name]) for name in key)

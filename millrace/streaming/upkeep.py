@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import holds, or_zero
+from millrace.operators.ranking import top
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
 from millrace.streaming.job import Step
@@ -85,38 +87,69 @@ def recompute_tail(
     compute: Transform,
     resumable: Column | bool = True,
     carry: Column | None = None,
+    carry_type: str = "bigint",
 ) -> Step:
     """Like ``recompute`` for ordered groups, but redo only the end of each.
 
     The table's key is that of ``history`` followed by the position of the input row that a result
     row starts at. Work resumes at the last ``resumable`` result row before the group's new rows.
-    ``compute`` gets the input from there on, with that row's ``carry``, a whole number, in the
+    ``compute`` gets the input from there on, with that row's ``carry``, of type ``carry_type``, in the
     column ``carried``; it is null where a group is done from its start.
+
+    Each group's last resume point is kept in a small table beside the result, so the result itself is
+    searched only for groups with late rows. Keys must not be null.
     """
-    group, position = history.key, F.struct(*table.key[len(history.key) :])
+    group, order = history.key, table.key[len(history.key) :]
+    position = F.struct(*order)
+    point = F.struct(position.alias("position"), F.lit(carry).cast(carry_type).alias("carry"))
+    ordered = Table(history.spark, history.path, table.key, history.partition_by)
+    points = Table(table.spark, f"{table.path}-resume", group)
+
+    def last_points(groups: DataFrame, results: DataFrame) -> DataFrame:
+        """For each of the groups, ``_start``: its last resume point among the results, or null."""
+        offers = results.where(F.lit(resumable)).select(*group, point.alias("_start"))
+        offers = offers.unionByName(groups.select(*group), allowMissingColumns=True)
+        return offers.groupBy(*group).agg(F.max("_start").alias("_start"))
+
+    def starts(arrived: DataFrame) -> DataFrame:
+        """Where each of the known groups resumes; null if at its beginning."""
+        first_new = arrived.groupBy(*group).agg(F.min(position).alias("_first_new"))
+        known = materialize(points.lookup(arrived).join(first_new, group))
+        is_late = holds(F.col("_start.position") >= F.col("_first_new"))
+        late = known.where(is_late).drop("_start")
+        if late.isEmpty():
+            return known.drop("_first_new")
+        earlier = table.lookup(late, group).join(late, group).where(position < F.col("_first_new"))
+        return materialize(known.where(~is_late).drop("_first_new").unionByName(last_points(late, earlier)))
 
     def tails(arrived: DataFrame) -> DataFrame:
-        first_new = arrived.groupBy(*group).agg(F.min(position).alias("_first_new"))
-        earlier = table.read().where(F.lit(resumable)).join(first_new, group)
-        starts = earlier.where(position < F.col("_first_new")).groupBy(*group).agg(
-            F.max(position).alias("_start"), F.max_by(F.lit(carry).cast("long"), position).alias("carried")
-        )
-        rows = history.lookup(arrived).join(starts, group, "left")
-        return materialize(rows.where(F.isnull("_start") | (position >= F.col("_start"))).drop("_start"))
+        known, start = starts(arrived), F.col("_start.position")
+        rows = ordered.lookup(known, group)
+        # The earliest start bounds the scan, unless some group must be read from its beginning.
+        earliest = F.when(F.bool_and(start.isNotNull()), F.min(start[order[0]]))
+        if (bound := known.agg(earliest.cast("string")).first()[0]) is not None:
+            rows = rows.where(F.col(order[0]) >= F.lit(bound).cast(rows.schema[order[0]].dataType))
+        resumed = rows.join(known, group).where(start.isNull() | (position >= start))
+        both = resumed.unionByName(arrived.join(known, group, "left_anti"), allowMissingColumns=True)
+        return materialize(both.select(*arrived.columns, F.col("_start.carry").alias("carried")))
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        history.append(batch, batch_no)
-        arrived = history.written(batch_no)
-        rows = tails(arrived) if table.exists() else arrived.withColumn("carried", F.lit(None).cast("long"))
-        table.replace(compute(rows), rows, batch_no)
+        ordered.append(batch, batch_no)
+        arrived = ordered.written(batch_no)
+        if not table.exists():
+            table.overwrite(compute(arrived.withColumn("carried", F.lit(None).cast(carry_type))), batch_no)
+        elif not table.has(batch_no):
+            rows = tails(arrived)
+            table.replace(compute(rows), rows, batch_no)
+        points.replace(last_points(arrived, table.written(batch_no)), batch=batch_no)
 
-    return _once(table, step)
+    return _once(points, step)
 
 
 def follow(source: Table, table: Table, transform: Transform) -> Step:
     """Derive a table from what an earlier step has just written to ``source``.
 
-    Keys that were replaced there are replaced here; the two keys correspond column by column.
+    Keys that were replaced there are replaced here; this key stands for the leading columns of that.
     """
 
     def step(batch: DataFrame, batch_no: int) -> None:
@@ -124,13 +157,67 @@ def follow(source: Table, table: Table, transform: Transform) -> Step:
         if keys is None:
             table.append(rows, batch_no)
         else:
-            table.replace(rows, keys.toDF(*table.key), batch_no)
+            table.replace(rows, keys.select(*keys.columns[: len(table.key)]).toDF(*table.key), batch_no)
+
+    return _once(table, step)
+
+
+def tally(source: Table, table: Table, figures: Transform, count: str = "rows") -> Step:
+    """Keep sums over all rows of ``source``, from what an earlier step has just changed there.
+
+    ``figures`` gives each row's share of the sums, and this table's key. Shares of new rows are added,
+    and those of the rows they replace taken away. The column ``count`` counts the shares. Without a key,
+    the table has exactly one row.
+    """
+
+    def shares(rows: DataFrame, sign: int) -> DataFrame:
+        own = figures(rows).withColumn(count, F.lit(1))
+        return own.withColumns({name: sign * F.col(name) for name in own.drop(*table.key).columns})
+
+    def sums(rows: DataFrame) -> DataFrame:
+        names = rows.drop(*table.key).columns
+        return rows.groupBy(*table.key).agg(*(or_zero(F.sum(name)).alias(name) for name in names))
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        change = shares(source.written(batch_no), 1)
+        if (keys := source.replaced(batch_no)) is not None:
+            change = change.unionByName(shares(source.lookup(keys, before=batch_no), -1))
+        if not table.exists():
+            table.overwrite(sums(change), batch_no)
+        elif not table.key:
+            table.overwrite(sums(change.unionByName(table.read())), batch_no)
+        else:
+            change = materialize(sums(change))
+            table.replace(sums(change.unionByName(table.lookup(change))).where(F.col(count) > 0), change, batch_no)
+
+    return _once(table, step)
+
+
+def keep_top(source: Table, table: Table, value: str, k: int) -> Step:
+    """Keep the ``k`` rows of ``source`` with the greatest ``value``, from what has just changed there.
+
+    ``source`` has one row per key. All of it is read only when one of the ``k`` has fallen or gone.
+    """
+
+    def contenders(batch_no: int) -> DataFrame:
+        changed, keys = source.written(batch_no), source.replaced(batch_no)
+        if not table.exists() or keys is None:
+            return source.read()
+        leaders = table.read().drop("rank_no")
+        now = changed.select(*source.key, F.col(value).alias("_now"))
+        moved = leaders.join(keys, source.key, "left_semi").join(now, source.key, "left")
+        if not moved.where(~holds(F.col("_now") >= F.col(value))).isEmpty():
+            return source.read()
+        return changed.unionByName(leaders.join(keys, source.key, "left_anti"))
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        table.overwrite(top(contenders(batch_no), [F.desc(value), *source.key], k), batch_no)
 
     return _once(table, step)
 
 
 def publish(source: Table, table: Table, summarise: Transform) -> Step:
-    """Store a fresh summary of the whole of ``source`` after every micro-batch."""
+    """Store a fresh summary of the whole of ``source``, which should be small, after every micro-batch."""
     return _once(table, lambda _, batch_no: table.overwrite(summarise(source.read()), batch_no))
 
 

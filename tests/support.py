@@ -4,6 +4,7 @@ import contextlib
 import io
 import math
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -49,6 +50,13 @@ def land(folder, name: str, rows) -> str:
     return str(folder)
 
 
+def land_all(folder, **tables) -> str:
+    """``land`` for several tables."""
+    for name, rows in tables.items():
+        land(folder, name, rows)
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:
@@ -116,3 +124,13 @@ def physical_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows an action reads from files and writes to them, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().lastStageAttempt(at) for at in range(first, context.dagScheduler().nextStageId())]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)

@@ -35,7 +35,9 @@ def test_exact_percentiles_by_ranking_and_by_narrowing(slicing_spark):
     df = frame(slicing_spark, "key string, value double", rows)
     assert expected[0][3] == 19
     assert_rows(statistics.percentiles(df, ["key"], "value", percents), expected)
-    narrowed = statistics.describe_large_groups(df, ["key"], "value", percents)
+    counted = df.dropna().groupBy("key", "value", statistics.band_of("value")).count()
+    bands = statistics.merge_bands(statistics.band_shares(counted, ["key"], "value"), ["key"])
+    narrowed = statistics.describe_bands(bands, lambda _: counted, ["key"], "value", percents)
     assert_rows(narrowed.select("key", *percents), expected)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace.operators.custom import Fold, fold_by_key
 from millrace.session import configure
 from millrace.sources import files
 from millrace.sources import table as table_module
@@ -130,3 +131,34 @@ def test_a_continuous_job_takes_up_new_files_and_frees_its_scratch_space(spark,
     with pytest.raises(PySparkException, match="seen enough"):
         job.run(job.stream("order_stream"), deliver_more_then_stop)
     assert len(scratch) == 2 and not any(files.is_file(spark, file) for file in scratch)
+
+
+def test_a_custom_fold_keeps_its_state(spark, tmp_path):
+    product = Fold(
+        "record_id bigint, price double",
+        dict,
+        lambda earlier, later: later | {"price": earlier["price"] * later["price"]},
+    )
+    job = Job(spark, tmp_path / "data", tmp_path / "output")
+    products = job.table("products", ["user_id"])
+    for first_id, prices, expected in ((0, [2.0, 3.0], 6.0), (2, [7.0], 42.0)):
+        land(job.data_dir, "order_stream", orders(*(("u", "p", price, 0) for price in prices), first_id=first_id))
+        stream = job.stream("order_stream").select("user_id", "record_id", "price")
+        job.run(stream, merge(products, lambda rows: fold_by_key(rows, ["user_id"], ["record_id"], product)))
+        assert_rows(products.read().select("user_id", "price"), [("u", expected)])
+
+
+def test_small_writes_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(table_module, "_PAGE_COMMITS", 2)
+    table = Table(spark, tmp_path, ["key"])
+    large = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value"))
+    table.append(large.union(_rows(spark, ("a", -1), ("gone", -1))))
+    first_files = set(table.read().inputFiles())
+    table.replace(_rows(spark), keys=_rows(spark, ("gone",)))
+    for value in range(1, 5):
+        table.replace(_rows(spark, ("a", value)), batch=value)
+    assert_rows(table.read().where("value <> 0"), [("a", 4)])
+    assert_rows(table.lookup(_rows(spark, ("a",), ("gone",)), before=4), [("a", 3)])
+    assert first_files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles() if "/rows/" in file}) == 2
