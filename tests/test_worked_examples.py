@@ -2,22 +2,25 @@
 
 import json
 import math
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.operators.mappings import Template, apply_templates
 from millrace.plans.accounts.commands import account_commands, transfer_settlement
 from millrace.plans.accounts.replay import account_snapshots
 from millrace.plans.activity.streams import cart_abandonment, click_sessions
+from millrace.plans.logs.discovery import mapping_inference
 from millrace.plans.logs.reports import error_spikes
-from millrace.plans.metrics.rates import counter_rates
+from millrace.plans.metrics.rates import bucket_quantiles, counter_rates
 from millrace.plans.sales.windows import fraud_alerts
-from millrace.plans.search.ranking import bm25_search
+from millrace.plans.search.ranking import bm25_search, bool_search, function_score_search, fuzzy_search
 from millrace.plans.search.typing_aids import phrase_search
 from millrace.plans.text.preparation import analyze_descriptions, korean_tokens
 from millrace.plans.workflows.sagas import saga_compensations
-from tests.odd_rows import after, events, orders, records, samples
-from tests.support import assert_rows, data_dir, land, stored
+from tests.odd_rows import after, events, lines, orders, records, samples
+from tests.support import assert_rows, data_dir, frame, land, land_all, stored
 
 
 def _catalog(folder, *descriptions: str) -> str:
@@ -178,3 +181,47 @@ def test_korean_words_lose_their_endings_and_show_their_pieces(spark, tmp_path):
     land(data, "text_rules", [(number, "morpheme", *rule) for number, rule in enumerate(rules)])
     tokens = korean_tokens(spark, data).select("word_no", "piece_no", "token")
     assert_rows(tokens, [(0, 0, "도서관"), (2, 0, "검색엔진"), (2, 1, "검색"), (2, 2, "엔진")])
+
+
+@pytest.mark.parametrize("prices", [[999_999.99, 1_000_000.0], [250_000.0] * 4 + [250_000.01]])
+def test_large_close_amounts_are_not_unusual(spark, tmp_path, prices):
+    placed = orders(*(("u", "p", price, second) for second, price in enumerate(prices)))
+    assert fraud_alerts(spark, land(tmp_path, "order_stream", placed)).isEmpty()
+
+
+def test_every_valid_json_object_is_mapped(spark, tmp_path):
+    # Extreme and deliberately broken lines, made up for this test.
+    deep = '{"deep":' + "[" * 20_000 + '{"in": 1.5}, "]"' + "]" * 20_000 + "}"
+    numbers = f'{{"big": {"9" * 5000}, "whole": [1.50e1, 1e999999999999999999999, -0.0], "part": 10e-2}}'
+    texts = [deep, deep[:-1], deep.replace("1.5", "NaN"), numbers, r'{"k\ud83d": 1, "k\ud83e": 2}', '{"a": NaN}']
+    found = mapping_inference(spark, land(tmp_path, "log_lines", lines("json", "a.log", *texts)))
+    expected = {"deep": "text", "deep.in": "float", "big": "long", "whole": "long", "part": "float", "k�": "long"}
+    assert_rows(found.select("path", "detected_type", "doc_count"), [(*field, 1) for field in expected.items()])
+
+
+def test_templates_cast_the_columns_that_they_fit(spark):
+    df = frame(spark, "hit_count bigint, wait_ms string, note_ms string, n bigint", [(3, "1.5", "slow", 4)])
+    templates = [Template("*_count", "long", "keyword"), Template("*_ms", "text", "float"), Template("w*", "*", "date")]
+    assert_rows(apply_templates(df, templates), [("3", 1.5, None, 4)])
+
+
+def test_a_latency_quantile_is_interpolated_within_its_bucket(spark, tmp_path):
+    metric, rows = "http_request_duration_seconds_bucket", []
+    for bound, rate in (("1", 90), ("2", 98), ("+Inf", 100)):
+        rows += samples(metric, {"service": "s", "le": bound}, (0, 0), (240, 240 * rate))
+    quantiles = bucket_quantiles(spark, land(tmp_path, "metric_samples", rows))
+    assert_rows(quantiles, [("s", after(240), 100.0, 1.625, 2.0)])
+
+
+def test_search_options_change_what_matches_and_how_it_scores(spark, tmp_path):
+    lamp = {"product_id": "p", "name": "lamp", "description": "brass", "price": Decimal(5), "is_available": True}
+    data = land_all(tmp_path, products=[lamp], saved_searches=[(1, "search", "camp")])
+    assert [fuzzy_search(spark, data, prefix_length=length).count() for length in (0, 1)] == [1, 0]
+    weight = math.log(4 / 3)
+    assert_rows(bool_search(spark, data, ["lamp"], ["brass"], (1, 9), {}), [("p", 1, 4 * weight)])
+    summed, averaged = (
+        function_score_search(spark, data, ["lamp"], min_score=0, score_mode=mode, boost_mode=mode).first()
+        for mode in ("sum", "avg")
+    )
+    assert averaged.boost == pytest.approx(summed.boost / 4)
+    assert (summed.score, averaged.score) == pytest.approx((weight + summed.boost, (weight + averaged.boost) / 2))
