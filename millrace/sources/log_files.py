@@ -12,8 +12,8 @@ from millrace.sources.scratch import materialize
 
 
 def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files in a folder or matching a pattern, as a stream."""
-    return spark.readStream.text(path).select(
+    """The lines of the files under a folder or matching a pattern, as a stream."""
+    return spark.readStream.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
