@@ -3,7 +3,8 @@
 Content tends to sit under a few root-to-leaf tag paths that carry long, punctuated text. Text length
 and punctuation are aggregated per path and fused into one score. The scores are smoothed over the
 tree of paths, so that headings, lists and tables share in the score of the paragraphs beside them.
-The blocks on paths that reach a share of the page's best score are the main text.
+The blocks on paths that reach a share of the page's best score are the main text. What a page itself
+declares to be a menu, an advert or the like scores nothing.
 """
 
 import re
@@ -40,6 +41,8 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 _WRAPPER_SHARE = 0.5
 # The share of a container's score that reaches one level further down.
 _SMOOTHING = 0.9
+# What is left of a score outside a part that the page's tags or its title point to.
+_OUTSIDE = 0.1
 
 
 @dataclass(eq=False)
@@ -51,6 +54,7 @@ class TagPath:
     in_article: bool = False
     blocks: int = 0
     length: int = 0
+    links: int = 0
     link_length: int = 0
     punctuation: int = 0
 
@@ -62,8 +66,8 @@ class TagPath:
         return (text * text / self.blocks) ** (1 / 3) * (marks * marks / self.blocks) ** (1 / 6)
 
     def is_link_list(self) -> bool:
-        """Whether the path holds little but links, outside any declared article."""
-        return not self.in_article and self.link_length > 0.8 * self.length
+        """Whether the path holds little but links. In an article, a lone link is content."""
+        return self.link_length > 0.7 * self.length and (self.links > 1 or not self.in_article)
 
 
 def _wrappers(page: Page) -> set[Element]:
@@ -72,15 +76,12 @@ def _wrappers(page: Page) -> set[Element]:
     for run in page.runs:
         if not run.element.in_link and run.element.tag not in _HEADINGS:
             text[run.element] += len(run.text.strip())
-    titled, around_main = set(), set()
     for element in reversed(page.elements[1:]):
         text[element.parent] += text[element]
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-        if element.tag == "main" or element in around_main:
-            around_main.update((element, element.parent))
     most = _WRAPPER_SHARE * text[page.elements[0]]
-    return around_main | {element for element in titled if text[element] > most and element.tag != "header"}
+    titled = {element for element in page.elements if "h1" in element.holds and element.tag != "header"}
+    around_main = {element for element in page.elements if "main" in (element.tag, *element.holds)}
+    return around_main | {element for element in titled if text[element] > most}
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -112,7 +113,8 @@ def _aggregate(page: Page) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     for element in page.elements[1:]:
         path = path_of[element.parent]
         if element.is_block:
-            step = (path, element.tag, element.names)
+            # Where elements have no names, their shape still tells the article's from the others.
+            step = (path, element.tag, element.names, bool(element.holds), "h1" in element.holds)
             if step not in paths:
                 paths[step] = TagPath(element.tag, path, path.in_article or element.tag in _ARTICLE_TAGS)
             path = paths[step]
@@ -125,12 +127,48 @@ def _aggregate(page: Page) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
             path = path_of[runs[0].element]
             path.blocks += 1
             path.length += len(text)
-            path.link_length += min(len(text), sum(len(run.text) for run in runs if run.element.in_link))
+            linked = [len(run.text) for run in runs if run.element.in_link]
+            path.links += len(linked)
+            path.link_length += min(len(text), sum(linked))
             path.punctuation += len(_PUNCTUATION.findall(text))
             blocks.append((path, text))
     return list(paths.values()), blocks
 
 
+def _within(paths: list[TagPath], tops: list[TagPath]) -> set[TagPath]:
+    inside = set(tops)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _titled_text(paths: list[TagPath]) -> list[TagPath]:
+    """For each title, the nearest path above it that is an article or holds several paragraphs."""
+    paragraphs: Counter[TagPath] = Counter()
+    seeking, found = {path for path in paths if path.tag == "h1" and path.blocks}, []
+    for path in reversed(paths):
+        if path.tag not in _HEADINGS and not path.is_link_list():
+            paragraphs[path] += path.blocks
+        paragraphs[path.parent] += paragraphs[path]
+        if path in seeking and (paragraphs[path] > 2 or path.tag == "article"):
+            found.append(path)
+        elif path in seeking:
+            seeking.add(path.parent)
+    return found
+
+
+def _weighted(paths: list[TagPath]) -> dict[TagPath, float]:
+    """The fused scores, lowered outside the parts that the page's tags and title point to."""
+    scores = {path: path.fused_score() for path in paths}
+    declared = ([path for path in paths if path.tag == tag] for tag in _ARTICLE_TAGS)
+    for tops in (*declared, _titled_text(paths)):
+        inside = _within(paths, tops)
+        if any(path.blocks for path in inside):
+            scores = {path: score if path in inside else _OUTSIDE * score for path, score in scores.items()}
+    return scores
+
+
 def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Pass each score up to the path's container, and from there down to all that it contains.
 
@@ -153,10 +191,12 @@ def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
 def main_text(source: str, threshold: float = 0.3) -> str:
     """The blocks of a page whose paths reach ``threshold`` times the best score, one per line."""
     paths, blocks = _aggregate(Page(source))
-    has_article = any(path.in_article for path, _ in blocks)
-    scores = _smoothed({path: path.fused_score() * (path.in_article or not has_article) for path in paths})
+    scores = _smoothed(_weighted(paths))
     cut = threshold * max(scores.values())
-    return "\n".join(text for path, text in blocks if 0 < cut <= scores[path] and not path.is_link_list())
+    chosen = [0 < cut <= scores[path] and not path.is_link_list() for path, _ in blocks]
+    # A title belongs to the text that follows it, wherever it stands in the tree.
+    titles = [path.tag == "h1" and leads for (path, _), leads in zip(blocks, [*chosen[1:], False])]
+    return "\n".join(text for (_, text), *reasons in zip(blocks, chosen, titles) if any(reasons))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:

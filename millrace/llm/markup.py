@@ -7,7 +7,7 @@ time in proportion to the page, however deep the nesting.
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Elements that start a new block of text. All others flow within their block.
@@ -47,7 +47,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. ``names`` are the lower-case words in its class, id and role."""
+    """An element of a page. ``names`` are the lower-case words in its class, id and role.
+
+    ``holds`` has the tags of the blocks anywhere inside it.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
@@ -55,6 +58,7 @@ class Element:
     is_block: bool = True
     unseen: bool = False
     in_link: bool = False
+    holds: set[str] = field(default_factory=set)
 
 
 class Run(NamedTuple):
@@ -93,6 +97,8 @@ class Page:
             if tag:
                 self._tag(tag.lower(), bool(closing), attributes)
         self._text(parts[-1])
+        for element in reversed(self.elements[1:]):
+            element.parent.holds |= element.holds | {element.tag} if element.is_block else element.holds
 
     def _text(self, text: str) -> None:
         if text and not self._current.unseen:

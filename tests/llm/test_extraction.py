@@ -24,8 +24,13 @@ LAYOUTS = {
         <div id="comments"><article>{CHATTER}</article></div><form><p>Your name, please.</p></form>""",
     "nameless": f"""<div class="a">{LINKS}</div><div class="b"><div class="c">{STORY}</div>
         <div class="d"><h3>More</h3>{LINKS}</div></div><div class="e">Made in 2020</div>""",
+    "anonymous": f"""<div><div>{LINKS}</div><div>We use cookies, as all do.</div><div>{STORY}</div>
+        <div><h3>Readers</h3>{CHATTER}</div><div><p>Made in 2020, by hand.</p></div></div>""",
+    "title apart": f"""<main><h1>The mill</h1><div><div>{STORY.removeprefix("<h1>The mill</h1>")}</div></div>
+        <div>{LINKS}</div></main><div>{CHATTER}</div>""",
     "bare": f"<div>{LINKS}</div>{STORY}<div>Made in 2020</div>",
-    "wrapped": f"""<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">Buy now.</div></div></form>""",
+    "wrapped": f"""<form><div class="has-sidebar"><div>{STORY}</div>
+        <div class="sidebar">Buy now.</div></div></form>""",
     "table": f"<table><tr><td>{LINKS}<td class='x'>{STORY}</table>",
     "interrupted": f"""<article>{STORY.replace("<h2>", "<div class='ad-slot'>Buy, now!</div><h2>")}
         <section class="comments">{CHATTER}</section><footer>Filed under mills.</footer></article>""",

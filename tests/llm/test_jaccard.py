@@ -28,7 +28,7 @@ def odd_rows() -> list[tuple]:
     base, chain, edge, long = (prose(rng, words).split() for words in (90, 400, 14, 30_000))
     texts = [" ".join(base[:at] + ["other"] + base[at + 1 :]) for at in range(0, 90, 3)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
-    texts += [" ".join(edge), " ".join(edge[:12]), " ".join(edge[3:]), "\n".join(edge), " ".join(long), " ".join(long[99:])]
+    texts += [*map(" ".join, (edge, edge[:12], edge[3:], long, long[99:])), "\n".join(edge)]
     texts += [prose(rng, 30)] * 20 + [prose(rng, 30) for _ in range(10)] + [None, None, "", " ", "a b", "a  b", "a"]
     rng.shuffle(texts)
     return [*enumerate(texts), *[(500, prose(rng, 9))] * 2, (None, " ".join(base)), (None, prose(rng, 9))]

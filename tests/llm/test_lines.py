@@ -24,7 +24,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def test_the_bit_parallel_check_agrees_with_levenshtein(spark, edits):
     rng = random.Random(edits)
     texts = ["".join(rng.choices("aab😀", k=rng.choice([0, 1, 3, 8, 20, 150]))) for _ in range(3000)]
-    pairs = frame(spark, "a string, b string", [(text, edited(rng, text, rng.randint(0, 2 * edits + 2))) for text in texts])
+    copies = [edited(rng, text, rng.randint(0, 2 * edits + 2)) for text in texts]
+    pairs = frame(spark, "a string, b string", zip(texts, copies))
     a, b = F.col("a"), F.col("b")
     allowed = parities_allow(bigram_parity(a), bigram_parity(b), edits)
     outcomes = pairs.select(F.levenshtein(a, b) <= edits, within_edits(a, b, edits), allowed).collect()
