@@ -6,21 +6,19 @@ import inspect
 import json
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import plans
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the plans that take a session and a data folder."""
-    modules = (
-        importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-        if not found.name.endswith(".inputs")
-    )
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """By name, the public functions of some modules that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -31,6 +29,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def find_jobs() -> Jobs:
+    """Every job of the plans."""
+    names = (found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."))
+    return jobs_in(importlib.import_module(name) for name in names if not name.endswith(".inputs"))
+
+
 def _with_times(value):
     if isinstance(value, list):
         return [_with_times(item) for item in value]
@@ -51,9 +55,9 @@ def parse_setting(setting: str) -> tuple[str, object]:
         return name, _with_times(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """List the jobs, or run one and show or save its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="millrace", description="Run a job, or list them all.")
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", nargs="?", help="folder of the input tables")
