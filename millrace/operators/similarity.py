@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.scoring import idf, saturation
@@ -128,6 +128,11 @@ def _best_matches(seekers: DataFrame, vectors: DataFrame, wanted: int, block_row
     def every_block(rows: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / block_rows) - 1))
 
+    def by_tile(side: DataFrame, *columns: str) -> GroupedData:
+        # Both sides stem from the same tables, so their columns are named anew to tell them apart.
+        names = ["term", "row", "column", "id", *columns]
+        return side.select(*names).toDF(*names).groupBy(*names[:3])
+
     each_term = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
     postings = vectors.select("id", "terms", "weights", each_term)
     terms = postings.groupBy("term").agg(F.max("weight").alias("ceiling"), F.count("*").alias("holders"))
@@ -137,9 +142,8 @@ def _best_matches(seekers: DataFrame, vectors: DataFrame, wanted: int, block_row
     asking = asking.select("id", "keywords", "floor", "term").join(sizes, "term")
     asking = asking.withColumns({"row": own_block("seekers"), "column": every_block("holders")})
     holding = postings.join(sizes, "term").withColumns({"row": every_block("seekers"), "column": own_block("holders")})
-    tile = ["term", "row", "column"]
     schema = vectors.select("id", F.col("id").alias("similar_id"), F.lit(0.0).alias("score")).schema
-    tiles = asking.groupBy(*tile).cogroup(holding.groupBy(*tile))
+    tiles = by_tile(asking, "keywords", "floor").cogroup(by_tile(holding, "terms", "weights"))
     pairs = tiles.applyInArrow(lambda left, right: _best_in_tile(wanted, left, right), schema)
     return top_per_group(pairs.repartition("id").distinct(), ["id"], [F.desc("score"), "similar_id"], wanted)
 
