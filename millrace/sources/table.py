@@ -85,6 +85,10 @@ class Table:
         """Whether the write with this label has been committed."""
         return batch is not None and any(c.batch == str(batch) for c in self._commits())
 
+    def is_streamed(self) -> bool:
+        """Whether a recent write is labelled with the number of a micro-batch."""
+        return any(commit.batch.isdigit() for commit in self._commits())
+
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add rows."""
         self._write("append", rows, None, batch)

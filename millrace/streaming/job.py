@@ -63,7 +63,7 @@ class Job:
         """
         if not files.list_names(self.spark, self.progress):
             # Micro-batches would be numbered from 0 again, and taken for ones already written.
-            if any(self.table(name).has(0) for name in files.list_names(self.spark, self.output)):
+            if any(self.table(name).is_streamed() for name in files.list_names(self.spark, self.output)):
                 raise ValueError(f"{self.output} was written with another progress folder")
 
         def process(batch: DataFrame, batch_no: int) -> None:
