@@ -28,8 +28,9 @@ _FURNITURE_NAMES = frozenset(
     newsletter notice pager pagination popup promo related replies reply respond responses share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Elements that declare the article, and those that only frame the whole page.
-_ARTICLE_TAGS = frozenset(("article", "main"))
+# Elements and names that declare the article, and elements that only frame the whole page.
+_ARTICLE_TAGS = ("article", "main")
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _FRAME_TAGS = frozenset(("", "html", "body"))
 # Elements that structure a text from within, so that what stands beside them is the same text.
 _INNER_TAGS = frozenset("blockquote dd details dl figure li ol section table tbody thead tr ul".split())
@@ -71,7 +72,7 @@ class TagPath:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around a ``main`` element, or around the title and most of the unlinked text."""
+    """A titled article, and the elements around ``main`` or around the title and most of the unlinked text."""
     text: Counter[Element] = Counter()
     for run in page.runs:
         if not run.element.in_link and run.element.tag not in _HEADINGS:
@@ -81,7 +82,7 @@ def _wrappers(page: Page) -> set[Element]:
     most = _WRAPPER_SHARE * text[page.elements[0]]
     titled = {element for element in page.elements if "h1" in element.holds and element.tag != "header"}
     around_main = {element for element in page.elements if "main" in (element.tag, *element.holds)}
-    return around_main | {element for element in titled if text[element] > most}
+    return around_main | {element for element in titled if text[element] > most or element.tag == "article"}
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -92,7 +93,7 @@ def _furniture(page: Page) -> set[Element]:
     wrappers = _wrappers(page)
     furniture, in_article, in_own_header, in_heading = set(), set(), set(), set()
     for element in page.elements[1:]:
-        if element.tag in _ARTICLE_TAGS or element.parent in in_article:
+        if element.parent in in_article or element.tag in _ARTICLE_TAGS or _ARTICLE_NAMES.intersection(element.names):
             in_article.add(element)
         if element.tag in _HEADINGS or element.parent in in_heading:
             in_heading.add(element)

@@ -12,7 +12,8 @@ from tests.support import assert_rows, data_dir, frame
 
 FIRST = "The mill stands by the river, as it has for years. Its wheel turns slowly, day and night."
 SECOND = "Grain comes in by cart; flour goes out by boat. Nobody, it seems, is in any hurry."
-STORY = f"<h1>The mill</h1><p>{FIRST}</p><h2>Trade</h2><ul><li>Rye<li>Oats</ul><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><h2>Trade</h2><ul><li>Rye<li>Oats</ul><p>{SECOND}</p><p>End.</p>"
+STORY = f"<h1>The mill</h1>{BODY}"
 STORY_TEXT = f"The mill\n{FIRST}\nTrade\nRye\nOats\n{SECOND}\nEnd."
 LINKS = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>Other mills, near and far, old and new.</a></li></ul>"
 CHATTER = "<p>I have been there, twice, and I must say: it is a very, very fine mill. Go, see it! Really.</p>" * 6
@@ -26,7 +27,7 @@ LAYOUTS = {
         <div class="d"><h3>More</h3>{LINKS}</div></div><div class="e">Made in 2020</div>""",
     "anonymous": f"""<div><div>{LINKS}</div><div>We use cookies, as all do.</div><div>{STORY}</div>
         <div><h3>Readers</h3>{CHATTER}</div><div><p>Made in 2020, by hand.</p></div></div>""",
-    "title apart": f"""<main><h1>The mill</h1><div><div>{STORY.removeprefix("<h1>The mill</h1>")}</div></div>
+    "title apart": f"""<main><h1>The mill</h1><div><div>{BODY}</div></div>
         <div>{LINKS}</div></main><div>{CHATTER}</div>""",
     "bare": f"<div>{LINKS}</div>{STORY}<div>Made in 2020</div>",
     "wrapped": f"""<form><div class="has-sidebar"><div>{STORY}</div>
@@ -34,8 +35,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td class='x'>{STORY}</table>",
     "interrupted": f"""<article>{STORY.replace("<h2>", "<div class='ad-slot'>Buy, now!</div><h2>")}
         <section class="comments">{CHATTER}</section><footer>Filed under mills.</footer></article>""",
+    "named header": f"""<div class="post"><div class="post-header"><h1>The mill</h1>3 May</div>
+        <div>{BODY}</div></div>""",
     "own header": f"""<article><header><h1>The mill</h1><p>3 May</p></header>
-        <div><div>{STORY.removeprefix("<h1>The mill</h1>")}</div></div></article>""",
+        <div><div>{BODY}</div></div></article>""",
 }
 
 
