@@ -13,6 +13,9 @@ KEY_SCHEMA = "id bigint, digest bigint"
 # Stands for a null id, and sorts after all others.
 NO_ID = 2**63 - 1
 
+# The fixed size of the bitmap that is broadcast, in 64-bit words.
+_SIEVE_WORDS = 1 << 18
+
 
 def key_columns() -> list[Column]:
     """The key of a row with ``doc_id`` and ``text``."""
@@ -30,6 +33,26 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ``wanted``, and those whose key is not, without a shuffle.
+
+    This keeps most texts out of a join with a few keys. The keys are hashed into a bitmap of fixed
+    size, so the more there are, the more other rows get through; the join's result stays the same.
+    """
+    hashed = F.xxhash64(*KEY)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return looked_up.where(is_set).drop("word", "bits"), looked_up.where(~is_set).drop("word", "bits")
+
+
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join ``keyed_texts`` to a table of keys, which is read twice."""
+    return sieve(texts, wanted)[0].join(wanted.hint("merge"), KEY)
+
+
 def unpack_rows(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns in the struct ``row``. Added columns replace those of the same name, or follow."""
     own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}

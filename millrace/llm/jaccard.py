@@ -10,7 +10,7 @@ Both comparisons run in tiles that report a row per class, so pairs never reach
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components, merge_labels
-from millrace.llm.documents import KEY, KEY_SCHEMA, NO_ID, key_columns, keyed_rows, keyed_texts, unpack_rows
+from millrace.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    NO_ID,
+    fetch_texts,
+    key_columns,
+    keyed_rows,
+    keyed_texts,
+    sieve,
+    unpack_rows,
+)
 from millrace.llm.kernels import Columns, map_group_runs, map_texts
 from millrace.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from millrace.llm.ragged import from_matrix, offsets_of, owners, portions, ranges, run_starts, to_matrix
@@ -120,7 +130,7 @@ def _linked_documents(docs: DataFrame, words: int, threshold: float, minhash: Mi
         members = stage(members.select("family", "node", "copies", "n_bytes", "first.*"))
         needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES))
         blocks = members.groupBy("family").agg(F.least(needed, F.count("*")).alias("blocks"))
-        members = texts.join(stage(members.join(blocks, "family")), KEY).dropDuplicates(KEY)
+        members = fetch_texts(texts, stage(members.join(blocks, "family"))).dropDuplicates(KEY)
         members = members.select("family", "blocks", "node", "copies", "text")
         tallies = tally_links(members, ["family"], partial(_verify, words, threshold))
 
@@ -161,6 +171,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``jaccard_join``, one row of the least id, with all its columns."""
     linked = _linked_documents(docs, words, threshold, minhash, block_rows)
-    rows = keyed_rows(docs).join(linked, KEY, "left")
+    maybe_linked, unlinked = sieve(keyed_rows(docs), linked)
+    rows = maybe_linked.join(linked.hint("merge"), KEY, "left")
     leaders = rows.where(F.col("leader") == F.struct(*KEY)).dropDuplicates(KEY)
-    return unpack_rows(rows.where(F.isnull("leader")).unionByName(leaders))
+    kept = (unlinked, rows.where(F.isnull("leader")), leaders)
+    return reduce(DataFrame.union, map(unpack_rows, kept))
