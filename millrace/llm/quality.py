@@ -1,7 +1,7 @@
 """A quality classifier, by co-training a content view and a metadata view (Blum and Mitchell, 1998).
 
 A logistic model is fitted to each view. In every exchange, each model scores all unlabelled documents
-and hands its most confident ones to the other as pseudo-labels. Labels that were held out then
+and hands some that it is confident about to the other as pseudo-labels. Labels that were held out then
 calibrate both views and weigh them against each other.
 """
 
@@ -31,6 +31,8 @@ _SCORES = ("content_score", "metadata_score", "score")
 _FEATURES = "doc_id bigint, draw bigint, content array<float>, metadata array<float>"
 # One labelled row in so many is held out for calibration.
 _HELD_OUT_EVERY = 4
+# Pseudo-labels are only ever easy cases, so each counts for this much of a true label.
+_PSEUDO_WEIGHT = 0.1
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
@@ -50,20 +52,21 @@ class Logistic(NamedTuple):
         return features[:, : len(self.weights)] @ self.weights + self.bias
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray) -> Logistic:
-    """Ridge logistic regression by Newton's method, with steps halved until the loss falls."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, trust: np.ndarray | float = 1.0) -> Logistic:
+    """Ridge logistic regression by Newton's method, with each row weighted by its ``trust``."""
     # Centring keeps the bias out of the weights of known sources, which would skew unknown ones.
     centre = features.mean(axis=0, dtype=np.float64)
     rows = np.column_stack([features - centre, np.ones(len(features))])
     solution = np.zeros(rows.shape[1])
 
     def loss(solution: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (rows @ solution)).sum() + _RIDGE / 2 * solution @ solution
+        errors = np.logaddexp(0, (1 - 2 * labels) * (rows @ solution))
+        return (trust * errors).sum() + _RIDGE / 2 * solution @ solution
 
     for _ in range(_NEWTON_STEPS):
         predicted = _probability(rows @ solution)
-        curvature = (rows.T * (predicted * (1 - predicted))) @ rows + _RIDGE * np.eye(len(solution))
-        step = np.linalg.solve(curvature, rows.T @ (labels - predicted) - _RIDGE * solution)
+        curvature = (rows.T * (trust * predicted * (1 - predicted))) @ rows + _RIDGE * np.eye(len(solution))
+        step = np.linalg.solve(curvature, rows.T @ (trust * (labels - predicted)) - _RIDGE * solution)
         if np.abs(step).max() < 1e-4:
             break
         while loss(solution + step) > loss(solution):
@@ -133,7 +136,10 @@ class QualityModel:
 
 
 def _confident(unlabelled: DataFrame, models: dict[str, Logistic], quotas: list[int], confidence: float) -> pa.Table:
-    """For each view as ``teacher`` and each ``label``, the quota of rows that it is surest about."""
+    """For each view as ``teacher`` and each ``label``, a quota of the rows that it is sure about.
+
+    They are drawn by hash, because the very surest would all be of one kind.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -141,15 +147,14 @@ def _confident(unlabelled: DataFrame, models: dict[str, Logistic], quotas: list[
                 yield batch["draw"], pa.repeat(view, batch.num_rows), model.logits(to_matrix(batch[view]))
 
     verdicts = stage(map_batches(unlabelled, judge, "draw bigint, teacher string, logit double"))
-    margin = F.round(F.abs("logit"), 9)
-    sure = verdicts.where(margin >= math.log(confidence / (1 - confidence)))
+    sure = verdicts.where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
     sure = sure.withColumn("label", (F.col("logit") > 0).cast("int"))
 
-    def surest(view: str, label: int) -> DataFrame:
+    def drawn(view: str, label: int) -> DataFrame:
         own = sure.where((F.col("teacher") == view) & (F.col("label") == label))
-        return own.orderBy(margin.desc(), "draw").limit(quotas[label])
+        return own.orderBy("draw").limit(quotas[label])
 
-    chosen = reduce(DataFrame.union, (surest(view, label) for view in models for label in (0, 1)))
+    chosen = reduce(DataFrame.union, (drawn(view, label) for view in models for label in (0, 1)))
     lessons = unlabelled.join(F.broadcast(chosen), "draw").dropDuplicates(["draw", "teacher"])
     return lessons.toArrow().sort_by("draw")
 
@@ -223,5 +228,6 @@ def fit_quality_model(
             for view in VIEWS:
                 taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
                 examples = Examples.of(pa.concat_tables([training, taught.cast(training.schema)]), view)
-                models[view], received[view] = fit_logistic(*examples), taught.num_rows
+                trust = np.repeat([1, _PSEUDO_WEIGHT], [training.num_rows, taught.num_rows])
+                models[view], received[view] = fit_logistic(*examples, trust), taught.num_rows
     return QualityModel(*_calibrated(models, held_out), received)

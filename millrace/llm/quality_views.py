@@ -18,6 +18,8 @@ _BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "
 _WORD_BUCKETS = 64
 _SOURCE_BUCKETS = 32
 _LANGUAGE_BUCKETS = 8
+# Sources and languages are marked this faintly, so that they get an effect only from many examples.
+_NAME_SCALE = 0.1
 # Lines are counted in bands of length: below 4 bytes, below 8, below 16, and so on.
 _LINE_BANDS = 10
 
@@ -57,7 +59,8 @@ def content_features(texts: pa.Array) -> np.ndarray:
 
 
 def _one_hot(names: pa.Array, buckets: int) -> np.ndarray:
-    return np.eye(buckets)[[zlib.crc32(name or b"") % buckets for name in names.cast(pa.large_binary()).to_pylist()]]
+    hashes = [zlib.crc32(name or b"") % buckets for name in names.cast(pa.large_binary()).to_pylist()]
+    return _NAME_SCALE * np.eye(buckets)[hashes]
 
 
 def metadata_features(texts: pa.Array, sources: pa.Array, languages: pa.Array) -> np.ndarray:
