@@ -1,5 +1,7 @@
 """A small delivery must cost about the same however long the history before it is."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +15,11 @@ from millrace.plans.metrics.inventory import metric_rollups
 from millrace.plans.orders.lifecycle import order_stats, order_view
 from millrace.plans.sales.totals import category_kpis
 from millrace.sources.catalog import SCHEMAS
-from tests.support import frame, land, rows_moved
+from tests.support import frame, land, land_all, rows_moved
 
-SHORT_HISTORY = 6000
+HISTORIES = (6000, 60_000)
+# The largest group that a job redoes here is one day: about 40 cart additions, or 50 bands of readings.
+FEW_ROWS = 100
 
 
 def _topic(topic: str, payload: str) -> dict[str, str]:
@@ -60,19 +64,27 @@ def _rows(spark, table: str, columns: dict[str, str], first: int, stop: int) ->
     return spark.range(first, stop).select(*values).toArrow()
 
 
-@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, tmp_path, job):
-    session, (table, columns) = spark.newSession(), FEEDS[job]
+@pytest.fixture(scope="module")
+def next_runs(request, spark, tmp_path_factory):
+    """For each selected job and history, a run that takes up one more row. Histories are built side by side."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("increments")
     session.conf.set("spark.sql.shuffle.partitions", "1")
 
-    def cost(history: int) -> tuple[int, int]:
-        data, output = tmp_path / f"data{history}", tmp_path / f"output{history}"
-        for name in ("order_stream", "products"):
-            land(data, name, [])
+    def prepare(job, history: int):
+        table, columns = FEEDS[job]
+        data, output = (str(folder / f"{job.__name__}-{history}" / part) for part in ("data", "output"))
+        land_all(data, order_stream=[], products=[])
         job(session, land(data, table, _rows(spark, table, columns, 0, history)), output)
         land(data, table, _rows(spark, table, columns, history, history + 1))
-        return rows_moved(spark, lambda: job(session, str(data), output))
+        return lambda: job(session, data, output)
+
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: [pool.submit(prepare, job, history) for history in HISTORIES] for job in jobs}
 
-    (read, written), (read_later, written_later) = cost(SHORT_HISTORY), cost(10 * SHORT_HISTORY)
-    assert written_later == written < 50
-    assert read_later <= max(2 * read, SHORT_HISTORY)
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, next_runs, job):
+    (read, written), (read_later, written_later) = (rows_moved(spark, run.result()) for run in next_runs[job])
+    assert written_later == written < FEW_ROWS
+    assert read_later <= max(2 * read, HISTORIES[0])
