@@ -12,36 +12,32 @@ MAX_EDITS = 30
 _WIDTH_STEP = 4
 
 
-def shortest_segmented(edits: int) -> int:
-    """The least length at which a text has segments that are not empty."""
-    return _WIDTH_STEP * (edits + 1)
-
-
-def segment_widths(length: Column, edits: int) -> Column:
-    """The segment width for a length, and after it the other width, if any, of lengths within reach."""
-
-    def width(length: Column) -> Column:
-        return (length / shortest_segmented(edits)).cast("int") * _WIDTH_STEP
-
-    return F.array_distinct(F.array(width(length), width(length - edits), width(length + edits)))
-
-
-def segment_probes(length: Column, width: Column, edits: int) -> Column:
-    """Where a text may hold a segment of a similar one: an array of ``(segment, shift, start)``.
+def segment_probes(text: Column, length: Column, salt: Column, edits: int) -> Column:
+    """Where a text may hold a segment of a similar one: an array of ``(bucket, start, width)``.
 
     Of ``edits + 1`` segments, one is left whole, and has no more edits before it than there are
     segments before it, and likewise after it (Li, Deng, Wang and Feng, 2011). So the first segments
-    are placed from the start, the others from the end, and each needs only a few shifts. The text's
-    own segments are those with shift 0.
+    are placed from the start, the others from the end, and each needs only a few shifts. The width
+    follows from the length, so a text near the limit of its width probes with the next width too.
+    The first ``edits + 1`` probes are the text's own segments.
     """
-    probes = []
-    for segment in range(edits + 1):
+
+    def width_for(length: Column) -> Column:
+        return (length / (_WIDTH_STEP * (edits + 1))).cast("int") * _WIDTH_STEP
+
+    def probe(width: Column, segment: int, shift: int) -> Column:
         later = edits - segment
-        start = segment * width if segment <= later else length - (later + 1) * width
-        for shift in range(-min(segment, later), min(segment, later) + 1):
-            fields = {"segment": F.lit(segment), "shift": F.lit(shift), "start": start + shift + 1}
-            probes.append(F.struct(*(value.alias(name) for name, value in fields.items())))
-    return F.array(*probes)
+        start = 1 + shift + (segment * width if segment <= later else length - (later + 1) * width)
+        bucket = F.xxhash64(salt, width, F.lit(segment), F.substring(text, start, width))
+        return F.struct(bucket.alias("bucket"), start.alias("start"), width.alias("width"))
+
+    def probes(width: Column) -> Column:
+        shifts = sorted(range(-edits, edits + 1), key=abs)
+        return F.array(*(probe(width, at, s) for s in shifts for at in range(abs(s), edits + 1 - abs(s))))
+
+    own = width_for(length)
+    other = width_for(length - edits) + width_for(length + edits) - own
+    return F.concat(probes(own), F.when(other != own, probes(other)).otherwise(F.array()))
 
 
 def bigram_parity(text: Column) -> Column:

@@ -1,23 +1,17 @@
 """Removing lines that repeat an earlier line up to a few edits, by a segment-partition edit join.
 
-Equal lines are collapsed first. Each distinct line is indexed under ``max_edits + 1`` segments, and
-probes that index with the substrings where a similar line's segments could lie. Only the lines that
-meet in a bucket are read again. A semi-join then looks for one earlier line that passes the
-bit-parallel check, so no pairs are listed. Everything runs in the JVM.
+Each line is indexed under ``max_edits + 1`` segments, and probes that index with the substrings where a
+similar line's segments could lie. Equal lines are collapsed, and only those that meet a different one
+in a bucket are read again. A semi-join then looks for one earlier line that passes the bit-parallel
+check, so no pairs are listed. Everything runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
-from millrace.llm.documents import KEY, keyed_rows, keyed_texts, unpack_rows
-from millrace.llm.edit_distance import (
-    bigram_parity,
-    parities_allow,
-    segment_probes,
-    segment_widths,
-    within_edits,
-)
+from millrace.llm.documents import KEY, fetch_texts, keyed_rows, keyed_texts, unpack_rows
+from millrace.llm.edit_distance import bigram_parity, parities_allow, segment_probes, within_edits
 from millrace.llm.staging import stage, stage_numbered, stage_result
 from millrace.llm.words import WORD
 
@@ -31,41 +25,58 @@ def _lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _with_buckets(lines: DataFrame, text: str, parent: Column, edits: int) -> DataFrame:
-    """A row for each ``bucket`` that a text probes; it is ``indexed`` in those of its own segments."""
-    length, width, start = F.col("chars"), F.col("width"), F.col("start")
-    measured = with_costly(lines, "chars", F.length(text))
-    widths = measured.select("*", F.posexplode(segment_widths(length, edits)).alias("width_no", "width"))
-    probes = widths.select("*", F.inline(segment_probes(length, width, edits)))
-    return probes.select(
-        *lines.columns,
-        F.xxhash64(parent, width, "segment", F.substring(text, start, width)).alias("bucket"),
-        ((F.col("width_no") == 0) & (F.col("shift") == 0)).alias("indexed"),
-        F.overlay(text, F.lit(""), start, width).alias("rest"),
-    )
+def _occurrences(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Each line that is not blank: its ``place`` in the corpus, its content hashes and its ``buckets``."""
+    lines = texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
+    lines = with_costly(lines.where(F.col("line").rlike(WORD)), "chars", F.length("line"))
+    hashes = (F.xxhash64(F.lit(name), "line").alias(name) for name in _CONTENT)
+    probes = segment_probes(F.col("line"), F.col("chars"), F.lit(0), edits)
+    buckets = F.when(F.col("chars") >= min_chars, probes["bucket"]).alias("buckets")
+    return lines.select(F.struct(*KEY, "line_no").alias("place"), *hashes, buckets)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each line that is not blank: its ``place`` in the corpus, its ``line`` and its content hashes."""
-    lines = texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
-    hashes = [F.xxhash64(F.lit(name), "line").alias(name) for name in _CONTENT]
-    return lines.where(F.col("line").rlike(WORD)).select(F.struct(*KEY, "line_no").alias("place"), "line", *hashes)
+def _meeting_buckets(entries: DataFrame, line: str) -> DataFrame:
+    """The buckets in which one ``line`` probes another, with the number of entries ``held`` in the index."""
+    figures = F.count_if("indexed").alias("held"), (F.min(line) < F.max(line)).alias("shared")
+    buckets = entries.groupBy("bucket").agg(*figures)
+    return stage(buckets.where(F.col("shared") & (F.col("held") > 0)).drop("shared"))
+
 
+def _notable_lines(occurrences: DataFrame, edits: int) -> DataFrame:
+    """The distinct lines that repeat, or that are ``suspect`` because they meet another in a bucket."""
+    entries = occurrences.select("hash1", F.posexplode("buckets").alias("probe_no", "bucket"))
+    meeting = _meeting_buckets(entries.withColumn("indexed", F.col("probe_no") <= edits), "hash1")
+    suspects = entries.join(meeting.hint("shuffle_hash"), "bucket").select("hash1", F.lit(True).alias("suspect"))
+    lines = occurrences.groupBy(*_CONTENT).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    notable = lines.join(suspects.distinct().hint("shuffle_hash"), "hash1", "left")
+    return stage_numbered(notable.where(F.col("suspect") | (F.col("copies") > 1)), "node")
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets in which a line probes another, with the number ``held`` in the index."""
-    held = F.count_if("indexed")
-    buckets = entries.groupBy("bucket").agg(held.alias("held"), (F.min("node") < F.max("node")).alias("shared"))
-    shared = stage(buckets.where(F.col("shared") & (F.col("held") > 0)).drop("shared"))
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
 
+def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node``, ``first`` and the ``line`` itself, fetched from where it first occurs."""
+    wanted = lines.groupBy("first.id", "first.digest").agg(F.collect_list(F.struct("node", "first")).alias("wanted"))
+    docs = fetch_texts(texts, wanted).dropDuplicates(KEY)
+    docs = with_costly(docs, "lines", _lines_of("text"))
+    fetched = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["first"]["line_no"]]))
+    return docs.select(F.inline(fetched))
 
-def _refined(crowded: DataFrame, edits: int) -> DataFrame:
-    """Partition again the lines that share a segment: what is left of them must be similar too."""
-    parents = crowded.drop("held").withColumnsRenamed({"bucket": "parent", "indexed": "was_indexed", "rest": "part"})
-    entries = _with_buckets(parents, "part", F.col("parent"), edits)
-    entries = entries.withColumn("indexed", F.col("indexed") & F.col("was_indexed"))
-    return _meetings(entries.drop("parent", "was_indexed", "part"))
+
+def _partitioned(entries: DataFrame, edits: int) -> DataFrame:
+    """Split each ``bucket`` by the segments of ``rest``, the part of a line that it does not cover yet.
+
+    If two lines are similar and share a segment, what is left of them is similar too.
+    """
+    probes = segment_probes(F.col("rest"), F.col("chars"), F.col("bucket"), edits)
+    probing = with_costly(entries, "chars", F.length("rest")).select("*", F.posexplode(probes).alias("no", "probe"))
+    return probing.select(
+        "node",
+        "first",
+        "line",
+        "parity",
+        "probe.bucket",
+        (F.col("indexed") & (F.col("no") <= edits)).alias("indexed"),
+        F.overlay("rest", F.lit(""), F.col("probe.start"), F.col("probe.width")).alias("rest"),
+    )
 
 
 def _matched(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
@@ -83,41 +94,36 @@ def _matched(probes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
     return probe.join(other.hint("merge"), same("bucket") & same("block") & matches, "left_semi").select("node")
 
 
-def _near_repeats(lines: DataFrame, edits: int, block_rows: int) -> DataFrame:
-    """The ``node`` of each distinct line that is within ``edits`` of one that occurs earlier."""
-    probes = _with_buckets(lines.select("node", "line"), "line", F.lit(0), edits).drop("line", "rest")
-    met = _meetings(probes).groupBy("node").agg(F.collect_set(F.struct("bucket", "held")).alias("met"))
-    suspects = lines.join(stage(met).hint("shuffle_hash"), "node")
-    suspects = stage(suspects.select("node", "first", "line", "met", bigram_parity(F.col("line")).alias("parity")))
-    entries = _with_buckets(suspects, "line", F.lit(0), edits)
-    entries = entries.withColumn("held", F.map_from_entries("met")[F.col("bucket")]).dropna(subset="held").drop("met")
-
-    # Each probe first tries one block of its bucket. That settles all but a few of a large group of
-    # similar lines; only those go on to finer buckets, and at last to all blocks.
-    blocks = F.ceil(F.col("held") / block_rows)
-    found = lines.select("node").limit(0)
-    for refinements_left in range(_REFINEMENTS, -1, -1):
+def _near_repeats(suspects: DataFrame, edits: int, block_rows: int) -> DataFrame:
+    """The ``node`` of each line that is within ``edits`` of one that occurs earlier.
+
+    A probe first tries one block of its bucket. That settles all but a few of a large group of similar
+    lines; only those go on to finer buckets, and at last to all blocks.
+    """
+    entries = stage(suspects.withColumn("parity", bigram_parity(F.col("line"))))
+    entries = entries.withColumns({"bucket": F.lit(0), "indexed": F.lit(True), "rest": F.col("line")})
+    found, blocks = entries.select("node").limit(0), F.ceil(F.col("held") / block_rows)
+    for _ in range(1 + _REFINEMENTS):
+        entries = _partitioned(entries, edits)
+        meeting = _meeting_buckets(entries, "node")
+        entries = entries.join(meeting.hint("shuffle_hash"), "bucket")
         entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         found = found.union(stage(_matched(entries.join(found, "node", "left_anti"), entries, edits)))
-        entries = stage(entries.where(blocks > 1))
-        if entries.count() == 0:
+        if meeting.where(blocks > 1).count() == 0:
             return found
-        if refinements_left:
-            entries = stage(_refined(entries, edits))
+        entries = stage(entries.where(blocks > 1))
     unsettled = entries.join(found, "node", "left_anti")
-    return found.union(_matched(unsettled.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), entries, edits))
+    everywhere = unsettled.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return found.union(_matched(everywhere, entries, edits))
 
 
-def _repeated_lines(texts: DataFrame, max_edits: int, min_chars: int, block_rows: int) -> DataFrame:
+def _repeated_lines(texts: DataFrame, edits: int, min_chars: int, block_rows: int) -> DataFrame:
     """For each document that has any, the numbers of its ``repeated`` lines."""
-    occurrences = _occurrences(texts)
-    distinct = occurrences.groupBy(*_CONTENT, "line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    lines = stage_numbered(distinct, "node")
-
-    near = _near_repeats(lines.where(F.length("line") >= min_chars), max_edits, block_rows)
+    occurrences = stage(_occurrences(texts, edits, min_chars))
+    lines = _notable_lines(occurrences, edits)
+    near = _near_repeats(_with_texts(lines.where("suspect"), texts), edits, block_rows)
     judged = lines.join(near.distinct().withColumn("is_near", F.lit(True)), "node", "left")
-    repeated = judged.where(F.col("is_near") | (F.col("copies") > 1)).select(*_CONTENT, "first", "is_near")
-    found = occurrences.drop("line").join(stage(repeated), _CONTENT)
+    found = occurrences.join(judged.hint("shuffle_hash"), _CONTENT)
     removed = found.where(F.col("is_near") | (F.col("place") != F.col("first"))).select("place.*")
     return removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("repeated"))
 
