@@ -3,24 +3,27 @@
 All of them are built-in Spark functions. Lengths and edits count code points.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import with_costly
+
 # The band of 2 * edits + 1 diagonals, and a carry, must fit a signed 64-bit word.
 MAX_EDITS = 30
 # Segment widths are multiples of this, so that texts of nearly equal length mostly share a width.
 _WIDTH_STEP = 4
 
 
-def segment_probes(text: Column, length: Column, salt: Column, edits: int) -> Column:
-    """Where a text may hold a segment of a similar one: an array of ``(bucket, start, width)``.
+def with_probes(df: DataFrame, text: str, salt: Column, edits: int) -> DataFrame:
+    """Add a text's length, ``chars``, and where it may hold a segment of a similar one, ``probes``.
 
     Of ``edits + 1`` segments, one is left whole, and has no more edits before it than there are
     segments before it, and likewise after it (Li, Deng, Wang and Feng, 2011). So the first segments
     are placed from the start, the others from the end, and each needs only a few shifts. The width
     follows from the length, so a text near the limit of its width probes with the next width too.
-    The first ``edits + 1`` probes are the text's own segments.
+    A probe is ``(bucket, start, width)``, and the first ``edits + 1`` are the text's own segments.
     """
+    length, own, other = F.col("chars"), F.col("own_width"), F.col("other_width")
 
     def width_for(length: Column) -> Column:
         return (length / (_WIDTH_STEP * (edits + 1))).cast("int") * _WIDTH_STEP
@@ -35,9 +38,11 @@ def segment_probes(text: Column, length: Column, salt: Column, edits: int) -> Co
         shifts = sorted(range(-edits, edits + 1), key=abs)
         return F.array(*(probe(width, at, s) for s in shifts for at in range(abs(s), edits + 1 - abs(s))))
 
-    own = width_for(length)
-    other = width_for(length - edits) + width_for(length + edits) - own
-    return F.concat(probes(own), F.when(other != own, probes(other)).otherwise(F.array()))
+    # As columns, the widths keep the generated code small enough for the JVM to compile.
+    measured = with_costly(df, "chars", F.length(text)).withColumn("own_width", width_for(length))
+    measured = measured.withColumn("other_width", width_for(length - edits) + width_for(length + edits) - own)
+    both = F.concat(probes(own), F.when(other != own, probes(other)).otherwise(F.array()))
+    return measured.select(*df.columns, "chars", both.alias("probes"))
 
 
 def bigram_parity(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
 from millrace.llm.documents import KEY, fetch_texts, keyed_rows, keyed_texts, unpack_rows
-from millrace.llm.edit_distance import bigram_parity, parities_allow, segment_probes, within_edits
+from millrace.llm.edit_distance import bigram_parity, parities_allow, with_probes, within_edits
 from millrace.llm.staging import stage, stage_numbered, stage_result
 from millrace.llm.words import WORD
 
@@ -28,10 +28,9 @@ def _lines_of(text: Column | str) -> Column:
 def _occurrences(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Each line that is not blank: its ``place`` in the corpus, its content hashes and its ``buckets``."""
     lines = texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
-    lines = with_costly(lines.where(F.col("line").rlike(WORD)), "chars", F.length("line"))
+    lines = with_probes(lines.where(F.col("line").rlike(WORD)), "line", F.lit(0), edits)
     hashes = (F.xxhash64(F.lit(name), "line").alias(name) for name in _CONTENT)
-    probes = segment_probes(F.col("line"), F.col("chars"), F.lit(0), edits)
-    buckets = F.when(F.col("chars") >= min_chars, probes["bucket"]).alias("buckets")
+    buckets = F.when(F.col("chars") >= min_chars, F.col("probes.bucket")).alias("buckets")
     return lines.select(F.struct(*KEY, "line_no").alias("place"), *hashes, buckets)
 
 
@@ -66,8 +65,8 @@ def _partitioned(entries: DataFrame, edits: int) -> DataFrame:
 
     If two lines are similar and share a segment, what is left of them is similar too.
     """
-    probes = segment_probes(F.col("rest"), F.col("chars"), F.col("bucket"), edits)
-    probing = with_costly(entries, "chars", F.length("rest")).select("*", F.posexplode(probes).alias("no", "probe"))
+    probing = with_probes(entries, "rest", F.col("bucket"), edits)
+    probing = probing.select("*", F.posexplode("probes").alias("no", "probe"))
     return probing.select(
         "node",
         "first",
