@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from millrace.llm.documents import keyed_rows, unpack_rows
 from millrace.llm.kernels import Columns, map_batches, map_texts, text_chunks
 from millrace.llm.quality_views import content_features, metadata_features
-from millrace.llm.ragged import from_matrix, to_matrix
+from millrace.llm.ragged import from_matrix, portions, to_matrix
 from millrace.llm.staging import stage
 from millrace.llm.words import WORD
 from millrace.sources.scratch import scratch_scope
@@ -35,6 +35,8 @@ _HELD_OUT_EVERY = 4
 _PSEUDO_WEIGHT = 0.1
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
+# So many rows at a time are held in double precision.
+_FIT_ROWS = 512
 
 
 def _probability(logits: np.ndarray) -> np.ndarray:
@@ -56,17 +58,23 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, trust: np.ndarray | f
     """Ridge logistic regression by Newton's method, with each row weighted by its ``trust``."""
     # Centring keeps the bias out of the weights of known sources, which would skew unknown ones.
     centre = features.mean(axis=0, dtype=np.float64)
-    rows = np.column_stack([features - centre, np.ones(len(features))])
-    solution = np.zeros(rows.shape[1])
+    trust, solution = np.broadcast_to(trust, labels.shape), np.zeros(len(centre) + 1)
+
+    def blocks() -> Iterator[tuple[np.ndarray, slice]]:
+        for part in portions(np.ones(len(labels), int), _FIT_ROWS):
+            yield np.column_stack([features[part] - centre, np.ones(len(labels[part]))]), part
 
     def loss(solution: np.ndarray) -> float:
-        errors = np.logaddexp(0, (1 - 2 * labels) * (rows @ solution))
-        return (trust * errors).sum() + _RIDGE / 2 * solution @ solution
+        errors = (trust[part] @ np.logaddexp(0, (1 - 2 * labels[part]) * (rows @ solution)) for rows, part in blocks())
+        return sum(errors) + _RIDGE / 2 * solution @ solution
 
     for _ in range(_NEWTON_STEPS):
-        predicted = _probability(rows @ solution)
-        curvature = (rows.T * (trust * predicted * (1 - predicted))) @ rows + _RIDGE * np.eye(len(solution))
-        step = np.linalg.solve(curvature, rows.T @ (trust * (labels - predicted)) - _RIDGE * solution)
+        slope, curvature = -_RIDGE * solution, _RIDGE * np.eye(len(solution))
+        for rows, part in blocks():
+            predicted = _probability(rows @ solution)
+            slope += rows.T @ (trust[part] * (labels[part] - predicted))
+            curvature += (rows.T * (trust[part] * predicted * (1 - predicted))) @ rows
+        step = np.linalg.solve(curvature, slope)
         if np.abs(step).max() < 1e-4:
             break
         while loss(solution + step) > loss(solution):
@@ -84,7 +92,8 @@ class Examples(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table, view: str) -> "Examples":
         """From a table with the view's column and ``label``."""
-        return cls(to_matrix(rows[view].combine_chunks()), rows["label"].to_numpy().astype(float))
+        features = np.concatenate([to_matrix(chunk) for chunk in rows[view].chunks if len(chunk)])
+        return cls(features, rows["label"].to_numpy().astype(float))
 
 
 def _view_features(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -219,6 +228,7 @@ def fit_quality_model(
 
         training, held_out = _split(sample)
         good_share = sample["label"].to_numpy().mean()
+        del sample
         unlabelled = rows.where(F.isnull("label")).drop("label")
         models = {view: fit_logistic(*Examples.of(training, view)) for view in VIEWS}
         received = dict.fromkeys(VIEWS, 0)
@@ -226,7 +236,7 @@ def fit_quality_model(
             quotas = [round(exchange * growth * share) for share in (1 - good_share, good_share)]
             lessons = _confident(unlabelled, models, quotas, confidence)
             for view in VIEWS:
-                taught = lessons.filter(pc.field("teacher") != view).select(training.column_names)
+                taught = lessons.filter(pc.not_equal(lessons["teacher"], view)).select(training.column_names)
                 examples = Examples.of(pa.concat_tables([training, taught.cast(training.schema)]), view)
                 trust = np.repeat([1, _PSEUDO_WEIGHT], [training.num_rows, taught.num_rows])
                 models[view], received[view] = fit_logistic(*examples, trust), taught.num_rows
