@@ -22,18 +22,22 @@ _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 _STRIDES_TRIED = 200
 # Points find their source by an equi-join on cells of this many points.
 _CELL_POINTS = 1024
+# A source with more documents or slots than this is worked on in slices, by many tasks.
+_HOT_ROWS = 1000
 
 
 class Mix(NamedTuple):
     """The result of ``mix_sources``. Sizes are in words.
 
     ``documents`` has a row for each input row: ``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target`` and ``taken``, repeats counted. ``schedule`` is the mix in reading order: ``slot`` holds,
-    from its word ``offset`` on, ``length`` words of ``doc_id`` from that document's word ``start``.
+    ``target``, ``taken`` (repeats counted) and ``draw``, its place in the shuffle. ``schedule`` is the
+    mix in reading order: ``slot`` holds, from its word ``offset`` on, ``length`` words of ``doc_id``
+    from that document's word ``start``.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    seed: int
 
 
 def _div(value: Column, divisor: Column | int) -> Column:
@@ -120,7 +124,7 @@ def schedule_slots(sources: DataFrame) -> DataFrame:
     points = spark.range(0, slots, 1, task_count(spark)).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("cell", _div(F.col("point"), _CELL_POINTS))
     dealt = points.join(shares.hint("shuffle_hash"), "cell").where(F.col("point").between(first, stop - 1))
-    ranked = running(dealt.select("slot", "source_no"), ["source_no"], ["slot"], rank=row_number())
+    ranked = running(dealt.select("slot", "source_no"), ["source_no"], ["slot"], hot_rows=_HOT_ROWS, rank=row_number())
     return ranked.select("slot", "source_no", (F.col("rank") - 1).alias("block"))
 
 
@@ -171,7 +175,8 @@ def mix_sources(
     sources = sources.withColumns({"quota": quota, "blocks": _div(quota + block_words - 1, block_words)})
     sources = stage_numbered(sources, "source_no")
 
-    shuffled = running(sized, ["stream"], ["draw", "doc_id", "row_no"], stored=True, end=total("size"))
+    order = ["draw", "doc_id", "row_no"]
+    shuffled = running(sized, ["stream"], order, stored=True, hot_rows=_HOT_ROWS, end=total("size"))
     added = {"position": F.col("end") - F.col("size"), "source": F.col("stream.source")}
     laid_out = stage(shuffled.join(sources, "stream").withColumns(added))
     pieces = _block_pieces(laid_out, block_words).join(schedule_slots(sources), ["source_no", "block"])
@@ -181,6 +186,7 @@ def mix_sources(
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target", "taken", "draw"),
         pieces.select("slot", "offset", "source", "doc_id", "start", "length"),
+        seed,
     )
 
 
@@ -190,8 +196,8 @@ def _leading_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(words_with_gaps, 1, count.cast("int")), "")
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, each as often as a mix of them with the same ``seed`` takes it.
+def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The rows of ``docs``, each as often as their mix takes it.
 
     Where the mix takes only the start of a document, ``text`` is cut there.
     """
@@ -199,7 +205,7 @@ def mixed_documents(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     key = F.struct("draw", "doc_id").alias("key")
     passes = F.transform(F.sequence(F.lit(0), taken - 1, size), lambda before: F.least(size, taken - before))
     uses = mix.documents.where(taken > 0).select(key, "size", F.explode(passes).alias("words"))
-    rows = docs.select(F.struct(_draw(seed), "doc_id").alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(F.struct(_draw(mix.seed), "doc_id").alias("key"), F.struct("*").alias("row"))
     used = rows.dropDuplicates(["key"]).join(stage(uses), "key")
     text = F.when(words < size, _leading_words(F.col("row.text"), words)).otherwise(F.col("row.text"))
     return unpack_rows(used, text=text)
