@@ -17,10 +17,11 @@ from millrace.llm.ragged import byte_strings, offsets_of, owners, ranges
 from millrace.llm.staging import stage_numbered
 from millrace.llm.tokens import TOKENIZER_CHUNK_BYTES, BytePairEncoder, valid_text
 from millrace.operators.ordered import row_number, running
+from millrace.sources.scratch import broadcast_if_few
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-# A layout of up to this many rows, six numbers each, is broadcast.
-_BROADCAST_ROWS = 250_000
+# A length with more pieces than this is numbered in slices, by many tasks.
+_HOT_ROWS = 1000
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -52,7 +53,7 @@ def _layout(spark: SparkSession, plan: dict[Configuration, int]) -> DataFrame:
         sequences += count
     names = ["slot_length", "first_rank", "last_rank", "each", "first_sequence", "first_offset"]
     layout = spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
-    return F.broadcast(layout) if len(rows) <= _BROADCAST_ROWS else layout
+    return broadcast_if_few(layout, len(rows))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -74,7 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     layout = _layout(docs.sparkSession, plan_sequences(histogram))
 
     order = ["doc_id", "piece", "start", "checksum", "row"]
-    ranked = running(pieces, ["length"], order, stored=True, rank=row_number())
+    ranked = running(pieces, ["length"], order, stored=True, hot_rows=_HOT_ROWS, rank=row_number())
     length, rank, each = F.col("length"), F.col("rank"), F.col("each")
     fits = (length == F.col("slot_length")) & rank.between(F.col("first_rank"), F.col("last_rank"))
     nth = rank - F.col("first_rank")
