@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.staging import stage, stage_result
+from millrace.llm.staging import join_summary, stage, stage_result
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -43,9 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         downward = links.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
         edges = stage(downward.where(node != root).distinct())
         while not _is_star_forest(edges):
-            raised = edges.join(_least_neighbours(edges, "root"), "root", "left")
+            raised = join_summary(edges, _least_neighbours(edges, "root"), "root", "left")
             raised = raised.select(node, F.coalesce(least, root).alias("root"))
-            joined = raised.join(_least_neighbours(raised, "node"), "node")
+            joined = join_summary(raised, _least_neighbours(raised, "node"), "node")
             moved = F.when(root == least, node).otherwise(root)
             edges = stage(joined.select(moved.alias("node"), least.alias("root")).distinct())
         return edges

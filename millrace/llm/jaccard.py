@@ -32,7 +32,7 @@ from millrace.llm.documents import (
 from millrace.llm.kernels import Columns, map_group_runs, map_texts
 from millrace.llm.minhash import MinHash, shingle_sets, surviving_pairs
 from millrace.llm.ragged import from_matrix, offsets_of, owners, portions, ranges, run_starts, to_matrix
-from millrace.llm.staging import stage, stage_numbered, stage_result
+from millrace.llm.staging import join_summary, stage, stage_numbered, stage_result
 from millrace.llm.tiles import TILE, deal_tiles, least_nodes, tally_links, with_components
 from millrace.llm.words import scramble
 
@@ -130,7 +130,7 @@ def _linked_documents(docs: DataFrame, words: int, threshold: float, minhash: Mi
         members = stage(members.select("family", "node", "copies", "n_bytes", "first.*"))
         needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES))
         blocks = members.groupBy("family").agg(F.least(needed, F.count("*")).alias("blocks"))
-        members = fetch_texts(texts, stage(members.join(blocks, "family"))).dropDuplicates(KEY)
+        members = fetch_texts(texts, stage(join_summary(members, blocks, "family"))).dropDuplicates(KEY)
         members = members.select("family", "blocks", "node", "copies", "text")
         tallies = tally_links(members, ["family"], partial(_verify, words, threshold))
 

@@ -37,3 +37,12 @@ def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFra
     path = scratch_path(spark)
     with scratch_scope(spark):
         return _write(steps(), path)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, without staging it, so that a hot key can be split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, so the aggregate is
+    made to give up its own partitioning.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)

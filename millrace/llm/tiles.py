@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components, merge_labels
 from millrace.llm.kernels import map_groups
-from millrace.llm.staging import stage
+from millrace.llm.staging import join_summary, stage
 
 # Takes a tile and two lists of its rows. Yields the linked pairs, in portions, as two arrays of rows.
 FindLinks = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -75,7 +75,7 @@ def with_components(classes: DataFrame, tallies: DataFrame) -> DataFrame:
     linked = linked.withColumn("root", F.coalesce("root", "node")).join(classes.select("node", "first"), "node")
     linked = stage(linked)
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    found = linked.join(leaders, "root").select("node", "links", "leader")
+    found = join_summary(linked, leaders, "root").select("node", "links", "leader")
     return classes.join(found, "node", "left").select(
         *classes.columns,
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
