@@ -9,6 +9,7 @@ declares to be a menu, an advert or the like scores nothing.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.kernels import Columns, map_texts
-from millrace.llm.markup import Element, Page
+from millrace.llm.markup import HEADINGS, Element, Page, Run
 
 # Elements, and words in a class, id or role, by which a page declares that something is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -32,14 +33,17 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_TAGS = ("article", "main")
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _FRAME_TAGS = frozenset(("", "html", "body"))
+# In an article's classes these introduce its subjects, as in tag-social.
+_SUBJECT_NAMES = frozenset(("category", "tag"))
 # Elements that structure a text from within, so that what stands beside them is the same text.
 _INNER_TAGS = frozenset("blockquote dd details dl figure li ol section table tbody thead tr ul".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
+_PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # Furniture that holds the title and more than this share of the text is a misnamed wrapper.
 _WRAPPER_SHARE = 0.5
+# An article with this many characters of its own is complete, and the articles inside it are replies.
+_COMPLETE_CHARS = 150
 # The share of a container's score that reaches one level further down.
 _SMOOTHING = 0.9
 # What is left of a score outside a part that the page's tags or its title point to.
@@ -71,18 +75,65 @@ class TagPath:
         return self.link_length > 0.7 * self.length and (self.links > 1 or not self.in_article)
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """A titled article, and the elements around ``main`` or around the title and most of the unlinked text."""
-    text: Counter[Element] = Counter()
-    for run in page.runs:
-        if not run.element.in_link and run.element.tag not in _HEADINGS:
-            text[run.element] += len(run.text.strip())
+def _text_lengths(page: Page, runs: Iterable[Run], apart: str | None = None) -> Counter[Element]:
+    """How much of the runs' text each element holds, without what lies in inner elements of the tag ``apart``."""
+    lengths: Counter[Element] = Counter()
+    for run in runs:
+        lengths[run.element] += len(run.text.strip())
     for element in reversed(page.elements[1:]):
-        text[element.parent] += text[element]
-    most = _WRAPPER_SHARE * text[page.elements[0]]
-    titled = {element for element in page.elements if "h1" in element.holds and element.tag != "header"}
-    around_main = {element for element in page.elements if "main" in (element.tag, *element.holds)}
-    return around_main | {element for element in titled if text[element] > most or element.tag == "article"}
+        if element.tag != apart:
+            lengths[element.parent] += lengths[element]
+    return lengths
+
+
+def _prose(page: Page) -> Iterable[Run]:
+    return (run for run in page.runs if not run.element.in_link and run.element.tag not in HEADINGS)
+
+
+def _wrappers(page: Page) -> set[Element]:
+    """The elements that hold the article, whatever their names say.
+
+    They are titled articles, and what lies around ``main``, around the title and most of the prose, or
+    around the whole of a page with several parts.
+    """
+    prose, text, root = _text_lengths(page, _prose(page)), _text_lengths(page, page.runs), page.elements[0]
+
+    def is_wrapper(element: Element) -> bool:
+        tag, holds = element.tag, element.holds
+        if "main" in holds or tag == "main":
+            return True
+        if "h1" in holds and tag != "header":
+            return tag == "article" or prose[element] > _WRAPPER_SHARE * prose[root]
+        is_frame = tag in ("div", "form") and text[element] == text[root]
+        return is_frame and not holds.isdisjoint(HEADINGS) and not holds.isdisjoint(("article", "div"))
+
+    return set(filter(is_wrapper, page.elements))
+
+
+def _replies(page: Page) -> set[Element]:
+    """The untitled articles inside a complete one, which is how HTML marks up reader comments."""
+    if not any(element.tag == "article" and "article" in element.holds for element in page.elements):
+        return set()
+    own, inside = _text_lengths(page, _prose(page), apart="article"), set()
+    for element in page.elements[1:]:
+        if element.parent in inside or element.parent.tag == "article" and own[element.parent] >= _COMPLETE_CHARS:
+            inside.add(element)
+    return {element for element in inside if element.tag == "article" and "h1" not in element.holds}
+
+
+def _declares_article(element: Element) -> bool:
+    return element.tag in _ARTICLE_TAGS or not _ARTICLE_NAMES.isdisjoint(element.names)
+
+
+def _furniture_signs(element: Element) -> frozenset[str]:
+    """The tag and names by which an element says that it is not the article."""
+    is_code = element.parent.tag in ("code", "pre")
+    is_table_head = element.tag in ("th", "thead") or element.tag == "tr" and element.holds == {"th"}
+    lists_subjects = _declares_article(element) and not _SUBJECT_NAMES.isdisjoint(element.names)
+    if element.tag in _FRAME_TAGS or is_code or is_table_head:
+        return frozenset()
+    by_tag = _FURNITURE_TAGS.intersection([element.tag])
+    return by_tag if lists_subjects else by_tag | _FURNITURE_NAMES.intersection(element.names)
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -91,15 +142,13 @@ def _furniture(page: Page) -> set[Element]:
     The headings in an article's own header are not furniture.
     """
     wrappers = _wrappers(page)
-    furniture, in_article, in_own_header, in_heading = set(), set(), set(), set()
+    furniture, in_article, in_own_header, in_heading = _replies(page), set(), set(), set()
     for element in page.elements[1:]:
-        if element.parent in in_article or element.tag in _ARTICLE_TAGS or _ARTICLE_NAMES.intersection(element.names):
+        if element.parent in in_article or _declares_article(element):
             in_article.add(element)
-        if element.tag in _HEADINGS or element.parent in in_heading:
+        if element.tag in HEADINGS or element.parent in in_heading:
             in_heading.add(element)
-        signs = _FURNITURE_NAMES.intersection(element.names) | _FURNITURE_TAGS.intersection([element.tag])
-        if element.tag in _FRAME_TAGS or element in wrappers or element.parent.tag in ("code", "pre"):
-            signs = set()
+        signs = frozenset() if element in wrappers else _furniture_signs(element)
         if element.parent in furniture or signs - {"header"} or signs and element not in in_article:
             furniture.add(element)
         elif signs or element.parent in in_own_header:
@@ -111,11 +160,13 @@ def _aggregate(page: Page) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     """The page's paths with their totals, parents first, and its blocks in order."""
     paths = {(): TagPath("", None)}
     path_of = {page.elements[0]: paths[()]}
+    unlinked = _text_lengths(page, (run for run in page.runs if not run.element.in_link))
     for element in page.elements[1:]:
         path = path_of[element.parent]
         if element.is_block:
             # Where elements have no names, their shape still tells the article's from the others.
-            step = (path, element.tag, element.names, bool(element.holds), "h1" in element.holds)
+            is_menu = element.tag == "div" and "li" in element.holds and not unlinked[element]
+            step = (path, element.tag, element.names, bool(element.holds), "h1" in element.holds, is_menu)
             if step not in paths:
                 paths[step] = TagPath(element.tag, path, path.in_article or element.tag in _ARTICLE_TAGS)
             path = paths[step]
@@ -149,7 +200,7 @@ def _titled_text(paths: list[TagPath]) -> list[TagPath]:
     paragraphs: Counter[TagPath] = Counter()
     seeking, found = {path for path in paths if path.tag == "h1" and path.blocks}, []
     for path in reversed(paths):
-        if path.tag not in _HEADINGS and not path.is_link_list():
+        if path.tag not in HEADINGS and not path.is_link_list():
             paragraphs[path] += path.blocks
         paragraphs[path.parent] += paragraphs[path]
         if path in seeking and (paragraphs[path] > 2 or path.tag == "article"):

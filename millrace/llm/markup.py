@@ -10,6 +10,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements that start a new block of text. All others flow within their block.
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset
@@ -39,7 +41,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A generated name, such as 1ad2xk, stays whole, so that no word is read into it. A size, such as 300x250, is not one.
+_GENERATED = r"(?<![^\W_])(?=[^\W_]*?\d(?!x\d)[a-zA-Z])[^\W_]+"
+_NAME_PART = re.compile(rf"{_GENERATED}|[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
+# The end of a name such as page-with-sidebar says what an element has, and not what it is.
+_FEATURE = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)[-_A-Z]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read very long numbers; eight digits are out of range already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -73,7 +79,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     names, unseen, in_link = (), parent.unseen or tag in _UNSEEN, parent.in_link
     if attributes:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        # The id of a heading is an anchor made of its words.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        named = _FEATURE.sub("", " ".join(values.get(name, "") for name in naming))
         names = tuple(part.lower() for part in _NAME_PART.findall(named))
         unseen = unseen or "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
         in_link = in_link or tag == "a" and "href" in values

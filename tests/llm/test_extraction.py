@@ -39,6 +39,14 @@ LAYOUTS = {
         <div>{BODY}</div></div>""",
     "own header": f"""<article><header><h1>The mill</h1><p>3 May</p></header>
         <div><div>{BODY}</div></div></article>""",
+    "nested replies": f"<article>{STORY}<section>{f'<article><h3>A reader</h3>{CHATTER}</article>' * 2}</section>",
+    "nested body": f"<article><h1>The mill</h1><article>{BODY}</article></article>",
+    "subjects": f"<nav>{LINKS}</nav><article class='post tag-social category-menu'><h2>The mill</h2>{BODY}</article>",
+    "features": f"<div class='content no-sidebar hasComments'><h2>The mill</h2>{BODY}</div><footer>Made.</footer>",
+    "one form": f"<form><div>{LINKS}</div><div><h2>The mill</h2>{BODY}</div></form>",
+    "misnamed frame": f"<div class='sidebar-left'><article><h2>The mill</h2>{BODY}</article><aside>{CHATTER}</aside>",
+    "anchors": f"<article>{STORY.replace('<h2>', '<h2 id=market-share>').replace('<p>', '<p id=4ad1>')}</article>",
+    "generated names": f"<h1>The mill</h1><div class='css-1ad2xk'>{BODY}<div class='ad300x250'>Buy, now!</div></div>",
 }
 
 
@@ -48,6 +56,17 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+def test_the_head_of_a_table_is_not_a_page_header():
+    table = "<table><tr class='header'><th>Grain<th>Tons<tr><td>Rye<td>4</table>"
+    assert main_text(f"<div>{STORY}{table}</div>") == f"{STORY_TEXT}\nGrain\nTons\nRye\n4"
+
+
+@pytest.mark.parametrize("opening", ["<div class='comments'>", "<form>", "<aside>"])
+def test_furniture_does_not_stand_in_for_a_missing_article(opening):
+    assert main_text(f"{opening}<h2>Readers</h2>{CHATTER}") == ""
+    assert main_text(f"<nav>{LINKS}</nav>{opening}<h2>Readers</h2><div>{CHATTER}</div>") == ""
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
