@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import first_match
+from millrace.functions.columns import first_match, holds
 from millrace.functions.times import MINUTE
 from millrace.operators.changes import latest_by_key
 from millrace.operators.joins import join_as_of, join_within
@@ -126,7 +126,7 @@ def orders_as_of_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ("changed_at", "change_id"),
         "profile",
     )
-    profile = F.when(~F.col("profile.deleted"), F.col("profile"))
+    profile = F.when(~holds(F.col("profile.deleted")), F.col("profile"))
     fields = (profile[name].alias(name) for name in ("change_id", "loyalty_level", "region"))
     return joined.select("record_id", "user_id", *fields)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import or_missing
+from millrace.functions.columns import holds, or_missing
 from millrace.operators.changes import latest_by_key
 
 PROFILE_ORDER = ["changed_at", "change_id"]
@@ -25,7 +25,7 @@ def current_profiles(changes: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each user's latest profile, leaving out deleted users."""
     needed = changes.select("user_id", *PROFILE_ORDER, "deleted", *columns)
     last = latest_by_key(needed, ["user_id"], PROFILE_ORDER)
-    return last.where(~F.col("deleted")).select("user_id", *columns)
+    return last.where(~holds(F.col("deleted"))).select("user_id", *columns)
 
 
 def distinct_events(user_events: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import with_costly
+from millrace.functions.columns import holds, with_costly
 from millrace.functions.text import sound_key
 from millrace.operators.analysis import shared_keys
 from millrace.operators.changes import compare_tables, latest_by_key
@@ -34,7 +34,7 @@ def profile_compaction(
     job.run(
         changes.select(*USER, "change_id", "changed_at", *PROFILE_FIELDS, "deleted"),
         merge(last, lambda rows: latest_by_key(rows, USER, PROFILE_ORDER)),
-        follow(last, users, lambda rows: rows.where(~F.col("deleted")).drop("deleted")),
+        follow(last, users, lambda rows: rows.where(~holds(F.col("deleted"))).drop("deleted")),
     )
     return users.read()
 

@@ -10,7 +10,7 @@ PROFILE_CHANGES = f"""
 WITH earlier AS (
     FROM user_profiles WHERE changed_at < TIMESTAMPTZ '2024-02-01 00:00:00+00'
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) = 1
-        AND NOT deleted)
+        AND deleted IS NOT TRUE)
 SELECT user_id,
     CASE WHEN b.change_id IS NULL THEN 'INSERT' WHEN a.change_id IS NULL THEN 'DELETE'
         ELSE 'UPDATE' END AS operation,
