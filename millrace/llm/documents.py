@@ -53,6 +53,13 @@ def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return sieve(texts, wanted)[0].join(wanted.hint("merge"), KEY)
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A left join by key, in which rows that certainly have no decision skip the shuffle."""
+    maybe_decided, undecided = sieve(rows, decisions)
+    joined = maybe_decided.join(decisions.hint("merge"), KEY, "left")
+    return joined.unionByName(undecided, allowMissingColumns=True)
+
+
 def unpack_rows(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns in the struct ``row``. Added columns replace those of the same name, or follow."""
     own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import with_costly
-from millrace.llm.documents import KEY, fetch_texts, keyed_rows, keyed_texts, sieve, unpack_rows
+from millrace.llm.documents import KEY, fetch_texts, keyed_rows, keyed_texts, unpack_rows, with_decisions
 from millrace.llm.edit_distance import bigram_parity, parities_allow, with_probes, within_edits
 from millrace.llm.staging import stage, stage_numbered, stage_result
 from millrace.llm.words import WORD
@@ -132,9 +132,7 @@ def _judged_rows(docs: DataFrame, max_edits: int, min_chars: int, block_rows: in
     texts = keyed_texts(docs)
     found = stage_result(docs.sparkSession, lambda: _repeated_lines(texts, max_edits, min_chars, block_rows))
     text, lines = F.col("row.text"), F.col("lines")
-    maybe_touched, untouched = sieve(keyed_rows(docs), found)
-    rows = maybe_touched.join(found.hint("merge"), KEY, "left").unionByName(untouched, allowMissingColumns=True)
-    rows = rows.withColumn("lines", _lines_of(text))
+    rows = with_decisions(keyed_rows(docs), found).withColumn("lines", _lines_of(text))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "repeated")
     return with_costly(rows, "left", F.coalesce(F.array_join(F.transform(kept, lambda at: lines[at]), "\n"), text))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import KEY, KEY_SCHEMA, key_columns, keyed_texts
+from millrace.llm.documents import KEY, KEY_SCHEMA, fetch_texts, key_columns, keyed_texts, with_decisions
 from millrace.llm.fm_index import FMIndex
 from millrace.llm.kernels import Columns, map_group_runs, map_texts
 from millrace.llm.ragged import byte_strings, offsets_of, owners, portions, ranges, run_starts
@@ -129,7 +129,7 @@ def _wanted_passages(texts: DataFrame, window: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, anchor_passages: int) -> DataFrame:
     """For each document that has any, its repeated ``spans`` of words, which may overlap."""
     spark = texts.sparkSession
-    wanted = texts.join(stage_result(spark, lambda: _wanted_passages(texts, window)), KEY)
+    wanted = fetch_texts(texts, stage_result(spark, lambda: _wanted_passages(texts, window)))
     schema = f"{KEY_SCHEMA}, start bigint, anchor bigint, words binary"
     places = stage(map_texts(wanted, partial(_cut_passages, window), schema))
 
@@ -187,6 +187,6 @@ def remove_repeated_substrings(docs: DataFrame, window: int, anchor_passages: in
     ignored.
     """
     spans = stage_result(docs.sparkSession, lambda: _repeated_spans(keyed_texts(docs), window, anchor_passages))
-    rows = docs.select("doc_id", "text", *key_columns()).join(spans, KEY, "left").drop(*KEY)
+    rows = with_decisions(docs.select("doc_id", "text", *key_columns()), spans).drop(*KEY)
     schema = f"doc_id bigint, text binary, n_words bigint, n_removed bigint, spans {_SPANS}"
     return map_texts(rows, _remove_spans, schema).withColumn("text", F.col("text").cast("string"))
