@@ -21,6 +21,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive bytes, of which there must be that many."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    parts = scramble(np.ndarray(len(data), "<u8", padded, strides=(1,)) << 8 * max(8 - length, 0))
+    hashes = np.zeros(len(data) - length + 1, np.uint64)
+    for at in (*range(0, length - 8, 8), max(length - 8, 0)):
+        hashes *= _STEP
+        hashes += parts[at : at + len(hashes)]
+    return hashes
+
+
 class Words:
     """The words of some texts, numbered through all of them. A null text has none.
 
