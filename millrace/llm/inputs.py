@@ -25,5 +25,5 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``."""
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")

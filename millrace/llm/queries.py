@@ -7,12 +7,17 @@ from millrace.llm.embedding_dedup import link_near_duplicates
 from millrace.llm.extraction import extract_main_text
 from millrace.llm.inputs import default_tokenizer, read_corpus_table, spread
 from millrace.llm.jaccard import jaccard_join
+from millrace.llm.lexical_search import rank_documents
 from millrace.llm.lines import dedup_lines
+from millrace.llm.manifest import build_manifest
 from millrace.llm.mixing import Mix, mix_sources
 from millrace.llm.neighbours import build_index, search
 from millrace.llm.packing import pack_documents
+from millrace.llm.postings import index_documents
+from millrace.llm.proofs import audit, proof_digest
 from millrace.llm.quality import fit_quality_model
 from millrace.llm.substrings import remove_repeated_substrings
+from millrace.llm.suffix_dedup import remove_earlier_bytes
 from millrace.llm.tokens import count_tokens
 from millrace.llm.words import SPACE
 
@@ -26,6 +31,9 @@ MAX_EPOCHS = 2
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 DUPLICATE_COSINE = 0.98
+SEARCH_HITS = 20
+MANIFEST_ARITY = 3
+REPEAT_BYTES = 50
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +52,13 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """``audit`` a copy against the production manifest of the documents, with each proof as one digest."""
+    checked = audit(build_manifest(docs, MANIFEST_ARITY), copy)
+    proof = proof_digest("proof").alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds ``TOKEN_LIMIT``."""
     counts = count_tokens(_documents(spark, data_dir), default_tokenizer())
@@ -101,3 +116,16 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at ``DUPLICATE_COSINE`` within its label, and whether it leads its component."""
     linked = link_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``SEARCH_HITS`` documents that best match each item of ``benchmark``, by BM25."""
+    index = index_documents(_documents(spark, data_dir))
+    return rank_documents(index, read_corpus_table(spark, data_dir, "benchmark"), SEARCH_HITS)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat ``REPEAT_BYTES`` of an earlier one, and a digest of the rest."""
+    cleaned = remove_earlier_bytes(_documents(spark, data_dir), REPEAT_BYTES)
+    n_spans = F.array_size("spans").cast("bigint").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
