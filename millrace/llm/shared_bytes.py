@@ -1,8 +1,8 @@
 """Narrowing a corpus to the passages that may share a window of bytes with another document.
 
-A window's *anchor* is the least hash of the grams of half its length inside it, so equal windows have
-equal anchors. A window whose anchor is in one document only cannot repeat in another. Hash collisions
-let more text through, and never less.
+A window's *anchor* is the least hash of the grams inside it, so equal windows have equal anchors. A window
+whose anchor is in one document only cannot repeat in another. Short grams give few anchors to count, and
+long ones a sharp cut. Hash collisions let more text through, and never less.
 """
 
 from collections.abc import Iterator
@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import KEY, KEY_SCHEMA
-from millrace.llm.kernels import Columns, map_batches, map_texts
+from millrace.llm.kernels import CHUNK_BYTES, Columns, map_batches, map_texts
 from millrace.llm.parcels import PARCELS, Layout, deliver
 from millrace.llm.ragged import byte_strings, offsets_of, owners, portions, ranges, run_starts, text_bytes
 from millrace.llm.staging import stage
 from millrace.llm.words import scramble, sliding_minimum, window_hashes
 
-# The texts that learn together which of their anchors are shared, and the texts per task that counts anchors.
-_GROUP_BYTES = 4 << 20
-_COUNTED_BYTES = 8 << 20
+# About the anchors of a group of texts that learn together which are shared, and those that one task counts.
+_GROUP_ANCHORS = 1 << 19
+_COUNTED_ANCHORS = 1 << 20
 # Hashing in slices of this many windows keeps the arrays in the processor's cache.
 _SLICE_WINDOWS = 1 << 15
-# One anchor in so many starts a passage. Cuts thus depend on content, and copies give equal passages.
-_CUT_EVERY = 32
+# Passages are cut at certain anchors, about this many windows apart, so that copies give equal passages.
+_CUT_WINDOWS = 1000
 _PASSAGE_WINDOWS = 4096
 # Anchors are compared by these bits, and routed by all.
 _TAG = 2**32 - 1
@@ -48,15 +48,21 @@ class _Runs(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """The windows of ``length`` bytes whose anchors fall in one of several equal shares."""
+    """The windows of ``length`` bytes whose anchors, of ``gram`` bytes, fall in one of several equal shares."""
 
     length: int
+    gram: int
     share: int = 0
     shares: int = 1
 
+    @property
+    def run_length(self) -> int:
+        """About how many consecutive windows have the same anchor."""
+        return (self.length - self.gram) // 2 + 1
+
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> _Runs:
         """These windows in the texts that start at ``offsets``."""
-        gram, count = (self.length + 1) // 2, max(len(data) - self.length + 1, 0)
+        gram, count = self.gram, max(len(data) - self.length + 1, 0)
         firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for start in range(0, count, _SLICE_WINDOWS):
             grams = window_hashes(data[start : start + _SLICE_WINDOWS + self.length - 1], gram)
@@ -105,14 +111,15 @@ def _passages(windows: Windows, texts: pa.RecordBatch, tags: np.ndarray) -> Iter
     data, offsets = text_bytes(texts["text"])
     runs = windows.runs(data, offsets)
     runs = runs.where(pc.is_in(runs.anchor & _TAG, pa.array(tags)).to_numpy(zero_copy_only=False))
-    opens = run_starts(runs.row) | (runs.first != np.roll(runs.stop, 1)) | (runs.anchor % _CUT_EVERY == 0)
+    is_cut = runs.anchor % (_CUT_WINDOWS // windows.run_length + 1) == 0
+    opens = run_starts(runs.row) | (runs.first != np.roll(runs.stop, 1)) | is_cut
     rows, first, stop = runs.row[opens], runs.first[opens], runs.stop[np.roll(opens, -1)]
 
     pieces = -((first - stop) // _PASSAGE_WINDOWS)
     whole = owners(pieces)
     rows, first = rows[whole], first[whole] + _PASSAGE_WINDOWS * ranges(0, pieces)
     sizes = np.minimum(stop[whole] - first, _PASSAGE_WINDOWS) + windows.length - 1
-    for part in portions(sizes, _GROUP_BYTES):
+    for part in portions(sizes, CHUNK_BYTES):
         passages = byte_strings(data[ranges(first[part], sizes[part])], offsets_of(sizes[part]))
         yield *texts.select(KEY).take(rows[part]).columns, first[part] - offsets[rows[part]], passages
 
@@ -136,11 +143,12 @@ def shared_passages(texts: DataFrame, size: int, windows: Windows) -> DataFrame:
     ``texts`` are ``keyed_texts`` of ``size`` bytes in all, and are read twice. Each window lies in at most
     one ``passage``, so passages overlap by less than a window.
     """
-    groups, counters = size // _GROUP_BYTES + 1, size // (windows.shares * _COUNTED_BYTES) + 1
+    group_bytes = _GROUP_ANCHORS * windows.run_length
+    groups, counters = size // group_bytes + 1, size // (_COUNTED_ANCHORS * windows.run_length * windows.shares) + 1
     texts = texts.where(F.octet_length("text") >= windows.length).withColumn("hashed", F.xxhash64(*KEY))
     texts = texts.withColumn("address", F.pmod("hashed", F.lit(groups)))
     layout = Layout(_TAG + 1, groups)
-    reports = map_texts(texts, partial(_report_anchors, windows, layout, counters), PARCELS, chunk_bytes=_GROUP_BYTES)
+    reports = map_texts(texts, partial(_report_anchors, windows, layout, counters), PARCELS, chunk_bytes=group_bytes)
     answers = stage(deliver(reports, partial(_answer_shared, layout), PARCELS))
 
     both = answers.unionByName(texts.drop("hashed"), allowMissingColumns=True)

@@ -1,15 +1,16 @@
 """Removing the byte strings that an earlier document holds, with one suffix array over the cluster.
 
-Text that certainly repeats nowhere is left out, and a passage that occurs many times enters once, with
-its *owner*: the least id that holds it. The suffixes of all these passages are sorted together by the
-difference-cover algorithm. Neighbours in that order whose prefixes agree form a run, and each member of
-a run with a greater owner than the run's least starts a repeat.
+A suffix takes some 25 bytes to shuffle, so the corpus is narrowed first, by a coarse and a fine pass of
+``shared_passages``. They leave out text that certainly repeats nowhere, and a passage that occurs many times
+goes on once, with its *owner*: the least id that holds it. The suffixes of all remaining passages are sorted
+together by the difference-cover algorithm. Neighbours in that order whose prefixes agree form a run, and each
+member of a run with a greater owner than the run's least starts a repeat.
 
 Prefixes are compared by a 64-bit hash. Only neighbours are compared, so the chance of a single false
 match is the number of suffixes over 2^64.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -38,16 +39,18 @@ def _span_lists(counts: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pa.A
 
 
 def _lay_out(block: int, passages: pa.RecordBatch) -> Iterator[Columns]:
-    data, offsets = text_bytes(passages["passage"])
+    data, offsets = text_bytes(passages["text"])
     yield [block], [data.tobytes()], [offsets], [passages["id"].to_numpy()]
 
 
-def _concatenated(places: DataFrame, block_bytes: int) -> Text:
-    """The distinct passages, end to end in blocks that also list their ``offsets`` and ``owners``."""
-    passages = stage(places.groupBy("passage").agg(F.min("id").alias("id")))
-    size = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
+def _size_of(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _concatenated(passages: DataFrame, size: int, block_bytes: int) -> Text:
+    """The passages end to end, in blocks that also list their ``offsets`` and ``owners``."""
     count = size // block_bytes + 1
-    addressed = passages.withColumn("address", F.pmod(F.xxhash64("passage"), F.lit(count)))
+    addressed = passages.withColumn("address", F.pmod("digest", F.lit(count)))
     blocks = stage(deliver(addressed, _lay_out, f"{BLOCKS}, offsets array<bigint>, owners array<bigint>"))
     longest = blocks.agg(F.max(F.array_max("offsets"))).first()[0] or 0
     return Text(blocks, count, Shape(256, size, longest))
@@ -95,9 +98,9 @@ def _spans_in_block(length: int, span: int, _: int, rows: pa.RecordBatch) -> Ite
     yield byte_strings(text_bytes(block["symbols"])[0], offsets), block["owners"].flatten(), spans
 
 
-def _owners_spans(places: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """For each distinct ``passage``, its owner's ``id`` and the ``spans`` of it that a lesser id holds."""
-    text = _concatenated(places, -(-bucket_size // _BLOCKS_PER_BUCKET))
+def _spans_by_suffix_array(passages: DataFrame, size: int, length: int, bucket_size: int) -> DataFrame:
+    """The key of each passage, and the ``spans`` of it that a lesser owner holds."""
+    text = _concatenated(passages, size, -(-bucket_size // _BLOCKS_PER_BUCKET))
     span = text.shape.span
     suffix_array = sort_suffixes(text, length, bucket_size, partial(_with_prefixes, length), (ANY, ANY))
     found = stage(suffix_array.scan(partial(_compare_neighbours, span), f"{PARCELS}, prefix bigint, id bigint"))
@@ -107,15 +110,24 @@ def _owners_spans(places: DataFrame, length: int, bucket_size: int) -> DataFrame
     repeats = found.where(F.isnull("prefix")).unionByName(edges.join(leaders, ["prefix", "id"], "left_anti"))
     blocks = text.blocks.withColumnRenamed("block", "address")
     both = repeats.drop("prefix", "id").unionByName(blocks, allowMissingColumns=True)
-    return deliver(both, partial(_spans_in_block, length, span), f"passage binary, id bigint, spans {_SPANS}")
-
-
-def _repeated_spans(texts: DataFrame, size: int, windows: Windows, bucket_size: int) -> DataFrame:
-    """The key of a document and a ``span`` of its bytes, for each stretch of repeated windows."""
-    places = stage_result(texts.sparkSession, lambda: shared_passages(texts, size, windows))
-    name = F.unhex(F.sha2("passage", 256)).alias("name")
-    owned = _owners_spans(places, windows.length, bucket_size).select("id", name, "spans")
-    named = places.select(*KEY, "start", name, F.length("passage").alias("bytes"))
+    marked = deliver(both, partial(_spans_in_block, length, span), f"text binary, id bigint, spans {_SPANS}")
+    return marked.select("id", F.xxhash64("text").alias("digest"), "spans")
+
+
+def _repeated_spans(texts: DataFrame, size: int, passes: Sequence[Windows], bucket_size: int) -> DataFrame:
+    """The key of a text and a ``span`` of its bytes, for each stretch of repeated windows."""
+    spark, (windows, *finer) = texts.sparkSession, passes
+    places = stage_result(spark, lambda: shared_passages(texts, size, windows))
+    distinct = places.groupBy(F.col("passage").alias("text")).agg(F.min("id").alias("id"))
+    passages = stage(distinct.withColumn("digest", F.xxhash64("text")))
+    if finer:
+        inner = _by_key(_repeated_spans(passages, _size_of(passages), finer, bucket_size))
+        owned = passages.select(*KEY).join(inner.hint("merge"), KEY, "left")
+    else:
+        owned = _spans_by_suffix_array(passages, _size_of(passages), windows.length, bucket_size)
+
+    owned = owned.select("id", F.col("digest").alias("name"), F.coalesce("spans", F.array()).alias("spans"))
+    named = places.select(*KEY, "start", F.xxhash64("passage").alias("name"), F.length("passage").alias("bytes"))
     # Whoever holds a passage without owning it repeats all of it.
     whole = F.array(F.struct(F.lit(0), "bytes")).cast(_SPANS)
     spans = named.join(owned.hint("merge"), ["id", "name"], "left").select("*", F.inline(F.coalesce("spans", whole)))
@@ -123,6 +135,10 @@ def _repeated_spans(texts: DataFrame, size: int, windows: Windows, bucket_size:
     return spans.select(*KEY, span.alias("span"))
 
 
+def _by_key(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
+
+
 def _remove_spans(chunk: pa.RecordBatch) -> Columns:
     data, offsets = text_bytes(chunk["text"])
     doc = owners(pc.list_value_length(chunk["spans"]).fill_null(0).to_numpy())
@@ -158,14 +174,14 @@ def remove_earlier_bytes(
     if length < 1:
         raise ValueError("a repeat has at least one byte")
     spark, texts = docs.sparkSession, keyed_texts(docs)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = _size_of(texts)
     shares = shares or size // (MAX_BUCKETS * bucket_size) + 1
 
-    def all_spans() -> DataFrame:
-        steps = (partial(_repeated_spans, texts, size, Windows(length, at, shares), bucket_size) for at in range(shares))
-        spans = reduce(DataFrame.unionByName, (stage_result(spark, step) for step in steps))
-        return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
+    def spans_in(share: int) -> DataFrame:
+        passes = Windows(length, (length + 1) // 2, share, shares), Windows(length, length)
+        return stage_result(spark, lambda: _repeated_spans(texts, size, passes, bucket_size))
 
-    rows = with_decisions(docs.select("doc_id", "text", *key_columns()), stage_result(spark, all_spans)).drop(*KEY)
+    spans = stage(_by_key(reduce(DataFrame.unionByName, map(spans_in, range(shares)))))
+    rows = with_decisions(docs.select("doc_id", "text", *key_columns()), spans).drop(*KEY)
     schema = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans {_SPANS}"
     return map_texts(rows, _remove_spans, schema)
