@@ -10,7 +10,6 @@ ranks rise with the order but have gaps, which spares counting the records of th
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from millrace.llm.kernels import Columns, map_batches
 from millrace.llm.parcels import PARCELS, Layout, deliver
 from millrace.llm.ragged import run_starts
-from millrace.llm.sample_sort import SampleSort, Sorting, tuple_keys, tuples_below
+from millrace.llm.sample_sort import SampleSort, Sorting, marks_before, tuple_keys
 from millrace.llm.staging import stage, stage_result
 
 BLOCKS = "block bigint, symbols binary"
@@ -28,12 +27,12 @@ BLOCKS = "block bigint, symbols binary"
 # A suffix's record: its place, its first two symbols, and the ranks at its first two sampled offsets.
 _FIRST, _SECOND, _NEAR, _FAR = 1, 2, 3, 4
 SUFFIX_FIELDS = 5
-# By the offsets of two suffixes modulo 3, the fields with which the first of them enters their comparison.
-_COMPARED = (
-    ([_FIRST, _NEAR], [_FIRST, _NEAR], [_FIRST, _SECOND, _FAR]),
-    ([_FIRST, _FAR], [_NEAR], [_NEAR]),
-    ([_FIRST, _SECOND, _FAR], [_NEAR], [_NEAR]),
-)
+# For two kinds of suffix, by their offsets modulo 3: the fields with which each enters their comparison.
+_COMPARED = {
+    (0, 1): ((_FIRST, _NEAR), (_FIRST, _FAR)),
+    (1, 2): ((_NEAR,), (_NEAR,)),
+    (2, 0): ((_FIRST, _SECOND, _FAR), (_FIRST, _SECOND, _FAR)),
+}
 # Each bucket has numbers for this many times its expected size.
 _HEADROOM = 16
 # Triples of up to this many different symbols are short enough to be their own names.
@@ -86,9 +85,9 @@ def _triples(shape: Shape, offsets_in: Callable[[int], np.ndarray], row: pa.Reco
     return np.stack([_places(shape, row, len(at)), symbols[at], symbols[at + 1], symbols[at + 2]])
 
 
-def _triples_below(triples: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _triples_below(triples: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Equal triples are ordered by place, which spreads a frequent one over many buckets."""
-    return tuples_below(np.roll(triples, -1, axis=0), np.roll(others, -1, axis=0))
+    return marks_before(np.argsort(tuple_keys([*triples[1:], triples[0], marks])), marks)
 
 
 def _suffixes(shape: Shape, rank_limit: int, row: pa.RecordBatch) -> np.ndarray:
@@ -99,15 +98,19 @@ def _suffixes(shape: Shape, rank_limit: int, row: pa.RecordBatch) -> np.ndarray:
     return np.stack(fields)
 
 
-def _suffixes_below(suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The merge: each of the three kinds of suffix is placed among each kind of the others."""
-    kinds, other_kinds = suffixes[0] % 3, others[0] % 3
+def _suffixes_below(suffixes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The merge: each kind of suffix is placed among itself and the next kind, and among the kind before."""
+    kinds = suffixes[0] % 3
     members = [np.flatnonzero(kinds == kind) for kind in range(3)]
-    own = [suffixes[:SUFFIX_FIELDS].take(at, axis=1) for at in members]
-    theirs = [others[:SUFFIX_FIELDS].compress(other_kinds == kind, axis=1) for kind in range(3)]
-    counts = np.zeros(len(kinds), np.int64)
-    for a, b in product(range(3), repeat=2):
-        counts[members[a]] += tuples_below(own[a][_COMPARED[a][b]], theirs[b][_COMPARED[b][a]])
+    counts = np.zeros_like(marks)
+    for (kind, next_kind), compared in _COMPARED.items():
+        own, others = members[kind], members[next_kind]
+        fields = [np.append(suffixes[ours].take(own), suffixes[theirs].take(others)) for ours, theirs in zip(*compared)]
+        marked = marks[np.append(own, others)]
+        order = np.argsort(tuple_keys([*fields, marked]))
+        counts[own] += marks_before(order, marked)[: len(own)]
+        marked[len(own) :] = 0
+        counts[others] += marks_before(order, marked)[len(own) :]
     return counts
 
 
@@ -117,7 +120,7 @@ def _ranks_in(stride: int, bucket: int, records: np.ndarray, splitters: np.ndarr
 
 def _names_in(stride: int, bucket: int, triples: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     """A triple that a splitter has may lie in several buckets, and is named after the first such splitter."""
-    keys, cuts = tuple_keys(triples[1:], splitters[1:])
+    keys, cuts = np.split(tuple_keys(np.hstack([triples[1:], splitters[1:]])), [triples.shape[1]])
     first, stop = np.searchsorted(cuts, keys), np.searchsorted(cuts, keys, "right")
     return np.where(first < stop, (first + 1) * stride, bucket * stride + np.cumsum(run_starts(keys)))
 

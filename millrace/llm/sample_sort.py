@@ -22,8 +22,8 @@ Scan = Callable[[int, np.ndarray, np.ndarray], Iterable[Columns]]
 class Sorting(NamedTuple):
     """What is sorted. The first field of a record is a number that no other record has.
 
-    ``records`` makes the records of one input row. ``below`` counts, for each of some records, those
-    among some others that come before it.
+    ``records`` makes the records of one input row. ``below`` takes records and marks of 0 or 1, and counts
+    for each record the marked ones that come before it.
     """
 
     layout: Layout
@@ -32,29 +32,30 @@ class Sorting(NamedTuple):
 
     def in_order(self, records: np.ndarray) -> np.ndarray:
         """Records that fit in one task, sorted."""
-        return records.take(np.argsort(self.below(records, records)), axis=1)
+        return records.take(np.argsort(self.below(records, np.ones(records.shape[1], np.int64))), axis=1)
 
 
 def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
 
 
-def tuple_keys(*tables: np.ndarray) -> list[np.ndarray]:
-    """For the records of some tables, single numbers that compare as their non-negative fields do."""
-    keys, *others = np.hstack(tables)
+def tuple_keys(fields: Iterable[np.ndarray]) -> np.ndarray:
+    """For each record, one number that compares as its non-negative fields do, from the first to the last."""
+    keys, *others = fields
     for field in others:
         if _bits(keys) + _bits(field) > 63:
             keys = np.unique(keys, return_inverse=True)[1]
         if _bits(keys) + _bits(field) > 63:
             field = np.unique(field, return_inverse=True)[1]
         keys = keys << _bits(field) | field
-    return np.split(keys, np.cumsum([table.shape[1] for table in tables[:-1]]))
+    return keys
 
 
-def tuples_below(records: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each record, how many of the others are less, field by field."""
-    keys, other_keys = tuple_keys(records, others)
-    return np.searchsorted(np.sort(other_keys), keys)
+def marks_before(order: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """For each record, the sum of the marks of those that an order puts before it."""
+    sums = np.empty_like(marks)
+    sums[order] = np.cumsum(marks[order])
+    return sums - marks
 
 
 class SampleSort:
@@ -83,7 +84,9 @@ class SampleSort:
         sorting, splitters = self._sorting, self._splitters
 
         def route(records: np.ndarray) -> Columns:
-            return sorting.layout.parcels(sorting.below(records, splitters), records)
+            marks = np.repeat([0, 1], [records.shape[1], splitters.shape[1]])
+            buckets = sorting.below(np.hstack([records, splitters]), marks)
+            return sorting.layout.parcels(buckets[: records.shape[1]], records)
 
         def receive(bucket: int, parcels: pa.RecordBatch) -> Iterable[Columns]:
             return kernel(bucket, sorting.in_order(sorting.layout.decode(parcels["records"])), splitters)

@@ -12,7 +12,7 @@ from millrace.llm import queries
 from millrace.llm.difference_cover import BLOCKS, Shape, Text, sort_suffixes
 from millrace.llm.documents import NO_ID, keyed_texts
 from millrace.llm.parcels import ANY, Layout
-from millrace.llm.sample_sort import tuples_below
+from millrace.llm.sample_sort import tuple_keys
 from millrace.llm.shared_bytes import Windows, shared_passages
 from millrace.llm.suffix_dedup import remove_earlier_bytes
 from tests.llm.corpus import documents, prose, shared_rows
@@ -61,9 +61,9 @@ def test_records_survive_packing_at_any_width():
 
 def test_tuples_are_compared_exactly_when_they_exceed_a_machine_word():
     rng = np.random.default_rng(1)
-    records, others = rng.choice([0, 1, 2**40, 2**62, 2**62 + 1], (2, 4, 200))
-    expected = [sum(tuple(other) < tuple(record) for other in others.T) for record in records.T]
-    assert tuples_below(records, others).tolist() == expected
+    records = rng.choice([0, 1, 2**40, 2**62, 2**62 + 1], (4, 200))
+    keys, rows = tuple_keys(records), records.T.tolist()
+    assert (keys[:, None] < keys).tolist() == [[row < other for other in rows] for row in rows]
 
 
 @pytest.mark.parametrize(("depth", "alphabet"), [(9, 2), (81, 2), (20, 5000)])
@@ -101,7 +101,7 @@ def test_text_that_repeats_nowhere_is_not_sorted(spark):
     rng = random.Random(2)
     passage = prose(rng, 20)
     rows = [(at, f"{prose(rng, 400)} {passage} {prose(rng, 400)}") for at in range(30)]
-    found = shared_passages(keyed_texts(documents(spark, rows)), 200_000, Windows(50)).collect()
+    found = shared_passages(keyed_texts(documents(spark, rows)), 200_000, Windows(50, 25)).collect()
     assert {row.id for row in found} == set(range(30))
     assert sum(len(row.passage) for row in found) < 0.1 * sum(len(text) for _, text in rows)
 
