@@ -1,6 +1,6 @@
 """Removing the byte strings that an earlier document holds, with one suffix array over the cluster.
 
-A suffix takes some 25 bytes to shuffle, so the corpus is narrowed first, by a coarse and a fine pass of
+A suffix takes some 25 bytes to shuffle, so the corpus is narrowed first, by coarse and fine passes of
 ``shared_passages``. They leave out text that certainly repeats nowhere, and a passage that occurs many times
 goes on once, with its *owner*: the least id that holds it. The suffixes of all remaining passages are sorted
 together by the difference-cover algorithm. Neighbours in that order whose prefixes agree form a run, and each
@@ -178,7 +178,8 @@ def remove_earlier_bytes(
     shares = shares or size // (MAX_BUCKETS * bucket_size) + 1
 
     def spans_in(share: int) -> DataFrame:
-        passes = Windows(length, (length + 1) // 2, share, shares), Windows(length, length)
+        # Merging copies leaves many windows without a partner, so a second fine pass about halves the text again.
+        passes = [Windows(length, (length + 1) // 2, share, shares), *[Windows(length, length)] * 2]
         return stage_result(spark, lambda: _repeated_spans(texts, size, passes, bucket_size))
 
     spans = stage(_by_key(reduce(DataFrame.unionByName, map(spans_in, range(shares)))))
