@@ -160,3 +160,13 @@ states AS (
 SELECT product_id, n AS day_count, plain AS ewma, holt_l + holt_b AS holt,
     l + b + s[1] AS holt_winters
 FROM states WHERE day = (SELECT max(day) FROM daily)"""
+
+CART_LOOKUPS = f"""
+WITH additions AS (FROM user_events WHERE event_type = 'add_to_cart'),
+totals AS (SELECT user_id, coalesce(sum(amount), 0) AS total_spent FROM {ORDERS} GROUP BY 1)
+SELECT 'user_totals' AS table_name, user_id AS lookup_key, total_spent IS NOT NULL AS found, total_spent,
+    NULL::INT AS stock
+FROM (SELECT DISTINCT user_id FROM additions WHERE user_id IS NOT NULL) LEFT JOIN totals USING (user_id)
+UNION ALL
+SELECT 'product_stock', product_id, doc_version IS NOT NULL, NULL, stock
+FROM (SELECT DISTINCT product_id FROM additions WHERE product_id IS NOT NULL) LEFT JOIN products USING (product_id)"""

@@ -1,5 +1,7 @@
 """Session settings that the jobs rely on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # A filter on up to this many values skips the Parquet pages that hold none of them.
@@ -50,8 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
-    """A configured single-machine session for tests and trials."""
+def local_session(cores: int | str = "*", memory: str = "4g", settings: Mapping | None = None) -> SparkSession:
+    """A configured single-machine session for tests and trials, with any further ``settings``."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("millrace")
@@ -62,5 +64,6 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=dict(settings or {}))
     )
     return configure(builder.getOrCreate())

@@ -15,17 +15,19 @@ own clean-up what may go. A table has one writer at a time.
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from millrace.functions.columns import all_of
-from millrace.session import PUSHED_VALUES
 from millrace.sources import files
+from millrace.sources.keyed_files import BUCKET, bucket_count, default_buckets, scopes_of, with_bucket, write_keyed
+from millrace.sources.scratch import input_bytes
 
 Batch = int | str | None
 
@@ -33,8 +35,8 @@ Batch = int | str | None
 COMPACT_AFTER = 64
 # Markers lie in folders of this many, so that a long-lived table is opened by listing a few.
 _PAGE_COMMITS = 1000
-# Rows are stored in key order in small pages, so that a lookup skips most of a file.
-_PAGE_ROWS = 2048
+# Columns that name a row's folder, and that readers do not see.
+_PLACE = ("commit", BUCKET)
 
 _PARTITION_FOLDER = r"/(rows/commit=[^/]+/.+)/[^/]+$"
 
@@ -61,7 +63,11 @@ class _Marker(NamedTuple):
 
 
 class Table:
-    """A stored table. ``key`` names the columns by which rows are looked up and replaced."""
+    """A stored table. ``key`` names the columns by which rows are looked up and replaced.
+
+    Files are ordered for lookups by ``sort_by``, which defaults to the key. Without ``partition_by``, a keyed
+    table lies in hash ``buckets``, whose number it keeps until it is overwritten or compacted.
+    """
 
     def __init__(
         self,
@@ -69,11 +75,15 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by or key)
+        self.buckets = buckets
         # The marker that was read last. Markers never change.
         self._markers: dict[_Commit, _Marker] = {}
 
@@ -115,33 +125,29 @@ class Table:
         """Rewrite the current rows as one version, so that reads need no earlier write."""
         self.overwrite(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows(self._live()).drop("commit")
+    def read(self, before: Batch = None) -> DataFrame:
+        """The current rows, or those from ``before`` a labelled write if that has been committed."""
+        return self._rows(*self._version(before)).drop(*_PLACE)
 
     def lookup(self, keys: DataFrame, by: Sequence[str] = (), before: Batch = None) -> DataFrame:
-        """The rows of the given keys, or of the given values of the key columns ``by``.
+        """Like ``read``, for the given keys, or the given values of the key columns ``by``.
 
-        The keys are pushed down to the scan: a few by their values, and many by their ranges. With
-        ``before``, the rows are as they were before that labelled write.
+        Only the pages that may hold them are read; see ``keyed_files``.
         """
         by = list(by or self.key)
         keys = keys.select(*by).distinct()
-        live = self._live() if before is None else self._marker(self._labelled(before)).live[:-1]
-        if not live and before is not None:
-            return self.written(before).limit(0)
-        rows, keys = self._rows(live, scope=_scope_of(keys)).drop("commit"), keys.toDF(*by)
+        rows, keys = self._rows(*self._version(before), keys=keys).drop(*_PLACE), keys.toDF(*by)
         return rows.join(keys, _same_key(rows, keys, by), "left_semi")
 
     def written(self, batch: Batch) -> DataFrame:
         """The rows that one labelled write added."""
         commit = self._labelled(batch)
-        return self._load("rows", [commit], self._marker(commit).schema).drop("commit")
+        return self._load("rows", [commit], self._marker(commit).schema).drop(*_PLACE)
 
     def replaced(self, batch: Batch) -> DataFrame | None:
         """The keys whose earlier rows one labelled write superseded; None if it only added rows."""
         commit = self._labelled(batch)
-        return self._replaced_keys([commit]).drop("commit") if commit.kind == "replace" else None
+        return self._replaced_keys([commit]).drop(*_PLACE) if commit.kind == "replace" else None
 
     def obsolete_paths(self) -> list[str]:
         """Folders that no read needs any more: old versions, abandoned writes, replaced days."""
@@ -155,21 +161,32 @@ class Table:
         ]
         if self.partition_by and live:
             folder = F.regexp_extract("_metadata.file_path", _PARTITION_FOLDER, 1).alias("folder")
-            rows = self._rows(self._live(), folder)
+            rows = self._rows(*self._version(), folder)
             found = (re.search(_PARTITION_FOLDER, file) for file in rows.inputFiles())
             in_use = {row.folder for row in rows.select("folder").distinct().collect()}
             unused = {match[1] for match in found if match} - in_use
             paths += [f"{self.path}/{unquote(name)}" for name in sorted(unused)]
         return paths
 
-    def _rows(self, live: list[_Commit], *extra: Column, scope: Column | bool = True) -> DataFrame:
-        """What is left of some writes' rows. ``scope`` is a condition on key columns."""
-        if not live:
+    def _version(self, before: Batch = None) -> tuple[_Marker, list[_Commit]]:
+        """A marker, and the writes that count now or counted just before a labelled one."""
+        if not (commits := self._commits()):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._load("rows", live, self._marker(live[-1]).schema, *extra).where(F.lit(scope))
+        labelled = [commit for commit in commits if before is not None and commit.batch == str(before)]
+        marker = self._marker((labelled or commits)[-1])
+        return marker, marker.live[:-1] if labelled else marker.live
+
+    def _rows(self, marker: _Marker, live: list[_Commit], *extra: Column, keys: DataFrame | None = None) -> DataFrame:
+        """What is left of some writes' rows. With ``keys``, rows of other keys may be left out."""
+        rows, scopes = self._load("rows", live, marker.schema, *extra), []
+        if keys is not None:
+            if marker.key and marker.key[0] in keys.columns:
+                keys = with_bucket(keys, marker.key[0], bucket_count(marker.schema))
+            scopes = scopes_of(keys, input_bytes(rows))
+        rows = _within(rows, scopes)
         if replacing := [commit for commit in live[1:] if commit.kind == "replace"]:
-            marks = self._replaced_keys(replacing).where(F.lit(scope))
-            key = marks.drop("commit").columns
+            marks = _within(self._replaced_keys(replacing), scopes)
+            key = marks.drop(*_PLACE).columns
             marks = marks.groupBy(*key).agg(F.max("commit").alias("replaced_by"))
             superseded = _same_key(rows, marks, key) & (F.col("commit") < F.col("replaced_by"))
             rows = rows.join(marks, superseded, "left_anti")
@@ -213,7 +230,8 @@ class Table:
 
     def _replaced_keys(self, commits: list[_Commit]) -> DataFrame:
         schema, key, _ = self._marker(commits[-1])
-        return self._load("replaced", commits, StructType([schema[name] for name in key]))
+        stored = [schema[name] for name in (*key, BUCKET) if name in schema.names]
+        return self._load("replaced", commits, StructType(stored))
 
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: Batch) -> None:
         if self.has(batch):
@@ -231,14 +249,19 @@ class Table:
         if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):
             # Days are many: this gives each few files, and a day with most rows still many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        if self.key:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
-        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
+        buckets = bucket_count(self._marker(earlier[-1]).schema) if earlier else self.buckets
+        if self.key and not self.partition_by:
+            rows = with_bucket(rows, self.key[0], buckets or default_buckets(self.spark))
+        elif earlier and buckets > 1:
+            raise ValueError(f"{self.path} lies in buckets, and must be opened with its key to be written")
+        if self.sort_by:
+            write_keyed(rows, self._folder("rows", commit), self.sort_by, self.partition_by)
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
         if commit.kind == "replace":
             keys = self._load("rows", [commit], rows.schema) if keys is None else keys
-            marks = keys.select(*self.key).distinct().sortWithinPartitions(*self.key)
-            marks.write.parquet(self._folder("replaced", commit))
+            marks = with_bucket(keys.select(*self.key).distinct(), self.key[0], bucket_count(rows.schema))
+            write_keyed(marks, self._folder("replaced", commit), self.key)
 
         live = [*earlier, commit]
         marker = {"schema": rows.schema.jsonValue(), "key": self.key, "live": [each.name for each in live]}
@@ -254,30 +277,12 @@ class Table:
         first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), 0)
         replacing = [commit for commit in live[first:] if commit.kind == "replace"]
         kind, keys = ("replace", self._replaced_keys(replacing)) if replacing else ("append", None)
-        self._commit(live[:first], kind, self._rows(live[first:]).drop("commit"), keys, None)
-
-
-def _scope_of(keys: DataFrame) -> Column:
-    """A condition that all of the distinct keys meet, and that Parquet can test on its statistics."""
-    # As text, the values come back unharmed by the local time zone.
-    few = keys.select(*(F.col(name).cast("string") for name in keys.columns)).take(PUSHED_VALUES + 1)
-    if len(few) <= PUSHED_VALUES:
-        return all_of(_among(field, {row[field.name] for row in few}) for field in keys.schema)
-    extremes = (
-        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
-        for name in keys.columns
-    )
-    return all_of(_between(field, *bounds) for field, bounds in zip(keys.schema, keys.agg(*extremes).first()))
-
-
-def _among(field: StructField, values: set[str | None]) -> Column:
-    inside = F.col(field.name).isin([F.lit(value).cast(field.dataType) for value in values - {None}])
-    return inside | F.isnull(field.name) if None in values else inside
+        rows = self._rows(self._marker(live[-1]), live[first:]).drop(*_PLACE)
+        self._commit(live[:first], kind, rows, keys, None)
 
 
-def _between(field: StructField, least: str, greatest: str, or_null: bool) -> Column:
-    inside = F.col(field.name).between(*(F.lit(bound).cast(field.dataType) for bound in (least, greatest)))
-    return inside | F.isnull(field.name) if or_null else inside
+def _within(rows: DataFrame, scopes: Sequence[Column]) -> DataFrame:
+    return reduce(DataFrame.union, map(rows.where, scopes)) if scopes else rows
 
 
 def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:

@@ -8,7 +8,8 @@ from millrace.session import configure, local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # ``rows_moved`` reads the figures of past stages, which Spark must therefore not forget.
+    session = local_session(settings={"spark.ui.retainedStages": 10**6, "spark.ui.retainedJobs": 10**6})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,10 +4,11 @@ import contextlib
 import io
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources import files
 from millrace.sources.catalog import SCHEMAS
 from millrace.sources.table import Table
 
@@ -119,6 +121,20 @@ def stored(spark: SparkSession, output, name: str) -> DataFrame:
     return Table(spark, f"{output}/{name}").read()
 
 
+@contextlib.contextmanager
+def stopping_at(name: str) -> Iterator[None]:
+    """Within this block, a job crashes when it is about to commit to its table of this name."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark: SparkSession, folder: str, *marker: str) -> None:
+        if f"/{name}/commits/" in folder:
+            raise RuntimeError("stopped")
+        publish(spark, folder, *marker)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop):
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     """A frame's physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
