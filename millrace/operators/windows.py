@@ -1,12 +1,12 @@
-"""Event-time windows whose extent depends on the rows: trailing windows and sessions."""
+"""Event-time windows that trail each row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import one_row_each, or_zero
-from millrace.functions.times import MICROS, shifted, slot
+from millrace.functions.times import MICROS
 from millrace.operators.ordered import running, total
 
 
@@ -42,21 +42,3 @@ def trailing_totals(
     )
     amount = (F.col("coarse") + F.col("fine")).alias("sum")
     return scanned.where(sign == 0).select(*by, ts, row_id, "count", amount)
-
-
-def with_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Add each row's session, as ``started_at`` and ``ended_at``. A pause over the gap ends one.
-
-    Rows in the same gap-long time slot always share a session, so only the slots of a key are
-    chained. Their number is bounded by the calendar, however many rows the key has. Repeated rows
-    come out once, which takes no further shuffle.
-    """
-    slotted = df.withColumn("_slot", slot(ts, gap_seconds))
-    slots = slotted.groupBy(key, "_slot").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap_seconds)
-    opened = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
-    started = opened.withColumn("started_at", F.max("opened").over(in_order))
-    ended_at = F.max("last").over(Window.partitionBy(key, "started_at")).alias("ended_at")
-    placed = slotted.join(started.select(key, "_slot", "started_at", ended_at), [key, "_slot"])
-    return placed.distinct().drop("_slot")

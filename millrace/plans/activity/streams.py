@@ -7,10 +7,10 @@ from millrace.functions.columns import ALL, first_match, one_row_each, or_missin
 from millrace.functions.times import HOUR, MINUTE, days_reached, hop_starts, seconds_between, window_start
 from millrace.operators.joins import join_unmatched
 from millrace.operators.views import union_tables
-from millrace.operators.windows import with_sessions
 from millrace.plans.shop import priced_orders, session_key
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import append_new, fed_by, follow, merge, recompute, recompute_tail, tally
+from millrace.streaming.sessions import Sessions
+from millrace.streaming.upkeep import append_new, fed_by, fed_from, merge, merge_counting, recompute, tally
 
 # 2 ** 14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -24,41 +24,27 @@ def activity_hopping(
     length: int = 10 * MINUTE,
     every: int = 5 * MINUTE,
 ) -> DataFrame:
-    """Keep each user's activity in overlapping windows."""
+    """Keep each user's activity in overlapping windows. A new event is added to the windows that hold it."""
     job = Job(spark, data_dir, output, progress)
-    key = ["user_id", "day"]
-
-    def summarise(events: DataFrame) -> DataFrame:
-        starts = F.explode(F.array(*hop_starts("ts", length, every)))
-        windowed = events.distinct().withColumn("window_start", starts)
-        duration = or_zero("duration")
-        own_day = windowed.where(F.col("day") == F.to_date("window_start"))
-        return own_day.groupBy(*key, "window_start").agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("page_url").alias("unique_pages"),
-            F.sum(duration).alias("total_duration"),
-            F.avg(duration).alias("avg_duration"),
-        )
+    key = ["user_id", "window_start"]
+    seen, windows = job.table("events", ["event_id"]), job.table("windows", key)
 
-    events = job.stream("user_events", spread=True).where(F.isnotnull("user_id"))
-    filed = events.withColumn("day", F.explode(days_reached("ts", before=length - every)))
-    windows = job.table("windows", key)
-    refresh = recompute(job.table("events", key), windows, summarise)
-    job.run(filed.select(*key, "event_id", "ts", "page_url", "duration"), refresh)
-    return windows.read().drop("day")
+    def shares(events: DataFrame) -> DataFrame:
+        starts = F.explode(F.array(*hop_starts("ts", length, every))).alias("window_start")
+        figures = F.lit(1).alias("event_count"), or_zero("duration").alias("total_duration")
+        return events.select("user_id", starts, "page_url", *figures)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("event_count", "unique_pages", "total_duration"))
+        return rows.groupBy(*key).agg(*sums).withColumn("avg_duration", F.col("total_duration") / F.col("event_count"))
 
-def _summarise_sessions(paths: DataFrame) -> DataFrame:
-    session, click = ["session_key", "started_at", "ended_at"], F.struct("ts", "event_id", "page_url")
-    counts = paths.groupBy(*session).agg(
-        F.count("*").alias("click_count"), F.count_distinct("page_url").alias("unique_pages")
-    )
-    outermost = paths.where((F.col("ts") == F.col("started_at")) | (F.col("ts") == F.col("ended_at")))
-    ends = outermost.groupBy(*session).agg(
-        F.min(click)["page_url"].alias("entry_page"), F.max(click)["page_url"].alias("exit_page")
+    events = job.stream("user_events", spread=True).where(F.isnotnull("user_id"))
+    job.run(
+        events.select("event_id", "user_id", "ts", "page_url", "duration"),
+        append_new(seen),
+        fed_from(seen, shares, merge_counting(job.table("pages", [*key, "page_url"]), windows, add_up, "unique_pages")),
     )
-    pace = F.try_divide("click_count", seconds_between("started_at", "ended_at") / MINUTE)
-    return counts.join(ends, session).withColumn("clicks_per_minute", pace)
+    return windows.read()
 
 
 def click_sessions(
@@ -70,24 +56,15 @@ def click_sessions(
 ) -> DataFrame:
     """Cut the click stream into sessions that end after a pause. A late click can join two.
 
-    The ``paths`` table holds each session's pages as rows, ordered by ``ts`` and ``event_id``,
-    because the session of a shared account can be too long for one value.
+    The ``paths`` table holds each key's pages as rows, ordered by ``ts`` and ``event_id``, because the
+    session of a shared account can be too long for one value. ``Sessions.paths`` adds each one's session.
     """
     job = Job(spark, data_dir, output, progress)
-    key = ["session_key"]
-
-    def page_paths(clicks: DataFrame) -> DataFrame:
-        placed = with_sessions(clicks.drop("carried"), "session_key", "ts", gap_seconds)
-        return placed.sortWithinPartitions("session_key", "ts", "event_id")
-
-    clicks = job.stream("user_events", spread=True).select(session_key(), "event_id", "ts", "page_url")
-    paths, sessions = job.table("paths", [*key, "ts"]), job.table("sessions", [*key, "started_at"])
-    job.run(
-        clicks.dropna(subset=key),
-        recompute_tail(job.table("clicks", key), paths, page_paths, F.col("ts") == F.col("started_at")),
-        follow(paths, sessions, _summarise_sessions),
-    )
-    return sessions.read()
+    sessions = Sessions(spark, job.output, gap_seconds)
+    clicks = job.stream("user_events").select(session_key(), "ts", "event_id", "page_url")
+    job.run(clicks.dropna(subset=["session_key"]), sessions)
+    pace = F.try_divide("click_count", seconds_between("started_at", "ended_at") / MINUTE)
+    return sessions.read().withColumn("clicks_per_minute", pace)
 
 
 def late_events(

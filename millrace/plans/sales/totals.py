@@ -14,10 +14,12 @@ from millrace.plans.shop import priced_orders, with_category
 from millrace.session import configure
 from millrace.sources.table import Table
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import append_new, merge, recompute
+from millrace.streaming.upkeep import append_new, merge, merge_counting
 
 SCOPE = ["scope", "bucket"]
 KPI_FIGURES = [*BASIC, "units_sold", "max_amount"]
+USER_MONTH = ["user_id", "month"]
+MONTH_FIGURES = ["priced", "revenue", "max_amount", "last_order_at"]
 STATUS_COUNTS = {"completed_orders": "COMPLETED", "cancelled_orders": "CANCELLED"}
 
 
@@ -111,15 +113,9 @@ def category_kpis(
     )
 
 
-def _summarise_months(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("user_id", "month").agg(
-        F.count("order_id").alias("order_count"),
-        or_zero(F.sum("amount")).alias("total_spent"),
-        F.avg("amount").alias("avg_order_value"),
-        F.max("amount").alias("max_order"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.max("ordered_at").alias("last_order_at"),
-    )
+def _combine_months(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("order_count", "unique_products"))
+    return rows.groupBy(*USER_MONTH).agg(*counts, *combined(MONTH_FIGURES))
 
 
 def customer_month_summary(
@@ -130,17 +126,28 @@ def customer_month_summary(
     now: datetime = DEFAULT_NOW,
     retention_days: int = 90,
 ) -> DataFrame:
-    """Keep a summary per customer and month, dropping the months that are past retention."""
+    """Keep a summary per customer and month, dropping the months that are past retention.
+
+    The ``products`` table lists what has been counted, so new orders are added without reading earlier ones.
+    """
     job = Job(spark, data_dir, output, progress)
-    key = ["user_id", "month"]
     expired = F.col("month") < now - timedelta(days=retention_days)
-    history, summary = job.table("orders", key), job.table("summary", key)
-    for table in (summary, history):
+    products, summary = job.table("products", [*USER_MONTH, "product_id"]), job.table("summary", USER_MONTH)
+    for table in (summary, products):
         table.delete(expired)
     orders = priced_orders(job.stream("order_stream")).withColumn("month", F.trunc("ordered_at", "month"))
     kept = orders.where(F.isnotnull("user_id") & ~expired)
+    has_id = F.isnotnull("order_id").cast("int").alias("order_count")
     job.run(
-        kept.select(*key, "order_id", "product_id", "amount", "ordered_at"),
-        recompute(history, summary, _summarise_months),
+        kept.select(*products.key, has_id, *per_order(MONTH_FIGURES)),
+        merge_counting(products, summary, _combine_months, "unique_products"),
+    )
+    return summary.read().select(
+        *USER_MONTH,
+        "order_count",
+        F.col("revenue").alias("total_spent"),
+        mean_amount().alias("avg_order_value"),
+        F.col("max_amount").alias("max_order"),
+        "unique_products",
+        "last_order_at",
     )
-    return summary.read()

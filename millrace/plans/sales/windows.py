@@ -1,8 +1,4 @@
-"""Streamed orders in event-time windows. A late order always counts in its own window.
-
-Where results are recomputed, an order is filed under every ``day`` whose results it affects, so
-new orders redo only their own user's days.
-"""
+"""Streamed orders in event-time windows. A late order always counts in its own window."""
 
 from collections.abc import Mapping, Sequence
 from math import lcm
@@ -12,16 +8,16 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero
 from millrace.functions.risk import RISK_FLAGS, risk_columns
-from millrace.functions.times import HOUR, MINUTE, days_reached, hop_starts, shifted, window_start
+from millrace.functions.times import HOUR, MINUTE, hop_starts, shifted, window_start
 from millrace.operators.buckets import Facet, facets
 from millrace.operators.ordered import overall, row_number, running, total
 from millrace.operators.windows import trailing_totals
 from millrace.plans.sales.figures import BASIC, keep_totals, mean_amount
 from millrace.plans.shop import priced_orders, with_category
 from millrace.streaming.job import Job
-from millrace.streaming.upkeep import recompute
+from millrace.streaming.upkeep import recompute, recompute_nearby
 
-USER_DAY = ["user_id", "day"]
+USER_SLOT, USER_TIME = ["user_id", "slot"], ["user_id", "ordered_at"]
 # Window lengths and how often a window of that length starts.
 HOPS = {MINUTE: 10, 10 * MINUTE: 5 * MINUTE}
 FRAUD_WINDOW, FRAUD_HOP = HOUR, 10 * MINUTE
@@ -111,13 +107,11 @@ def sliding_spend(
     job = Job(spark, data_dir, output, progress)
 
     def spend(orders: DataFrame) -> DataFrame:
-        totals = trailing_totals(orders, USER_DAY, "ordered_at", "record_id", "amount", seconds)
-        return totals.where(F.col("day") == F.to_date("ordered_at"))
+        return trailing_totals(orders, ["user_id"], "ordered_at", "record_id", "amount", seconds)
 
-    orders = _user_orders(job).withColumn("day", F.explode(days_reached("ordered_at", after=seconds)))
-    table = job.table("spend", USER_DAY)
-    refresh = recompute(job.table("orders", USER_DAY), table, spend)
-    job.run(orders.select(*USER_DAY, "record_id", "ordered_at", "amount"), refresh)
+    table = job.table("spend", USER_TIME)
+    refresh = recompute_nearby(job.table("orders", USER_SLOT), table, spend, seconds)
+    job.run(_user_orders(job).select(*USER_TIME, "record_id", "amount"), refresh)
     return table.read().select(
         "record_id",
         "user_id",
@@ -131,8 +125,7 @@ def _flag_orders(orders: DataFrame) -> DataFrame:
     starts = F.explode(F.array(*hop_starts("ordered_at", FRAUD_WINDOW, FRAUD_HOP)))
     windowed = orders.withColumn("window_start", starts)
     history = ["user_id", "window_start"], ["ordered_at", "record_id"]
-    own_day = windowed.where(F.col("day") == F.to_date("window_start"))
-    opened = running(own_day, *history, stored=True, first=overall(F.min, F.struct(*history[1], "amount")))
+    opened = running(windowed, *history, stored=True, first=overall(F.min, F.struct(*history[1], "amount")))
     excess = F.col("excess")
     so_far = running(
         opened.withColumn("excess", F.col("amount") - F.col("first.amount")),
@@ -151,7 +144,7 @@ def _flag_orders(orders: DataFrame) -> DataFrame:
         "order_count",
         *RISK_FLAGS,
         "risk_score",
-        "day",
+        "ordered_at",
     )
 
 
@@ -160,12 +153,11 @@ def fraud_alerts(
 ) -> DataFrame:
     """Flag orders of unusual amount, frequency or hour within the user's one-hour windows."""
     job = Job(spark, data_dir, output, progress)
-    days = F.explode(days_reached("ordered_at", before=FRAUD_WINDOW - FRAUD_HOP))
-    orders = _user_orders(job).where(F.isnotnull("amount")).withColumn("day", days)
-    alerts = job.table("fraud-alerts", USER_DAY)
-    refresh = recompute(job.table("orders", USER_DAY), alerts, _flag_orders)
-    job.run(orders.select(*USER_DAY, "record_id", "ordered_at", "amount"), refresh)
-    return alerts.read().drop("day")
+    orders = _user_orders(job).where(F.isnotnull("amount"))
+    alerts = job.table("fraud-alerts", USER_TIME)
+    refresh = recompute_nearby(job.table("orders", USER_SLOT), alerts, _flag_orders, FRAUD_WINDOW)
+    job.run(orders.select(*USER_TIME, "record_id", "amount"), refresh)
+    return alerts.read().drop("ordered_at")
 
 
 def sales_dashboard(

@@ -5,12 +5,15 @@ their state in the output tables instead, where it costs storage rather than exe
 Every step labels its write with the micro-batch's number, so a retry changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import holds, or_zero
+from millrace.functions.times import shifted, slot
 from millrace.operators.ranking import top
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table
@@ -65,6 +68,21 @@ def merge(table: Table, combine: Transform) -> Step:
     return _once(table, step)
 
 
+def merge_counting(seen: Table, table: Table, combine: Transform, count: str) -> Step:
+    """``merge`` with an exact ``count`` of each key's distinct values, which ``combine`` must sum.
+
+    ``seen`` lists what has been counted: its key is that of the table and the value. Nulls are not counted.
+    """
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        append_new(seen)(batch.select(*seen.key).dropna(), batch_no)
+        newcomers = seen.written(batch_no).select(*table.key, F.lit(1).alias(count))
+        figures = batch.drop(*set(seen.key) - set(table.key)).withColumn(count, F.lit(0))
+        merge(table, combine)(figures.unionByName(newcomers, allowMissingColumns=True), batch_no)
+
+    return _once(table, step)
+
+
 def recompute(history: Table, table: Table, compute: Transform) -> Step:
     """Redo the groups that the micro-batch touches, for results that cannot be merged.
 
@@ -81,6 +99,39 @@ def recompute(history: Table, table: Table, compute: Transform) -> Step:
     return _once(table, step)
 
 
+def recompute_nearby(history: Table, table: Table, compute: Transform, seconds: int) -> Step:
+    """Like ``recompute`` for results that depend only on their group's rows of the last ``seconds``.
+
+    The table's key is the group and a time that input and result rows share; that of ``history`` is the
+    group and ``slot``. A new row rewrites just the results from its own time until ``seconds`` later, so one
+    that comes in order rewrites nothing. Keys must not be null.
+    """
+    *group, ts = table.key
+    own_slot = slot(ts, seconds)
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        history.append(batch.withColumn("slot", own_slot), batch_no)
+        arrived = history.written(batch_no)
+        if not table.exists():
+            table.overwrite(compute(arrived), batch_no)
+            return
+        reach = F.min(ts).alias("_from"), shifted(F.max(ts), seconds).alias("_until")
+        spans = materialize(arrived.groupBy(*history.key).agg(*reach))
+
+        def around(first: int) -> DataFrame:
+            return spans.withColumn("slot", F.explode(F.sequence(F.col("slot") + first, F.col("slot") + 1)))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            reached = around(0).groupBy(*history.key).agg(F.collect_list(F.struct("_from", "_until")).alias("_spans"))
+            inside = F.exists("_spans", lambda span: F.col(ts).between(span["_from"], span["_until"]))
+            return rows.withColumn("slot", own_slot).join(reached, history.key).where(inside).select(*rows.columns)
+
+        nearby = history.lookup(around(-1))
+        table.replace(affected(compute(nearby)), affected(nearby.select(*group, ts)), batch_no)
+
+    return _once(table, step)
+
+
 def recompute_tail(
     history: Table,
     table: Table,
@@ -162,6 +213,13 @@ def follow(source: Table, table: Table, transform: Transform) -> Step:
     return _once(table, step)
 
 
+def signed_changes(source: Table, batch_no: int) -> Iterator[tuple[DataFrame, int]]:
+    """The rows that a micro-batch has added to a table, with 1, and any that it has replaced, with -1."""
+    yield source.written(batch_no), 1
+    if (keys := source.replaced(batch_no)) is not None:
+        yield source.lookup(keys, before=batch_no), -1
+
+
 def tally(source: Table, table: Table, figures: Transform, count: str = "rows") -> Step:
     """Keep sums over all rows of ``source``, from what an earlier step has just changed there.
 
@@ -179,9 +237,7 @@ def tally(source: Table, table: Table, figures: Transform, count: str = "rows")
         return rows.groupBy(*table.key).agg(*(or_zero(F.sum(name)).alias(name) for name in names))
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        change = shares(source.written(batch_no), 1)
-        if (keys := source.replaced(batch_no)) is not None:
-            change = change.unionByName(shares(source.lookup(keys, before=batch_no), -1))
+        change = reduce(DataFrame.unionByName, starmap(shares, signed_changes(source, batch_no)))
         if not table.exists():
             table.overwrite(sums(change), batch_no)
         elif not table.key:
@@ -221,6 +277,11 @@ def publish(source: Table, table: Table, summarise: Transform) -> Step:
     return _once(table, lambda _, batch_no: table.overwrite(summarise(source.read()), batch_no))
 
 
+def fed_from(source: Table, transform: Transform, step: Step) -> Step:
+    """Give a step, in place of the micro-batch, what an earlier one has just written to ``source``."""
+    return lambda _, batch_no: step(transform(source.written(batch_no)), batch_no)
+
+
 def fed_by(transform: Transform, step: Step) -> Step:
     """Give a step its own view of the micro-batch."""
     return lambda batch, batch_no: step(transform(batch), batch_no)

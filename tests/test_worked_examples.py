@@ -19,6 +19,7 @@ from millrace.plans.search.ranking import bm25_search, bool_search, function_sco
 from millrace.plans.search.typing_aids import phrase_search
 from millrace.plans.text.preparation import analyze_descriptions, korean_tokens
 from millrace.plans.workflows.sagas import saga_compensations
+from millrace.streaming.sessions import Sessions
 from tests.odd_rows import after, events, lines, orders, records, samples
 from tests.support import assert_rows, data_dir, frame, land, land_all, stored
 
@@ -136,6 +137,8 @@ def test_a_late_click_joins_two_sessions(spark, tmp_path):
     assert_rows(click_sessions(spark, data, output), [("u", after(0), after(3600), 3, 3, "a", "c", 0.05)])
     path = stored(spark, output, "paths").orderBy("ts", "event_id")
     assert [row.page_url for row in path.collect()] == ["a", "b", "c"]
+    placed = Sessions(spark, str(output), 1800).paths()
+    assert_rows(placed.select("started_at", "ended_at"), [(after(0), after(3600))] * 3)
 
 
 def test_a_late_order_withdraws_an_abandoned_cart(spark, tmp_path):
