@@ -300,3 +300,47 @@ WITH traces AS (
 calls AS (SELECT service, methods[1] AS innermost, unnest(list_distinct(methods)) AS method FROM traces)
 SELECT service, method, count(*) AS traces, count(*) FILTER (method = innermost) AS thrown
 FROM calls GROUP BY ALL"""
+
+ERROR_HOTSPOTS = r"""
+WITH split AS (
+    SELECT log_id, ts, service,
+        [trim(part, ' ' || chr(9) || chr(13)) FOR part IN string_split(error.stack_trace, chr(10))] AS parts
+    FROM service_logs WHERE error.stack_trace IS NOT NULL),
+matched AS (
+    SELECT *, split_part(parts[1], ':', 1) AS exception,
+        [part FOR part IN parts[2:] IF regexp_full_match(part, 'at [^() ]+\([^()]+\)')] AS calls
+    FROM split),
+frames AS (SELECT *, unnest(calls) AS call, generate_subscripts(calls, 1) AS place FROM matched)
+SELECT exception, split_part(call[4:], '(', 1) AS method, split_part(call[:-2], '(', 2) AS location,
+    count(*) AS frame_count, count(DISTINCT log_id) AS log_count, count(*) FILTER (place = 1) AS top_count,
+    count(DISTINCT service) AS service_count, min(ts) AS first_seen, max(ts) AS last_seen
+FROM frames GROUP BY 1, 2, 3"""
+
+HOST_FAILURE_RUNS = """
+WITH RECURSIVE requests AS MATERIALIZED (
+    SELECT host.name AS host_name, ts, http.status_code BETWEEN 500 AND 599 AS failed,
+        row_number() OVER (PARTITION BY host.name ORDER BY ts, log_id) AS n
+    FROM service_logs WHERE host.name IS NOT NULL AND http.status_code IS NOT NULL),
+states AS (
+    SELECT DISTINCT host_name, 0::BIGINT AS request_count, 0::BIGINT AS failure_count, 0::BIGINT AS flag_count,
+        NULL::TIMESTAMPTZ AS last_flagged_at, 0 AS streak
+    FROM requests
+    UNION ALL
+    SELECT host_name, request_count + 1, failure_count + failed::INT, flag_count + (run = 5)::INT,
+        if(run = 5, ts, last_flagged_at), run % 5
+    FROM (
+        SELECT s.*, ts, failed,
+            if(failed AND coalesce(ts >= last_flagged_at + INTERVAL 30 SECOND, true), streak + 1, 0) AS run
+        FROM states s JOIN requests r ON r.host_name = s.host_name AND n = request_count + 1))
+FROM states QUALIFY request_count = max(request_count) OVER (PARTITION BY host_name)"""
+
+LOGS_WITH_PODS = """
+WITH pods AS (
+    SELECT regexp_replace(labels['__address__'], ':[0-9]+$', '') AS address, labels['pod'] AS pod,
+        labels['namespace'] AS namespace,
+        coalesce(array_to_string([e.key[14:] || '=' || e.value FOR e IN list_sort(map_entries(labels))
+            IF starts_with(e.key, '__meta_label_') AND e.value IS NOT NULL], ','), '') AS pod_labels
+    FROM metric_samples WHERE metric = 'up' AND address IS NOT NULL AND pod IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY address ORDER BY ts DESC, pod, namespace NULLS LAST, pod_labels) = 1)
+SELECT log_id, ts, host.name AS host_name, pod, namespace, pod_labels
+FROM service_logs LEFT JOIN pods ON host.ip = address"""
