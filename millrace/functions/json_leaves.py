@@ -1,21 +1,59 @@
-"""The typed leaves of a JSON object, however deep it is nested and however long its numbers are."""
+"""The leaves of JSON objects, with numbers as they were written, at any depth and length.
+
+Ordinary lines are taken apart in the JVM. Spark's parser limits nesting, rewrites numbers such as ``1.50``
+and sorts names, so a small Python walk reads the lines for which that would show.
+"""
 
 import json
 import re
 from collections.abc import Iterable
-from datetime import date
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from millrace.functions.columns import holds, with_costly
+from millrace.functions.payloads import with_json
+
+# ``kind`` is boolean, string, long for a whole number or float. ``whole`` is set for a long that fits 64 bits.
+LEAVES = "array<struct<path string, kind string, text string, whole bigint>>"
+
+_JVM_DEPTH = 4
+_ORDINARY_TOKENS = (
+    r"[\s{}\[\],]|true|false|null",
+    # A name with a dot could share its path with another, and their order would matter.
+    r'"[^"\\.]*+"\s*+:',
+    r'"(?:[^"\\]++|\\(?!u[dD][89a-fA-F]).)*+"',
+    r"(?:0|-?[1-9]\d{0,17}|-0(?=\.))(?:\.(?!0{6})\d{0,17}[1-9])?(?![\d.eE])",
+)
+_ORDINARY = rf"\A\s*+\{{(?:{'|'.join(_ORDINARY_TOKENS)})*+\z"
 
-_DATE_START = re.compile(r"\d{4}-\d\d-\d\d(?=[T ]|\Z)", re.ASCII)
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
-def _stand_in(number: str) -> int | float:
-    """0 for a whole number and 0.5 for any other, judged by its digits."""
-    mantissa, _, exponent = number.lower().partition("e")
+def _number(text: str) -> tuple[str, str, int | None]:
+    """A number's kind, text and 64-bit value. Whether it is whole is judged by its digits."""
+    mantissa, _, exponent = text.lower().partition("e")
     whole, _, fraction = mantissa.lstrip("-").partition(".")
-    significant = (whole + fraction).rstrip("0")
-    return 0 if not significant or len(significant) - len(whole) <= float(exponent or 0) else 0.5
+    if not (significant := (whole + fraction).rstrip("0")):
+        return "long", text, 0
+    if len(significant) - len(whole) > float(exponent or 0):
+        return "float", text, None
+    fits = abs(float(text)) <= 2**63 and -(2**63) <= Decimal(text) < 2**63
+    return "long", text, int(Decimal(text)) if fits else None
+
+
+def _last_values(members: list[tuple]) -> dict:
+    """An object in which a repeated name has its last value, in the place of that."""
+    kept = {}
+    for name, value in members:
+        kept.pop(name, None)
+        kept[name] = value
+    return kept
 
 
 def _decode(text: str, inner: Iterable = ()):
@@ -27,7 +65,8 @@ def _decode(text: str, inner: Iterable = ()):
             return value
         raise ValueError(f"{constant} is not JSON")
 
-    return json.loads(text, parse_int=_stand_in, parse_float=_stand_in, parse_constant=next_value)
+    hooks = {"parse_int": _number, "parse_float": _number, "object_pairs_hook": _last_values}
+    return json.loads(text, parse_constant=next_value, **hooks)
 
 
 def _decode_inside_out(text: str):
@@ -47,35 +86,89 @@ def _decode_inside_out(text: str):
     return _decode("".join(stack[0][0]) + text[done:], stack[0][1])
 
 
-def _leaf_type(value: str | bool | int | float) -> str:
-    if not isinstance(value, str):
-        return {bool: "boolean", int: "long", float: "float"}[type(value)]
-    try:
-        return "date" if _DATE_START.match(value) and date.fromisoformat(value[:10]) else "text"
-    except ValueError:
-        return "text"
-
-
-def leaves(text: str | None) -> set[tuple[str, str]]:
-    """The dotted path and the type of each leaf; nothing unless the text is one JSON object.
+def leaves(text: str) -> list[tuple] | None:
+    """The ``LEAVES`` of a text in written order; None unless it is one JSON object.
 
-    Half a surrogate pair in a name, which no text column can hold, reads as U+FFFD.
+    Half a surrogate pair, which no text column can hold, reads as U+FFFD.
     """
     try:
         try:
-            document = _decode(text or "")
+            document = _decode(text)
         except RecursionError:
             document = _decode_inside_out(text)
     except ValueError:
-        return set()
-    found = set()
-    pending = list(document.items()) if isinstance(document, dict) else []
+        return None
+    if not isinstance(document, dict):
+        return None
+    found, pending = [], list(reversed(document.items()))
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
-            pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
+            pending += [(f"{path}.{name}", inner) for name, inner in reversed(value.items())]
         elif isinstance(value, list):
-            pending += [(path, inner) for inner in value]
+            pending += [(path, inner) for inner in reversed(value)]
+        elif isinstance(value, bool):
+            found.append((path, "boolean", json.dumps(value), None))
+        elif isinstance(value, str):
+            found.append((path, "string", _SURROGATE.sub("\ufffd", value), None))
         elif value is not None:
-            found.add((_SURROGATE.sub("�", path), _leaf_type(value)))
-    return found
+            found.append((path, *value))
+    return [(_SURROGATE.sub("\ufffd", path), *rest) for path, *rest in found]
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def _children(node: Column) -> Column:
+    """The members of an object or the elements of an array; anything else stands for itself."""
+    members = F.map_entries(F.try_variant_get(node["value"], "$", "map<string, variant>"))
+    elements = F.try_variant_get(node["value"], "$", "array<variant>")
+    return F.coalesce(
+        F.transform(members, lambda member: _node(F.concat_ws(".", node["path"], member["key"]), member["value"])),
+        F.transform(elements, lambda element: _node(node["path"], element)),
+        F.array(node),
+    )
+
+
+def _leaf(node: Column) -> Column:
+    """A node as a leaf. JSON's null has no text, and a container that is still closed has no kind."""
+    kinds = F.expr("map('BOO', 'boolean', 'STR', 'string', 'BIG', 'long', 'DEC', 'float')")
+    kind = F.try_element_at(kinds, F.left(F.schema_of_variant(node["value"]), F.lit(3)))
+    text = F.try_variant_get(node["value"], "$", "string")
+    return F.struct(node["path"].alias("path"), kind.alias("kind"), text.alias("text"))
+
+
+def with_ordinary_leaves(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the ``LEAVES`` of the texts that Spark's own parser reads exactly; null for all others."""
+    parsed = with_json(with_costly(df, "_text", F.when(F.col(text).rlike(_ORDINARY), F.col(text))), "_text", "_json")
+    root = F.when(F.isnotnull("_json"), F.array(_node(F.lit(None).cast("string"), F.col("_json"))))
+    rows = with_costly(parsed, "_brackets", F.regexp_count("_text", F.lit(r"[\[{]"))).withColumn("_nodes", root)
+    for depth in range(_JVM_DEPTH):
+        opened = F.flatten(F.transform("_nodes", _children))
+        rows = rows.withColumn("_nodes", F.when(F.col("_brackets") > depth, opened).otherwise(F.col("_nodes")))
+    rows = with_costly(rows, "_found", F.filter(F.transform("_nodes", _leaf), lambda leaf: leaf["text"].isNotNull()))
+
+    def with_whole(leaf: Column) -> Column:
+        return leaf.withField("whole", F.when(leaf["kind"] == "long", leaf["text"].cast("bigint")))
+
+    is_open = F.forall("_found", lambda leaf: leaf["kind"].isNotNull())
+    return with_costly(rows, name, F.when(is_open, F.transform("_found", with_whole))).select(*df.columns, name)
+
+
+def with_leaves(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the non-null ``LEAVES`` of each text; null unless it is one JSON object.
+
+    A path joins names with dots, and the elements of an array share its path. The leaves of one path are
+    in written order. A repeated name keeps its last value.
+    """
+    spark_type = DataType.fromDDL(LEAVES)
+    arrow_type = to_arrow_type(spark_type)
+
+    def walk(texts: pa.Array) -> pa.Array:
+        return pa.array([text and leaves(text) for text in texts.to_pylist()], arrow_type)
+
+    unread = F.when(F.isnull(name) & holds(F.col(text).contains("{")), F.col(text))
+    walked = F.arrow_udf(walk, spark_type)(F.make_valid_utf8(unread))
+    rows = with_costly(with_ordinary_leaves(df, text, name), "_leaves", F.coalesce(name, walked))
+    return rows.select(*df.columns, F.col("_leaves").alias(name))

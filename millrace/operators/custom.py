@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from millrace.functions.columns import ColumnLike, as_column
 from millrace.operators.ordered import SLICES_PER_TASK, slice_hot_keys, task_count
@@ -17,6 +18,8 @@ from millrace.sources.scratch import materialize
 
 _BATCH_ROWS = 10_000
 
+Expand = Callable[..., Iterable[tuple]]
+
 
 class Fold(NamedTuple):
     """An aggregate that may depend on the order of rows. A state is a dict with the fields of ``schema``.
@@ -57,7 +60,40 @@ def fold_by_key(df: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fo
     return _fold_runs(parts, by, ["_slice"], fold._replace(start=dict))
 
 
-def flat_map(df: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str, *inputs: ColumnLike) -> DataFrame:
-    """Each row once for every tuple that ``expand`` yields from its ``inputs``, with these as new columns."""
-    listed = F.udf(lambda *values: list(expand(*values)), ArrayType(StructType.fromDDL(schema)), useArrow=True)
-    return df.select("*", F.inline(listed(*map(as_column, inputs))))
+def flat_map(
+    df: DataFrame, expand: Expand, schema: str, *inputs: ColumnLike, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Each row once for every tuple that ``expand`` yields from its ``inputs``, with these as new columns.
+
+    This is an Arrow table function. It passes tuples on in batches as they come, so one row may give any
+    number of them. ``keep`` names the columns that are repeated for each, by default all.
+    """
+    kept = df.columns if keep is None else list(keep)
+    added = to_arrow_schema(StructType.fromDDL(schema))
+
+    class Expansion:
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            arguments = zip(*(column.to_pylist() for column in batch.columns[len(kept) :]))
+            results = ((row, *result) for row, values in enumerate(arguments) for result in expand(*values))
+            for chunk in batched(results, _BATCH_ROWS):
+                rows, *columns = zip(*chunk)
+                repeated = [column.take(pa.array(rows)) for column in batch.columns[: len(kept)]]
+                yield pa.record_batch([*repeated, *map(pa.array, columns, added.types)], names=kept + added.names)
+
+    table = df.select(*kept, *(as_column(value).alias(f"_input_{at}") for at, value in enumerate(inputs)))
+    result = StructType([*table.schema[: len(kept)], *StructType.fromDDL(schema)])
+    return F.arrow_udtf(Expansion, returnType=result)(table.asTable())
+
+
+def table_function(expand: Expand, schema: str) -> UserDefinedTableFunction:
+    """The rule of a ``flat_map`` for ``DataFrame.lateralJoin``, or to register for ``LATERAL`` in SQL.
+
+    There Spark allows no Arrow table function. It holds all tuples of one row in memory, and drops a row
+    without any even from a left join.
+    """
+
+    class Expansion:
+        def eval(self, *values) -> Iterator[tuple]:
+            yield from expand(*values)
+
+    return F.udtf(Expansion, returnType=schema)

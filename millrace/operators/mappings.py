@@ -1,21 +1,21 @@
 """Schemas for schemaless JSON: checking documents against a mapping, and discovering one."""
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_match
-from millrace.functions.json_leaves import leaves
+from millrace.functions.json_leaves import with_leaves
 from millrace.functions.predicates import wildcard
 
 # The Spark type of each type that a mapping can name; all others are kinds of text.
 COLUMN_TYPES = {"boolean": "boolean", "long": "bigint", "float": "double", "date": "timestamp", "text": "string"}
 
+_DATE_START = r"\A(?!0000)\d{4}-\d\d-\d\d(?=[T ]|\z)"
+
 
 class Field(NamedTuple):
     """How one document field is read.
@@ -70,14 +70,16 @@ def apply_mapping(
 
 
 def infer_mapping(df: DataFrame, by: str, text: str) -> DataFrame:
-    """Count, per group, the JSON objects that have a leaf of each ``path`` and ``detected_type``.
+    """Count, per group, the JSON objects that have a leaf of each ``path`` and ``detected_type``."""
 
-    Spark's JSON parser limits the depth of nesting and the length of numbers, so a small Python walk
-    without limits reads the texts. It counts within each batch, and only those counts are shuffled.
-    """
-    schema = f"{by} string, path string, detected_type string, doc_count bigint"
-    counts = df.select(by, text).mapInArrow(_count_leaves, schema)
-    return counts.groupBy(by, "path", "detected_type").agg(F.sum("doc_count").alias("doc_count"))
+    def detected(leaf: Column) -> Column:
+        day = F.nullif(F.regexp_extract(leaf["text"], _DATE_START, 0), F.lit("")).try_cast("date")
+        kind = F.when(leaf["kind"] != "string", leaf["kind"]).when(day.isNotNull(), "date").otherwise("text")
+        return F.struct(leaf["path"].alias("path"), kind.alias("detected_type"))
+
+    documents = with_leaves(df.select(by, text), text, "leaves")
+    fields = documents.select(by, F.inline(F.array_distinct(F.transform("leaves", detected))))
+    return fields.groupBy(by, "path", "detected_type").agg(F.count("*").alias("doc_count"))
 
 
 def mapped_type(templates: Sequence[Template]) -> Column:
@@ -100,16 +102,3 @@ def apply_templates(df: DataFrame, templates: Sequence[Template]) -> DataFrame:
         if fnmatchcase(name, template.pattern) and fnmatchcase(detected.get(kind, kind), template.detected)
     }
     return df.withColumns(casts)
-
-
-def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter(
-            (group, *leaf)
-            for group, text in zip(batch[0].to_pylist(), batch[1].to_pylist())
-            for leaf in leaves(text)
-        )
-        if counts:
-            keys = [pa.array(values, pa.string()) for values in zip(*counts)]
-            names = [batch.schema.names[0], "path", "detected_type", "doc_count"]
-            yield pa.record_batch([*keys, pa.array(counts.values(), pa.int64())], names=names)

@@ -1,15 +1,18 @@
-"""Finding out what raw logs contain, before any schema is fixed for them."""
+"""Finding out what raw logs contain, and giving them a schema from that."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import first_match
+from millrace.functions.json_leaves import with_leaves
 from millrace.functions.logs import delimited, with_fields
-from millrace.operators.custom import flat_map
 from millrace.operators.mappings import Template, infer_mapping, mapped_type
+from millrace.operators.typed_json import VALUE_COLUMNS, first_seen_mapping, leaf_rows, typed_documents, typed_values
 from millrace.sources.catalog import read_table
+from millrace.sources.scratch import materialize
+from millrace.streaming.job import Job
 
 # Field name patterns that override the detected type; the first that fits wins.
 TEMPLATES = (
@@ -18,7 +21,7 @@ TEMPLATES = (
     Template("*_ko", "*", "korean_text"),
 )
 SERVER_LINE = delimited(["time", "level", "component", "node", "text"], ["[", "][", "][", "] [", "] "])
-STACK_FRAME = re.compile(r"^\tat ([^(\n]+)\(", re.MULTILINE)
+LINE = ["file_path", "line_no"]
 
 
 def _lines(spark: SparkSession, data_dir: str, *log_types: str) -> DataFrame:
@@ -35,6 +38,36 @@ def mapping_inference(
     return fields.withColumns({"mapped_type": mapped_type(templates), "conflict": several})
 
 
+def typed_event_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    templates: Sequence[Template] = TEMPLATES,
+    max_columns: int = 1000,
+) -> DataFrame:
+    """Load schemaless JSON events into typed fields, and return every value with the type of its field.
+
+    A field's first value and the ``templates`` fix its type, which is stored in ``mapping``. A document with a
+    value that does not fit goes to ``quarantine``, as does a line that is no JSON object; all others go to
+    ``events``. See ``typed_documents`` for the layout of that, and for ``max_columns``.
+    """
+    job = Job(spark, data_dir, output)
+    lines = job.read("log_lines").where(F.col("log_type") == "json").select(*LINE, "read_at", "line").distinct()
+    documents = materialize(with_leaves(lines, "line", "leaves"))
+    leaves = leaf_rows(documents.drop("line"), "leaves")
+    mapping = job.save("mapping", first_seen_mapping(leaves, ["read_at", *LINE], templates))
+    values = job.save("values", typed_values(leaves, LINE, mapping))
+
+    misfits = values.where("is_misfit").groupBy(*LINE).agg(F.sort_array(F.collect_set("path")).alias("misfit_paths"))
+    judged = documents.withColumn("is_broken", F.isnull("leaves")).drop("leaves").join(misfits, LINE, "left")
+    reason = first_match({"not_an_object": F.col("is_broken"), "misfit": F.isnotnull("misfit_paths")})
+    judged = judged.withColumn("reason", reason).drop("is_broken")
+    job.table("quarantine").overwrite(judged.where(F.isnotnull("reason")))
+    accepted = judged.where(F.isnull("reason")).select(*LINE, "read_at")
+    job.table("events").overwrite(typed_documents(accepted, values, LINE, max_columns))
+    return values.select(*LINE, "path", "value_no", "mapped_type", *VALUE_COLUMNS.values(), "rejected")
+
+
 def noisy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each component of each server logs, and how much of it is warnings and errors."""
     lines = with_fields(_lines(spark, data_dir, "server"), "line", SERVER_LINE, "fields")
@@ -44,20 +77,3 @@ def noisy_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(level.isin("WARN", "ERROR")).alias("problem_count"),
         F.sum(F.octet_length("line")).alias("line_bytes"),
     )
-
-
-def _calls(stack_trace: str) -> Iterator[tuple[str, int]]:
-    """Each method in a stack trace once, with the depth of its innermost frame, from 0."""
-    depths: dict[str, int] = {}
-    for depth, method in enumerate(STACK_FRAME.findall(stack_trace)):
-        depths.setdefault(method, depth)
-    yield from depths.items()
-
-
-def failing_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service and method, how many stack traces pass through it, and how many begin there."""
-    logs = read_table(spark, data_dir, "service_logs").where(F.isnotnull("error.stack_trace"))
-    traces = logs.groupBy("service", "error.stack_trace").count()
-    calls = flat_map(traces, _calls, "method string, depth int", "stack_trace")
-    thrown = F.when(F.col("depth") == 0, F.col("count")).otherwise(0)
-    return calls.groupBy("service", "method").agg(F.sum("count").alias("traces"), F.sum(thrown).alias("thrown"))
