@@ -1,30 +1,74 @@
 """Raw text log files as numbered lines, in the layout of the ``log_lines`` table.
 
 Files are taken up whole, from their start, when they appear; point the source at rotated files.
-Large files are read in parallel blocks.
+Large files are read in parallel blocks. Only a line feed ends a line, and every other byte is kept:
+carriage returns, a byte order mark and bytes that are not UTF-8. As everywhere in Spark, empty files
+and those whose names start with a dot or an underscore are passed over.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import row_number, running
+from millrace.operators.ordered import overall, row_count, row_number, running
 from millrace.sources.scratch import materialize
 
+_BYTE_ORDER_MARK = "\ufeff"
+_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under a folder or matching a pattern, as a stream."""
-    return spark.readStream.text(path, recursiveFileLookup=True).select(
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("read_at"),
     )
 
 
-def number_lines(batch: DataFrame, log_type: str) -> DataFrame:
-    """Turn a micro-batch of ``stream_text_files`` into rows like those of ``log_lines``."""
+def is_compressed() -> Column:
+    """Whether Spark unpacks the file at ``file_path`` as it reads, so that its lines do not add up to its size."""
+    return F.col("file_path").rlike(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z")
+
+
+def list_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``modified_at`` of the files at a path. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.select("_metadata.file_path", "_metadata.file_size", F.col("modificationTime").alias("modified_at"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files under a folder or matching a pattern."""
+    lines = _located(spark.read.text(path, **_READ_OPTIONS))
+    # Spark finds no line in a file that holds only a byte order mark.
+    mark_sized = F.col("file_size") == len(_BYTE_ORDER_MARK.encode())
+    bare = list_text_files(spark, path).where(mark_sized).join(lines.where(mark_sized), "file_path", "left_anti")
+    return lines.union(bare.select("file_path", "file_size", F.lit(0), F.lit(""), "modified_at"))
+
+
+def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_text_files`` as a stream."""
+    return _located(spark.readStream.text(path, **_READ_OPTIONS))
+
+
+def exact_lines(batch: DataFrame) -> DataFrame:
+    """The lines of whole files with their ``line_no``, and whether each is ``terminated`` by a line feed.
+
+    Spark's reader drops a byte order mark, and does not say whether a file ends in a line feed. Both
+    follow from the bytes that the file has beyond its lines and one line feed for each: 3 more for the
+    mark, and 1 fewer for an open end.
+    """
     # A task reads a block from top to bottom, so its rising ids give the order within the block.
     read = materialize(batch.withColumn("read_no", F.monotonically_increasing_id()))
-    order = ["block_start", "read_no"]
-    lines = running(read, ["file_path"], order, stored=True, line_no=row_number())
-    return lines.select("file_path", "line_no", F.lit(log_type).alias("log_type"), "line", "read_at")
+    totals = {"line_no": row_number(), "lines": row_count(), "bytes": overall(F.sum, F.octet_length("line") + 1)}
+    lines = running(read, ["file_path"], ["block_start", "read_no"], stored=True, **totals)
+    surplus = F.when(is_compressed(), 0).otherwise(F.col("file_size") - F.col("bytes"))
+    mark = F.when((F.col("line_no") == 1) & surplus.isin(2, 3), _BYTE_ORDER_MARK).otherwise("")
+    terminated = (F.col("line_no") < F.col("lines")) | ~surplus.isin(-1, 2)
+    line = F.concat(mark, "line").alias("line")
+    return lines.select("file_path", "line_no", line, terminated.alias("terminated"), "read_at")
+
+
+def number_lines(batch: DataFrame, log_type: str) -> DataFrame:
+    """Turn a micro-batch of ``stream_text_files`` into rows like those of ``log_lines``."""
+    return exact_lines(batch).select("file_path", "line_no", F.lit(log_type).alias("log_type"), "line", "read_at")

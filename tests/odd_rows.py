@@ -136,6 +136,7 @@ def _log_lines() -> list[dict]:
         ),
         *lines("gc", "/odd/gc.log", "[2024-04-30T10:00:00Z][1.000s][full] on the limit"),
         *lines("slowlog", "/odd/slow.log", '{"timestamp":"2024-04-30T10:00:00Z","took_millis":5000}', "[]"),
+        *lines("application", "/odd/returns.log", "\ufeffmarked", "2024-04-30 10:00:00 INFO 10%\r50%\r", "", "\r"),
         *lines(
             "json",
             "/odd/json.log",
