@@ -7,7 +7,9 @@ from millrace.functions.columns import first_match, holds, one_row_each, or_zero
 from millrace.functions.payloads import number
 from millrace.functions.times import HOUR, MINUTE, window_start
 from millrace.operators.series import histogram_quantiles, identified, over_ranges
+from millrace.operators.statistics import percentiles
 from millrace.sources.catalog import read_table
+from millrace.sources.scratch import materialize
 from millrace.streaming.job import Job
 
 LOOKBACK = 5 * MINUTE
@@ -22,6 +24,9 @@ DURATION_BUCKETS = "http_request_duration_seconds_bucket"
 # What a core and a GiB of memory cost per hour.
 CORE_HOUR_PRICE = 0.032
 GIB_HOUR_PRICE = 0.004
+# The least and the most that a pod may request, in cores and in bytes, and its limit as a multiple of that.
+REQUEST_BOUNDS = {"cpu": (0.1, 2.0), "memory": (2.0**27, 2.0**31)}
+LIMIT_FACTOR = 2
 
 
 def _samples(spark: SparkSession, data_dir: str, metrics: list[str], *labels: str) -> DataFrame:
@@ -133,6 +138,27 @@ def underused_pods(spark: SparkSession, data_dir: str, below: float = 0.1) -> Da
     return use.where(F.round(F.least(*ratios), 9) < below)
 
 
+def pod_rightsizing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recommend requests and limits for every pod, from the 95th percentile of its CPU use and its peak memory.
+
+    Both are taken over all minutes on record. A resource that was never measured gets no recommendation.
+    """
+    pod = ["namespace", "pod"]
+    samples = _samples(spark, data_dir, [CPU_SECONDS, MEMORY_BYTES], *pod).dropna(subset=pod)
+    sums = _sum_of(CPU_SECONDS, "rate").alias("cpu"), _sum_of(MEMORY_BYTES, "level").alias("memory")
+    use = materialize(over_ranges(samples, LOOKBACK, MINUTE).groupBy(*pod, "eval_time").agg(*sums))
+    peaks = use.dropna(how="all", subset=list(REQUEST_BOUNDS)).groupBy(*pod).agg(F.max("memory").alias("memory_peak"))
+    needs = peaks.join(percentiles(use, pod, "cpu", {"cpu_p95": 95}), pod, "left")
+
+    def advice(resource: str, need: str) -> list[Column]:
+        least, most = map(F.lit, REQUEST_BOUNDS[resource])
+        request = F.when(F.isnotnull(need), F.least(F.greatest(need, least), most))
+        return [F.col(need), request.alias(f"{resource}_request"), (LIMIT_FACTOR * request).alias(f"{resource}_limit")]
+
+    advised = needs.select(*pod, *advice("cpu", "cpu_p95"), *advice("memory", "memory_peak"))
+    return Job(spark, data_dir, output).save("recommendations", advised)
+
+
 def bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's 95th and 99th percentile latency, estimated from histogram counters."""
     bound = F.when(F.col("le") == "+Inf", float("inf")).otherwise(number("le"))

@@ -202,3 +202,16 @@ routed AS (
 SELECT minute_start, receiver, alertname, cluster, service,
     count(*) FILTER (NOT muted) AS active_count, count(*) FILTER (muted) AS muted_count
 FROM routed GROUP BY 1, 2, 3, 4, 5"""
+
+POD_RECOMMENDATIONS = f"""
+WITH used AS (
+    SELECT l['namespace'] AS namespace, l['pod'] AS pod, eval_time,
+        sum(rate) FILTER (metric LIKE '%cpu%') AS cores, sum(latest) FILTER (metric LIKE '%memory%') AS bytes
+    FROM {_ranges("IN ('container_cpu_usage_seconds_total', 'container_memory_usage_bytes')")}
+    WHERE namespace IS NOT NULL AND pod IS NOT NULL GROUP BY ALL)
+SELECT namespace, pod, list(cores ORDER BY cores NULLS LAST)[(95 * count(cores) + 99) // 100] AS cpu_p95,
+    if(cpu_p95 IS NULL, NULL, least(greatest(cpu_p95, 0.1), 2)) AS cpu_request, 2 * cpu_request AS cpu_limit,
+    max(bytes) AS memory_peak,
+    if(memory_peak IS NULL, NULL, least(greatest(memory_peak, 2 ** 27), 2 ** 31)) AS memory_request,
+    2 * memory_request AS memory_limit
+FROM used GROUP BY 1, 2 HAVING count(cores) + count(bytes) > 0"""

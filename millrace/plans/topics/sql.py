@@ -1,6 +1,6 @@
 """The results of the topic jobs in DuckDB SQL."""
 
-from millrace.plans.shared_sql import NOW, json_object, messages, text, whole
+from millrace.plans.shared_sql import NOW, json_object, messages, number, text, whole, window_start
 
 _RECORDS = "(SELECT DISTINCT * FROM topic_records)"
 
@@ -69,3 +69,28 @@ SELECT max_bytes, topic, partition_no, count(*) FILTER (kept) AS kept_count,
     coalesce(sum(size) FILTER (kept), 0)::BIGINT AS kept_bytes,
     min(offset_no) FILTER (kept) AS first_kept_offset
 FROM judged GROUP BY 1, 2, 3"""
+
+TOPIC_TRAFFIC = f"""
+WITH partitions AS (
+    SELECT {window_start("ts", 300)} AS window_start, topic, partition_no, count(*) AS messages,
+        sum(coalesce(strlen(record_key), 0) + coalesce(strlen(payload), 0)) AS bytes
+    FROM (SELECT DISTINCT * EXCLUDE (headers) FROM topic_records) GROUP BY ALL)
+SELECT window_start, topic, sum(messages)::BIGINT AS message_count, sum(bytes)::BIGINT AS byte_count,
+    message_count / 300 AS messages_per_second, byte_count / 300 AS bytes_per_second,
+    100 * message_count / sum(message_count) OVER (PARTITION BY window_start) AS volume_pct,
+    first(partition_no ORDER BY messages DESC, partition_no) AS busiest_partition, max(messages) AS busiest_count
+FROM partitions GROUP BY 1, 2"""
+
+STAGE_COUNTS = f"""
+WITH delivered AS (SELECT {json_object("payload")} AS j FROM topic_records WHERE topic = 'order-events'),
+stops AS (
+    SELECT CASE WHEN j IS NULL THEN 1
+        WHEN {text("eventType")} IS DISTINCT FROM 'ORDER_CREATED' THEN 2
+        WHEN ({text("orderId")} <> '' AND {text("customerId")} <> '' AND {number("totalAmount")} > 0) IS NOT TRUE THEN 3
+        WHEN {number("totalAmount")} <= 500 THEN 4 ELSE 5 END AS stop
+    FROM delivered),
+stages(stage_no, stage, rejects) AS (
+    VALUES (1, 'parse', true), (2, 'select', false), (3, 'validate', true), (4, 'filter', false))
+SELECT stage_no, stage, count(stop) AS rows_in, count(*) FILTER (stop > stage_no) AS rows_out,
+    if(rejects, rows_in - rows_out, 0) AS error_count, if(rejects, 0, rows_in - rows_out) AS dropped_count
+FROM stages LEFT JOIN stops ON stop >= stage_no GROUP BY stage_no, stage, rejects"""

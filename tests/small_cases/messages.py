@@ -51,6 +51,15 @@ NOTIFICATIONS = records(
 )
 
 CASES = {
+    "topic_traffic": Case(
+        {
+            "topic_records": records("a", ("k", "é", 0), (None, None, 299), ("k", "x", 300)) * 2
+            + [row | {"partition_no": 2} for row in records("a", ("k", "", 1), ("k", "", 2))]
+            + records("b", ("kk", "{", 9))
+        },
+        [("a", 4, 5, 80.0, 2, 2), ("b", 1, 3, 20.0, 7, 1), ("a", 1, 2, 100.0, 7, 1)],
+        "topic message_count byte_count volume_pct busiest_partition busiest_count",
+    ),
     "message_dedup": Case(
         {"topic_records": _with_ids("xy", "y", "x", "", "") * 2},
         [(0, "y"), (2, "x"), (3, None), (4, None)],

@@ -31,7 +31,53 @@ REQUESTS = [
 RATED_MINUTES = [after(seconds) for seconds in (60, 120, 180, 240)]
 TARGET = {"__address__": "h:1", "__meta_port": "9", "__meta_path": "", "__meta_label_app": "new", "app": "old"}
 
+POD_LABELS = {"__meta_label_b": "", "__meta_label_a-b": "2", "__meta_label_a": "1"}
+SIGHTINGS = [
+    *samples("up", {"__address__": "1:80", "pod": "old"}, (0, 1)),
+    *samples("up", {"__address__": "1", "pod": "p"}, (9, 1)),
+    *samples("up", POD | POD_LABELS | {"__address__": "1:81"}, (9, 0)),
+    *samples("up", {"__address__": "1", "pod": None}, (10, 1)),
+    *samples("up", {"__address__": "2:x", "pod": "q", "__meta_label_a": None}, (0, float("nan"))),
+]
+
 CASES = {
+    "error_hotspots": Case(
+        {
+            "service_logs": [
+                _log(1, 0, "INFO", "a", error={"stack_trace": "E: x\nat f(1)\nat g(2)\nat f(1)"}),
+                _log(2, 5, None, None, error={"stack_trace": "E\nskipped\nat g(2)"}),
+            ]
+        },
+        [("E", "f", "1", 2, 1, 1, 1, NOON, NOON), ("E", "g", "2", 2, 2, 1, 1, NOON, after(5))],
+    ),
+    "failing_hosts": Case(
+        {
+            "service_logs": [
+                _log(at, seconds, "ERROR", "a", host={"name": "h"}, http=_request("/", 500, 1.0))
+                for at, seconds in enumerate([*range(12), 33.999, 34, 35])
+            ]
+        },
+        [("h", 15, 15, 1, after(4), 2)],
+    ),
+    "pod_metadata_enrich": Case(
+        {
+            "service_logs": [_log(at, 0, "", "a", host={"ip": ip}) for at, ip in enumerate(["1", "2:x", "2", None])],
+            "metric_samples": SIGHTINGS,
+        },
+        [(0, "p", "n", "a=1,a-b=2,b="), (1, "q", None, ""), (2, None, None, None), (3, None, None, None)],
+        "log_id pod namespace pod_labels",
+    ),
+    "pod_rightsizing": Case(
+        {
+            "metric_samples": [
+                *samples("container_cpu_usage_seconds_total", POD, (0, 100), (60, 30)),
+                *samples("container_cpu_usage_seconds_total", POD | {"container": "b"}, (0, 0), (60, 6)),
+                *samples("container_cpu_usage_seconds_total", POD | {"pod": "one sample"}, (0, 1)),
+                *samples("container_memory_usage_bytes", POD | {"pod": "small"}, (0, 5), (60, 3)),
+            ]
+        },
+        [("n", "p", 0.6, 0.6, 1.2, None, None, None), ("n", "small", None, None, None, 5.0, 2.0**27, 2.0**28)],
+    ),
     "error_report": Case(
         {"service_logs": LOGS},
         [(NOON, 1, "E1", 1, 1, "m", 2, 1, 50.0), (NOON, 2, "N/A", 1, 2, None, 2, 1, 50.0)],

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from millrace.plans.accounts.commands import account_commands
 from millrace.plans.accounts.replay import account_projection
-from millrace.plans.activity.streams import cart_abandonment, click_sessions
+from millrace.plans.activity.streams import activity_hopping, cart_abandonment, click_sessions
+from millrace.plans.logs.hosts import failing_hosts
 from millrace.plans.logs.ingest import app_log_ingest
 from millrace.plans.metrics.alerts import sustained_alerts
 from millrace.plans.metrics.inventory import metric_rollups
 from millrace.plans.orders.lifecycle import order_stats, order_view
-from millrace.plans.sales.totals import category_kpis
+from millrace.plans.sales.totals import category_kpis, customer_month_summary
+from millrace.plans.sales.windows import fraud_alerts, sliding_spend
+from millrace.plans.topics.traffic import topic_traffic
 from millrace.sources.catalog import SCHEMAS
 from tests.support import frame, land, land_all, rows_moved
 
@@ -31,10 +34,22 @@ def _topic(topic: str, payload: str) -> dict[str, str]:
 SAMPLES = {"metric": "'up'", "labels": "map('pod', 'a')", "ts": "timestamp_seconds(60 * id)", "reading": "0"}
 EVENTS = {"event_id": "id", "user_id": "'u'", "product_id": "'p'", "ts": "timestamp_seconds(2000 * id)"}
 CREATIONS = _topic("order-events", "'eventType', 'ORDER_CREATED', 'orderId', md5(string(id)), 'totalAmount', 5")
+# One session that never ends, and one buyer whose orders all fall in April.
+CLICKS = EVENTS | {"ts": "timestamp_seconds(60 * id)", "page_url": "md5(string(id))"}
+PURCHASES = {"record_id": "id", "user_id": "'u'", "product_id": "md5(string(id))", "quantity": "1", "price": "5"} | {
+    "order_time": "1711929600000 + 36000 * id"
+}
+REQUESTS = {"log_id": "id", "ts": "timestamp_seconds(id)", "host": "('h', '')", "http": "('', 500 - id % 2, '', 0)"}
 FEEDS = {
+    failing_hosts: ("service_logs", REQUESTS),
+    topic_traffic: ("topic_records", CREATIONS),
+    activity_hopping: ("user_events", CLICKS),
+    fraud_alerts: ("order_stream", PURCHASES),
+    sliding_spend: ("order_stream", PURCHASES),
+    customer_month_summary: ("order_stream", PURCHASES),
     sustained_alerts: ("metric_samples", SAMPLES),
     metric_rollups: ("metric_samples", SAMPLES | {"reading": "id % 97"}),
-    click_sessions: ("user_events", EVENTS),
+    click_sessions: ("user_events", CLICKS),
     cart_abandonment: ("user_events", EVENTS | {"event_type": "'add_to_cart'"}),
     app_log_ingest: (
         "log_lines",
@@ -78,7 +93,7 @@ def next_runs(request, spark, tmp_path_factory):
         land(data, table, _rows(spark, table, columns, history, history + 1))
         return lambda: job(session, data, output)
 
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {job: [pool.submit(prepare, job, history) for history in HISTORIES] for job in jobs}
 
@@ -88,3 +103,12 @@ def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, next_run
     (read, written), (read_later, written_later) = (rows_moved(spark, run.result()) for run in next_runs[job])
     assert written_later == written < FEW_ROWS
     assert read_later <= max(2 * read, HISTORIES[0])
+
+
+def test_200_new_keys_read_none_of_the_stored_state(spark, tmp_path):
+    def deliver(first: int, stop: int) -> int:
+        data = land(tmp_path / "data", "topic_records", _rows(spark, "topic_records", CREATIONS, first, stop))
+        return rows_moved(spark, lambda: order_view(spark, data, tmp_path / "output"))[0]
+
+    deliver(0, HISTORIES[-1])
+    assert deliver(HISTORIES[-1], HISTORIES[-1] + 200) < 20 * 200
