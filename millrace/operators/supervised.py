@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ class LinearModel(NamedTuple):
     ranking: list[str]
     effects: DataFrame
 
-    def with_margin(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, the model's linear predictor, from the raw columns."""
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add ``_inputs``, the centred number of each feature, from the raw columns."""
         encoded = rows
         for name, sql in self.categorical.items():
             encoded = encoded.withColumn("_values", F.array_distinct(F.expr(sql)))
@@ -52,8 +53,13 @@ class LinearModel(NamedTuple):
             sets = rows.select(F.array_distinct(F.expr(sql)).alias("_values"))
             sums = _per_set(sets, own, F.sum("effect").alias(_effect_of(name)))
             encoded = encoded.join(sums, "_values", "left")
-        terms = (or_zero(F.expr(sql) - mean) * slope for sql, mean, slope in self.slopes)
-        return encoded.select(*rows.columns, sum_of([F.lit(self.intercept), *terms]).alias("margin"))
+        inputs = (or_zero(F.expr(sql) - mean) for sql, mean, _ in self.slopes)
+        return encoded.select(*rows.columns, F.array(*inputs).alias("_inputs"))
+
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin``, the model's linear predictor, from the raw columns."""
+        terms = (F.col("_inputs")[at] * slope for at, (*_, slope) in enumerate(self.slopes))
+        return self.with_inputs(rows).select(*rows.columns, sum_of([F.lit(self.intercept), *terms]).alias("margin"))
 
     def save(self, spark: SparkSession, folder: str) -> str:
         """Write the model to a new folder within ``folder``, and return its path."""
@@ -84,6 +90,20 @@ def in_training_set(row_id: str, share: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(10_000)) < share * 10_000
 
 
+def ridge(rows: int) -> LinearRegression:
+    """A least-squares learner for ``train``, with just enough of a penalty to have one solution."""
+    return LinearRegression(regParam=0.1 / rows, standardization=False, solver="normal")
+
+
+def without_constants(rows: DataFrame, features: Features) -> Features:
+    """The features, with those blanked out that are the same in all rows, so that no model can use them."""
+    values = {name: F.struct(F.expr(sql)) for part in features for name, sql in part.items()}
+    varies = rows.agg(*((F.min(value) != F.max(value)).alias(name) for name, value in values.items())).first()
+    blanks = "double(NULL)", "CAST(array() AS array<string>)"
+    parts = ({name: part[name] if varies[name] else blank for name in part} for part, blank in zip(features, blanks))
+    return Features(*parts)
+
+
 def _effect_of(feature: str) -> str:
     return f"_effect_of_{feature}"
 

@@ -1,13 +1,15 @@
 """Jobs that learn from the tables. The supervised ones store model, predictions and quality."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from typing import Protocol
+
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import holds
 from millrace.operators.ordered import row_count, row_number, running, total
 from millrace.operators.outliers import local_outlier_factors
-from millrace.operators.supervised import Features, LinearModel, category, in_training_set, log_scaled, train
+from millrace.operators.supervised import Features, LinearModel, category, in_training_set, log_scaled, ridge, train
 from millrace.plans.shop import current_profiles
 from millrace.sources.scratch import materialize
 from millrace.streaming.job import Job
@@ -29,7 +31,14 @@ CHURN_FEATURES = Features(
 )
 
 
-def _keep(job: Job, model: LinearModel, quality: DataFrame) -> None:
+class Model(Protocol):
+    """Any fitted model."""
+
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Write the model to a new folder within ``folder``, and return its path."""
+
+
+def keep_model(job: Job, model: Model, quality: DataFrame) -> None:
     """Save a model beside earlier ones, and record where it is and how well it did."""
     path = model.save(job.spark, f"{job.output}/models")
     job.table("quality").overwrite(quality.withColumn("model_path", F.lit(path)))
@@ -53,16 +62,13 @@ def price_regression(
     chosen = holds(price > 0) & in_training_set("product_id", training_share, SEED)
     products = job.read("products").withColumn("is_training", chosen)
 
-    def ridge(rows: int) -> LinearRegression:
-        return LinearRegression(regParam=0.1 / rows, standardization=False, solver="normal")
-
     examples = products.where("is_training").withColumn("label", F.ln(price))
     model = train(examples, PRICE_FEATURES, ridge)
     scored = predict_prices(model, products).select("product_id", "price", "is_training", "predicted_price")
     predictions = job.save("predictions", scored.withColumn("top_features", F.lit(model.ranking[:5])))
     error = F.avg(F.abs(F.col("predicted_price") - price)).alias("mean_absolute_error")
     held_out = predictions.where(~F.col("is_training") & (price > 0))
-    _keep(job, model, held_out.agg(F.count("*").alias("held_out"), error))
+    keep_model(job, model, held_out.agg(F.count("*").alias("held_out"), error))
     return predictions
 
 
@@ -103,7 +109,7 @@ def churn_classification(
     model = train(examples, CHURN_FEATURES, logistic)
     scored = predict_churn(model, users).drop(*columns).withColumn("top_features", F.lit(model.ranking))
     predictions = job.save("predictions", scored)
-    _keep(job, model, _ranking_quality(predictions.where(labelled & ~F.col("is_training"))))
+    keep_model(job, model, _ranking_quality(predictions.where(labelled & ~F.col("is_training"))))
     return predictions
 
 

@@ -60,6 +60,7 @@ SCHEMAS = {
         lon double""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
         o_orderdate timestamp_ntz, o_orderpriority string""",
