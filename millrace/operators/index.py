@@ -18,6 +18,10 @@ MATCH_ALL = ""
 # A stored index has a bucket of terms for so many bytes of documents.
 _BUCKET_BYTES = 32 << 20
 _MAX_BUCKETS = 4096
+_FOLDERS = ("field", "bucket")
+
+# In the metadata of a stored index's fields: the first micro-batch of its upkeep that they do not cover.
+NEXT_BATCH = "next_batch"
 
 
 def _bucket(buckets: int) -> Column:
@@ -110,25 +114,38 @@ def build_index(
     return Index(doc_id, postings, *_statistics(postings))
 
 
+def stored_postings(docs: DataFrame, doc_id: str, fields: Mapping[str, Column], buckets: int) -> DataFrame:
+    """The postings of some documents as a stored index has them, with positions and ``bucket``."""
+    rows = _postings(docs, doc_id, fields, positions=True).withColumn("bucket", _bucket(buckets))
+    if buckets > 1:
+        # This gives a bucket few files, and the bucket of a very common term still many tasks.
+        rows = rows.hint("rebalance", *_FOLDERS)
+    return rows.withMetadata("term", {"buckets": buckets})
+
+
+def index_tables(spark: SparkSession, path: str, doc_id: str) -> tuple[Table, Table, Table]:
+    """The postings, terms and fields of a stored index, for writing. They are written in this order."""
+    postings = Table(spark, f"{path}/postings", [doc_id], _FOLDERS, sort_by=["term"])
+    return postings, Table(spark, f"{path}/terms", ["term", "field"]), Table(spark, f"{path}/fields")
+
+
 def store_index(
     docs: DataFrame, doc_id: str, fields: Mapping[str, Column], path: str, buckets: int | None = None
 ) -> Index:
     """Build a full index with positions under ``path``, by field and bucket, each file in term order."""
-    spark = docs.sparkSession
     buckets = buckets or min(1 + input_bytes(docs) // _BUCKET_BYTES, _MAX_BUCKETS)
-    rows = _postings(docs, doc_id, fields, positions=True).withColumn("bucket", _bucket(buckets))
-    folders = ["field", "bucket"]
-    if buckets > 1:
-        # This gives a bucket few files, and the bucket of a very common term still many tasks.
-        rows = rows.hint("rebalance", *folders)
-    postings = Table(spark, f"{path}/postings", partition_by=folders)
-    postings.overwrite(rows.withMetadata("term", {"buckets": buckets}).sortWithinPartitions(*folders, "term"))
-    for name, statistics in zip(("terms", "fields"), _statistics(postings.read())):
-        Table(spark, f"{path}/{name}").overwrite(statistics)
-    return open_index(spark, path)
+    postings, *summaries = index_tables(docs.sparkSession, path, doc_id)
+    if postings.is_streamed():
+        raise ValueError(f"the index at {path} is kept current by a stream; build a new one elsewhere")
+    postings.overwrite(stored_postings(docs, doc_id, fields, buckets))
+    for table, statistics in zip(summaries, _statistics(postings.read())):
+        table.overwrite(statistics)
+    return open_index(docs.sparkSession, path)
 
 
 def open_index(spark: SparkSession, path: str) -> Index:
-    """An index that ``store_index`` wrote."""
-    postings, terms, fields = (Table(spark, f"{path}/{name}").read() for name in ("postings", "terms", "fields"))
+    """An index that ``store_index`` wrote, without any micro-batch that its upkeep has only half written."""
+    fields = Table(spark, f"{path}/fields").read()
+    unfinished = fields.schema["field"].metadata.get(NEXT_BATCH, 0)
+    postings, terms = (Table(spark, f"{path}/{name}").read(before=unfinished) for name in ("postings", "terms"))
     return Index(postings.columns[0], postings, terms, fields, postings.schema["term"].metadata.get("buckets"))

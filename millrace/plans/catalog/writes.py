@@ -22,6 +22,7 @@ TOPIC = "product-ops"
 OPERATION = """
     action string, doc map<string, variant>, doc_as_upsert boolean, version bigint, count bigint"""
 
+BULK_ACTIONS = ("index", "create", "update", "delete")
 DATE_FORMATS = ("epoch_millis", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 # The strict mapping for incoming documents.
 INGEST_MAPPING = {
@@ -44,14 +45,30 @@ PRICE_RISE = {"price": "cast(price * :factor AS decimal(18,2))", "updated_at": "
 PRICE_RISE_PARAMS = {"min_price": 10000, "factor": Decimal("1.1"), "now": DEFAULT_NOW}
 
 
-def _operations(job: Job, *actions: str) -> DataFrame:
-    records = job.read("topic_records").where(F.col("topic") == TOPIC).drop("headers")
-    decoded = decode(records.dropDuplicates(POSITION), [TOPIC], OPERATION)
-    return decoded.where(F.col("body.action").isin(*actions)).select(
+def decoded_operations(records: DataFrame, *actions: str) -> DataFrame:
+    """The operations of some kinds among topic records, which may be a stream."""
+    return decode(records, [TOPIC], OPERATION).where(F.col("body.action").isin(*actions)).select(
         *TIME_ORDER, F.col("record_key").alias("product_id"), "payload", "body.*"
     )
 
 
+def bulk_operations(decoded: DataFrame, mapping: Mapping[str, Field]) -> DataFrame:
+    """The operations that name a product, in the layout that ``changes.bulk_apply`` takes."""
+    return apply_mapping(decoded.dropna(subset=["product_id"]), "doc", mapping, "ignore").select(
+        "product_id",
+        *TIME_ORDER,
+        "action",
+        F.col("doc_as_upsert").alias("upsert"),
+        F.map_keys("doc").alias("given"),
+        *mapping,
+    )
+
+
+def _operations(job: Job, *actions: str) -> DataFrame:
+    records = job.read("topic_records").where(F.col("topic") == TOPIC).drop("headers")
+    return decoded_operations(records.dropDuplicates(POSITION), *actions)
+
+
 def product_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -85,15 +102,7 @@ def product_bulk_apply(spark: SparkSession, data_dir: str, output: str | None =
     """Merge index, create, update and delete operations in order, with a status for each."""
     job = Job(spark, data_dir, output)
     catalog = job.read("products").select("product_id", *CATALOG_MAPPING)
-    keyed = _operations(job, "index", "create", "update", "delete").dropna(subset=["product_id"])
-    operations = apply_mapping(keyed, "doc", CATALOG_MAPPING, "ignore").select(
-        "product_id",
-        *TIME_ORDER,
-        "action",
-        F.col("doc_as_upsert").alias("upsert"),
-        F.map_keys("doc").alias("given"),
-        *CATALOG_MAPPING,
-    )
+    operations = bulk_operations(_operations(job, *BULK_ACTIONS), CATALOG_MAPPING)
     statuses = changes.bulk_statuses(catalog, operations, "product_id", TIME_ORDER)
     merged = changes.bulk_apply(catalog, job.save("statuses", statuses), "product_id", TIME_ORDER)
     return job.save("catalog", merged)

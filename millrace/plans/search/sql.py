@@ -1,5 +1,6 @@
 """The results of the search jobs in DuckDB SQL."""
 
+from millrace.plans.catalog.sql import CATALOG_AFTER_OPERATIONS
 from millrace.plans.shared_sql import terms
 
 _TAGS = "array_to_string(tags, ' ')"
@@ -7,6 +8,7 @@ _FIELDS = {
     "name": terms("name"),
     "description": terms("description"),
     "brand": terms("brand"),
+    "category": terms("category"),
     "tags": terms(_TAGS),
     "prefixes": f"""flatten(
         [[w[:n] FOR n IN range(2, least(length(w), 10) + 1)] FOR w IN {terms("name")}])""",
@@ -28,10 +30,10 @@ def _queries(kind: str = "search") -> str:
 asked AS (SELECT search_id, required, unnest(list_distinct(words)) AS term FROM queries)"""
 
 
-def _index(*fields: str) -> str:
+def _index(*fields: str, source: str = "products") -> str:
     """Common tables ``postings``, with statistics and BM25 weights, and ``vocabulary``."""
     texts = " UNION ALL ".join(
-        f"SELECT '{field}' AS field, product_id, {_FIELDS[field]} AS found FROM products"
+        f"SELECT '{field}' AS field, product_id, {_FIELDS[field]} AS found FROM {source}"
         for field in fields
     )
     return f"""texts AS (
@@ -395,3 +397,7 @@ SELECT search_id,
 FROM ({LOG_MATCHES}) JOIN service_logs USING (log_id)
 WHERE ts >= TIMESTAMPTZ '2024-04-23 15:00:00+00' AND ts < TIMESTAMPTZ '2024-05-01 15:00:00+00'
 QUALIFY rank_no <= 100"""
+
+CURRENT_POSTINGS = f"""
+WITH changed AS (FROM ({CATALOG_AFTER_OPERATIONS}) WHERE present), {_index("name", "category", source="changed")}
+SELECT field, term, product_id, positions, doc_len, df, n_docs, avg_len FROM postings"""
