@@ -5,17 +5,20 @@ every later decision, so no window function can express it. A running sum first
 default that every row applies, and that settles most keys. Only where the guess fails are rows folded
 one by one: a key at a time, or a slice of a hot key on a guess about the slices before it. The
 earliest wrong guess is put right in every pass, so the result is that of applying all rows in order.
+A refusal that keeps spreading from key to key is caught up with by folding connected keys together.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import holds
+from millrace.functions.columns import holds, or_zero
 from millrace.operators import ordered
+from millrace.operators.components import least_connected
 from millrace.operators.ordered import MAX_SLICES, SLICES_PER_TASK, slice_hot_keys, task_count, tasks_worth
 from millrace.sources.scratch import materialize
 
@@ -23,6 +26,9 @@ from millrace.sources.scratch import materialize
 Openings = dict[tuple[int, object], int]
 
 _INPUTS = ("change", "at_least", "at_most", "link", "follows", "applied")
+# Finding connected keys costs about as much as this many passes. One task folds a group of up to so many rows.
+_PASSES_BY_KEY = 3
+_GROUP_ROWS = 2_000_000
 
 
 def guarded_sum(df: DataFrame, key: str, order: Sequence[str], guess: Column | bool = True) -> DataFrame:
@@ -63,7 +69,13 @@ def _fold_until_stable(hoped: DataFrame, key: str, order: Sequence[str], linked:
     wrong = hoped.where(~holds(F.col("follows")) & (refused == F.col("applied"))).select("_unit")
 
     openings, refolded, verdicts = _next_openings(hoped, key, None), hoped.limit(0), None
-    while not (wrong := materialize(wrong.distinct())).isEmpty():
+    for pass_no in count():
+        if (wrong := materialize(wrong.distinct())).isEmpty():
+            return current
+        if linked and pass_no == _PASSES_BY_KEY:
+            groups = _disputed_groups(current, key, order)
+            hoped = current = materialize(_in_groups(current, groups))
+            wrong, refolded = materialize(_in_groups(wrong, groups)), hoped.limit(0)
         redo = current.join(wrong, "_unit", "left_semi")
         folded = _fold(redo if verdicts is None else _with_verdicts(redo, verdicts), key, order, openings)
         refolded = materialize(folded.unionByName(refolded.join(wrong, "_unit", "left_anti")))
@@ -75,7 +87,30 @@ def _fold_until_stable(hoped: DataFrame, key: str, order: Sequence[str], linked:
         if linked:
             verdicts = materialize(_misjudged_links(refolded, current))
             wrong = wrong.union(verdicts.select("_unit"))
-    return current
+
+
+def _disputed_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The ``_group`` of each whole key that links in doubt connect to others, unless the group is too large.
+
+    A link is in doubt unless it would apply even if every loss before it did, and no uncertain gain.
+    """
+    whole, follows = rows.where(F.col("_slice") < 0), holds(F.col("follows"))
+    is_certain = ~follows & F.isnull("at_least") & F.isnull("at_most")
+    earlier = Window.partitionBy(key).orderBy(*order, follows).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = or_zero(F.sum(F.when(is_certain | (F.col("change") < 0), F.col("change"))).over(earlier))
+    doubted = whole.withColumn("_doubted", (lowest < F.col("at_least")) | F.isnotnull("at_most")).where("_doubted")
+    ends = whole.where(follows).select("link", F.col("_unit").alias("root"))
+    stars = least_connected(doubted.select("link", F.col("_unit").alias("node")).join(ends, "link"))
+    members = stars.union(stars.select("root", "root").distinct()).toDF("_unit", "_group")
+    small = whole.join(members, "_unit").groupBy("_group").count().where(F.col("count") <= _GROUP_ROWS)
+    return materialize(members.join(small, "_group", "left_semi"))
+
+
+def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Make each group one unit, in one of the shared slices."""
+    moved = {"_unit": F.col("_group"), "_slice": (-1 - F.pmod("_group", F.lit(MAX_SLICES))).cast("int")}
+    columns = (F.coalesce(moved[name], name).alias(name) if name in moved else name for name in rows.columns)
+    return rows.join(groups, "_unit", "left").select(*columns)
 
 
 def _misjudged_links(refolded: DataFrame, rows: DataFrame) -> DataFrame:

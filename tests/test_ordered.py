@@ -123,6 +123,20 @@ def test_a_chain_of_refusals_refolds_only_its_own_accounts(slicing_spark, folded
     assert folded_keys == [{"a"}, {"b"}, {"c"}]
 
 
+def test_a_long_chain_of_refusals_takes_no_more_passes_than_a_short_one(slicing_spark, folded_keys):
+    schema, passes = "account int, place int, change bigint, at_least bigint, link string, follows boolean", []
+    for length in (6, 18):
+        rows = [(100 + place % 50, place, 5, None, None, None) for place in range(20, 500)]
+        for payer in range(length):
+            rows += [(payer, payer, -5, 5, str(payer), False), (payer + 1, payer, 5, None, str(payer), True)]
+        settled = guarded_sum(frame(slicing_spark, schema, rows), "account", ["place"])
+        assert_rows(settled.where("NOT applied").select("total"), [(0,)] * 2 * length)
+        assert max(map(max, folded_keys)) == length
+        passes.append(len(folded_keys))
+        folded_keys.clear()
+    assert passes == [4, 4]
+
+
 def test_a_callers_fold_sees_each_key_in_order(session):
     rows, expected = _skewed_rows(900), defaultdict(str)
     for key, place, _ in rows:
