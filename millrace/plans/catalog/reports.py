@@ -1,6 +1,8 @@
 """Segments, price statistics and roll-ups of the catalogue."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions import predicates as P
 from millrace.functions.columns import ALL, MISSING, all_matches, or_missing, or_zero
 from millrace.functions.text import path_levels
-from millrace.operators.buckets import filter_buckets, histogram, terms_buckets
+from millrace.operators.buckets import composite_buckets, filter_buckets, histogram, terms_buckets
 from millrace.operators.joins import having_child, having_parent
 from millrace.operators.ordered import row_number, running
 from millrace.operators.ranking import page_of, top_per_group
@@ -73,6 +75,24 @@ def price_statistics(spark: SparkSession, data_dir: str, page_size: int = 100) -
     )
 
 
+def brand_directory(
+    spark: SparkSession, data_dir: str, page_size: int = 100, pages: int = 3, after: Sequence[str] | None = None
+) -> DataFrame:
+    """The next ``pages`` of the list of each category's brands, with their products and lowest price.
+
+    Pass the category and brand of the last row as ``after`` to go on. The cursor reaches the scan, so a late
+    page costs no more than the first, and products that come or go in between shift no page.
+    """
+    key, products, found = ["category", "brand"], read_table(spark, data_dir, "products"), []
+    figures = F.count("*").alias("product_count"), F.min("price").alias("lowest_price")
+    for page_no in range(1, pages + 1):
+        page = materialize(composite_buckets(products, key, figures, page_size, after))
+        found.append(page.withColumn("page_no", F.lit(page_no)))
+        if (after := page.agg(F.max(F.struct(*key))).first()[0]) is None:
+            break
+    return reduce(DataFrame.union, found)
+
+
 def price_histogram(spark: SparkSession, data_dir: str, width: int = 100_000) -> DataFrame:
     """The price distribution in fixed-width buckets, empty ones included."""
     counts = histogram(read_table(spark, data_dir, "products"), "price", width)

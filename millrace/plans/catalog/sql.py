@@ -227,3 +227,8 @@ totals AS (
     FROM tagged GROUP BY 1 HAVING product_count >= 2)
 SELECT row_number() OVER (ORDER BY sales DESC, tag)::INT AS rank_no, * FROM totals
 QUALIFY rank_no <= 20"""
+
+BRAND_PAGES = """
+SELECT category, brand, count(*) AS product_count, min(price) AS lowest_price,
+    ((row_number() OVER (ORDER BY category, brand) + 99) // 100)::INT AS page_no
+FROM products WHERE category IS NOT NULL AND brand IS NOT NULL GROUP BY 1, 2 QUALIFY page_no <= 3"""
