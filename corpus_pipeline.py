@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``millrace.llm``.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of the documents.
+the last return the columns of the documents, extra ones included. Every stage turns an empty table into
+an empty one, and takes texts of any length whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,40 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts."""
+    """Drop what the quality classifier rejects, which includes null and blank texts. Repeated rows fare alike."""
     docs = spread(docs)
     return fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones, and the documents that are then without a word."""
+    """Remove the lines that repeat earlier ones, and the documents that are then without a word.
+
+    Null texts go with those. Repeated rows are one document, so they take no line from each other.
+    """
     return _remeasured(without_repeated_lines(spread(docs))).where(F.col("text").rlike(WORD))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Texts are compared as this stage gets them. A repeated row stays once; null and blank texts all stay.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A repeat keeps its ``doc_id``."""
+    """Leave out or repeat documents until each source has its share. A repeat keeps its ``doc_id``.
+
+    Every input row counts, also a repeated one. A null text has no words to take.
+    """
     return _remeasured(mixed_documents(docs, training_mix(spread(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece, with its ids, a place in a sequence."""
+    """Tokenize every row, and give each piece, with its ids, a place in a sequence.
+
+    A repeated row is packed each time, and a null text is one end token. Other columns are ignored.
+    """
     return training_pieces(spread(docs))
 
 
