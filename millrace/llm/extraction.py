@@ -1,189 +1,140 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 Content tends to sit under a few root-to-leaf tag paths that carry long, punctuated text. Text length
-and punctuation are aggregated per path and fused into one score. The scores are smoothed over the
-tree of paths, so that headings, lists and tables share in the score of the paragraphs beside them.
-The blocks on paths that reach a share of the page's best score are the main text. What a page itself
-declares to be a menu, an advert or the like scores nothing.
+and punctuation are aggregated per path and fused into one score, which the page's own tags and names then
+weight. Scores are smoothed within each *flow*: a container with the paragraphs, headings, lists and tables
+that belong to it. Any other container has to stand on its own ratios, also inside the article. The blocks
+on paths that reach a share of the page's best score are the main text.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm import furniture
+from millrace.llm.furniture import ARTICLE_TAGS, FRAME_TAGS
 from millrace.llm.kernels import Columns, map_texts
-from millrace.llm.markup import HEADINGS, Element, Page, Run
-
-# Elements, and words in a class, id or role, by which a page declares that something is not its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright
-    dialog disclaimer discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply respond responses share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Elements and names that declare the article, and elements that only frame the whole page.
-_ARTICLE_TAGS = ("article", "main")
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_FRAME_TAGS = frozenset(("", "html", "body"))
-# In an article's classes these introduce its subjects, as in tag-social.
-_SUBJECT_NAMES = frozenset(("category", "tag"))
-# Elements that structure a text from within, so that what stands beside them is the same text.
-_INNER_TAGS = frozenset("blockquote dd details dl figure li ol section table tbody thead tr ul".split())
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
+from millrace.llm.markup import HEADINGS, Element, Page
 
+# Elements that may hold a text of their own. All other blocks structure the text around them.
+_CONTAINER_TAGS = FRAME_TAGS | frozenset("article aside center dialog div footer form header main nav section".split())
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
-# Furniture that holds the title and more than this share of the text is a misnamed wrapper.
-_WRAPPER_SHARE = 0.5
-# An article with this many characters of its own is complete, and the articles inside it are replies.
-_COMPLETE_CHARS = 150
-# The share of a container's score that reaches one level further down.
-_SMOOTHING = 0.9
-# What is left of a score outside a part that the page's tags or its title point to.
+_SENTENCE_END = re.compile(r"[.!?。！？؟।]\W{0,3}\Z")
+_LETTER = re.compile(r"\w")
+
+# A path with this many blocks counts half as much as one with very many like them.
+_HALF_SUPPORT = 3
+# What is left of a score outside the page's ``article`` or ``main``, and beside the flow that leads its text.
 _OUTSIDE = 0.1
+_BESIDE = 0.58
 
 
 @dataclass(eq=False)
 class TagPath:
-    """The totals of all blocks that have the same chain of elements above them."""
+    """The totals of all blocks that have the same chain of elements above them. A repeated text adds nothing."""
 
     tag: str
-    parent: "TagPath | None"
+    parent: "TagPath | None" = None
+    container: "TagPath | None" = None
+    weight: float = 1.0
     in_article: bool = False
+    in_header: bool = False
+    elements: int = 0
     blocks: int = 0
     length: int = 0
     links: int = 0
     link_length: int = 0
     punctuation: int = 0
+    texts: set[str] = field(default_factory=set)
+
+    @property
+    def flow(self) -> "TagPath":
+        """The path of the container whose text this one is a part of."""
+        return self.container or self
 
-    def fused_score(self) -> float:
-        """Text and punctuation, each in total and per block, as a weighted geometric mean."""
+    def score(self) -> float:
+        """Unlinked text and punctuation per block, as a weighted geometric mean, times the path's support."""
         if not self.blocks:
             return 0.0
-        text, marks = self.length - self.link_length, 1 + self.punctuation
-        return (text * text / self.blocks) ** (1 / 3) * (marks * marks / self.blocks) ** (1 / 6)
+        text, marks = (self.length - self.link_length) / self.blocks, 1 + self.punctuation / self.blocks
+        return self.weight * text ** (2 / 3) * marks ** (1 / 3) * self.blocks / (self.blocks + _HALF_SUPPORT)
 
     def is_link_list(self) -> bool:
         """Whether the path holds little but links. In an article, a lone link is content."""
         return self.link_length > 0.7 * self.length and (self.links > 1 or not self.in_article)
 
 
-def _text_lengths(page: Page, runs: Iterable[Run], apart: str | None = None) -> Counter[Element]:
-    """How much of the runs' text each element holds, without what lies in inner elements of the tag ``apart``."""
-    lengths: Counter[Element] = Counter()
-    for run in runs:
-        lengths[run.element] += len(run.text.strip())
-    for element in reversed(page.elements[1:]):
-        if element.tag != apart:
-            lengths[element.parent] += lengths[element]
-    return lengths
-
-
-def _prose(page: Page) -> Iterable[Run]:
-    return (run for run in page.runs if not run.element.in_link and run.element.tag not in HEADINGS)
-
-
-def _wrappers(page: Page) -> set[Element]:
-    """The elements that hold the article, whatever their names say.
-
-    They are titled articles, and what lies around ``main``, around the title and most of the prose, or
-    around the whole of a page with several parts.
-    """
-    prose, text, root = _text_lengths(page, _prose(page)), _text_lengths(page, page.runs), page.elements[0]
-
-    def is_wrapper(element: Element) -> bool:
-        tag, holds = element.tag, element.holds
-        if "main" in holds or tag == "main":
-            return True
-        if "h1" in holds and tag != "header":
-            return tag == "article" or prose[element] > _WRAPPER_SHARE * prose[root]
-        is_frame = tag in ("div", "form") and text[element] == text[root]
-        return is_frame and not holds.isdisjoint(HEADINGS) and not holds.isdisjoint(("article", "div"))
-
-    return set(filter(is_wrapper, page.elements))
-
-
-def _replies(page: Page) -> set[Element]:
-    """The untitled articles inside a complete one, which is how HTML marks up reader comments."""
-    if not any(element.tag == "article" and "article" in element.holds for element in page.elements):
-        return set()
-    own, inside = _text_lengths(page, _prose(page), apart="article"), set()
-    for element in page.elements[1:]:
-        if element.parent in inside or element.parent.tag == "article" and own[element.parent] >= _COMPLETE_CHARS:
-            inside.add(element)
-    return {element for element in inside if element.tag == "article" and "h1" not in element.holds}
-
-
-def _declares_article(element: Element) -> bool:
-    return element.tag in _ARTICLE_TAGS or not _ARTICLE_NAMES.isdisjoint(element.names)
-
-
-def _furniture_signs(element: Element) -> frozenset[str]:
-    """The tag and names by which an element says that it is not the article."""
-    is_code = element.parent.tag in ("code", "pre")
-    is_table_head = element.tag in ("th", "thead") or element.tag == "tr" and element.holds == {"th"}
-    lists_subjects = _declares_article(element) and not _SUBJECT_NAMES.isdisjoint(element.names)
-    if element.tag in _FRAME_TAGS or is_code or is_table_head:
-        return frozenset()
-    by_tag = _FURNITURE_TAGS.intersection([element.tag])
-    return by_tag if lists_subjects else by_tag | _FURNITURE_NAMES.intersection(element.names)
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are, or lie in, declared menus, adverts, comments and the like.
-
-    The headings in an article's own header are not furniture.
-    """
-    wrappers = _wrappers(page)
-    furniture, in_article, in_own_header, in_heading = _replies(page), set(), set(), set()
-    for element in page.elements[1:]:
-        if element.parent in in_article or _declares_article(element):
-            in_article.add(element)
-        if element.tag in HEADINGS or element.parent in in_heading:
-            in_heading.add(element)
-        signs = frozenset() if element in wrappers else _furniture_signs(element)
-        if element.parent in furniture or signs - {"header"} or signs and element not in in_article:
-            furniture.add(element)
-        elif signs or element.parent in in_own_header:
-            in_own_header.add(element)
-    return furniture | (in_own_header - in_heading)
-
-
-def _aggregate(page: Page) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
-    """The page's paths with their totals, parents first, and its blocks in order."""
-    paths = {(): TagPath("", None)}
+class _Block(NamedTuple):
+    path: TagPath
+    text: str
+    has_own_words: bool
+
+    def is_prose(self) -> bool:
+        """False for a row of a list of links, and for a date or byline in the article's header."""
+        is_link_row = self.path.is_link_list() and not self.has_own_words
+        is_byline = self.path.in_header and not _SENTENCE_END.search(self.text)
+        return self.path.tag in HEADINGS or not (is_link_row or is_byline)
+
+
+def _continues_text(element: Element, around: TagPath) -> bool:
+    """Whether an element is a part of the flow around it."""
+    tag, holds = element.tag, element.holds
+    if tag in ("td", "th"):
+        return around.in_article or holds.isdisjoint(HEADINGS | {"div", "table"})
+    if tag not in ("div", "section") or around.tag in FRAME_TAGS:
+        return tag not in _CONTAINER_TAGS
+    if tag == "section":
+        return not element.has_class or not holds.isdisjoint(HEADINGS)
+    only_wraps = bool(holds) and holds.isdisjoint(("section", "article")) and ("p" not in holds or "td" in holds)
+    return only_wraps or around.in_article and not element.names
+
+
+def _path_below(around: TagPath, element: Element, is_wrapper: bool) -> TagPath:
+    is_header = around.in_article and furniture.declared_furniture(element) == {"header"} and not is_wrapper
+    weight = 1.0 if is_wrapper or is_header else furniture.name_weight(element)
+    is_doubted = weight < 1 and (element.has_class or element.tag != "section")
+    in_header = is_header or around.in_header
+    container = around.flow if not is_doubted and (in_header or _continues_text(element, around)) else None
+    in_article = around.in_article or furniture.declares_article(element)
+    return TagPath(element.tag, around, container, min(weight, around.weight), in_article, in_header)
+
+
+def _aggregate(page: Page) -> tuple[list[TagPath], list[_Block]]:
+    """The page's paths with their totals, parents first, and its blocks in order. Inline elements make no path."""
+    paths, wrappers = {(): TagPath("")}, furniture.wrappers(page)
     path_of = {page.elements[0]: paths[()]}
-    unlinked = _text_lengths(page, (run for run in page.runs if not run.element.in_link))
+    unlinked = furniture.text_lengths(page, (run for run in page.runs if not run.element.in_link))
     for element in page.elements[1:]:
         path = path_of[element.parent]
         if element.is_block:
             # Where elements have no names, their shape still tells the article's from the others.
             is_menu = element.tag == "div" and "li" in element.holds and not unlinked[element]
-            step = (path, element.tag, element.names, bool(element.holds), "h1" in element.holds, is_menu)
+            step = (path, element.tag, element.names or (bool(element.holds), "h1" in element.holds, is_menu))
             if step not in paths:
-                paths[step] = TagPath(element.tag, path, path.in_article or element.tag in _ARTICLE_TAGS)
+                paths[step] = _path_below(path, element, element in wrappers)
             path = paths[step]
+            path.elements += 1
         path_of[element] = path
 
-    furniture, blocks = _furniture(page), []
-    for _, block in groupby((run for run in page.runs if run.element not in furniture), lambda run: run.block):
+    blocks = []
+    for _, block in groupby(page.runs, lambda run: run.block):
         runs = list(block)
         if text := " ".join("".join(run.text for run in runs).split()):
-            path = path_of[runs[0].element]
+            path, linked = path_of[runs[0].element], [len(run.text) for run in runs if run.element.in_link]
             path.blocks += 1
-            path.length += len(text)
-            linked = [len(run.text) for run in runs if run.element.in_link]
             path.links += len(linked)
-            path.link_length += min(len(text), sum(linked))
-            path.punctuation += len(_PUNCTUATION.findall(text))
-            blocks.append((path, text))
+            if text not in path.texts:
+                path.texts.add(text)
+                path.length += len(text)
+                path.link_length += min(len(text), sum(linked))
+                path.punctuation += len(_PUNCTUATION.findall(text))
+            blocks.append(_Block(path, text, any(_LETTER.search(run.text) for run in runs if not run.element.in_link)))
     return list(paths.values()), blocks
 
 
@@ -195,60 +146,75 @@ def _within(paths: list[TagPath], tops: list[TagPath]) -> set[TagPath]:
     return inside
 
 
-def _titled_text(paths: list[TagPath]) -> list[TagPath]:
-    """For each title, the nearest path above it that is an article or holds several paragraphs."""
-    paragraphs: Counter[TagPath] = Counter()
-    seeking, found = {path for path in paths if path.tag == "h1" and path.blocks}, []
-    for path in reversed(paths):
-        if path.tag not in HEADINGS and not path.is_link_list():
-            paragraphs[path] += path.blocks
-        paragraphs[path.parent] += paragraphs[path]
-        if path in seeking and (paragraphs[path] > 2 or path.tag == "article"):
-            found.append(path)
-        elif path in seeking:
-            seeking.add(path.parent)
-    return found
-
-
-def _weighted(paths: list[TagPath]) -> dict[TagPath, float]:
-    """The fused scores, lowered outside the parts that the page's tags and title point to."""
-    scores = {path: path.fused_score() for path in paths}
-    declared = ([path for path in paths if path.tag == tag] for tag in _ARTICLE_TAGS)
-    for tops in (*declared, _titled_text(paths)):
-        inside = _within(paths, tops)
-        if any(path.blocks for path in inside):
-            scores = {path: score if path in inside else _OUTSIDE * score for path, score in scores.items()}
-    return scores
-
+def _replies(scores: dict[TagPath, float], threshold: float) -> list[TagPath]:
+    """The untitled articles inside one that has prose of its own, which is how HTML marks up reader comments.
 
-def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Pass each score up to the path's container, and from there down to all that it contains.
-
-    The body of a page contains everything, so there only prose elements exchange their scores.
+    A single one that dwarfs this prose is the body of the outer article instead.
     """
+    article_of, prose, titled = {None: None}, Counter(), set()
+    for path, score in scores.items():
+        article = article_of[path] = path if path.tag == "article" else article_of[path.parent]
+        if path.tag == "h1":
+            titled.add(article)
+        elif article and path.tag not in HEADINGS and not path.in_header:
+            prose[article] = max(prose[article], score)
+
+    def is_reply(path: TagPath) -> bool:
+        return prose[article_of[path.parent]] > (threshold * prose[path] if path.elements == 1 else 0)
+
+    return [path for path in scores if path.tag == "article" and path not in titled and is_reply(path)]
+
+
+def _weighted(paths: list[TagPath], threshold: float) -> dict[TagPath, float]:
+    """The score of each path that may be content, lowered outside the parts that the page's tags point to."""
+    scores = {path: path.score() for path in paths if path.weight}
+    replies = _within(paths, _replies(scores, threshold))
+    scores = {path: score for path, score in scores.items() if path not in replies}
+    for tag in ARTICLE_TAGS:
+        inside = _within(paths, [path for path in scores if path.tag == tag])
+        if any(scores.get(path) for path in inside):
+            scores = {path: score if path in inside else _OUTSIDE * score for path, score in scores.items()}
+    return scores
 
-    def exchanges(path: TagPath) -> bool:
-        return path.parent is not None and (path.parent.tag not in _FRAME_TAGS or path.tag in _PROSE_TAGS)
 
-    smoothed = dict(scores)
-    for path in filter(exchanges, reversed(scores)):
-        is_inner = path.tag in _INNER_TAGS or path.parent.in_article and path.tag != "article"
-        rising = smoothed[path] if is_inner else scores[path]
-        smoothed[path.parent] = max(smoothed[path.parent], rising)
-    for path in filter(exchanges, scores):
-        smoothed[path] = max(smoothed[path], _SMOOTHING * smoothed[path.parent])
-    return smoothed
+def _leading_flow(scores: dict[TagPath, float], threshold: float) -> TagPath:
+    """The flow of the best path under the innermost element that holds a title and some prose of note."""
+    least, best, titled = threshold * max(scores.values()), {}, set()
+    for path in reversed(scores):
+        if path.tag not in HEADINGS and scores[path] > max(least, scores.get(best.get(path), 0)):
+            best[path] = path
+        if path in titled and path in best:
+            return best[path].flow
+        if path in titled or path.tag == "h1":
+            titled.add(path.parent)
+        if path in best and scores[best[path]] >= scores.get(best.get(path.parent), 0):
+            best[path.parent] = best[path]
+    return max(scores, key=scores.get).flow
+
+
+def _smoothed(scores: dict[TagPath, float], leader: TagPath) -> Counter[TagPath]:
+    """Each flow's best score. The leader's also reaches the flows around it that are article or hold the title."""
+    flows: Counter[TagPath] = Counter()
+    for path, score in scores.items():
+        flows[path.flow] = max(flows[path.flow], score if path.flow is leader else _BESIDE * score)
+    titled, flow = {path.flow for path in scores if path.tag == "h1"}, leader
+    while flow.parent and flow.tag != "article":
+        flow = flow.parent.flow
+        if flow.in_article or flow in titled and flow.tag not in FRAME_TAGS:
+            flows[flow] = max(flows[flow], flows[leader])
+    return flows
 
 
 def main_text(source: str, threshold: float = 0.3) -> str:
     """The blocks of a page whose paths reach ``threshold`` times the best score, one per line."""
     paths, blocks = _aggregate(Page(source))
-    scores = _smoothed(_weighted(paths))
-    cut = threshold * max(scores.values())
-    chosen = [0 < cut <= scores[path] and not path.is_link_list() for path, _ in blocks]
+    scores = _weighted(paths, threshold)
+    flows = _smoothed(scores, _leading_flow(scores, threshold))
+    cut, blocks = threshold * max(flows.values()), [block for block in blocks if block.path in scores]
+    chosen = [0 < cut <= flows[block.path.flow] and block.is_prose() for block in blocks]
     # A title belongs to the text that follows it, wherever it stands in the tree.
-    titles = [path.tag == "h1" and leads for (path, _), leads in zip(blocks, [*chosen[1:], False])]
-    return "\n".join(text for (_, text), *reasons in zip(blocks, chosen, titles) if any(reasons))
+    titles = [block.path.tag == "h1" and leads for block, leads in zip(blocks, [*chosen[1:], False])]
+    return "\n".join(block.text for block, *reasons in zip(blocks, chosen, titles) if any(reasons))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -256,8 +222,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line breaks; ``<br>`` ends a block. A null or empty page, or one with nothing but
-    furniture, gives an empty text. Every row gives one row, also with a null or repeated id. Other
-    columns are ignored.
+    furniture, gives an empty text. Every row gives one row, also with a null or repeated id, so an empty
+    table gives none. Other columns are ignored.
     """
 
     def extract(chunk: pa.RecordBatch) -> Columns:

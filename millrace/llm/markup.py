@@ -53,17 +53,18 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. ``names`` are the lower-case words in its class, id and role.
+    """An element of a page. ``names`` has the lower-case words of each of its classes, its id and its role.
 
     ``holds`` has the tags of the blocks anywhere inside it.
     """
 
     tag: str
-    names: tuple[str, ...] = ()
+    names: tuple[tuple[str, ...], ...] = ()
     parent: "Element | None" = None
     is_block: bool = True
     unseen: bool = False
     in_link: bool = False
+    has_class: bool = False
     holds: set[str] = field(default_factory=set)
 
 
@@ -77,15 +78,15 @@ class Run(NamedTuple):
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     names, unseen, in_link = (), parent.unseen or tag in _UNSEEN, parent.in_link
-    if attributes:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if values:
         # The id of a heading is an anchor made of its words.
         naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         named = _FEATURE.sub("", " ".join(values.get(name, "") for name in naming))
-        names = tuple(part.lower() for part in _NAME_PART.findall(named))
+        names = tuple(tuple(part.lower() for part in _NAME_PART.findall(name)) for name in named.split())
         unseen = unseen or "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
         in_link = in_link or tag == "a" and "href" in values
-    return Element(tag, names, parent, tag in _BLOCKS, unseen, in_link)
+    return Element(tag, names, parent, tag in _BLOCKS, unseen, in_link, "class" in values)
 
 
 class Page:

@@ -47,6 +47,16 @@ LAYOUTS = {
     "misnamed frame": f"<div class='sidebar-left'><article><h2>The mill</h2>{BODY}</article><aside>{CHATTER}</aside>",
     "anchors": f"<article>{STORY.replace('<h2>', '<h2 id=market-share>').replace('<p>', '<p id=4ad1>')}</article>",
     "generated names": f"<h1>The mill</h1><div class='css-1ad2xk'>{BODY}<div class='ad300x250'>Buy, now!</div></div>",
+    "state in a name": f"<div class='post comments-open'><h2>The mill</h2>{BODY}</div><div>Made in 2020</div>",
+    "quality in a name": f"<article class='ad-free'><h2>The mill</h2>{BODY}</article><div>Made in 2020</div>",
+    "other language": f"""<article>{STORY}<div class="werbung">Jetzt kaufen!</div>
+        <div class="kommentare">{CHATTER}</div></article>""",
+    "meaningless names": f"""<main><div class="q7"><p>We use cookies, as all do.</p></div><article>{STORY}
+        <div class="x1">Buy, now!</div><div class="x2"><h3>Readers</h3><p>Nice mill.</p><p>I agree!</p></div>""",
+    "notice in main": f"<main><div class='q7'>We use cookies to improve this site, as all do.</div>{STORY}</main>",
+    "linked headings": f"<article><h2><a href='#a'>The mill</a></h2>{BODY.replace('Trade', '<a href=#b>Trade</a>')}",
+    "opening in the header": f"""<article><header><h1>The mill</h1><p>3 May</p>
+        {BODY.replace("</p>", "</p></header>", 1)}</article>""",
 }
 
 
@@ -56,6 +66,35 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<section id='social-history'><h2>People</h2><p>Few.</p></section>", "People\nFew."),
+        ("<section id='related-work'><p>None.</p></section>", "None."),
+        ("<p>The <span class='share-price'>42 dollars</span> price <b class=ad>held</b>", "The 42 dollars price held"),
+        ("<p class='more'><a href=a>The report</a> and <a href=b>its appendix</a>", "The report and its appendix"),
+        ("<div class='scroller'><table><tr><td>Rye<td><p>4</table></div>", "Rye\n4"),
+    ],
+    ids=range(5),
+)
+def test_parts_of_an_article_that_only_resemble_furniture_stay(part, text):
+    assert main_text(f"<article>{STORY}{part}</article>") == f"{STORY_TEXT}\n{text}"
+
+
+@pytest.mark.parametrize("length", [30, 149, 150, 2000])
+def test_a_nested_reply_goes_however_short_the_article_is(length):
+    own = (FIRST * 30)[:length].strip()
+    assert main_text(f"<article><h1>T</h1><p>{own}</p><article><p>{SECOND}</p></article></article>") == f"T\n{own}"
+
+
+@pytest.mark.parametrize("earlier", [3, 40])
+def test_a_second_container_stays_on_its_own_ratios(earlier):
+    texts = [f"{FIRST} {at:02d}" for at in range(earlier + 3)]
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (texts[:earlier], texts[earlier:]))
+    page = f"<div class='one'><h1>T</h1>{first}</div><div class='two'>{second}</div><div class='x'>Made in 2020.</div>"
+    assert main_text(page) == "\n".join(["T", *texts])
+
+
 def test_the_head_of_a_table_is_not_a_page_header():
     table = "<table><tr class='header'><th>Grain<th>Tons<tr><td>Rye<td>4</table>"
     assert main_text(f"<div>{STORY}{table}</div>") == f"{STORY_TEXT}\nGrain\nTons\nRye\n4"
