@@ -24,9 +24,11 @@ def with_probes(df: DataFrame, text: str, salt: Column, edits: int) -> DataFrame
     A probe is ``(bucket, start, width)``, and the first ``edits + 1`` are the text's own segments.
     """
     length, own, other = F.col("chars"), F.col("own_width"), F.col("other_width")
+    # One edit is all that short texts get, and rounding would leave their segments too narrow to tell them apart.
+    step = _WIDTH_STEP if edits > 1 else 1
 
     def width_for(length: Column) -> Column:
-        return (length / (_WIDTH_STEP * (edits + 1))).cast("int") * _WIDTH_STEP
+        return (length / (step * (edits + 1))).cast("int") * step
 
     def probe(width: Column, segment: int, shift: int) -> Column:
         later = edits - segment

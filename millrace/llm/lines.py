@@ -3,7 +3,8 @@
 Each line is indexed under ``max_edits + 1`` segments, and probes that index with the substrings where a
 similar line's segments could lie. Equal lines are collapsed, and only those that meet a different one
 in a bucket are read again. A semi-join then looks for one earlier line that passes the bit-parallel
-check, so no pairs are listed. Everything runs in the JVM.
+check, so no pairs are listed. Lines too short for all edits go through the same join with fewer segments.
+Everything runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,22 @@ def _lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _occurrences(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Each line that is not blank: its ``place`` in the corpus, its content hashes and its ``buckets``."""
+def _lengths_for(edits: int, chars_per_edit: int) -> tuple[int, int]:
+    """The shortest and longest line of the pairs that are allowed just so many edits."""
+    return edits * chars_per_edit, (edits + 1) * chars_per_edit - 1 + edits
+
+
+def _occurrences(texts: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
+    """Each line that is not blank: its ``place`` in the corpus, its content hashes and its ``buckets``.
+
+    A line that may be in a pair with fewer edits is short, and so its text goes along as ``short``.
+    """
     lines = texts.select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
     lines = with_probes(lines.where(F.col("line").rlike(WORD)), "line", F.lit(0), edits)
     hashes = (F.xxhash64(F.lit(name), "line").alias(name) for name in _CONTENT)
-    buckets = F.when(F.col("chars") >= min_chars, F.col("probes.bucket")).alias("buckets")
-    return lines.select(F.struct(*KEY, "line_no").alias("place"), *hashes, buckets)
+    buckets = F.when(F.col("chars") >= edits * chars_per_edit, F.col("probes.bucket")).alias("buckets")
+    short = F.when(F.col("chars").between(chars_per_edit, _lengths_for(edits - 1, chars_per_edit)[1]), F.col("line"))
+    return lines.select(F.struct(*KEY, "line_no").alias("place"), *hashes, buckets, short.alias("short"))
 
 
 def _meeting_buckets(entries: DataFrame, line: str) -> DataFrame:
@@ -42,13 +52,14 @@ def _meeting_buckets(entries: DataFrame, line: str) -> DataFrame:
 
 
 def _notable_lines(occurrences: DataFrame, edits: int) -> DataFrame:
-    """The distinct lines that repeat, or that are ``suspect`` because they meet another in a bucket."""
+    """The distinct lines that repeat, are ``short``, or are ``suspect`` because they meet another in a bucket."""
     entries = occurrences.select("hash1", F.posexplode("buckets").alias("probe_no", "bucket"))
     meeting = _meeting_buckets(entries.withColumn("indexed", F.col("probe_no") <= edits), "hash1")
     suspects = entries.join(meeting.hint("shuffle_hash"), "bucket").select("hash1", F.lit(True).alias("suspect"))
-    lines = occurrences.groupBy(*_CONTENT).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    figures = F.min("place").alias("first"), F.count("*").alias("copies"), F.max("short").alias("short")
+    lines = occurrences.groupBy(*_CONTENT).agg(*figures)
     notable = lines.join(suspects.distinct().hint("shuffle_hash"), "hash1", "left")
-    return stage_numbered(notable.where(F.col("suspect") | (F.col("copies") > 1)), "node")
+    return stage_numbered(notable.where(F.col("suspect") | F.isnotnull("short") | (F.col("copies") > 1)), "node")
 
 
 def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -116,48 +127,52 @@ def _near_repeats(suspects: DataFrame, edits: int, block_rows: int) -> DataFrame
     return found.union(_matched(everywhere, entries, edits))
 
 
-def _repeated_lines(texts: DataFrame, edits: int, min_chars: int, block_rows: int) -> DataFrame:
+def _repeated_lines(texts: DataFrame, edits: int, chars_per_edit: int, block_rows: int) -> DataFrame:
     """For each document that has any, the numbers of its ``repeated`` lines."""
-    occurrences = stage(_occurrences(texts, edits, min_chars))
+    occurrences = stage(_occurrences(texts, edits, chars_per_edit))
     lines = _notable_lines(occurrences, edits)
     near = _near_repeats(_with_texts(lines.where("suspect"), texts), edits, block_rows)
-    judged = lines.join(near.distinct().withColumn("is_near", F.lit(True)), "node", "left")
+    for fewer in range(1, edits):
+        short = lines.where(F.length("short").between(*_lengths_for(fewer, chars_per_edit)))
+        near = near.union(_near_repeats(short.select("node", "first", F.col("short").alias("line")), fewer, block_rows))
+    judged = lines.drop("short").join(near.distinct().withColumn("is_near", F.lit(True)), "node", "left")
     found = occurrences.join(judged.hint("shuffle_hash"), _CONTENT)
     removed = found.where(F.col("is_near") | (F.col("place") != F.col("first"))).select("place.*")
     return removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("repeated"))
 
 
-def _judged_rows(docs: DataFrame, max_edits: int, min_chars: int, block_rows: int) -> DataFrame:
+def _judged_rows(docs: DataFrame, max_edits: int, chars_per_edit: int, block_rows: int) -> DataFrame:
     """Each ``row`` with its ``lines``, the numbers of the ``repeated`` ones, and the text that is ``left``."""
     texts = keyed_texts(docs)
-    found = stage_result(docs.sparkSession, lambda: _repeated_lines(texts, max_edits, min_chars, block_rows))
+    found = stage_result(docs.sparkSession, lambda: _repeated_lines(texts, max_edits, chars_per_edit, block_rows))
     text, lines = F.col("row.text"), F.col("lines")
     rows = with_decisions(keyed_rows(docs), found).withColumn("lines", _lines_of(text))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "repeated")
     return with_costly(rows, "left", F.coalesce(F.array_join(F.transform(kept, lambda at: lines[at]), "\n"), text))
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24, block_rows: int = 1000) -> DataFrame:
-    """Remove each line that equals an earlier line of the corpus, or is within ``max_edits`` of one.
+def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 12, block_rows: int = 1000) -> DataFrame:
+    """Remove each line that is similar to an earlier line of the corpus.
 
-    Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The earlier
-    line counts even if it is removed itself. Edits are allowed only between lines of ``min_chars``
-    characters or more, and blank lines always stay. Returns every row and column, with the shortened
-    ``text``, ``n_lines`` and ``n_removed``; columns of these names are replaced.
+    Two lines of any length are similar if they differ by at most one edit per ``chars_per_edit`` characters
+    of the shorter, and by ``max_edits`` in all. Lines end at line feeds and are ordered by ``doc_id``, then by
+    their place in the text. The earlier line counts even if it is removed itself, and blank lines always
+    stay. Returns every row and column, with the shortened ``text``, ``n_lines`` and ``n_removed``; columns of
+    these names are replaced.
 
     A null text stays null and has no lines. Null ids come last, and texts with the same id go by their
-    hash. Rows equal in id and text are one document, and all get its result.
+    hash. Rows equal in id and text are one document, and all get its result. An empty table stays empty.
 
     A bucket of over ``block_rows`` lines is split up, with the same result. Only lines that are nearly
     alike, yet not within ``max_edits``, still cost time quadratic in their number.
     """
     n_lines, n_removed = (F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("lines", "repeated"))
-    rows = _judged_rows(docs, max_edits, min_chars, block_rows)
+    rows = _judged_rows(docs, max_edits, chars_per_edit, block_rows)
     return unpack_rows(rows, text=F.col("left"), n_lines=n_lines, n_removed=n_removed)
 
 
 def without_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 24, block_rows: int = 1000
+    docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 12, block_rows: int = 1000
 ) -> DataFrame:
     """``dedup_lines`` without the counts: only ``text`` changes."""
-    return unpack_rows(_judged_rows(docs, max_edits, min_chars, block_rows), text=F.col("left"))
+    return unpack_rows(_judged_rows(docs, max_edits, chars_per_edit, block_rows), text=F.col("left"))

@@ -102,7 +102,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one, exactly or up to two edits."""
+    """Each document without lines that repeat an earlier one, but for an edit in twelve characters, two at most."""
     return dedup_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 

@@ -9,14 +9,14 @@ firsts AS (
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY line),
 -- DuckDB's levenshtein counts bytes, so each pair is first spelled with one byte per character.
 pairs AS (
-    SELECT a.line, b.line AS other,
+    SELECT a.line, b.line AS other, least(a.chars // 12, b.chars // 12, 2) AS edits,
         array_to_string(list_distinct(string_split(a.line || b.line, '')), '') AS alphabet
     FROM firsts a JOIN firsts b ON b.chars BETWEEN a.chars - 2 AND a.chars + 2 AND b.place < a.place
-    WHERE least(a.chars, b.chars) >= 24),
+    WHERE edits > 0),
 bytes AS (SELECT string_agg(chr(code::INTEGER), '') AS codes FROM range(1, 128) t(code)),
 near AS (
     SELECT line FROM pairs, bytes
-    WHERE levenshtein(translate(line, alphabet, codes), translate(other, alphabet, codes)) <= 2),
+    WHERE levenshtein(translate(line, alphabet, codes), translate(other, alphabet, codes)) <= edits),
 judged AS (
     SELECT p.*, coalesce(f.place < p.place OR line IN (FROM near), false) AS removed
     FROM placed p LEFT JOIN firsts f USING (line))

@@ -36,8 +36,8 @@ def test_the_bit_parallel_check_agrees_with_levenshtein(spark, edits):
 @pytest.mark.parametrize("block_rows", [1000, 4])
 def test_crowded_buckets_give_the_result_of_comparing_all_lines(spark, tmp_path, block_rows):
     rng = random.Random(11)
-    bases = [prose(rng, 40)[:length] for length in (5, 23, 24, 25, 35, 36, 47, 49, 120)]
-    lines = [edited(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(400)] + ["", " "] * 10
+    bases = [prose(rng, 40)[:length] for length in (5, 11, 12, 13, 18, 23, 24, 25, 35, 36, 47, 49, 120)]
+    lines = [edited(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(600)] + ["", " "] * 10
     rng.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 6])) for at in range(0, len(lines), 6)]
     found = dedup_lines(documents(spark, rows), block_rows=block_rows).select("doc_id", "n_lines", "n_removed", "text")
