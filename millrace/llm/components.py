@@ -2,9 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.llm.staging import join_summary, stage, stage_result
+from millrace.llm.staging import stage, stage_result
+from millrace.operators.components import least_connected
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -16,38 +16,6 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> Non
             labels[:] = jumped
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or has a root and is one too."""
-    ends = F.array(
-        F.struct(F.col("node").alias("end"), F.lit(1).alias("roots")),
-        F.struct(F.col("root").alias("end"), F.lit(0).alias("roots")),
-    )
-    is_tangled = (F.sum("roots") > 0) & (F.count("*") > 1)
-    nodes = edges.select(F.inline(ends)).groupBy("end").agg(is_tangled.alias("tangled"))
-    return nodes.where("tangled").count() == 0
-
-
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``(node, root)``, each ``node`` with the least node of its component as its ``root``.
-
-    The roots themselves get no row. Large-star and small-star steps alternate (Kiveris et al., 2014),
-    so even a long chain takes few passes. A node's neighbours are only ever aggregated, never gathered.
-    """
-    node, root, least = F.col("node"), F.col("root"), F.col("least")
-
-    def contract() -> DataFrame:
-        downward = links.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-        edges = stage(downward.where(node != root).distinct())
-        while not _is_star_forest(edges):
-            raised = join_summary(edges, _least_neighbours(edges, "root"), "root", "left")
-            raised = raised.select(node, F.coalesce(least, root).alias("root"))
-            joined = join_summary(raised, _least_neighbours(raised, "node"), "node")
-            moved = F.when(root == least, node).otherwise(root)
-            edges = stage(joined.select(moved.alias("node"), least.alias("root")).distinct())
-        return edges
-
-    return stage_result(links.sparkSession, contract)
+    """``least_connected``, with the tables and shuffle files of its passes freed afterwards."""
+    return stage_result(links.sparkSession, lambda: least_connected(links, stage))

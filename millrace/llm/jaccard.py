@@ -6,15 +6,17 @@
 3. The surviving pairs connect classes into families. Only these texts are read again, and their
    overlaps are counted exactly.
 
-Both comparisons run in tiles that report a row per class, so pairs never reach a shuffle.
+Both comparisons run in tiles that report a row per class, so the pairs of a group of near copies never
+reach a shuffle. Pairs are listed only in a large family whose members have few candidates each, such as a
+chain of revisions; there the work follows the survivors, and not the square of the family.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components, merge_labels
@@ -42,6 +44,8 @@ _SKETCHES = f"{KEY_SCHEMA}, set_sum bigint, set_check bigint, n_bytes bigint, si
 _PAIRS_AT_ONCE = 1 << 15
 _MATRIX_CELLS = 1 << 22
 _BLOCK_BYTES = 2 << 20
+# Verifying about this many pairs one by one costs a text as much as meeting one more block.
+_PAIRS_PER_BLOCK = 4
 
 
 def _sketch(words: int, minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
@@ -52,46 +56,83 @@ def _sketch(words: int, minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
     return chunk["id"], chunk["digest"], *(value.view(np.int64) for value in sums), chunk["n_bytes"], signatures
 
 
-def _connect_survivors(least_matches: dict[int, int], batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
-    """Test the pairs of many tiles at once, and report a spanning forest of those that survive.
-
-    A pair that is connected already is verified with its family in any case, so it is not tested.
-    """
+def _candidates(batch: pa.RecordBatch, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterator[tuple]]:
+    """The distinct nodes of many tiles, their signatures, and in portions the pairs of their numbers."""
     tile = owners(np.diff(tiles))
     batch = batch.take(np.lexsort((batch["side"].to_numpy(), tile)))
     side = batch["side"].to_numpy()
     nodes, a_row, node_of = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
-    signatures, labels = to_matrix(batch["signature"])[a_row], np.arange(len(nodes))
 
     # A row's partners are the later rows of its own block, or all rows of the tile's second block.
     second_blocks = tiles[:-1] + np.add.reduceat(side < 0, tiles[:-1], dtype=np.int64)
     first_partners = np.where(side == 0, np.arange(len(side)) + 1, second_blocks[tile])
     partners = np.where(side > 0, 0, tiles[1:][tile] - first_partners)
-    for rows in portions(partners, _PAIRS_AT_ONCE):
-        left = np.repeat(node_of[rows], partners[rows])
-        right = node_of[ranges(first_partners[rows], partners[rows])]
+    pairs = (
+        (np.repeat(node_of[rows], partners[rows]), node_of[ranges(first_partners[rows], partners[rows])])
+        for rows in portions(partners, _PAIRS_AT_ONCE)
+    )
+    return nodes, to_matrix(batch["signature"])[a_row], pairs
+
+
+def _connect_survivors(least_matches: dict[int, int], batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
+    """Report a spanning forest of the pairs that survive. A pair that is connected already is not tested."""
+    nodes, signatures, pairs = _candidates(batch, tiles)
+    labels = np.arange(len(nodes))
+    for left, right in pairs:
         apart = labels[left] != labels[right]
         merge_labels(labels, *surviving_pairs(signatures, left[apart], right[apart], least_matches))
-
     roots = least_nodes(nodes, labels)
     yield nodes[nodes != roots], roots[nodes != roots]
 
 
-def _families(classes: DataFrame, threshold: float, minhash: MinHash, block_rows: int) -> DataFrame:
-    """``node`` and ``family`` for each class that has a surviving candidate."""
+def _list_survivors(least_matches: dict[int, int], batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
+    nodes, signatures, pairs = _candidates(batch, tiles)
+    for left, right in pairs:
+        yield nodes[np.sort(surviving_pairs(signatures, left, right, least_matches), axis=0)]
+
+
+def _band_entries(classes: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
+    """Each class in each ``bucket`` that it shares, with the ``crowd`` there and the ``blocks`` that this needs."""
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * minhash.rows, minhash.rows))
         for band in range(minhash.bands)
     ]
     entries = classes.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = stage(shared.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
+    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
     members = stage(entries.join(shared.hint("shuffle_hash"), "bucket"))
-    tiles = deal_tiles(members.join(classes.select("node", "signature"), "node"))
-    connect = partial(_connect_survivors, minhash.least_matches(threshold))
-    stars = connected_components(map_group_runs(tiles, ["bucket", *TILE], connect, "node bigint, root bigint"))
-    centres = stars.select(F.col("root").alias("node"), "root").distinct()
-    return stars.unionByName(centres).withColumnRenamed("root", "family")
+    return members.withColumn("blocks", F.ceil(F.col("crowd") / block_rows))
+
+
+def _groups_to_verify(classes: DataFrame, threshold: float, minhash: MinHash, block_rows: int) -> DataFrame:
+    """The classes that have a surviving candidate, each with the ``groups`` that it is compared in.
+
+    A group is a whole family, or one surviving pair of a thin one. Each pair meets in one group at most.
+    """
+    entries, least_matches = _band_entries(classes, minhash, block_rows), minhash.least_matches(threshold)
+
+    def survivors(chosen: DataFrame, report: Callable[..., Iterator[Columns]]) -> DataFrame:
+        tiles = deal_tiles(chosen.drop("crowd").join(classes.select("node", "signature"), "node"))
+        return map_group_runs(tiles, ["bucket", *TILE], partial(report, least_matches), "node bigint, root bigint")
+
+    stars = connected_components(survivors(entries, _connect_survivors))
+    families = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+    crowds = entries.groupBy("node").agg(F.max("crowd").alias("crowd"))
+    members = stage(classes.select("node", "copies", "n_bytes", "first.*").join(families, "node").join(crowds, "node"))
+    needed = F.least(F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES)), F.count("*"))
+    is_thin = (needed > 1) & (F.avg("crowd") <= _PAIRS_PER_BLOCK * needed)
+    shapes = members.groupBy("root").agg(needed.alias("blocks"), is_thin.alias("is_thin"))
+    members = stage(join_summary(members, shapes, "root"))
+
+    def group(*fields: Column | str) -> Column:
+        return F.struct(*fields).cast("struct<family bigint, partner bigint, blocks bigint>").alias("group")
+
+    grouped = members.where(~F.col("is_thin")).withColumn("groups", F.array(group("root", "root", "blocks")))
+    if not (thin := members.where("is_thin")).isEmpty():
+        pairs = survivors(entries.join(thin, "node", "left_semi"), _list_survivors).distinct()
+        ends = pairs.select(group("root", "node", F.lit(1)), F.explode(F.array("node", "root")).alias("node"))
+        listed = thin.join(ends.groupBy("node").agg(F.collect_list("group").alias("groups")), "node")
+        grouped = grouped.unionByName(stage(listed))
+    return grouped.select(*KEY, "node", "copies", "groups")
 
 
 def _verify(
@@ -126,13 +167,9 @@ def _linked_documents(docs: DataFrame, words: int, threshold: float, minhash: Mi
         classes = sketches.groupBy(*_SET).agg(example, F.count("*").alias("copies"))
         classes = stage_numbered(classes.select(*_SET, "copies", "example.*"), "node")
 
-        members = classes.join(_families(classes, threshold, minhash, block_rows), "node")
-        members = stage(members.select("family", "node", "copies", "n_bytes", "first.*"))
-        needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES))
-        blocks = members.groupBy("family").agg(F.least(needed, F.count("*")).alias("blocks"))
-        members = fetch_texts(texts, stage(join_summary(members, blocks, "family"))).dropDuplicates(KEY)
-        members = members.select("family", "blocks", "node", "copies", "text")
-        tallies = tally_links(members, ["family"], partial(_verify, words, threshold))
+        members = fetch_texts(texts, _groups_to_verify(classes, threshold, minhash, block_rows)).dropDuplicates(KEY)
+        members = members.select("node", "copies", "text", F.inline("groups"))
+        tallies = tally_links(members, ["family", "partner"], partial(_verify, words, threshold))
 
         linked = with_components(classes, tallies).where(F.col("n_links") > 0)
         return sketches.join(linked, _SET).select(*KEY, "n_links", "leader").distinct()
@@ -153,8 +190,8 @@ def jaccard_join(
     (other rows linked directly). Words are taken as they stand, and shingles compared by 64-bit hash.
 
     A text with fewer words is one shingle. A null or blank text links with nothing. Rows with null or
-    repeated ids count as rows of their own; ``class_id`` is null if all reachable ids are. Other
-    columns are ignored.
+    repeated ids count as rows of their own; ``class_id`` is null if all reachable ids are. An empty
+    table gives no row. Other columns are ignored.
     """
     linked = _linked_documents(docs, words, threshold, minhash, block_rows)
     rows = docs.select("doc_id", *key_columns()).join(linked, KEY, "left").fillna(0, "n_links")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from millrace.llm import queries
+from millrace.llm import jaccard, queries
 from millrace.llm.components import connected_components
 from millrace.llm.jaccard import drop_near_duplicates, jaccard_join
 from millrace.llm.minhash import MinHash, surviving_pairs
@@ -57,6 +57,19 @@ def test_odd_rows_equal_brute_force_in_small_tiles(cramped_spark):
     assert_rows(jaccard_join(documents(cramped_spark, odd_rows()), block_rows=6), brute_force(odd_rows()))
 
 
+def test_a_long_chain_verifies_a_few_pairs_per_link(spark, monkeypatch):
+    words, verified, tally_links = prose(random.Random(8), 20_100).split(), [], jaccard.tally_links
+
+    def counting(members, by, find_links):
+        verified.extend(size * (size - 1) // 2 for *_, size in members.groupBy(*by).count().collect())
+        return tally_links(members, by, find_links)
+
+    monkeypatch.setattr(jaccard, "tally_links", counting)
+    found = jaccard_join(documents(spark, [(at, " ".join(words[10 * at :][:100])) for at in range(2000)]))
+    assert_rows(found, [(at, 0, 1 if at in (0, 1999) else 2) for at in range(2000)])
+    assert sum(verified) < 3 * 1999
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
