@@ -1,12 +1,13 @@
 """Largest inner products, by randomly rotated one-bit codes (after Gao and Long, 2024).
 
-A vector's direction is rotated into a space of more dimensions, and its signs there are packed into
-bits. With two scalars, the bits give an unbiased estimate of any inner product and a bound on its
-error that fails only rarely. A vector is scored exactly only if its upper bound reaches the ``k``-th
-best lower bound. Nothing is trained, and every row is indexed.
+A vector's offset from the mean of all is rotated into a space of more dimensions, and its signs there are
+packed into bits. With two scalars, the bits give an unbiased estimate of any inner product and a bound on
+its error that fails only rarely. Only these codes meet every query. The best estimates are scored exactly
+first, and then every vector whose upper bound reaches the ``k``-th of those scores. Every row is indexed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.kernels import Columns, map_batches, map_groups
-from millrace.llm.ragged import from_matrix, ranges, to_matrix
+from millrace.llm.ragged import from_matrix, owners, portions, ranges, to_matrix
 from millrace.llm.staging import stage
 from millrace.llm.vectors import directions, is_usable
 from millrace.operators.ranking import top_per_group
 
-_STRIP_QUERIES = 64
+# A query's rotated components are rounded to this many bits, which adds about 2% to the variance of an estimate.
+_QUERY_BITS = 4
+_STRIP_PAIRS = 1 << 17
 _EXACT_VALUES = 1 << 19
+_PAIRS = "query_id bigint, vec_id bigint, score double"
+_NO_PAIRS = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
 
 class Rotation(NamedTuple):
@@ -39,9 +44,10 @@ class Rotation(NamedTuple):
 
 
 class OneBitIndex(NamedTuple):
-    """A table of ``vec_id``, ``embedding``, ``code``, ``scale`` and ``spread``, and its rotation."""
+    """Each vector with its ``code``, ``scale`` and ``spread``, the ``centre`` of each ``width``, and the rotation."""
 
     rows: DataFrame
+    centres: DataFrame
     rotation: Rotation
 
 
@@ -51,76 +57,149 @@ def encode(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.nd
     For a unit query, ``scale`` times the signed sum of its rotated components estimates the inner
     product, with a standard deviation of at most ``spread``.
     """
-    units, lengths = directions(vectors)
-    rotated = units @ rotation
+    is_zero = ~vectors.any(axis=1)
+    units, lengths = directions(vectors + is_zero[:, None])
+    rotated, lengths = units @ rotation, lengths * ~is_zero
     bits, signed_sum = rotation.shape[1], np.abs(rotated).sum(axis=1)
     spread = lengths * np.sqrt(np.maximum(bits / signed_sum**2 - 1, 0) / (bits - 1))
     return np.packbits(rotated > 0, axis=1), lengths / signed_sum, spread
 
 
+def signed_sums(codes: np.ndarray, rotated: np.ndarray) -> np.ndarray:
+    """For each rotated query and each code, about the sum of the query's components under the code's signs.
+
+    The codes stay packed: each bit plane of the rounded query takes an AND and a bit count per word.
+    """
+    least = rotated.min(axis=1, keepdims=True)
+    step = np.ptp(rotated, axis=1, keepdims=True) / (2**_QUERY_BITS - 1)
+    levels = np.rint((rotated - least) / step).astype(np.uint8)
+    words, set_levels = np.ascontiguousarray(codes.view(np.uint64).T), np.zeros((len(rotated), len(codes)), np.int32)
+    for bit in reversed(range(_QUERY_BITS)):
+        set_levels *= 2
+        for plane, word in zip(np.packbits(levels >> bit & 1, axis=1).view(np.uint64).T, words):
+            set_levels += np.bitwise_count(plane[:, None] & word)
+    balance = 2.0 * np.bitwise_count(words).sum(axis=0) - rotated.shape[1]
+    return step * (2 * set_levels - levels.sum(axis=1, keepdims=True, dtype=np.int32)) + least * balance
+
+
 def _one_vector_per_id(vectors: DataFrame) -> DataFrame:
     usable = vectors.where(is_usable("embedding") & F.isnotnull("vec_id"))
-    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    least = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return least.withColumn("width", F.array_size("embedding"))
+
+
+def _centres(vectors: DataFrame) -> DataFrame:
+    components = vectors.select("width", F.posexplode("embedding").alias("at", "value"))
+    means = components.groupBy("width", "at").agg(F.avg("value").alias("mean"))
+    return means.groupBy("width").agg(F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"].alias("centre"))
 
 
 def build_index(vectors: DataFrame, rotation: Rotation = Rotation()) -> OneBitIndex:
     """Encode every ``embedding``.
 
     Rows are left out if their ``vec_id`` is null, or their vector is null, empty or zero or holds a
-    null or non-finite component. Of rows that repeat an id, the least vector counts. Other columns
-    are ignored.
+    null or non-finite component. Of rows that repeat an id, the least vector counts. An empty table
+    gives an empty index. Other columns are ignored.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        matrices: dict[int, np.ndarray] = {}
+        matrix_for = cache(rotation.matrix)
         for batch in batches:
-            widths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for width in np.unique(widths).tolist():
-                if width not in matrices:
-                    matrices[width] = rotation.matrix(width)
-                rows = batch.filter(widths == width)
-                code, scale, spread = encode(to_matrix(rows["embedding"]), matrices[width])
-                yield *rows.columns, from_matrix(code), scale, spread
-
-    kind = vectors.select("embedding").dtypes[0][1]
-    schema = f"vec_id bigint, embedding {kind}, code binary, scale double, spread double"
-    return OneBitIndex(stage(map_batches(_one_vector_per_id(vectors), encode_batches, schema)), rotation)
-
-
-def _inner_products(left: np.ndarray, right: np.ndarray, pairs: Sequence[np.ndarray]) -> np.ndarray:
-    scores = np.empty(len(pairs[0]))
-    step = 1 + _EXACT_VALUES // left.shape[1]
-    for first in range(0, len(scores), step):
-        part = slice(first, first + step)
-        scores[part] = np.multiply(left[pairs[0][part]], right[pairs[1][part]], dtype=np.float64).sum(axis=1)
-    return scores
-
-
-def _search_tile(tile: pa.RecordBatch, rotation: Rotation, k: int, deviations: float) -> list[np.ndarray]:
-    """The ``k`` best indexed rows of a tile for each of its queries, which are the rows without a code."""
+            for width in batch["width"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["width"], width))
+                offsets = to_matrix(rows["embedding"]) - to_matrix(rows["centre"])
+                code, scale, spread = encode(offsets, matrix_for(width))
+                yield rows["width"], rows["vec_id"], rows["embedding"], from_matrix(code), scale, spread
+
+    vectors = stage(_one_vector_per_id(vectors))
+    centres, kind = stage(_centres(vectors)), vectors.select("embedding").dtypes[0][1]
+    schema = f"width int, vec_id bigint, embedding {kind}, code binary, scale double, spread double"
+    return OneBitIndex(stage(map_batches(vectors.join(centres, "width"), encode_batches, schema)), centres, rotation)
+
+
+def _scan_codes(rotation: Rotation, choose: Callable[..., np.ndarray], tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The pairs of a tile that ``choose`` picks by their estimates. Its queries are the rows without a code."""
     asking, indexed = tile.filter(tile["code"].is_null()), tile.filter(tile["code"].is_valid())
-    if not (asking.num_rows and indexed.num_rows):
-        return [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64)]
-    query_ids, queries = asking["vec_id"].to_numpy(), to_matrix(asking["embedding"])
-    ids, vectors = indexed["vec_id"].to_numpy(), to_matrix(indexed["embedding"])
-    signs = np.array([-1, 1], np.float32)[np.unpackbits(to_matrix(indexed["code"]), axis=1)]
-    scales, margins = indexed["scale"].to_numpy(), deviations * indexed["spread"].to_numpy()
-    rotated = (directions(queries)[0] @ rotation.matrix(queries.shape[1])).astype(np.float32)
-    # One more than k, because a query's own row may be among the best.
-    place = max(len(ids) - k - 1, 0)
-
-    found = []
-    for top in range(0, len(queries), _STRIP_QUERIES):
-        estimates = (rotated[top : top + _STRIP_QUERIES] @ signs.T) * scales
-        floors = np.partition(estimates - margins, place, axis=1)[:, [place]]
-        others = query_ids[top : top + _STRIP_QUERIES, None] != ids
-        query, row = np.nonzero((estimates + margins >= floors) & others)
-        scores = _inner_products(queries, vectors, (top + query, row))
-        best = np.lexsort((ids[row], -scores, query))[ranges(0, np.bincount(query)) < k]
-        found.append((query_ids[top + query[best]], ids[row[best]], scores[best]))
+    found = [_NO_PAIRS]
+    if asking.num_rows and indexed.num_rows:
+        ids, codes, scales = indexed["vec_id"].to_numpy(), to_matrix(indexed["code"]), indexed["scale"].to_numpy()
+        queries = to_matrix(asking["embedding"])
+        rotated = directions(queries)[0] @ rotation.matrix(queries.shape[1])
+        for strip in portions(np.full(len(queries), len(ids)), _STRIP_PAIRS):
+            estimates = signed_sums(codes, rotated[strip]) * scales
+            query, row = np.nonzero(choose(estimates, asking[strip], indexed))
+            found.append((asking["vec_id"][strip].to_numpy()[query], ids[row], estimates[query, row]))
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
+def _best_estimates(count: int, estimates: np.ndarray, *_: pa.RecordBatch) -> np.ndarray:
+    place = max(estimates.shape[1] - count, 0)
+    return estimates >= np.partition(estimates, place, axis=1)[:, [place]]
+
+
+def _reaching_floor(
+    deviations: float, estimates: np.ndarray, asking: pa.RecordBatch, indexed: pa.RecordBatch
+) -> np.ndarray:
+    """Estimates are for a unit query and the offset from the centre, so each ``floor`` is put in these terms."""
+    units, lengths = directions(to_matrix(asking["embedding"]))
+    floors, at_centre = asking["floor"].to_numpy() / lengths, (units * to_matrix(asking["centre"])).sum(axis=1)
+    rounding = 1e-12 * (np.abs(floors) + np.abs(at_centre))
+    return estimates + deviations * indexed["spread"].to_numpy() >= (floors - at_centre - rounding)[:, None]
+
+
+def _score_exactly(k: int, tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The ``k`` best of the rows that each query of a tile has ``wanted``."""
+    asking, indexed = tile.filter(tile["wanted"].is_valid()), tile.filter(tile["wanted"].is_null()).sort_by("vec_id")
+    queries, vectors = to_matrix(asking["embedding"]), to_matrix(indexed["embedding"])
+    counts, ids = pc.list_value_length(asking["wanted"]).to_numpy(), asking["wanted"].flatten().to_numpy()
+    query, row, scores = owners(counts), np.searchsorted(indexed["vec_id"].to_numpy(), ids), np.empty(len(ids))
+    for part in portions(np.full(len(ids), queries.shape[1]), _EXACT_VALUES):
+        scores[part] = np.multiply(queries[query[part]], vectors[row[part]], dtype=np.float64).sum(axis=1)
+    best = np.lexsort((ids, -scores, query))[ranges(0, counts) < k]
+    return [asking["vec_id"].to_numpy()[query[best]], ids[best], scores[best]]
+
+
+class _Tiles(NamedTuple):
+    """Indexed ``rows`` and queries, each dealt to blocks by the hash of their id."""
+
+    rows: DataFrame
+    row_blocks: int
+    query_blocks: int
+
+    def estimate(self, queries: DataFrame, rotation: Rotation, choose: Callable[..., np.ndarray]) -> DataFrame:
+        """Let every block of queries meet the codes of every block of rows."""
+        codes = self.rows.drop("embedding").withColumn("row_block", _block("vec_id", self.row_blocks))
+        asking = queries.withColumn("query_block", _block("vec_id", self.query_blocks))
+        sides = _in_every(codes, "query_block", self.query_blocks), _in_every(asking, "row_block", self.row_blocks)
+        return _map_tiles(*sides, partial(_scan_codes, rotation, choose)).where(F.col("query_id") != F.col("vec_id"))
+
+    def rerank(self, queries: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` best of some pairs, by exact score. A vector goes only to the tiles that want it."""
+        lists = pairs.groupBy(F.col("query_id").alias("asker"), _block("vec_id", self.row_blocks).alias("row_block"))
+        lists = lists.agg(F.collect_set("vec_id").alias("wanted")).withColumnRenamed("asker", "vec_id")
+        lists = stage(lists.withColumn("query_block", _block("vec_id", self.query_blocks)))
+        needed = lists.select("row_block", "query_block", F.explode("wanted").alias("vec_id")).distinct()
+        sides = needed.join(self.rows.select(*queries.columns), "vec_id"), lists.join(queries, "vec_id")
+        return _best(_map_tiles(*sides, partial(_score_exactly, k)), k)
+
+
+def _block(row_id: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(row_id), F.lit(blocks)).cast("int")
+
+
+def _in_every(rows: DataFrame, block: str, blocks: int) -> DataFrame:
+    return rows.withColumn(block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+
+def _map_tiles(rows: DataFrame, queries: DataFrame, kernel: Callable[[pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
+    both = rows.unionByName(queries, allowMissingColumns=True)
+    return map_groups(both, ["width", "row_block", "query_block"], kernel, _PAIRS)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+
 def search(
     index: OneBitIndex,
     queries: DataFrame,
@@ -136,24 +215,18 @@ def search(
     nor with vectors of another length; one without candidates has no rows. Queries are left out as in
     ``build_index``. The error bounds span ``deviations`` standard deviations.
 
-    Every block of queries meets every block of the index in a tile, so neither side is broadcast.
+    Every block of queries meets the codes of every block of the index in a tile, so neither side is broadcast.
     """
-
-    def own_block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every_block(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
     queries = stage(_one_vector_per_id(queries))
-    row_blocks, query_blocks = 1 + index.rows.count() // block_rows, 1 + queries.count() // block_queries
-    rows = index.rows.withColumns({"row_block": own_block(row_blocks), "query_block": every_block(query_blocks)})
-    asking = queries.withColumns({"row_block": every_block(row_blocks), "query_block": own_block(query_blocks)})
-    best = map_groups(
-        rows.unionByName(asking, allowMissingColumns=True).withColumn("width", F.array_size("embedding")),
-        ["width", "row_block", "query_block"],
-        lambda tile, rotation=index.rotation: _search_tile(tile, rotation, k, deviations),
-        "query_id bigint, vec_id bigint, score double",
-    )
-    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    # Equal vectors tie, so only those with the k + 1 least ids can be among any query's best.
+    rows = stage(top_per_group(index.rows, ["embedding"], ["vec_id"], k + 1).drop("rank_no"))
+    tiles = _Tiles(rows, 1 + rows.count() // block_rows, 1 + queries.count() // block_queries)
+
+    likeliest = _best(tiles.estimate(queries, index.rotation, partial(_best_estimates, 3 * k + 1)), 3 * k)
+    scored = tiles.rerank(queries, likeliest, k)
+    figures = F.min("score").alias("floor"), F.collect_list("vec_id").alias("known")
+    floors = stage(scored.groupBy(F.col("query_id").alias("vec_id")).agg(*figures))
+    bounded = queries.join(floors.drop("known"), "vec_id").join(index.centres, "width")
+    possible = tiles.estimate(bounded, index.rotation, partial(_reaching_floor, deviations)).drop("score")
+    pairs = possible.union(floors.select("vec_id", F.explode("known")))
+    return tiles.rerank(queries, pairs, k).select("query_id", "rank", "vec_id", "score")

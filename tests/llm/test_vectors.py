@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import neighbours, queries
 from millrace.llm.embedding_dedup import cosine_ceilings, link_near_duplicates, quantise
-from millrace.llm.neighbours import Rotation, build_index, encode, search
+from millrace.llm.neighbours import Rotation, build_index, encode, search, signed_sums
 from millrace.llm.vectors import directions
 from tests.llm.corpus import EMBEDDINGS, link_summary, shared_rows, with_clashing_columns
 from tests.support import assert_rows, data_dir, frame
@@ -106,3 +106,27 @@ def test_the_search_query_reaches_its_recall(spark):
 def test_empty_tables_stay_empty(spark):
     empty = embeddings(spark, [])
     assert link_near_duplicates(empty, 0.98).count() == search(build_index(empty), empty, 3).count() == 0
+
+
+def test_sums_over_packed_bits_are_close_to_the_exact_ones():
+    rng = np.random.default_rng(3)
+    codes, rotated = rng.integers(0, 256, (200, 32), np.uint8), rng.standard_normal((20, 256))
+    exact = rotated @ (2.0 * np.unpackbits(codes, axis=1) - 1).T
+    assert (signed_sums(codes, rotated) - exact).std() < 0.15 * exact.std()
+
+
+def test_few_vectors_are_scored_exactly_even_if_all_share_a_large_offset(spark, monkeypatch):
+    rows = list(enumerate((50 + np.random.default_rng(4).standard_normal((3000, 96))).tolist()))
+    reranked, rerank = [], neighbours._Tiles.rerank
+
+    def counting(tiles, asked, pairs, k):
+        reranked.append(pairs.count())
+        return rerank(tiles, asked, pairs, k)
+
+    monkeypatch.setattr(neighbours._Tiles, "rerank", counting)
+    # The greater of two vectors with one id does not count.
+    vectors = embeddings(spark, [*rows, (7, [99.0] * 96)])
+    found = search(build_index(vectors), vectors.where("vec_id % 100 = 0"), 10).collect()
+    expected = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force_nearest(rows, 100, 10)}
+    assert len(expected & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(expected)
+    assert sum(reranked) < 0.1 * 30 * 3000
