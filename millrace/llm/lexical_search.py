@@ -93,7 +93,8 @@ def _search_shard(k: int, documents: int, occurrences: int, rows: pa.RecordBatch
     shard = Shard(rows["postings"].filter(is_roster), asked["postings"], documents, occurrences)
     items, weights = (field.to_numpy() for field in asked["askers"].flatten().flatten())
     order = np.argsort(items)
-    items, weights, terms = items[order], weights[order], owners(pc.list_value_length(asked["askers"]).to_numpy())[order]
+    terms = owners(pc.list_value_length(asked["askers"]).to_numpy())
+    items, weights, terms = items[order], weights[order], terms[order]
 
     def hits() -> Iterator[np.ndarray]:
         yield np.zeros((3, 0), np.int64)

@@ -33,7 +33,7 @@ def _steps(levels: list[list[str]], at: int, arity: int) -> list[tuple[str, str]
 
 
 def audited(rows: list[tuple], arity: int, alter=lambda row: row) -> list[tuple]:
-    """Per row its id, leaf, subroot, root and proof's digest, the root that its altered form folds to, and a verdict."""
+    """Per row its id, leaf, subroot, root and proof's digest, the root that it folds to if altered, and a verdict."""
     by_source = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf_of(row))):
         by_source[row[3]].append(row)

@@ -77,5 +77,6 @@ def test_missing_moved_and_added_documents_are_found(spark, saved):
     moved, added = (*ROWS[1][:3], "b", 6), (99, "new", "en", "a", 3)
     copy = documents(spark, [moved, *ROWS[2:], added])
     failed = audit(saved, copy).where(~F.col("verified"))
-    assert_rows(failed.select("doc_id", "presented", F.isnull("folded_root")), [(0, None, True), (1, leaf_of(moved), False)])
+    found = failed.select("doc_id", "presented", F.isnull("folded_root"))
+    assert_rows(found, [(0, None, True), (1, leaf_of(moved), False)])
     assert_rows(unlisted(saved, copy).select("doc_id"), [(1,), (99,)])

@@ -25,7 +25,8 @@ def write_tables(spark, folder, rows, labels) -> str:
 def kept(spark, tmp_path_factory):
     """The input's rows, and those after each stage."""
     rng, folder = random.Random(15), tmp_path_factory.mktemp("pipeline")
-    rows = [(at, f"{prose(rng, 80 + 10 * at)}\n{FOOTER}", "en", [None, "a", "b"][at % 3]) for at in CLEAN]
+    lengths = [30_000 if at == 8 else 80 + 10 * at for at in CLEAN]
+    rows = [(at, f"{prose(rng, lengths[at])}\n{FOOTER}", "en", [None, "a", "b"][at % 3]) for at in CLEAN]
     rows += [(at, "BUY!! NOW!! " * at, "en", "a") for at in JUNK]
     rows += [(COPY, rows[1][1]), (REWRAPPED, rows[2][1].replace(" ", "\n", 9)), (NULL_TEXT, None), (BLANK, " ")]
     rows += [rows[3], (None, prose(rng, 90))]

@@ -45,8 +45,9 @@ def odd_documents() -> list[tuple]:
     rng.shuffle(texts)
     twice, half = prose(rng, 20), prose(rng, 12)
     rows = [(7 * at - 100, text) for at, text in enumerate(texts)]
-    # The last three hold a repeat only if matches ran from one text into the next.
-    rows += [(None, base), (None, twice + "!"), (900, twice), (900, twice), (901, half[:35]), (902, half[35:]), (903, half)]
+    # These three hold a repeat only if matches ran from one text into the next.
+    rows += [(901, half[:35]), (902, half[35:]), (903, half)]
+    rows += [(None, base), (None, twice + "!"), (900, twice), (900, twice)]
     return rows
 
 
