@@ -176,3 +176,14 @@ def without_repeated_lines(
 ) -> DataFrame:
     """``dedup_lines`` without the counts: only ``text`` changes."""
     return unpack_rows(_judged_rows(docs, max_edits, chars_per_edit, block_rows), text=F.col("left"))
+
+
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the originals from which some documents are left after losing lines.
+
+    A document comes from the original that has its id and holds its first line; any other has none.
+    """
+    remains = docs.select(F.col("doc_id").alias("id"), F.xxhash64(F.substring_index("text", "\n", 1)).alias("opening"))
+    holds_opening = F.exists(_lines_of("text"), lambda line: F.xxhash64(line) == F.col("opening"))
+    is_source = (F.col("doc_id") == F.col("id")) & holds_opening
+    return stage(originals.select("doc_id", "text").join(remains.hint("shuffle_hash"), is_source, "left_semi"))

@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, prose, words_of
 from tests.support import frame
 
 CLEAN, JUNK = range(60), range(100, 130)
-COPY, REWRAPPED, NULL_TEXT, BLANK = 200, 201, 202, 203
+COPY, REWRAPPED, NULL_TEXT, BLANK, REPORT, REVISED = range(200, 206)
 FOOTER = "Thank you for reading this made-up page."
 
 
@@ -29,7 +29,8 @@ def kept(spark, tmp_path_factory):
     rows = [(at, f"{prose(rng, lengths[at])}\n{FOOTER}", "en", [None, "a", "b"][at % 3]) for at in CLEAN]
     rows += [(at, "BUY!! NOW!! " * at, "en", "a") for at in JUNK]
     rows += [(COPY, rows[1][1]), (REWRAPPED, rows[2][1].replace(" ", "\n", 9)), (NULL_TEXT, None), (BLANK, " ")]
-    rows += [rows[3], (None, prose(rng, 90))]
+    paragraphs = "\n".join(prose(rng, 50) for _ in range(5))
+    rows += [rows[3], (None, prose(rng, 90)), (REPORT, paragraphs), (REVISED, f"{paragraphs} and some more")]
     data = write_tables(spark, folder, rows, [(at, int(at in CLEAN)) for at in [*CLEAN, *JUNK][::2]])
 
     docs = read_corpus_table(spark, data, "documents")
@@ -50,11 +51,11 @@ def test_all_stages_but_the_last_keep_the_columns(kept):
 
 
 def test_the_filters_drop_what_was_planted_and_nothing_else(kept):
-    assert ids(kept["quality_classifier"]) == Counter([*CLEAN, 3, None, COPY, REWRAPPED])
-    assert ids(kept["line_dedup"]) == Counter([*CLEAN, 3, None, REWRAPPED])
+    assert ids(kept["quality_classifier"]) == Counter([*CLEAN, 3, None, COPY, REWRAPPED, REPORT, REVISED])
+    assert ids(kept["line_dedup"]) == Counter([*CLEAN, 3, None, REWRAPPED, REPORT, REVISED])
     assert [row.doc_id for row in kept["line_dedup"] if FOOTER in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"] + kept["source_mixing"])
-    assert ids(kept["jaccard_near_dedup"]) == Counter([*CLEAN, None])
+    assert ids(kept["jaccard_near_dedup"]) == Counter([*CLEAN, None, REPORT])
 
 
 def test_the_mix_has_its_budget_and_is_packed_whole(kept):
