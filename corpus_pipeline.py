@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.inputs import read_corpus_table, spread
-from millrace.llm.jaccard import drop_near_duplicates
-from millrace.llm.lines import without_repeated_lines
+from millrace.llm.jaccard import drop_near_duplicates, jaccard_join
+from millrace.llm.lines import uncut_texts, without_repeated_lines
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.quality import fit_quality_model
 from millrace.llm.queries import training_mix, training_pieces
@@ -39,9 +39,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the least id.
 
-    Texts are compared as this stage gets them. A repeated row stays once; null and blank texts all stay.
+    Removing repeated lines leaves of a near copy only its edited lines, which match nothing. These documents
+    are therefore compared twice: as they were before that cut, and as they are now. A repeated row stays
+    once; null and blank texts all stay.
     """
-    return drop_near_duplicates(spread(docs))
+    uncut = jaccard_join(uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents")))
+    fragments = stage(uncut.where(F.col("class_id") < F.col("doc_id")).select(F.col("doc_id").alias("fragment")))
+    docs = spread(docs)
+    return drop_near_duplicates(docs.join(fragments, docs["doc_id"] == fragments["fragment"], "left_anti"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
