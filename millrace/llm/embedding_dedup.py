@@ -81,8 +81,8 @@ def link_near_duplicates(vectors: DataFrame, threshold: float, block_rows: int =
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a null
     or non-finite component. Vectors of different lengths never link. Rows with null or repeated ids
-    count as rows of their own; ``component_id`` is null if all reachable ids are. Other columns are
-    ignored.
+    count as rows of their own; ``component_id`` is null if all reachable ids are. An empty table
+    gives no row. Other columns are ignored.
     """
     takes_part = is_usable("embedding") & F.isnotnull("label")
     content = [F.xxhash64(F.lit(seed), "embedding").alias(f"hash{seed}") for seed in (1, 2)]

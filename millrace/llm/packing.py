@@ -65,7 +65,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     are neighbours, so shuffle them before training.
 
     A null or empty text is one piece holding ``end_id``. Every row is packed, also with a null or
-    repeated id. Equal lengths are placed in order of id, so reruns agree. Other columns are ignored.
+    repeated id. Equal lengths are placed in order of id, so reruns agree. An empty table gives no piece.
+    Other columns are ignored.
     """
     pieces = cut_pieces(docs, tokenizer, capacity, end_id)
     pieces = stage_numbered(pieces.withColumn("checksum", F.crc32("ids")), "row")

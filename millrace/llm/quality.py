@@ -204,7 +204,7 @@ def fit_quality_model(
 
     A document is unlabelled if its id is null, or its labels are null, missing or contradictory. Null
     and blank texts take no part; a null source or language is a value of its own. Without any label,
-    every text scores 0.5. Other columns are ignored.
+    as from an empty table, every text scores 0.5. Other columns are ignored.
     """
 
     def featurize(chunk: pa.RecordBatch) -> Columns:

@@ -23,7 +23,7 @@ from millrace.llm.fm_index import FMIndex
 from millrace.llm.kernels import Columns, map_group_runs, map_texts
 from millrace.llm.ragged import byte_strings, offsets_of, owners, portions, ranges, run_starts
 from millrace.llm.staging import stage, stage_result
-from millrace.llm.words import Words
+from millrace.llm.words import Words, sliding_minimum
 
 # A text that repeats itself can keep one anchor for ever; its passages are cut at this many windows.
 _PASSAGE_WINDOWS = 256
@@ -31,14 +31,6 @@ _SHARD_BYTES = 2 << 20
 _SPANS = "array<struct<first bigint, stop bigint>>"
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _find_anchors(window: int, chunk: pa.RecordBatch) -> Columns:
     """Each passage's first word, its number of windows, its anchor, and how often it holds that."""
     gram_words = (window + 2) // 3
@@ -48,7 +40,7 @@ def _find_anchors(window: int, chunk: pa.RecordBatch) -> Columns:
     counts = np.maximum(words.counts - window + 1, 0)
     doc, start = owners(counts), ranges(0, counts)
     first_gram = offsets_of(gram_counts)[doc] + start
-    anchors = _sliding_minimum(grams, width)[first_gram]
+    anchors = sliding_minimum(grams, width)[first_gram]
 
     heads = np.flatnonzero(run_starts(anchors) | (start % _PASSAGE_WINDOWS == 0))
     windows = np.diff(heads, append=len(anchors))
@@ -183,8 +175,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int, anchor_passages: in
     the shards window by window, with the same result.
 
     A null text is empty, and one shorter than the window stays as it is. Rows with null or repeated
-    ids count as documents of their own, so a repeated row repeats all its windows. Other columns are
-    ignored.
+    ids count as documents of their own, so a repeated row repeats all its windows. An empty table
+    gives no row. Other columns are ignored.
     """
     spans = stage_result(docs.sparkSession, lambda: _repeated_spans(keyed_texts(docs), window, anchor_passages))
     rows = with_decisions(docs.select("doc_id", "text", *key_columns()), spans).drop(*KEY)

@@ -145,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, in one scan with no shuffle.
 
     ``tokenizer`` is the path of a file for ``BytePairEncoder``. Every row gives one row, also with a
-    null or repeated id; a null text counts as empty. Other columns are ignored.
+    null or repeated id; a null text counts as empty. An empty table gives no row. Other columns are ignored.
     """
     encoder = BytePairEncoder(tokenizer)
 
