@@ -10,7 +10,7 @@ that never forgets, such as a counter, is redone over ever longer stretches, and
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import deepcopy
 from functools import reduce
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -54,13 +54,13 @@ class Folded(NamedTuple):
     events: DataFrame
 
 
-def _with_stretches(chain: DataFrame, by: Sequence[str], reach: int, stretch_rows: int) -> DataFrame:
+def _with_stretches(periods: DataFrame, by: Sequence[str], reach: int, stretch_rows: int) -> DataFrame:
     """Add the state that each period is ``expected`` to start in, and its ``stretch`` if it is to be folded."""
     in_order = Window.partitionBy(*by).orderBy("period")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     expected = F.coalesce(F.last("after", True).over(earlier), F.first("before", True).over(whole))
-    placed = chain.withColumns({"expected": expected, "place": F.row_number().over(in_order)})
+    placed = periods.withColumns({"expected": expected, "place": F.row_number().over(in_order)})
 
     is_broken = F.isnull("after") | ~F.col("before").eqNullSafe(F.col("expected"))
     is_due = holds(F.col("place") - F.max(F.when(is_broken, F.col("place"))).over(in_order) < reach)
@@ -69,18 +69,19 @@ def _with_stretches(chain: DataFrame, by: Sequence[str], reach: int, stretch_row
     loaded = due.withColumn("load", F.when(F.col("is_due"), load))
     opens = loaded.withColumn("opens", ~F.col("load").eqNullSafe(F.lag("load").over(in_order)))
     stretch = F.when(F.col("is_due"), F.max(F.when(F.col("opens"), F.col("period"))).over(in_order))
-    return opens.select(*chain.columns, "expected", stretch.alias("stretch"))
+    return opens.select(*periods.columns, "expected", stretch.alias("stretch"))
 
 
 def _fold_stretch(machine: Machine, records: Iterable[dict]) -> Iterator[dict]:
     state = None
-    for (key, period, expected), own in groupby(records, itemgetter("key", "period", "expected")):
-        before = state or expected or machine.start
-        state, rows = deepcopy(before), 0
-        for rows, record in enumerate(own, 1):
+    for period, own in groupby(records, itemgetter("period")):
+        first = next(own)
+        place, before = {"key": first["key"], "period": period}, state or first["expected"] or machine.start
+        state = deepcopy(before)
+        for rows, record in enumerate(chain([first], own), 1):
             state, events = machine.step(state, record["row"])
-            yield from ({"key": key, "period": period, "event": dict(event)} for event in events)
-        yield {"key": key, "period": period, "rows": rows, "before": before, "after": state}
+            yield from (place | {"event": dict(event)} for event in events)
+        yield place | {"rows": rows, "before": before, "after": state}
 
 
 def _fold(rows: DataFrame, due: DataFrame, by: Sequence[str], order: Sequence[str], machine: Machine) -> DataFrame:
@@ -103,7 +104,7 @@ def _fold(rows: DataFrame, due: DataFrame, by: Sequence[str], order: Sequence[st
 
 
 def settle(
-    chain: DataFrame,
+    periods: DataFrame,
     rows_of: Callable[[DataFrame], DataFrame],
     by: Sequence[str],
     order: Sequence[str],
@@ -111,21 +112,21 @@ def settle(
 ) -> Folded:
     """Fold periods until the snapshots of every key fit together.
 
-    ``chain`` has each key's snapshots from some period on, without ``after`` where rows have been added.
+    ``periods`` has each key's snapshots from some period on, without ``after`` where rows have been added.
     The earliest ``before`` of a key must be true; a key without any is at its start. ``rows_of`` gets keys
     and periods, and returns at least their rows, with ``period``.
     """
-    chain, events = chain.withColumn("pass_no", F.lit(None).cast("int")), []
+    periods, events = periods.withColumn("pass_no", F.lit(None).cast("int")), []
     for pass_no in count():
-        reach, stretch_rows = (first * _GROWTH**pass_no for first in (_FIRST_REACH, hot_key_rows(chain.sparkSession)))
-        planned = materialize(_with_stretches(chain, by, reach, stretch_rows))
+        reach, stretch_rows = (first * _GROWTH**pass_no for first in (_FIRST_REACH, hot_key_rows(periods.sparkSession)))
+        planned = materialize(_with_stretches(periods, by, reach, stretch_rows))
         due = planned.where(F.isnotnull("stretch"))
         if events and due.isEmpty():
             break
         folded = materialize(_fold(rows_of(due), due, by, order, machine).withColumn("pass_no", F.lit(pass_no)))
         events.append(folded.where(F.isnotnull("event")))
         parts = planned.where(F.isnull("stretch")), folded.where(F.isnull("event"))
-        chain = reduce(DataFrame.union, (part.select(*chain.columns) for part in parts))
+        periods = reduce(DataFrame.union, (part.select(*periods.columns) for part in parts))
 
     snapshots = planned.where(F.isnotnull("pass_no"))
     final = reduce(DataFrame.union, events).join(snapshots, [*by, "period", "pass_no"], "left_semi")

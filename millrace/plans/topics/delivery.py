@@ -86,7 +86,7 @@ def message_dedup(
     The stored messages are also the memory of ids seen, so copies may arrive at any distance.
     """
     job = Job(spark, data_dir, output, progress)
-    key = ["topic", "message_id", "anonymous_at"]
+    key = ["message_id", "topic", "anonymous_at"]
     # A record without an id is told from others by its position.
     position = F.when(F.isnull("message_id"), F.concat_ws(":", *POSITION))
     records = job.stream("topic_records").select(

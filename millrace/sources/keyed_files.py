@@ -38,11 +38,11 @@ def bucket_count(schema: StructType) -> int:
     return schema[BUCKET].metadata["buckets"] if BUCKET in schema.names else 1
 
 
-def with_bucket(rows: DataFrame, column: str, buckets: int) -> DataFrame:
-    """Add ``BUCKET``, a hash of a column, unless there is just one bucket."""
+def with_bucket(rows: DataFrame, key: StructField, buckets: int) -> DataFrame:
+    """Add ``BUCKET``, a hash of a key column in its stored type, unless there is just one bucket."""
     if buckets == 1:
         return rows
-    bucket = F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(buckets)).cast("int")
     return rows.select("*", bucket.alias(BUCKET, metadata={"buckets": buckets}))
 
 

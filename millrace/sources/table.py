@@ -181,7 +181,7 @@ class Table:
         rows, scopes = self._load("rows", live, marker.schema, *extra), []
         if keys is not None:
             if marker.key and marker.key[0] in keys.columns:
-                keys = with_bucket(keys, marker.key[0], bucket_count(marker.schema))
+                keys = with_bucket(keys, marker.schema[marker.key[0]], bucket_count(marker.schema))
             scopes = scopes_of(keys, input_bytes(rows))
         rows = _within(rows, scopes)
         if replacing := [commit for commit in live[1:] if commit.kind == "replace"]:
@@ -251,7 +251,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         buckets = bucket_count(self._marker(earlier[-1]).schema) if earlier else self.buckets
         if self.key and not self.partition_by:
-            rows = with_bucket(rows, self.key[0], buckets or default_buckets(self.spark))
+            rows = with_bucket(rows, rows.schema[self.key[0]], buckets or default_buckets(self.spark))
         elif earlier and buckets > 1:
             raise ValueError(f"{self.path} lies in buckets, and must be opened with its key to be written")
         if self.sort_by:
@@ -260,7 +260,7 @@ class Table:
             rows.write.partitionBy(*self.partition_by).parquet(self._folder("rows", commit))
         if commit.kind == "replace":
             keys = self._load("rows", [commit], rows.schema) if keys is None else keys
-            marks = with_bucket(keys.select(*self.key).distinct(), self.key[0], bucket_count(rows.schema))
+            marks = with_bucket(keys.select(*self.key).distinct(), rows.schema[self.key[0]], bucket_count(rows.schema))
             write_keyed(marks, self._folder("replaced", commit), self.key)
 
         live = [*earlier, commit]
