@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import KEY, KEY_SCHEMA
-from millrace.llm.kernels import CHUNK_BYTES, Columns, map_batches, map_texts
+from millrace.llm.kernels import CHUNK_BYTES, Columns, map_batches, text_chunks
 from millrace.llm.parcels import PARCELS, Layout, deliver
 from millrace.llm.ragged import byte_strings, offsets_of, owners, portions, ranges, run_starts, text_bytes
 from millrace.llm.staging import stage
@@ -31,8 +30,10 @@ _SLICE_WINDOWS = 1 << 15
 # Passages are cut at certain anchors, about this many windows apart, so that copies give equal passages.
 _CUT_WINDOWS = 1000
 _PASSAGE_WINDOWS = 4096
-# Anchors are compared by these bits, and routed by all.
+# An anchor leaves room for the number of a row in a chunk. It is routed by all its bits, and compared by its tag.
+_ROW_BITS = 16
 _TAG = 2**32 - 1
+_LOW_BITS = 2**31 - 1
 
 
 class _Runs(NamedTuple):
@@ -44,7 +45,8 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
 
     def where(self, mask: np.ndarray) -> "_Runs":
-        return _Runs(*(column[mask] for column in self))
+        chosen = np.flatnonzero(mask)
+        return _Runs(*(column.take(chosen) for column in self))
 
 
 class Windows(NamedTuple):
@@ -62,20 +64,27 @@ class Windows(NamedTuple):
 
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> _Runs:
         """These windows in the texts that start at ``offsets``."""
-        gram, count = self.gram, max(len(data) - self.length + 1, 0)
-        firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        count, parts = len(data) - self.length + 1, [[np.zeros(0, np.int64)] * 4]
         for start in range(0, count, _SLICE_WINDOWS):
-            grams = window_hashes(data[start : start + _SLICE_WINDOWS + self.length - 1], gram)
-            least = sliding_minimum(grams, self.length - gram + 1)
-            is_first = run_starts(least)
-            is_first[offsets[slice(*np.searchsorted(offsets, [start, start + len(least)]))] - start] = True
+            grams = window_hashes(data[start : start + _SLICE_WINDOWS + self.length - 1], self.gram)
+            least = sliding_minimum(grams, self.length - self.gram + 1)
+            rows = np.arange(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + len(least)))
+            is_first, openings = run_starts(least), np.maximum(offsets[rows] - start, 0)
+            is_first[openings] = True
             at = np.flatnonzero(is_first)
-            firsts.append(start + at)
-            anchors.append(least[at])
-        first, anchor = np.concatenate(firsts), (scramble(np.concatenate(anchors)) >> 1).view(np.int64)
-        row = np.searchsorted(offsets, first, "right") - 1
-        stop = np.minimum(np.append(first, count)[1:], offsets[row + 1] - self.length + 1)
-        return _Runs(row, first, stop, anchor).where((first < stop) & ((anchor >> 47) % self.shares == self.share))
+            per_row = np.diff(np.searchsorted(at, openings), append=len(at))
+            limit = np.repeat(offsets[rows + 1] - self.length + 1, per_row)
+            stop = np.minimum(start + np.append(at[1:], len(least)), limit)
+            anchor = (scramble(least[at]) >> (_ROW_BITS + 1)).view(np.int64)
+            runs = _Runs(np.repeat(rows, per_row), start + at, stop, anchor)
+            is_own = _dealt(anchor >> (31 - _ROW_BITS), self.shares) == self.share
+            parts.append(runs.where((runs.first < stop) & is_own))
+        return _Runs(*map(np.concatenate, zip(*parts)))
+
+
+def _dealt(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A number below ``count`` for each hash of 32 bits. This is quicker than a remainder."""
+    return hashes * count >> 32
 
 
 def _report_anchors(windows: Windows, layout: Layout, counters: int, chunk: pa.RecordBatch) -> Columns:
@@ -85,33 +94,44 @@ def _report_anchors(windows: Windows, layout: Layout, counters: int, chunk: pa.R
     goes to the anchor's, so a passage that most documents hold does not crowd one task.
     """
     runs = windows.runs(*text_bytes(chunk["text"]))
-    anchors, numbers = np.unique(runs.anchor, return_inverse=True)
-    pairs = np.sort(numbers * chunk.num_rows + runs.row)
-    numbers, rows = np.divmod(pairs[run_starts(pairs)], chunk.num_rows)
-    leaders = np.flatnonzero(run_starts(numbers))
-    local = np.flatnonzero(np.diff(leaders, append=len(numbers))[numbers] > 1)
-    sent = np.concatenate([leaders, local])
-    anchors = anchors[numbers[sent]]
-    routes = anchors.copy()
-    routes[len(leaders) :] ^= chunk["hashed"][0].as_py()
-    addresses = (scramble(routes.view(np.uint64)) % counters).view(np.int64)
-    return layout.parcels(addresses, [anchors & _TAG, chunk["address"].to_numpy()[rows[sent]]])
+    pairs = np.sort(runs.anchor << _ROW_BITS | runs.row)
+    pairs = pairs[run_starts(pairs)]
+    is_first = run_starts(pairs >> _ROW_BITS)
+    leaders = pairs[is_first]
+    sent = np.append(leaders, pairs[_in_company(is_first)])
+    anchors, groups = sent >> _ROW_BITS, chunk["address"].to_numpy()[sent & (2**_ROW_BITS - 1)]
+    routes = (scramble(anchors.view(np.uint64)) >> 32).view(np.int64)
+    routes[len(leaders) :] ^= chunk["hashed"][0].as_py() & _TAG
+    return layout.parcels(_dealt(routes, counters), [anchors & _TAG, groups])
+
+
+def _in_company(is_first: np.ndarray) -> np.ndarray:
+    """From ``run_starts``, a mask of the members of runs that have several."""
+    return ~(is_first & np.roll(is_first, -1))
 
 
 def _answer_shared(layout: Layout, _: int, parcels: pa.RecordBatch) -> Iterator[Columns]:
     """Tell each group of texts which of its anchors were reported more than once."""
     tags, groups = layout.decode(parcels["records"])
     pairs = np.sort(tags << 31 | groups)
-    is_first = run_starts(pairs >> 31)
-    shared = pairs[~(is_first & np.append(is_first[1:], True)) & run_starts(pairs)]
-    yield Layout(_TAG + 1).parcels(shared & (2**31 - 1), [shared >> 31])
+    shared = pairs[_in_company(run_starts(pairs >> 31)) & run_starts(pairs)]
+    yield Layout(_TAG + 1).parcels(shared & _LOW_BITS, [shared >> 31])
+
+
+def _are_among(tags: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a single sort, in which a shared tag comes just before its occurrences."""
+    entries = np.sort(np.append(shared << 31, tags << 31 | np.arange(1, len(tags) + 1)))
+    last_shared = np.maximum.accumulate(np.where(entries & _LOW_BITS, -1, entries))
+    found = np.empty(len(tags) + 1, bool)
+    found[entries & _LOW_BITS] = entries >> 31 == last_shared >> 31
+    return found[1:]
 
 
 def _passages(windows: Windows, texts: pa.RecordBatch, tags: np.ndarray) -> Iterator[Columns]:
     data, offsets = text_bytes(texts["text"])
     runs = windows.runs(data, offsets)
-    runs = runs.where(pc.is_in(runs.anchor & _TAG, pa.array(tags)).to_numpy(zero_copy_only=False))
-    is_cut = runs.anchor % (_CUT_WINDOWS // windows.run_length + 1) == 0
+    runs = runs.where(_are_among(runs.anchor & _TAG, tags))
+    is_cut = _dealt(runs.anchor & _TAG, _CUT_WINDOWS) < windows.run_length
     opens = run_starts(runs.row) | (runs.first != np.roll(runs.stop, 1)) | is_cut
     rows, first, stop = runs.row[opens], runs.first[opens], runs.stop[np.roll(opens, -1)]
 
@@ -148,9 +168,13 @@ def shared_passages(texts: DataFrame, size: int, windows: Windows) -> DataFrame:
     texts = texts.where(F.octet_length("text") >= windows.length).withColumn("hashed", F.xxhash64(*KEY))
     texts = texts.withColumn("address", F.pmod("hashed", F.lit(groups)))
     layout = Layout(_TAG + 1, groups)
-    reports = map_texts(texts, partial(_report_anchors, windows, layout, counters), PARCELS, chunk_bytes=group_bytes)
-    answers = stage(deliver(reports, partial(_answer_shared, layout), PARCELS))
 
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (batch[at : at + 2**_ROW_BITS] for batch in batches for at in range(0, len(batch), 2**_ROW_BITS))
+        chunks = (chunk for part in parts for chunk in text_chunks(part, "text", group_bytes))
+        return (_report_anchors(windows, layout, counters, chunk) for chunk in chunks)
+
+    answers = stage(deliver(map_batches(texts, report, PARCELS), partial(_answer_shared, layout), PARCELS))
     both = answers.unionByName(texts.drop("hashed"), allowMissingColumns=True)
     ordered = both.repartition("address").sortWithinPartitions("address", F.isnotnull("text"))
     return map_batches(ordered, partial(_cut_passages, windows), f"{KEY_SCHEMA}, start bigint, passage binary")
