@@ -24,8 +24,9 @@ MAX_LISTED_KEYS = 16_384
 PAGE_ROWS = 256
 _ROW_GROUP_ROWS = 1 << 17
 _MAX_SCANS = 16
-# With more keys than one in so many stored bytes, nearly every page would be read anyway.
-_BYTES_PER_LISTED_KEY = 256
+# So many keys are always cheap to list. Beyond them, a scan is quicker than one key in so many stored bytes.
+_FEW_KEYS = 1024
+_BYTES_PER_LISTED_KEY = 64 << 10
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -69,7 +70,7 @@ def scopes_of(keys: DataFrame, stored_bytes: int) -> list[Column]:
 
     Keys with a ``BUCKET`` are dealt to several scans, so that a bucket's files are searched for few others.
     """
-    limit = min(MAX_LISTED_KEYS, PUSHED_VALUES + stored_bytes // _BYTES_PER_LISTED_KEY)
+    limit = min(MAX_LISTED_KEYS, _FEW_KEYS + stored_bytes // _BYTES_PER_LISTED_KEY)
     # As the hex digits of their text, the values come back unharmed by time zones and need no quoting.
     listed = keys.select(*(F.hex(F.col(name).cast("string")).alias(name) for name in keys.columns)).take(limit + 1)
     if len(listed) > limit:

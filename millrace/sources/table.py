@@ -249,10 +249,11 @@ class Table:
         if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):
             # Days are many: this gives each few files, and a day with most rows still many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        buckets = bucket_count(self._marker(earlier[-1]).schema) if earlier else self.buckets
+        previous = [] if kind == "overwrite" else earlier or self._live()
+        buckets = bucket_count(self._marker(previous[-1]).schema) if previous else self.buckets
         if self.key and not self.partition_by:
             rows = with_bucket(rows, rows.schema[self.key[0]], buckets or default_buckets(self.spark))
-        elif earlier and buckets > 1:
+        elif previous and buckets > 1:
             raise ValueError(f"{self.path} lies in buckets, and must be opened with its key to be written")
         if self.sort_by:
             write_keyed(rows, self._folder("rows", commit), self.sort_by, self.partition_by)
