@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import single_row, with_costly
 from millrace.session import PUSHED_VALUES
-from millrace.sources.scratch import broadcast_if_small, input_bytes, materialize
+from millrace.sources.scratch import broadcast_if_few, input_bytes, materialize
 from millrace.sources.table import Table
 
 # Every document has one posting per field under this term, which no text can produce. It carries
@@ -109,7 +109,7 @@ def build_index(
     postings = _postings(docs, doc_id, fields, positions)
     if wanted is not None:
         kept = wanted.select("term").union(single_row(docs.sparkSession, term=MATCH_ALL))
-        postings = postings.join(broadcast_if_small(kept), "term", "left_semi")
+        postings = postings.join(broadcast_if_few(kept), "term", "left_semi")
     postings = materialize(postings)
     return Index(doc_id, postings, *_statistics(postings))
 
@@ -134,12 +134,21 @@ def store_index(
 ) -> Index:
     """Build a full index with positions under ``path``, by field and bucket, each file in term order."""
     buckets = buckets or min(1 + input_bytes(docs) // _BUCKET_BYTES, _MAX_BUCKETS)
-    postings, *summaries = index_tables(docs.sparkSession, path, doc_id)
+    postings, terms, lengths = index_tables(docs.sparkSession, path, doc_id)
     if postings.is_streamed():
         raise ValueError(f"the index at {path} is kept current by a stream; build a new one elsewhere")
-    postings.overwrite(stored_postings(docs, doc_id, fields, buckets))
-    for table, statistics in zip(summaries, _statistics(postings.read())):
-        table.overwrite(statistics)
+
+    def totals(name: str) -> Column:
+        is_filled = (F.col("term") == MATCH_ALL) & (F.col("field") == name) & (F.col("doc_len") > 0)
+        mean = F.avg(F.when(is_filled, F.col("doc_len")))
+        return F.struct(F.lit(name).alias("field"), F.count_if(is_filled).alias("n_docs"), mean.alias("avg_len"))
+
+    # The fields are measured while the postings are written, so these are read back only once.
+    observation, figures = Observation(), F.to_json(F.array(*map(totals, fields))).alias("fields")
+    postings.overwrite(stored_postings(docs, doc_id, fields, buckets).observe(observation, figures))
+    terms.overwrite(_statistics(postings.read())[0])
+    observed = F.from_json("fields", "array<struct<field string, n_docs bigint, avg_len double>>")
+    lengths.overwrite(single_row(docs.sparkSession, **observation.get).select(F.inline(observed)).where("n_docs > 0"))
     return open_index(docs.sparkSession, path)
 
 

@@ -13,7 +13,7 @@ from millrace.functions.columns import with_costly
 from millrace.functions.scoring import idf, saturation
 from millrace.operators.index import Index
 from millrace.operators.ranking import top_per_group
-from millrace.sources.scratch import broadcast_if_small, materialize
+from millrace.sources.scratch import broadcast_if_few, broadcast_if_small, materialize
 
 # An unfinished word meets the vocabulary by up to this many leading characters.
 _START_LENGTH = 4
@@ -46,7 +46,7 @@ def phrase_matches(index: Index, queries: DataFrame, slop: int) -> DataFrame:
 
     The ``slop`` column says how many: 1 for a word in between, 2 for swapped neighbours.
     """
-    found = index.postings_for(_slots(queries)).join(broadcast_if_small(_slots(queries)), "term")
+    found = index.postings_for(_slots(queries)).join(broadcast_if_few(_slots(queries)), "term")
     held = found.groupBy("search_id", "length", index.doc_id, "field").agg(
         F.sort_array(F.collect_list(F.struct("term", "at", "positions"))).alias("slots")
     )
@@ -64,7 +64,7 @@ def phrase_prefix_matches(index: Index, queries: DataFrame, max_expansions: int)
     Gives the earliest ``start_position`` and the ``completed_term`` found there.
     """
     slots, is_last = _slots(queries), F.col("at") == F.col("length") - 1
-    open_ends = broadcast_if_small(slots.where(is_last).withColumnRenamed("term", "typed"))
+    open_ends = broadcast_if_few(slots.where(is_last).withColumnRenamed("term", "typed"))
     beginnings = F.array_distinct(F.array(*(F.substring("term", 1, n + 1) for n in range(_START_LENGTH))))
     vocabulary = index.terms.select("term").distinct().withColumn("_start", F.explode(beginnings))
     continues = [F.col("_start") == F.substring("typed", 1, _START_LENGTH), F.startswith("term", "typed")]

@@ -16,7 +16,7 @@ from millrace.functions.text import allowed_edits
 from millrace.operators.index import MATCH_ALL, Index
 from millrace.operators.ranking import top_per_group
 from millrace.operators.spelling import closest_first, near_terms
-from millrace.sources.scratch import broadcast_if_small, materialize
+from millrace.sources.scratch import broadcast_if_few, broadcast_if_small, materialize
 
 
 def best_first(doc_id: str) -> list[Column]:
@@ -41,7 +41,7 @@ def matching(docs: DataFrame, terms: Column, keep: Sequence[str], queries: DataF
     ``keep`` names the document columns to return and must include its id.
     """
     held = F.array_prepend(F.array_distinct(F.coalesce(terms, F.array())), MATCH_ALL)
-    asked = broadcast_if_small(query_terms(queries, "required"))
+    asked = broadcast_if_few(query_terms(queries, "required"))
     found = docs.select(*keep, F.explode(held).alias("term")).join(asked, "term")
     counted = found.groupBy("search_id", "required", *keep).agg(
         F.count("*").cast("int").alias("matched_terms")
@@ -49,15 +49,28 @@ def matching(docs: DataFrame, terms: Column, keep: Sequence[str], queries: DataF
     return counted.where(F.col("matched_terms") >= F.col("required")).drop("required")
 
 
-def _with_weights(index: Index, wanted: DataFrame) -> DataFrame:
-    """Join rows of field, term and df to their postings, adding ``idf`` and the BM25 ``weight``."""
-    key = ["field", "term"]
+def _measured(index: Index, wanted: DataFrame) -> DataFrame:
+    """Add the field's statistics and ``idf`` to rows of field, term and df."""
     measured = wanted.join(index.fields, "field", "left")
-    measured = materialize(measured.withColumn("idf", idf(F.col("df"), F.col("n_docs"))))
-    postings, measured = index.postings_for(measured), broadcast_if_small(measured)
-    relevant = postings.drop("positions", "bucket").join(measured, key, "left_semi")
+    return materialize(measured.withColumn("idf", idf(F.col("df"), F.col("n_docs"))))
+
+
+def measured_terms(index: Index, queries: DataFrame, fields: Sequence[str], *columns: str) -> DataFrame:
+    """A stored row per query, field and term, with the statistics that ``weigh`` needs."""
+    index = index.only(*fields)
+    asked = query_terms(queries, *columns).withColumn("field", F.explode(F.lit(list(fields))))
+    return _measured(index, asked.join(index.terms, ["field", "term"], "left"))
+
+
+def weigh(index: Index, measured: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+    """Join measured terms to their postings, adding the BM25 ``weight``; with stored ``hits``, only to theirs."""
+    key = ["field", "term"]
+    postings, measured = index.postings_for(measured).drop("positions", "bucket"), broadcast_if_small(measured)
+    if hits is None:
+        weighed = postings.join(measured, key, "left_semi").repartition(index.doc_id).join(measured, key)
+    else:
+        weighed = postings.join(broadcast_if_small(hits), index.doc_id).join(measured, ["search_id", *key])
     weight = F.col("idf") * saturation(F.col("tf"), F.col("doc_len"), F.col("avg_len"))
-    weighed = relevant.repartition(index.doc_id).join(measured, key)
     return weighed.withColumn("weight", F.when(F.col("term") == MATCH_ALL, 1.0).otherwise(weight))
 
 
@@ -65,8 +78,7 @@ def term_weights(
     index: Index, queries: DataFrame, fields: Sequence[str], *columns: str
 ) -> DataFrame:
     """A row per query, field, term and document that holds it: the parts of a BM25 score."""
-    asked = query_terms(queries, *columns).withColumn("field", F.explode(F.lit(list(fields))))
-    return _with_weights(index.only(*fields), asked.join(index.terms, ["field", "term"], "left"))
+    return weigh(index.only(*fields), measured_terms(index, queries, fields, *columns))
 
 
 def summed_scores(weights: DataFrame, doc_id: str) -> DataFrame:
@@ -104,8 +116,8 @@ def word_scores(
     ``edits``. A word is scored once per document, however many queries use it.
     """
     best = (F.max(value).alias(name) for name, value in scores.items())
-    words = _with_weights(index, expansions).groupBy(index.doc_id, "typed").agg(*best)
-    hits = words.join(broadcast_if_small(typed_words(queries)), "typed").groupBy("search_id", index.doc_id)
+    words = weigh(index, _measured(index, expansions)).groupBy(index.doc_id, "typed").agg(*best)
+    hits = words.join(broadcast_if_few(typed_words(queries)), "typed").groupBy("search_id", index.doc_id)
     return hits.agg(*(F.sum(name).alias(name) for name in scores))
 
 

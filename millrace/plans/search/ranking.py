@@ -21,7 +21,7 @@ from millrace.operators.search import best_first, query_terms
 from millrace.operators.statistics import significant_terms
 from millrace.plans.search.inputs import field_terms, product_index, saved_queries
 from millrace.sources.catalog import read_table
-from millrace.sources.scratch import broadcast_if_small, materialize
+from millrace.sources.scratch import materialize
 from millrace.streaming.job import Job
 
 FIELD_BOOSTS = {"name": 3.0, "description": 2.0, "tags": 1.0}
@@ -62,12 +62,10 @@ def bm25_search(
     job = Job(spark, data_dir, output)
     fields, queries = ["description"], search.or_match_all(saved_queries(spark, data_dir))
     descriptions = product_index(spark, data_dir, fields, index, wanted=query_terms(queries))
-    weights = search.term_weights(descriptions, queries, fields, "required")
-    hits = job.save("hits", _best_hits(search.summed_scores(weights, "product_id"), size))
+    measured = search.measured_terms(descriptions, queries, fields, "required")
+    hits = job.save("hits", _best_hits(search.summed_scores(search.weigh(descriptions, measured), "product_id"), size))
     share = (F.col("weight") / F.col("score")).alias("share")
-    # The optimizer moves this semi-join down to the postings, so only the winners are weighed again.
-    winners = weights.join(broadcast_if_small(hits.select("product_id")), "product_id", "left_semi")
-    parts = winners.where(F.isnotnull("df")).join(hits, ["search_id", "product_id"])
+    parts = search.weigh(descriptions, measured.where(F.isnotnull("df")), hits)
     explanations = parts.select("search_id", "product_id", "term", "tf", "df", "idf", share)
     job.table("explanations").overwrite(explanations)
     return hits

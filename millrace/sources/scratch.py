@@ -86,6 +86,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df.hint("broadcast") if input_bytes(df) <= BROADCAST_BYTES else df
 
 
-def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a frame of short rows if ``rows``, a bound on their number, is small; else never."""
+def broadcast_if_few(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast a frame of short rows if their count, or ``rows`` as a bound on it, is small; else never."""
+    rows = df.count() if rows is None else rows
     return df.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
