@@ -1,11 +1,12 @@
 """Line deduplication and its edit distance against plain dynamic programming."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import queries, sql
+from millrace.llm import queries, sql, staging
 from millrace.llm.edit_distance import bigram_parity, parities_allow, within_edits
 from millrace.llm.lines import dedup_lines
 from tests.llm.corpus import documents, prose
@@ -64,7 +65,9 @@ def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-def test_the_query_equals_its_sql(spark):
+def test_the_query_equals_its_sql_and_no_step_runs_python(spark, monkeypatch):
+    plans, write = [], staging._write
+    monkeypatch.setattr(staging, "_write", lambda df, path: plans.append(physical_plan(df)) or write(df, path))
     found = queries.line_dedup(spark, data_dir("sf0.001"))
     assert_matches_sql(found, sql.UNREPEATED_LINES, data_dir("sf0.001"))
-    assert "Python" not in physical_plan(found)
+    assert plans and not re.search("Python|Arrow|Pandas", "".join([*plans, physical_plan(found)]))
