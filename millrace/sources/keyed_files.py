@@ -24,9 +24,11 @@ MAX_LISTED_KEYS = 16_384
 PAGE_ROWS = 256
 _ROW_GROUP_ROWS = 1 << 17
 _MAX_SCANS = 16
-# So many keys are always cheap to list. Beyond them, a scan is quicker than one key in so many stored bytes.
+# So many keys are always cheap to list. Each further one must be worth it by so many stored bytes, to be
+# tested on the Bloom filters, and on the pages too.
 _FEW_KEYS = 1024
-_BYTES_PER_LISTED_KEY = 64 << 10
+_BYTES_PER_LISTED_KEY = 512
+_BYTES_PER_PAGED_KEY = 64 << 10
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -78,14 +80,15 @@ def scopes_of(keys: DataFrame, stored_bytes: int) -> list[Column]:
     scans = defaultdict(list)
     for row in sorted(listed, key=str):
         scans[int(bytes.fromhex(row[BUCKET])) % _MAX_SCANS if BUCKET in row else 0].append(row)
-    return [_one_of(keys.schema, rows) for rows in scans.values()] or [F.lit(False)]
+    list_size = PUSHED_VALUES if len(listed) <= _FEW_KEYS + stored_bytes // _BYTES_PER_PAGED_KEY else limit
+    return [_one_of(keys.schema, rows, list_size) for rows in scans.values()] or [F.lit(False)]
 
 
-def _one_of(schema: StructType, keys: list[Row]) -> Column:
-    """Parquet skips pages for short lists only, so many keys make many lists."""
+def _one_of(schema: StructType, keys: list[Row], list_size: int) -> Column:
+    """Parquet skips row groups for a list of any length, but pages only for lists of ``PUSHED_VALUES``."""
     lists = (
         " AND ".join(_among(field, {row[field.name] for row in few}) for field in schema)
-        for few in batched(keys, PUSHED_VALUES)
+        for few in batched(keys, list_size)
     )
     return F.expr(" OR ".join(lists))
 

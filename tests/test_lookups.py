@@ -40,8 +40,9 @@ def test_200_random_keys_read_a_page_each_however_large_the_table(spark, large_t
     assert large < 1.25 * small and large <= 200 * PAGE_ROWS + 2 * 2000
 
 
-def test_bloom_filters_answer_for_200_new_keys_without_reading_a_row(spark, large_tables):
-    assert _rows_read(spark, large_tables[-1], _hashed(spark, -200, 0), []) == 0
+@pytest.mark.parametrize("count", [200, 5000])
+def test_bloom_filters_answer_for_new_keys_without_reading_a_row(spark, large_tables, count):
+    assert _rows_read(spark, large_tables[-1], _hashed(spark, -count, 0), []) == 0
 
 
 @pytest.mark.parametrize("listed_keys", [1000, 2], ids=["by value", "by range"])
