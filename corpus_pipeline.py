@@ -14,7 +14,7 @@ from millrace.llm.lines import uncut_texts, without_repeated_lines
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.quality import fit_quality_model
 from millrace.llm.queries import training_mix, training_pieces
-from millrace.llm.staging import stage
+from millrace.llm.staging import stage, stage_result
 from millrace.llm.words import WORD
 
 
@@ -43,9 +43,12 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     are therefore compared twice: as they were before that cut, and as they are now. A repeated row stays
     once; null and blank texts all stay.
     """
-    uncut = jaccard_join(uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents")))
-    fragments = stage(uncut.where(F.col("class_id") < F.col("doc_id")).select(F.col("doc_id").alias("fragment")))
-    docs = spread(docs)
+
+    def find_fragments() -> DataFrame:
+        uncut = jaccard_join(uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents")))
+        return uncut.where(F.col("class_id") < F.col("doc_id")).select(F.col("doc_id").alias("fragment"))
+
+    fragments, docs = stage_result(spark, find_fragments), spread(docs)
     return drop_near_duplicates(docs.join(fragments, docs["doc_id"] == fragments["fragment"], "left_anti"))
 
 
