@@ -5,6 +5,7 @@ the last return the columns of the documents, extra ones included. Every stage t
 an empty one, and takes texts of any length whole.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts. Repeated rows fare alike."""
     docs = spread(docs)
-    return fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).accepted(docs)
+    model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    # Arrow would hold on to the memory of the training sample through all later stages.
+    pa.default_memory_pool().release_unused()
+    return model.accepted(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
