@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch are held as one ragged array of symbols. In each step, every
 pre-token applies its own lowest-ranked pair, all at once. One that has no pair left retires, and its
 surviving symbols are its tokens. The ids equal those of the ``tokenizers`` library.
+
+A pre-token takes a step for each rank that it uses. It is therefore first cut between any two bytes
+that no merge joins, so that a very long one is worked off as many short ones.
 """
 
 import json
@@ -61,6 +64,9 @@ class BytePairEncoder:
         self._no_rank = len(merges)
         self._byte_ids = np.array([vocabulary[character] for character in _byte_alphabet()], np.int32)
         self._byte_ranks = self._ranks(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
+        byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+        self._is_seam = np.zeros(1 << 16, bool)
+        self._is_seam[[byte_of[a[-1]] << 8 | byte_of[b[0]] for a, b in merges]] = True
         self._special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self._splitter = PreTokenizer(self._special)
 
@@ -100,9 +106,13 @@ class BytePairEncoder:
         ordinary = survivors[homes] < 0
         data, homes, lengths = data[np.repeat(ordinary, lengths)], homes[ordinary], lengths[ordinary]
 
+        byte_pairs = (data.astype(np.intp) << 8) | np.roll(data, -1)
+        opens_part = ~np.roll(self._is_seam[byte_pairs], 1)
+        opens_part[offsets_of(lengths)[:-1]] = True
+        homes, lengths = ranges(homes, lengths)[opens_part], np.diff(np.flatnonzero(opens_part), append=len(data))
+
         # ranks[i] is that of the pair of symbols i and i + 1.
-        symbols = self._byte_ids[data]
-        ranks = self._byte_ranks[(data.astype(np.intp) << 8) | np.roll(data, -1)]
+        symbols, ranks = self._byte_ids[data], self._byte_ranks[byte_pairs]
         while len(lengths):
             offsets = offsets_of(lengths)
             ranks[offsets[1:] - 1] = self._no_rank

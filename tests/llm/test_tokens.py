@@ -2,13 +2,14 @@
 
 import os
 import random
+import string
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm import queries
+from millrace.llm import queries, tokens
 from millrace.llm.inputs import default_tokenizer
 from millrace.llm.tokens import BytePairEncoder, count_tokens
 from tests.llm.corpus import documents, prose, shared_rows
@@ -39,6 +40,14 @@ def test_ids_equal_the_librarys_on_awkward_texts(library):
     assert encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters])
+def test_one_huge_pre_token_takes_few_steps(library, monkeypatch, letters):
+    text, steps, choose = "".join(random.Random(3).choices(letters, k=300_000)), [], tokens._without_overlaps
+    monkeypatch.setattr(tokens, "_without_overlaps", lambda places: steps.append(len(places)) or choose(places))
+    ids, _ = BytePairEncoder(default_tokenizer()).encode(pa.array([text]))
+    assert ids.tolist() == library(text) and len(steps) < 100
+
+
 def test_odd_rows_are_all_counted(cramped_spark, library):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(random.Random(2), 150_000))]
     expected = [(doc_id, len((text or "").encode()), len(library(text))) for doc_id, text in rows]
