@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,8 @@ from millrace.operators.ordered import SLICES_PER_TASK, slice_hot_keys, task_cou
 from millrace.sources.scratch import materialize
 
 _BATCH_ROWS = 10_000
+# By default, JSON holds times only to the millisecond.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 Expand = Callable[..., Iterable[tuple]]
 
@@ -32,22 +36,47 @@ class Fold(NamedTuple):
     start: Callable[[dict], dict]
     join: Callable[[dict, dict], dict]
 
+    def summarise(self, rows: pa.RecordBatch) -> dict:
+        """The state of a stretch of rows."""
+        return reduce(self.join, map(self.start, rows.to_pylist()))
 
-def _fold_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+
+class BatchFold(NamedTuple):
+    """A ``Fold`` that works on whole columns, so that no Python runs per row.
+
+    ``summarise`` makes the state of a stretch of one key's rows. It gets them in order, as an Arrow batch that
+    is never empty. A key may be cut anywhere, so ``join`` of two stretches' states must equal that of both.
+    """
+
+    schema: str
+    summarise: Callable[[pa.RecordBatch], dict]
+    join: Callable[[dict, dict], dict]
+
+
+def _stretches(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Cut a sorted batch where its ``_key_text`` changes, and give each part with its key."""
+    ends = pc.run_end_encode(batch["_key_text"]).run_ends.to_pylist()
+    rows, edges = batch.drop_columns("_key_text"), [0, *ends]
+    keys = rows.select(by).take(pa.array(edges[:-1], pa.int64())).to_pylist()
+    return zip(keys, (rows[first:stop] for first, stop in pairwise(edges)))
+
+
+def _fold_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fold | BatchFold) -> DataFrame:
     """Fold the rows of each value of ``by``, streaming them through one task."""
     result = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(fold.schema)])
     fields = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in batch.to_pylist())
-        groups = groupby(records, lambda row: {name: row[name] for name in by})
-        states = (reduce(fold.join, map(fold.start, own)) | key for key, own in groups)
+        groups = groupby((stretch for batch in batches for stretch in _stretches(batch, by)), itemgetter(0))
+        states = (reduce(fold.join, (fold.summarise(part) for _, part in own)) | key for key, own in groups)
         return (pa.RecordBatch.from_pylist(list(chunk), fields) for chunk in batched(states, _BATCH_ROWS))
 
-    return rows.repartition(*by).sortWithinPartitions(*by, *order).mapInArrow(run, result)
+    ordered = rows.repartition(*by).sortWithinPartitions(*by, *order)
+    # Arrow cannot compare nested values, so the keys go along as text too.
+    return ordered.withColumn("_key_text", F.to_json(F.struct(*by), _EXACT_TIMES)).mapInArrow(run, result)
 
 
-def fold_by_key(df: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+def fold_by_key(df: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fold | BatchFold) -> DataFrame:
     """Each key with the state of all its rows. ``order`` ascends and must be unique within a key.
 
     A hot key is folded slice by slice in many tasks, and then its slices' states are joined in order.
@@ -57,7 +86,7 @@ def fold_by_key(df: DataFrame, by: Sequence[str], order: Sequence[str], fold: Fo
     if sliced is None:
         return _fold_runs(rows, by, order, fold)
     parts = _fold_runs(sliced, [*by, "_slice"], order, fold)
-    return _fold_runs(parts, by, ["_slice"], fold._replace(start=dict))
+    return _fold_runs(parts, by, ["_slice"], Fold(fold.schema, dict, fold.join))
 
 
 def flat_map(

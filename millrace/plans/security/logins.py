@@ -1,11 +1,13 @@
 """Batch audits that score logins against the whole population."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import or_zero
 from millrace.functions.times import HOUR, MINUTE, window_start
-from millrace.operators.custom import Fold, fold_by_key
+from millrace.operators.custom import BatchFold, fold_by_key
 from millrace.operators.joins import with_overall
 from millrace.plans.shop import distinct_events
 from millrace.sources.catalog import read_table
@@ -80,9 +82,16 @@ def odd_hour_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*logins.columns, share.alias("hour_share"), (-F.ln(share)).alias("score"))
 
 
-def _one_attempt(event: dict) -> dict:
-    failed = int(event["event_type"] == "authentication_failed")
-    return {"attempts": 1, "first_streak": failed, "longest_streak": failed, "current_streak": failed}
+def _streaks_in(attempts: pa.RecordBatch) -> dict:
+    """The streaks are the gaps before, between and after the successful attempts."""
+    successes = np.flatnonzero(attempts["succeeded"].to_numpy(zero_copy_only=False))
+    gaps = np.diff(successes, prepend=-1, append=len(attempts)) - 1
+    return {
+        "attempts": len(attempts),
+        "first_streak": gaps[0],
+        "longest_streak": gaps.max(),
+        "current_streak": gaps[-1],
+    }
 
 
 def _join_attempts(earlier: dict, later: dict) -> dict:
@@ -101,6 +110,7 @@ def login_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "user_events").where(F.isnotnull("user_id"))
     attempts = events.where(F.col("event_type").isin("login", "authentication_failed"))
     schema = "attempts bigint, first_streak bigint, longest_streak bigint, current_streak bigint"
-    streaks = Fold(schema, _one_attempt, _join_attempts)
+    streaks = BatchFold(schema, _streaks_in, _join_attempts)
     rows = distinct_events(attempts, "user_id", "ts", "event_type")
+    rows = rows.select("user_id", "ts", "event_id", (F.col("event_type") == "login").alias("succeeded"))
     return fold_by_key(rows, ["user_id"], ["ts", "event_id"], streaks).drop("first_streak")

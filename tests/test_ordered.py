@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import guarded, ordered
 from millrace.operators.changes import check_versions
-from millrace.operators.custom import Fold, flat_map, fold_by_key
+from millrace.operators.custom import BatchFold, Fold, flat_map, fold_by_key
 from millrace.operators.guarded import guarded_sum
 from millrace.operators.ranking import after_cursor, page, top_with_total
 from tests.support import assert_rows, frame, utc
@@ -146,6 +146,31 @@ def test_a_callers_fold_sees_each_key_in_order(session):
     assert_rows(fold_by_key(df, ["key"], ["place"], trail), list(expected.items()))
 
 
+def _places_seen() -> BatchFold:
+    return BatchFold(
+        "seen array<bigint>, stretches int",
+        lambda rows: {"seen": rows["place"].to_pylist(), "stretches": 1},
+        lambda earlier, later: {name: earlier[name] + later[name] for name in ("seen", "stretches")},
+    )
+
+
+def test_a_batch_fold_gets_a_hot_key_in_order_and_in_few_stretches(session):
+    rows = session.range(45_000).select(F.when(F.col("id") % 3 == 0, "rare").alias("key"), F.col("id").alias("place"))
+    found = {row.key: row for row in fold_by_key(rows, ["key"], ["place"], _places_seen()).collect()}
+    assert found["rare"].seen == list(range(0, 45_000, 3))
+    assert found[None].seen == [at for at in range(45_000) if at % 3]
+    assert 1 < found[None].stretches < 100
+    assert fold_by_key(rows.limit(0), ["key"], ["place"], _places_seen()).count() == 0
+
+
+def test_a_fold_tells_nearly_equal_keys_apart(spark):
+    tags = F.get(F.expr("array(array('null'), array(null), array(), null)"), (F.col("id") % 4).cast("int"))
+    at = F.timestamp_micros(F.col("id") % 25)
+    rows = spark.range(200).select(tags.alias("tags"), at.alias("at"), F.col("id").alias("place"))
+    found = fold_by_key(rows, ["tags", "at"], ["place"], _places_seen()).collect()
+    assert sorted(row.seen for row in found) == [[first, first + 100] for first in range(100)]
+
+
 def test_a_callers_function_turns_a_row_into_any_number(spark):
     counted = flat_map(spark.range(3), lambda n: ((at, "x" * at) for at in range(n)), "at int, text string", "id")
     assert_rows(counted, [(1, 0, ""), (2, 0, ""), (2, 1, "x")])
