@@ -3,6 +3,8 @@
 A unit vector ``x`` is written as ``s * c + e`` with int8 codes ``c``. By the Cauchy-Schwarz inequality,
 ``x . y`` exceeds ``s_x * s_y * (c_x . c_y)`` by at most ``|e_x| + |e_y| + |e_x| * |e_y|``. Only pairs
 that this bound lets reach the threshold are computed again in double precision, and no link is lost.
+
+Every tile gets the codes of its members. A full vector goes only to the tiles where it may have a link.
 """
 
 from collections.abc import Iterator
@@ -14,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.ragged import to_matrix
-from millrace.llm.staging import stage_numbered, stage_result
-from millrace.llm.tiles import tally_links, with_components
+from millrace.llm.kernels import Columns, map_batches, map_groups
+from millrace.llm.ragged import from_matrix, to_matrix
+from millrace.llm.staging import stage, stage_numbered, stage_result
+from millrace.llm.tiles import TILE, deal_tiles, tally_tiles, with_components
 from millrace.llm.vectors import directions, is_usable
 
 _INT8_MAX = 127
@@ -24,6 +27,9 @@ _STRIP_ROWS = 128
 _EXACT_VALUES = 1 << 19
 # Far more than all floating-point rounding in the bound itself.
 _ROUNDING = 1e-9
+_CODED = "group bigint, blocks bigint, node bigint, codes binary, scale double, error double"
+# The columns that name a member's place in one tile.
+_SEAT = ["group", *TILE, "side", "node"]
 
 
 class Quantised(NamedTuple):
@@ -55,18 +61,53 @@ def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
     return ceilings
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        widths = batch["width"].to_numpy()
+        for width in np.unique(widths):
+            rows = batch.filter(widths == width)
+            codes, scales, errors = quantise(directions(to_matrix(rows["embedding"]))[0])
+            yield rows["group"], rows["blocks"], rows["node"], from_matrix(codes.view(np.uint8)), scales, errors
+
+
+def _possible_pairs(
+    threshold: float, coded: Quantised, rows: np.ndarray, columns: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the pairs of two different members whose codes let them reach the threshold."""
+    coded_columns = coded.take(columns)
+    for top in range(0, len(rows), _STRIP_ROWS):
+        strip = rows[top : top + _STRIP_ROWS]
+        may_link = cosine_ceilings(coded.take(strip), coded_columns) >= threshold
+        left, right = np.nonzero(may_link & (strip[:, None] != columns))
+        yield strip[left], columns[right]
+
+
+def _screen(threshold: float, tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The seats of the members that may have a link in this tile."""
+    coded = Quantised(to_matrix(tile["codes"]).view(np.int8), tile["scale"].to_numpy(), tile["error"].to_numpy())
+    side, is_suspect = tile["side"].to_numpy(), np.zeros(tile.num_rows, bool)
+    for left, right in _possible_pairs(threshold, coded, np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)):
+        is_suspect[left] = is_suspect[right] = True
+    return [tile[name].to_numpy()[is_suspect] for name in _SEAT]
+
+
+def _suspects(classes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Compare all codes of each label and width, and return the seats that need their full vector."""
+    groups = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    members = classes.join(stage_numbered(groups, "group"), ["label", "width"])
+    coded = map_batches(members.select("group", "blocks", "node", "width", "embedding"), _encode, _CODED)
+    schema = ", ".join(f"{name} bigint" for name in _SEAT)
+    return stage(map_groups(deal_tiles(coded), ["group", *TILE], partial(_screen, threshold), schema))
+
+
 def _find_links(
     threshold: float, tile: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     units, _ = directions(to_matrix(tile["embedding"]))
-    coded = quantise(units)
-    coded_columns = coded.take(columns)
     step = 1 + _EXACT_VALUES // units.shape[1]
-    for top in range(0, len(rows), _STRIP_ROWS):
-        strip = rows[top : top + _STRIP_ROWS]
-        possible = np.nonzero(cosine_ceilings(coded.take(strip), coded_columns) >= threshold)
+    for possible in _possible_pairs(threshold, quantise(units), rows, columns):
         for first in range(0, len(possible[0]), step):
-            left, right = strip[possible[0][first : first + step]], columns[possible[1][first : first + step]]
+            left, right = (ends[first : first + step] for ends in possible)
             linked = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
             yield left[linked], right[linked]
 
@@ -93,10 +134,8 @@ def link_near_duplicates(vectors: DataFrame, threshold: float, block_rows: int =
         summary = F.min("vec_id").alias("first"), F.count("*").alias("copies")
         classes = usable.groupBy(*identity).agg(*summary, F.first("embedding").alias("embedding"))
         classes = stage_numbered(classes.withColumn("width", F.array_size("embedding")), "node")
-        groups = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        members = classes.join(stage_numbered(groups, "group"), ["label", "width"])
-        members = members.select("group", "blocks", "node", "copies", "embedding")
-        tallies = tally_links(members, ["group"], partial(_find_links, threshold))
+        tiles = _suspects(classes, threshold, block_rows).join(classes.select("node", "copies", "embedding"), "node")
+        tallies = tally_tiles(tiles, ["group"], partial(_find_links, threshold))
         return with_components(classes, tallies).select(*identity, "n_links", "leader")
 
     linked = usable.join(stage_result(vectors.sparkSession, link_classes), identity)

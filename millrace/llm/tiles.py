@@ -41,10 +41,10 @@ def least_nodes(nodes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return least[labels]
 
 
-def tally_links(members: DataFrame, by: Sequence[str], find_links: FindLinks) -> DataFrame:
+def tally_tiles(tiles: DataFrame, by: Sequence[str], find_links: FindLinks) -> DataFrame:
     """Run ``find_links`` on every tile, and return the tallies ``(node, root, links)``.
 
-    The members are as for ``deal_tiles``, and each stands for ``copies`` rows.
+    The rows are those of ``deal_tiles``, and each stands for ``copies`` rows.
     """
 
     def tally(tile: pa.RecordBatch) -> Sequence[np.ndarray]:
@@ -60,7 +60,12 @@ def tally_links(members: DataFrame, by: Sequence[str], find_links: FindLinks) ->
         linked = links > 0
         return nodes[linked], least_nodes(nodes, labels)[linked], links[linked]
 
-    return map_groups(deal_tiles(members), [*by, *TILE], tally, "node bigint, root bigint, links bigint")
+    return map_groups(tiles, [*by, *TILE], tally, "node bigint, root bigint, links bigint")
+
+
+def tally_links(members: DataFrame, by: Sequence[str], find_links: FindLinks) -> DataFrame:
+    """``tally_tiles`` over all tiles of some members, which are as for ``deal_tiles``."""
+    return tally_tiles(deal_tiles(members), by, find_links)
 
 
 def with_components(classes: DataFrame, tallies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from millrace.llm import neighbours, queries
+from millrace.llm import embedding_dedup, neighbours, queries
 from millrace.llm.embedding_dedup import cosine_ceilings, link_near_duplicates, quantise
 from millrace.llm.neighbours import Rotation, build_index, encode, search, signed_sums
 from millrace.llm.vectors import directions
@@ -103,6 +103,21 @@ def test_the_search_query_reaches_its_recall(spark):
     assert_recall(found, brute_force_nearest(shared_rows("embeddings", "sf0.1"), 20, 20))
 
 
+def test_full_vectors_go_only_to_the_tiles_where_they_may_have_a_link(spark, monkeypatch):
+    rng, shipped, tally = np.random.default_rng(5), [], embedding_dedup.tally_tiles
+    vectors = rng.standard_normal((400, 48))
+    vectors[:10] = vectors[10:20] + 0.01 * rng.standard_normal((10, 48))
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors.tolist())]
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return tally(tiles, *others)
+
+    monkeypatch.setattr(embedding_dedup, "tally_tiles", counting)
+    assert_rows(link_near_duplicates(frame(spark, EMBEDDINGS, rows), 0.98, block_rows=40), brute_force_links(rows))
+    assert shipped == [20]
+
+
 def test_empty_tables_stay_empty(spark):
     empty = embeddings(spark, [])
     assert link_near_duplicates(empty, 0.98).count() == search(build_index(empty), empty, 3).count() == 0
