@@ -2,16 +2,17 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns of the documents, extra ones included. Every stage turns an empty table into
-an empty one, and takes texts of any length whole.
+an empty one, and takes texts of any length whole. It begins by releasing the memory that earlier stages
+left on the Spark driver.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.inputs import read_corpus_table, spread
 from millrace.llm.jaccard import drop_near_duplicates, jaccard_join
 from millrace.llm.lines import uncut_texts, without_repeated_lines
+from millrace.llm.memory import release_driver_memory
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.quality import fit_quality_model
 from millrace.llm.queries import training_mix, training_pieces
@@ -25,11 +26,9 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts. Repeated rows fare alike."""
+    release_driver_memory(spark)
     docs = spread(docs)
-    model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    # Arrow would hold on to the memory of the training sample through all later stages.
-    pa.default_memory_pool().release_unused()
-    return model.accepted(docs)
+    return fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts go with those. Repeated rows are one document, so they take no line from each other.
     """
+    release_driver_memory(spark)
     return _remeasured(without_repeated_lines(spread(docs))).where(F.col("text").rlike(WORD))
 
 
@@ -52,7 +52,9 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         uncut = jaccard_join(uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents")))
         return uncut.where(F.col("class_id") < F.col("doc_id")).select(F.col("doc_id").alias("fragment"))
 
+    release_driver_memory(spark)
     fragments, docs = stage_result(spark, find_fragments), spread(docs)
+    release_driver_memory(spark)
     return drop_near_duplicates(docs.join(fragments, docs["doc_id"] == fragments["fragment"], "left_anti"))
 
 
@@ -61,6 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every input row counts, also a repeated one. A null text has no words to take.
     """
+    release_driver_memory(spark)
     return _remeasured(mixed_documents(docs, training_mix(spread(docs))))
 
 
@@ -69,6 +72,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A repeated row is packed each time, and a null text is one end token. Other columns are ignored.
     """
+    release_driver_memory(spark)
     return training_pieces(spread(docs))
 
 
