@@ -26,7 +26,7 @@ from millrace.llm.parcels import ANY, PARCELS, Layout, deliver
 from millrace.llm.ragged import byte_strings, offsets_of, owners, ranges, run_starts, text_bytes
 from millrace.llm.sample_sort import MAX_BUCKETS
 from millrace.llm.shared_bytes import Windows, shared_passages
-from millrace.llm.staging import stage, stage_result
+from millrace.llm.staging import small_tasks, stage, stage_result
 from millrace.llm.words import window_hashes
 
 _SPANS = "array<struct<first bigint, stop bigint>>"
@@ -182,7 +182,8 @@ def remove_earlier_bytes(
         passes = [Windows(length, (length + 1) // 2, share, shares), *[Windows(length, length)] * 2]
         return stage_result(spark, lambda: _repeated_spans(texts, size, passes, bucket_size))
 
-    spans = stage(_by_key(reduce(DataFrame.unionByName, map(spans_in, range(shares)))))
+    with small_tasks(spark):
+        spans = stage(_by_key(reduce(DataFrame.unionByName, map(spans_in, range(shares)))))
     rows = with_decisions(docs.select("doc_id", "text", *key_columns()), spans).drop(*KEY)
     schema = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans {_SPANS}"
     return map_texts(rows, _remove_spans, schema)

@@ -3,17 +3,21 @@
 import hashlib
 import random
 from itertools import groupby
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import queries, suffix_dedup
 from millrace.llm.difference_cover import BLOCKS, Shape, Text, sort_suffixes
 from millrace.llm.documents import NO_ID, keyed_texts
 from millrace.llm.parcels import ANY, Layout
 from millrace.llm.sample_sort import tuple_keys
 from millrace.llm.shared_bytes import Windows, shared_passages
+from millrace.llm.staging import stage
 from millrace.llm.suffix_dedup import remove_earlier_bytes
 from tests.llm.corpus import documents, prose, shared_rows
 from tests.support import assert_rows, data_dir, frame
@@ -113,3 +117,21 @@ def test_the_query_equals_brute_force(spark):
         for doc_id, kept, n_bytes, n_removed, spans in brute_force(shared_rows("documents"), 50)
     ]
     assert_rows(queries.suffix_array_dedup(spark, data_dir("sf0.01")), expected)
+
+
+def test_wide_rows_are_stored_and_read_a_few_at_a_time(spark, monkeypatch):
+    session, row_groups, task_rows = spark.newSession(), [], []
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+
+    def stage_wide_rows(texts, *_):
+        noise = F.udf(lambda seed: random.Random(seed).randbytes(1 << 20), "binary")
+        blocks = stage(session.range(48, numPartitions=1).select(noise("id").alias("symbols")))
+        stored = pq.read_metadata(urlparse(blocks.inputFiles()[0]).path)
+        row_groups.extend(stored.row_group(at).num_rows for at in range(stored.num_row_groups))
+        task_rows.extend(row["count"] for row in blocks.groupBy(F.spark_partition_id()).count().collect())
+        return texts.limit(0).selectExpr("id", "digest", "named_struct('first', 0L, 'stop', 0L) AS span")
+
+    monkeypatch.setattr(suffix_dedup, "_repeated_spans", stage_wide_rows)
+    remove_earlier_bytes(documents(session, [(1, "text")]), 50)
+    assert sum(task_rows) == 48 and max(row_groups) <= 4 and max(task_rows) <= 16
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
