@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.scoring import idf, saturation
+from millrace.operators.best_holders import best_holders
 from millrace.operators.index import Index
 from millrace.operators.joins import with_overall
 from millrace.operators.ordered import SLICES_PER_TASK, slice_hot_keys, task_count
@@ -19,6 +20,8 @@ from millrace.sources.scratch import broadcast_if_small, materialize
 MAX_KEYWORDS = 12
 # Weights are multiples of this, so that they add up to the same score in any order.
 _WEIGHT_STEP = 2.0**-40
+# A tile has about as many terms on each side as a pair of blocks has scores.
+_TERMS_PER_ROW = 4
 
 
 def _shared_terms(index: Index, postings: DataFrame) -> DataFrame:
@@ -100,42 +103,44 @@ def _floors(vectors: DataFrame, wanted: int, block_rows: int) -> DataFrame:
     return found.groupBy("id").agg(F.max("floor").alias("floor"))
 
 
+def _from_here(column: str) -> Column:
+    """An array from the position ``at`` to its end."""
+    return F.slice(column, F.col("at") + 1, F.size(column)).alias(column)
+
+
 def _decisive_keywords(seekers: DataFrame, terms: DataFrame) -> DataFrame:
-    """A row per seeker and ``term``, leaving out common keywords that together stay below its floor."""
-    keywords = seekers.withColumn("term", F.explode("keywords")).join(terms, "term")
-    reach = F.sum("ceiling").over(Window.partitionBy("id").orderBy(F.desc("holders"), "term"))
-    return keywords.withColumn("reach", reach).where(F.col("reach") >= F.col("floor"))
-
-
-def _best_in_tile(wanted: int, seekers: pa.Table, holders: pa.Table) -> pa.Table:
-    holders = holders.sort_by("id")
-    scores = _scores(seekers, holders)
-    seeker, holder = np.nonzero(scores >= seekers["floor"].to_numpy()[:, None])
-    order = np.lexsort((holder, -scores[seeker, holder], seeker))
-    best = order[np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < wanted]
-    seeker, holder = seeker[best], holder[best]
-    return pa.table(
-        {"id": seekers["id"].take(seeker), "similar_id": holders["id"].take(holder), "score": scores[seeker, holder]}
-    )
+    """A row per seeker and ``term``, with the ``keywords`` from that one on, which are the commoner ones.
+
+    The last keywords get no row if together they stay below the seeker's floor.
+    """
+    each = seekers.select("*", F.posexplode("keywords").alias("at", "term"))
+    keywords = each.select("id", "floor", "at", "term", _from_here("keywords")).join(terms, "term")
+    reach = F.sum("ceiling").over(Window.partitionBy("id").orderBy(F.desc("at")))
+    return keywords.withColumn("reach", reach).where(F.col("reach") >= F.col("floor")).drop("at", "ceiling", "reach")
 
 
 def _best_matches(seekers: DataFrame, vectors: DataFrame, wanted: int, block_rows: int) -> DataFrame:
-    """Score each seeker against all holders of its decisive keywords, a pair of blocks at a time."""
+    """Search the holders of each seeker's decisive keywords, in tiles of one term.
+
+    A row takes only that term and its commoner ones to a tile. A pair therefore gets its whole score in
+    the tile of the rarest term that it shares, and a lower one in any other.
+    """
+    tile_rows = max(block_rows, block_rows**2 // _TERMS_PER_ROW)
 
     def own_block(rows: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(F.col(rows) / block_rows))
+        return F.pmod(F.xxhash64("id"), F.ceil(F.col(rows) / tile_rows))
 
     def every_block(rows: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / block_rows) - 1))
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / tile_rows) - 1))
 
     def by_tile(side: DataFrame, *columns: str) -> GroupedData:
         # Both sides stem from the same tables, so their columns are named anew to tell them apart.
         names = ["term", "row", "column", "id", *columns]
         return side.select(*names).toDF(*names).groupBy(*names[:3])
 
-    each_term = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-    postings = vectors.select("id", "terms", "weights", each_term)
-    terms = postings.groupBy("term").agg(F.max("weight").alias("ceiling"), F.count("*").alias("holders"))
+    each = vectors.select("*", F.posexplode("terms").alias("at", "term"))
+    postings = each.select("id", "term", _from_here("terms"), _from_here("weights"))
+    terms = postings.groupBy("term").agg(F.max(F.get("weights", 0)).alias("ceiling"), F.count("*").alias("holders"))
     asking = materialize(_decisive_keywords(seekers, terms))
     sizes = materialize(asking.groupBy("term", "holders").agg(F.count("*").alias("seekers")))
 
@@ -144,8 +149,9 @@ def _best_matches(seekers: DataFrame, vectors: DataFrame, wanted: int, block_row
     holding = postings.join(sizes, "term").withColumns({"row": every_block("seekers"), "column": own_block("holders")})
     schema = vectors.select("id", F.col("id").alias("similar_id"), F.lit(0.0).alias("score")).schema
     tiles = by_tile(asking, "keywords", "floor").cogroup(by_tile(holding, "terms", "weights"))
-    pairs = tiles.applyInArrow(lambda left, right: _best_in_tile(wanted, left, right), schema)
-    return top_per_group(pairs.repartition("id").distinct(), ["id"], [F.desc("score"), "similar_id"], wanted)
+    found = tiles.applyInArrow(lambda left, right: best_holders(left, right, wanted, tile_rows), schema)
+    pairs = found.repartition("id").groupBy("id", "similar_id").agg(F.max("score").alias("score"))
+    return top_per_group(pairs, ["id"], [F.desc("score"), "similar_id"], wanted)
 
 
 def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 1000) -> DataFrame:
@@ -153,7 +159,7 @@ def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 100
 
     Asking ``more_like`` for every document would pair all that share a common term. Instead, equal
     documents are searched for once. A quick pass bounds each one's scores from below, and only the
-    holders of the keywords without which that bound is out of reach are then scored. ``block_rows``
+    holders of the keywords without which that bound is out of reach are then searched. ``block_rows``
     bounds the memory of a task and does not change the result.
     """
     content, wanted = ["terms", "weights", "keywords"], size + 1
@@ -162,7 +168,8 @@ def neighbours_of_all(index: Index, field: str, size: int, block_rows: int = 100
     eligible = materialize(top_per_group(vectors, content, ["id"], wanted))
     examples = eligible.where(F.col("rank_no") == 1)
     floors = _floors(eligible, wanted, max(block_rows // 4, wanted))
-    seekers = examples.select("id", "keywords").join(floors, "id", "left").fillna(0.0, "floor")
+    rarest_first = F.filter("terms", lambda term: F.array_contains("keywords", term)).alias("keywords")
+    seekers = examples.select("id", rarest_first).join(floors, "id", "left").fillna(0.0, "floor")
 
     matches = _best_matches(seekers, eligible, wanted, block_rows).groupBy("id")
     lists = matches.agg(F.collect_list(F.struct("rank_no", "similar_id", "score")).alias("best"))

@@ -142,11 +142,20 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
-def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """How many rows an action reads from files and writes to them, by Spark's own task metrics."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(at) for at in range(first, context.dagScheduler().nextStageId())]
+    return [context.statusStore().lastStageAttempt(at) for at in range(first, context.dagScheduler().nextStageId())]
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows an action reads from files and writes to them, by Spark's own task metrics."""
+    stages = _stages_of(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
