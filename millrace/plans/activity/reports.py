@@ -9,6 +9,7 @@ from millrace.functions.columns import with_costly
 from millrace.functions.text import normalised
 from millrace.functions.times import MINUTE, seconds_between, window_start
 from millrace.operators.buckets import Facet, facets
+from millrace.operators.ordered import tasks_worth
 from millrace.operators.ranking import top_per_group
 from millrace.plans.shop import distinct_events
 from millrace.sources.catalog import read_table
@@ -51,7 +52,9 @@ def activity_report(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
     """Per quarter hour: active users, a timeline by minute, and top pages, countries and devices."""
     tops = {"page": "page_url", "country": "country", "device": "device"}
     events = read_table(spark, data_dir, "user_events")
-    events = distinct_events(events, "ts", "user_id", "event_type", *tops.values())
+    # An event takes a place in a hash table for each section, so tasks sized by its stored bytes would be too large.
+    tasks = max(tasks_worth(events), spark.sparkContext.defaultParallelism)
+    events = distinct_events(events.repartition(tasks, "event_id"), "ts", "user_id", "event_type", *tops.values())
     window, minute, everything = F.col("window_start"), window_start("ts", MINUTE), F.lit("all")
 
     def cell(start: Column, value: Column) -> Column:
@@ -64,7 +67,9 @@ def activity_report(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
     } | {name: Facet(cell(window, F.col(column)), size, "event_count") for name, column in tops.items()}
     metrics = [F.count("*").alias("event_count"), F.count_distinct("user_id").alias("active_users")]
     windowed = events.withColumn("window_start", window_start("ts", 15 * MINUTE))
-    report = facets(windowed, ["window_start"], sections, metrics, "section")
+    # With a user's quarter hour in one task, distinct users are counted there and only counts are shuffled.
+    visits = windowed.repartition(tasks, "window_start", "user_id")
+    report = facets(visits, ["window_start"], sections, metrics, "section")
     return report.select("window_start", "section", "bucket.*", "event_count", "active_users")
 
 

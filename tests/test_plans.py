@@ -7,6 +7,8 @@ import pytest
 
 from millrace.__main__ import find_jobs
 from millrace.operators.logs import with_location
+from millrace.operators.ordered import HOT_KEY_ROWS
+from millrace.plans.activity.reports import activity_report
 from millrace.plans.logs.reports import service_report
 from millrace.plans.orders.lifecycle import refunds_due
 from millrace.plans.search.logs import log_search
@@ -59,3 +61,15 @@ def test_a_small_file_of_very_wide_ranges_is_not_broadcast(spark, tmp_path):
     located = with_location(frame(spark, "ip string", [("2.0.0.1",), ("9.9.9.9",), ("x",)]), "ip", ranges)
     assert "Broadcast" not in physical_plan(located)
     assert_rows(located.select("ip", "country"), [("2.0.0.1", "country 2"), ("9.9.9.9", "country 4"), ("x", None)])
+
+
+def test_more_events_give_the_activity_report_more_tasks_to_count_users_in(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, 1)
+
+    def tasks_after_landing(ids: range) -> int:
+        plan = physical_plan(activity_report(session, land(tmp_path, "user_events", [(at,) for at in ids])))
+        (tasks,) = re.findall(r"hashpartitioning\(window_start#.*user_id#\d+, (\d+)\)", plan)
+        return int(tasks)
+
+    assert 1.9 * tasks_after_landing(range(5000)) < tasks_after_landing(range(5000, 10_000))
