@@ -1,68 +1,144 @@
 """Vocabularies of word shingles and character grams, with exact document counts.
 
-Counting distinct documents would shuffle one row per document and gram. Instead, documents are
-taken in blocks of 64 consecutive ids, and a bit mask says which of a block's documents hold a
-gram. The masks are merged where the block lies, and only their bit counts are shuffled.
+Counting distinct documents would shuffle one row per document and gram. Instead, a task counts a block of
+whole documents at a time. No document is in two blocks, so their counts need only be added up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import with_costly
-from millrace.functions.text import whole_range
+from millrace.operators.ordered import task_count
+from millrace.operators.tallies import Tally, add_up, strings_of, utf8_of
+from millrace.sources.scratch import input_bytes
+
+_BLOCK_TERMS = 1 << 19
+# Stored bytes of documents for each task.
+_TASK_BYTES = 16 << 20
+# Most shingles occur only once, so they need several buckets for each task.
+_SHINGLE_BUCKETS = 4
+# Within a block, documents are numbered from 1; rows without an id have this number and count as no document.
+_NO_DOCUMENT = 0
+
+# Takes a block's terms, and the row and the document of each.
+_Count = Callable[[pa.Array, np.ndarray, np.ndarray], Iterable[Tally]]
+
+
+def _tasks(docs: DataFrame) -> int:
+    spark = docs.sparkSession
+    needed = input_bytes(docs) // _TASK_BYTES if docs.inputFiles() else task_count(spark)
+    return max(min(needed, 1 << 15), spark.sparkContext.defaultParallelism)
 
 
 def in_blocks(docs: DataFrame, doc_id: str, terms: Column) -> DataFrame:
-    """Documents with a unique numeric id as ``block``, ``holders`` and ``terms``."""
-    placed = docs.withColumn("block", F.shiftright(doc_id, 6)).repartition("block")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(64)).cast("int"))
-    return with_costly(placed, "terms", terms).select("block", own_bit.alias("holders"), "terms")
+    """Documents as ``holder`` and ``terms``, in tasks of bounded size. Rows with one id are one document."""
+    placed = docs.repartition(_tasks(docs), doc_id).sortWithinPartitions(doc_id)
+    return placed.select(F.col(doc_id).alias("holder"), terms.alias("terms"))
+
+
+def _opens_document(ids: pa.Array, before: pa.Array) -> np.ndarray:
+    """Which rows have another id than the row before them, or none."""
+    earlier = pa.concat_arrays([before, ids[:-1]])
+    return pc.not_equal(ids, earlier).fill_null(True).to_numpy(zero_copy_only=False)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_terms: int) -> Iterator[pa.Table]:
+    """Cut batches anew, between documents, into blocks of about so many terms."""
+    held, size, before = [], 0, None
+    for batch in filter(len, batches):
+        ids, first = batch["holder"], 0
+        opens = np.flatnonzero(_opens_document(ids, ids[:1] if before is None else before))
+        starts = np.append(0, np.cumsum(pc.list_value_length(batch["terms"]).fill_null(0).to_numpy() + 1))
+        while (at := np.searchsorted(starts[opens], starts[first] + block_terms - size)) < len(opens):
+            yield pa.Table.from_batches([*held, batch[first : opens[at]]])
+            held, size, first = [], 0, opens[at]
+        held.append(batch[first:])
+        size, before = size + starts[-1] - starts[first], ids[-1:]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _vocabulary(blocks: DataFrame, count: _Count, buckets_per_task: int = 1) -> DataFrame:
+    """Add up what ``count`` makes of each block."""
+    block_terms, tasks = _BLOCK_TERMS, _tasks(blocks)
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for block in _blocks(batches, block_terms):
+            ids, lists = (block[name].combine_chunks() for name in ("holder", "terms"))
+            docs = np.where(ids.is_valid(), np.cumsum(_opens_document(ids, pa.nulls(1, ids.type))), _NO_DOCUMENT)
+            rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+            yield from count(lists.flatten().cast(pa.string()), rows, docs[rows])
+
+    totals = add_up(blocks, count_blocks, tasks * buckets_per_task, tasks)
+    return totals.withColumn("doc_count", F.nullif("doc_count", F.lit(0)))
 
 
-def _per_block(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy("block", *key).agg(
-        F.sum("occurrences").alias("occurrences"), F.bit_or("holders").alias("holders")
-    )
+def _distinct_pairs(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code with each of its documents once, in order."""
+    pairs = np.sort((codes.astype(np.int64) << 32 | docs)[docs != _NO_DOCUMENT])
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & (2**32 - 1)
 
 
-def _vocabulary(grams: DataFrame, *key: str) -> DataFrame:
-    return _per_block(grams, *key).groupBy(*key).agg(
-        F.sum("occurrences").alias("occurrences"), F.sum(F.bit_count("holders")).alias("doc_count")
-    )
+def _ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """So many numbers from each start on, end to end."""
+    return np.arange(counts.sum()) + np.repeat(starts + counts - np.cumsum(counts), counts)
 
 
 def shingle_vocabulary(blocks: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each ``gram`` of so many consecutive terms, with ``occurrences`` and ``doc_count``."""
 
-    def run(size: int) -> Column:
-        terms = [F.get("terms", F.col("at") + ahead) for ahead in range(size)]
-        return F.when(terms[-1].isNotNull(), F.concat_ws(" ", *terms))
+    def count(terms: pa.Array, rows: np.ndarray, docs: np.ndarray) -> Iterator[Tally]:
+        runs, holders = [terms[:0]], [docs[:0]]
+        for size in sizes:
+            starts = max(len(terms) - size + 1, 0)
+            members = [terms[ahead : ahead + starts] for ahead in range(size)]
+            is_whole = (rows[:starts] == rows[size - 1 :]) & members[-1].is_valid().to_numpy(zero_copy_only=False)
+            members[-1] = members[-1].fill_null("")
+            runs.append(pc.binary_join_element_wise(*members, " ", null_handling="skip").filter(is_whole))
+            holders.append(docs[:starts][is_whole])
+        grams = pa.concat_arrays(runs).dictionary_encode()
+        codes = grams.indices.to_numpy()
+        found = codes, _distinct_pairs(codes, np.concatenate(holders))[0]
+        yield Tally("", grams.dictionary, *(np.bincount(each, minlength=len(grams.dictionary)) for each in found))
 
-    starts = blocks.select("*", F.posexplode("terms").alias("at", "term"))
-    runs = starts.select("block", "holders", F.explode(F.array(*map(run, sizes))).alias("gram"))
-    return _vocabulary(runs.where(F.isnotnull("gram")).withColumn("occurrences", F.lit(1)), "gram")
+    return _vocabulary(blocks, count, _SHINGLE_BUCKETS).drop("kind")
 
 
 def term_vocabulary(blocks: DataFrame, ngram: range, edge: range) -> DataFrame:
     """The same for single terms (``kind`` term), their substrings (ngram) and prefixes (edge)."""
-    tokens = blocks.withColumn("term", F.explode("terms")).withColumn("occurrences", F.lit(1))
-    # A block's repeated terms are cut up only once.
-    terms = with_costly(_per_block(tokens, "term"), "length", F.length("term"))
-    length, step = F.col("length"), F.col("step")
-
-    # A cutter slides a window of a fixed size along the term, or else widens one from its start.
-    def cutter(kind: str, size: int | None, first: int | Column, last: Column) -> Column:
-        fields = {"kind": kind, "size": F.lit(size).cast("int"), "first": first, "last": last}
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-    cutters = [
-        cutter("term", None, length, length),
-        cutter("edge", None, edge[0], F.least(length, F.lit(edge[-1]))),
-        *(cutter("ngram", size, 1, length - (size - 1)) for size in ngram),
-    ]
-    steps = terms.select("*", F.inline(F.array(*cutters)))
-    steps = steps.withColumn("step", F.explode(whole_range(F.col("first"), F.col("last"))))
-    gram = F.substring("term", F.nvl2("size", step, F.lit(1)), F.coalesce("size", step))
-    return _vocabulary(steps.withColumn("gram", gram), "kind", "gram")
+    sizes = {"edge": range(edge[0], edge[-1] + 1), "ngram": ngram}
+
+    def count(terms: pa.Array, _: np.ndarray, docs: np.ndarray) -> Iterator[Tally]:
+        # A block's repeated terms are cut up only once.
+        coded = terms.drop_null().dictionary_encode()
+        if not len(coded):
+            return
+        codes = coded.indices.to_numpy()
+        held, holders = _distinct_pairs(codes, docs[terms.is_valid().to_numpy(zero_copy_only=False)])
+        occurrences, doc_count = (np.bincount(each, minlength=len(coded.dictionary)) for each in (codes, held))
+        yield Tally("term", coded.dictionary, occurrences, doc_count)
+
+        data, offsets = utf8_of(coded.dictionary)
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        firsts, first_holder = np.searchsorted(characters, offsets), np.cumsum(doc_count) - doc_count
+
+        def cut(kind: str, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+            cuts = np.clip(np.diff(firsts) - size + 1, 0, 1 if kind == "edge" else None)
+            term, at = np.repeat(np.arange(len(cuts)), cuts), _ranges(firsts[:-1], cuts)
+            lengths = characters[at + size] - characters[at]
+            grams = strings_of(data[_ranges(characters[at], lengths)], lengths).dictionary_encode()
+            gram, spread = grams.indices.to_numpy(), doc_count[term]
+            found = _distinct_pairs(np.repeat(gram, spread), holders[_ranges(first_holder[term], spread)])[0]
+            totals = np.bincount(gram, occurrences[term])
+            return grams.dictionary, totals, np.bincount(found, minlength=len(totals))
+
+        for kind in filter(sizes.get, sizes):
+            grams, *counts = zip(*(cut(kind, size) for size in sizes[kind]))
+            yield Tally(kind, pa.concat_arrays(grams), *map(np.concatenate, counts))
+
+    return _vocabulary(blocks, count)
